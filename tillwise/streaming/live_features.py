@@ -1,0 +1,54 @@
+"""Current features of the customers who buy, from a stored summary of the history plus the stream's state."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwise.functions.dates import days_until
+from tillwise.functions.money import known_price
+from tillwise.operators.features import FEATURE_INPUT
+from tillwise.operators.joins import rows_of
+from tillwise.operators.rfm import identified, line_totals
+from tillwise.sources.files import write_once
+from tillwise.sources.tables import PURCHASES
+
+
+def summarize(lines: DataFrame) -> DataFrame:
+    """Reduce stored or streaming lines to one mergeable row per customer.
+
+    A row grows with the categories that the customer has tried, not with their lines.
+    """
+    return identified(lines).groupBy("customer_id").agg(
+        *line_totals(), F.count(known_price()).alias("n_priced"), F.collect_set("category").alias("categories")
+    )
+
+
+def history_summary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Summarize the closed history when a stream first starts; later starts read the stored summary."""
+    return write_once(summarize(PURCHASES.read(spark, data_dir, *FEATURE_INPUT)), f"{folder}/history_summary")
+
+
+def with_history(changed: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each changed customer's summary of the history to their summary of the feed so far."""
+    earlier = rows_of(history, changed, "customer_id").select("customer_id", F.struct("*").alias("earlier"))
+    sums = {name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in ("frequency", "monetary", "n_priced")}
+    return changed.join(earlier, "customer_id", "left").withColumns({
+        **sums,
+        "last_date": F.greatest("last_date", "earlier.last_date"),
+        "categories": F.coalesce(F.array_union("categories", "earlier.categories"), "categories"),
+    })
+
+
+def to_features(summaries: DataFrame, as_of: date) -> DataFrame:
+    """Turn summaries into the five model features."""
+    return summaries.select(
+        "customer_id",
+        days_until(as_of, "last_date").alias("recency"),
+        "frequency",
+        "monetary",
+        F.array_size("categories").cast("bigint").alias("category_diversity"),
+        (F.col("monetary") / F.greatest("n_priced", F.lit(1))).alias("avg_transaction_value"),
+    )
