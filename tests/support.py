@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.plans.clustering_sql import STANDARDIZED_FEATURES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -16,11 +21,51 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with a view for each Parquet table of a data folder."""
     connection = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):
-        pattern = table / "*.parquet" if table.is_dir() else table
+        pattern = table / "**" / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS FROM '{pattern}'")
     return connection
 
 
+def query(sql: str, folder: str | Path) -> pd.DataFrame:
+    """Run SQL over a data folder."""
+    with connect(folder) as connection:
+        return connection.sql(sql).df()
+
+
+def by_customer(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
+    """Index a result by its customers, which must not repeat."""
+    frame = rows.toPandas() if isinstance(rows, DataFrame) else rows
+    return frame.set_index("customer_id", verify_integrity=True).sort_index()
+
+
+def z_scores(folder: str | Path) -> pd.DataFrame:
+    """Return every customer's five z-scores, as DuckDB computes them."""
+    return by_customer(query(STANDARDIZED_FEATURES, folder))
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Compare every point with every other."""
+    return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(np.asarray(points).T, np.asarray(others).T))
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """Map each data file under a folder to the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Require the same rows in any order, with floats equal up to summation noise."""
     got, wanted = (_sorted(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))

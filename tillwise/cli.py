@@ -9,7 +9,7 @@ import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from typing import Any, get_args, get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,7 +87,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, hin
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif option.default is option.empty:
-        command.add_argument(flag, type=kind, required=True)
+        command.add_argument(flag, type=kind, required=True, nargs="+" if get_origin(hint) is list else None)
     elif kind is date:
         about = "yyyy-mm-dd, 'latest' for the last purchase date, or 'latest-DAYS' (default: %(default)s)"
         command.add_argument(flag, type=_date_or_offset, default=option.default, metavar="DATE", help=about)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.functions.literals import constant_array
 from tillwise.operators.ranking import with_weight_before
-from tillwise.runtime import collect_at_most
+from tillwise.runtime import collect_at_most, materialize
 
 MAX_CLASSES = 100
 
@@ -33,7 +34,8 @@ def with_probability(df: DataFrame, train: DataFrame, features: Sequence[str], l
     logs = [F.asinh(feature) for feature in features]
     terms = [*logs, *[log * log for log in logs]]
     examples = train.select(array_to_vector(F.array(*terms)), F.col(label).cast("double")).toDF("features", "label")
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-5, family="binomial").fit(examples)
+    # Newton steps need about six passes here, where LogisticRegression's gradient steps need eighty.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-4).fit(materialize(examples))
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((term * weight for term, weight in zip(terms, weights)), model.intercept)
     return df.withColumn(name, 1 / (1 + F.exp(-log_odds)))

@@ -47,10 +47,13 @@ def lookup_join(
     return spread.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
-def rows_of(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Keep the rows of a table without hot keys whose key is in ``wanted``; few keys need no shuffle."""
-    wanted = wanted.select(*keys)
-    return table.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(keys), "left_semi")
+def rows_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows of a table without hot keys whose ``key`` is in ``wanted``.
+
+    While Spark finds the wanted keys small enough to broadcast, a large table is filtered in its scan. Doing
+    this before an outer join keeps a small batch from shuffling the whole table.
+    """
+    return table.join(wanted.select(key).distinct(), key, "left_semi")
 
 
 def fits_broadcast(df: DataFrame) -> bool:

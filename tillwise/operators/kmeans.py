@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.operators.centroids import Centroids
+from tillwise.runtime import materialize
 
 MAX_STEPS = 100
 
+# The side, in standard deviations, of the cells whose rows are merged for the first, rough fit.
+GRID_STEP = 0.1
+
 # A fit has settled when moving every centre to its members' mean would save less than this share of inertia.
 SETTLED_GAIN = 1e-3
 
@@ -49,16 +53,32 @@ def measure_clusters(points: DataFrame, centroids: Centroids) -> Clustering:
     return result
 
 
-def fit_kmeans(points: DataFrame, columns: Sequence[str], k: int, seed: int = SEED) -> Clustering:
-    """Fit ``k`` non-empty clusters to materialized rows; fewer only if there are fewer distinct points.
+def condense(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Merge the z-scores that share a fine grid cell into their mean (``features``) and count (``weight``).
+
+    Every row takes part and outliers keep their own cells, but the table stops growing once the grid is full.
+    """
+    cells = points.groupBy(*[F.rint(F.col(column) / GRID_STEP) for column in columns]).agg(
+        F.array(*map(F.avg, columns)).alias("mean"), F.count("*").alias("weight")
+    )
+    # MLlib's seeded start depends on the order of the rows, so they are given one.
+    return materialize(cells.orderBy("mean").select(array_to_vector(F.col("mean")).alias("features"), "weight"))
+
+
+def fit_kmeans(
+    points: DataFrame, columns: Sequence[str], k: int, seed: int = SEED, condensed: DataFrame | None = None
+) -> Clustering:
+    """Fit ``k`` non-empty clusters to materialized z-scores; fewer only if there are fewer distinct points.
 
-    MLlib does the fit. It may stop early or lose a centre on heavily repeated points, so its result is
-    checked, and repaired or iterated further until it has settled.
+    MLlib makes its many passes over the :func:`condense` table, which fits of several ``k`` can share. The
+    result is then iterated on the rows themselves until it has settled, which usually takes one pass. A
+    centre that was lost on the way is replaced by the worst-served point.
     """
-    if points.isEmpty():
-        return measure_clusters(points, Centroids.unscaled(columns, []))
-    vectors = points.select(array_to_vector(F.array(*columns)).alias("features"))
-    centroids = Centroids.unscaled(columns, KMeans(k=k, seed=seed).fit(vectors).clusterCenters())
+    condensed = condense(points, columns) if condensed is None else condensed
+    centres = [cell.features.toArray() for cell in condensed.take(k + 1)]
+    if len(centres) > k:
+        centres = KMeans(k=k, seed=seed, weightCol="weight").fit(condensed).clusterCenters()
+    centroids = Centroids.unscaled(columns, centres)
     for _ in range(MAX_STEPS):
         clustering = measure_clusters(points, centroids)
         occupied = centroids.centres[clustering.sizes > 0]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.functions.money import to_cents
-from tillwise.operators.boosting import BoostedModel, fit_boosted
+from tillwise.functions.windows import summary_running_total, summary_total
+from tillwise.operators.boosting import TREES, BoostedModel, fit_boosted
 from tillwise.operators.features import SPEND_FEATURES, Period, in_period, period_features
 from tillwise.operators.holdout import with_holdout
 from tillwise.operators.ranking import with_position
@@ -19,6 +20,8 @@ from tillwise.operators.regression import LinearModel, fit_linear, fit_linear_by
 from tillwise.operators.timeline import snapshots
 from tillwise.runtime import materialize, small_table
 
+SpendModel = LinearModel | BoostedModel
+
 LABEL = "future_spend"
 TRAINING_COLUMNS = ("customer_id", *SPEND_FEATURES, LABEL)
 
@@ -26,6 +29,7 @@ TRAINING_COLUMNS = ("customer_id", *SPEND_FEATURES, LABEL)
 LINEAR = "Linear Regression"
 BOOSTED = "Gradient Boosting"
 LAST_PERIOD = "Last Period"
+CANDIDATES = (LINEAR, BOOSTED)
 
 # Tier boundaries are quantiles whose rank is off by at most this share of the customers.
 TIER_RANK_ERROR = 0.001
@@ -66,23 +70,23 @@ def training_table(lines: DataFrame, cutoff: date, end: date) -> DataFrame:
     return labelled(period_features(lines, **training_periods(cutoff, end))).select(*TRAINING_COLUMNS)
 
 
-def fit_spend_model(training: DataFrame, kind: str = LINEAR, seed: int = SEED) -> LinearModel | BoostedModel:
+def fit_spend_model(training: DataFrame, kind: str = LINEAR, seed: int = SEED, trees: int = TREES) -> SpendModel:
     """Fit the named kind of model on all rows of a training table."""
     if kind == LINEAR:
         return fit_linear(training, SPEND_FEATURES, LABEL)
     if kind == BOOSTED:
-        return fit_boosted(training, SPEND_FEATURES, LABEL, seed)
+        return fit_boosted(training, SPEND_FEATURES, LABEL, seed, trees)
     raise ValueError(f"Unknown spend model: {kind}")
 
 
 def compare_models(
-    training: DataFrame, kinds: Sequence[str] = (LINEAR, BOOSTED), seed: int = SEED
+    training: DataFrame, kinds: Sequence[str] = CANDIDATES, seed: int = SEED, trees: int = TREES
 ) -> list[Evaluation]:
     """Fit each kind on the train customers and evaluate all of them on the same test customers."""
     split = with_holdout(training, seed=seed)
     train, test = split.where("NOT is_test"), split.where("is_test")
     for kind in kinds:
-        test = fit_spend_model(train, kind, seed).score(test, kind)
+        test = fit_spend_model(train, kind, seed, trees).score(test, kind)
     errors = [F.struct(rmse(LABEL, kind), r_squared(LABEL, kind)).alias(kind) for kind in kinds]
     result, n_train = test.agg(F.count("*").alias("n_test"), *errors).first(), train.count()
     best = min(kinds, key=lambda kind: result[kind].rmse or 0.0)
@@ -127,9 +131,7 @@ def decile_gains(scored: DataFrame) -> DataFrame:
         F.avg(LABEL).alias("avg_actual"),
         F.sum(LABEL).alias("actual"),
     )
-    so_far = Window.orderBy("decile")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.try_divide(F.sum("actual").over(so_far), F.sum("actual").over(overall))
+    share = F.try_divide(summary_running_total("actual", "decile"), summary_total("actual"))
     return deciles.withColumn("cumulative_share", share).drop("actual")
 
 

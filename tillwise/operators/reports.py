@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import as_dollars
+from tillwise.functions.windows import summary_total
 from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.regression import rmse
@@ -16,6 +17,8 @@ from tillwise.operators.segments import NO_SEGMENT
 
 HISTOGRAM_BINS = 40
 
+_CARD_COLUMNS = ("customer_id", "segment_name", "recency", "frequency", "predicted_ltv")
+
 
 def count_segments(segments: DataFrame) -> DataFrame:
     """Count the customers of each segment, largest first."""
@@ -67,11 +70,16 @@ def with_segments(df: DataFrame, segments: DataFrame) -> DataFrame:
     return df.join(names, "customer_id", "left").fillna({"segment_name": NO_SEGMENT})
 
 
+def customer_cards(predictions: DataFrame, *leading: str) -> DataFrame:
+    """Select what staff see of a customer, after the ``leading`` columns, from predictions with a segment name."""
+    text = as_dollars("predicted_ltv").alias("predicted_text")
+    return predictions.select(*leading, *_CARD_COLUMNS, text)
+
+
 def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Answer each request from predictions that carry a segment name. Unknown customers give no row."""
-    cards = predictions.select("customer_id", "segment_name", "recency", "frequency", "predicted_ltv")
-    answers = lookup_join(requests.select("request_id", "customer_id"), cards, "customer_id", "inner")
-    return answers.select("request_id", *cards.columns, as_dollars("predicted_ltv").alias("predicted_text"))
+    """Answer each request with its customer's card. Unknown customers give no row."""
+    answers = lookup_join(requests, predictions.select(*_CARD_COLUMNS), "customer_id", "inner")
+    return customer_cards(answers, "request_id")
 
 
 def segment_values(predictions: DataFrame) -> DataFrame:
@@ -82,8 +90,7 @@ def segment_values(predictions: DataFrame) -> DataFrame:
         F.sum("future_spend").alias("actual_total"),
         rmse("future_spend", "predicted_ltv"),
     )
-    overall = F.sum("predicted_total").over(Window.partitionBy())
-    return totals.withColumn("predicted_share", F.try_divide("predicted_total", overall))
+    return totals.withColumn("predicted_share", F.try_divide("predicted_total", summary_total("predicted_total")))
 
 
 def panels(segments: DataFrame, predictions: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constant_array, translate_value
 from tillwise.functions.parsing import empty_as_null
+from tillwise.functions.windows import summary_rank, summary_total
 from tillwise.operators.centroids import MAX_CLUSTERS, Centroids
 from tillwise.operators.features import SEGMENT_FEATURES
 from tillwise.operators.kmeans import measure_clusters
@@ -29,11 +30,9 @@ def cluster_profiles(customers: DataFrame, features: Sequence[str] = SEGMENT_FEA
     """
     means = [F.avg(feature).alias(feature) for feature in features]
     clusters = customers.groupBy("cluster").agg(F.count("*").alias("n_customers"), *means)
-    by_spend = Window.orderBy(F.desc("monetary"), "cluster")
-    everyone = by_spend.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = clusters.withColumns({
-        "spend_rank": F.row_number().over(by_spend),
-        "share": F.col("n_customers") / F.sum("n_customers").over(everyone),
+        "spend_rank": summary_rank(F.desc("monetary"), "cluster"),
+        "share": F.col("n_customers") / summary_total("n_customers"),
     })
     listed = F.try_element_at(constant_array(SEGMENT_NAMES, "string"), "spend_rank")
     name = F.coalesce(listed, F.concat(F.lit("Segment "), F.col("cluster").cast("string")))

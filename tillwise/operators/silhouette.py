@@ -10,13 +10,14 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.functions.draws import digest
 from tillwise.functions.literals import translate_value
 from tillwise.functions.vectors import squared_distance
+from tillwise.functions.windows import summary_total
 from tillwise.operators.kernels import as_matrix, distance_sums
 
 SAMPLE_SIZE = 10_000
@@ -86,8 +87,8 @@ def squared_silhouettes(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     scores = points.groupBy("cluster").agg(
         F.count("*").alias("n_customers"), F.avg(_score(F.col("cluster"), clusters)).alias("cluster_silhouette")
     )
-    summed = F.sum(F.col("n_customers") * F.col("cluster_silhouette")).over(Window.partitionBy())
-    return scores.withColumn("overall_silhouette", summed / F.sum("n_customers").over(Window.partitionBy()))
+    summed = summary_total(F.col("n_customers") * F.col("cluster_silhouette"))
+    return scores.withColumn("overall_silhouette", summed / summary_total("n_customers"))
 
 
 def _score(label: Column, clusters: Mapping[int, tuple[int, Column]]) -> Column:

@@ -26,7 +26,8 @@ def churn_prediction(
     seed: int = SEED,
 ) -> DataFrame:
     """Predict each customer's probability of buying nothing from the cutoff through ``end``."""
-    customers = ltv.labelled(period_features(feature_lines(spark, data_dir), **ltv.training_periods(cutoff, end)))
+    lines = feature_lines(spark, data_dir, end)
+    customers = ltv.labelled(period_features(lines, **ltv.training_periods(cutoff, end)))
     split = materialize(with_holdout(customers.select("customer_id", *SPEND_FEATURES, "churned"), seed=seed))
     scored = with_probability(split, split.where("NOT is_test"), SPEND_FEATURES, "churned", "churn_probability")
     quality = area_under_roc(scored.where("is_test"), "churned", "churn_probability")

@@ -15,7 +15,7 @@ from tillwise.operators.centroids import Centroids
 from tillwise.operators.density import density_groups
 from tillwise.operators.embeddings import assign_nearest, mean_vectors
 from tillwise.operators.features import SEGMENT_FEATURES, full_features, model_features, without_gaps
-from tillwise.operators.kmeans import fit_kmeans, refresh_centroids
+from tillwise.operators.kmeans import condense, fit_kmeans, refresh_centroids
 from tillwise.operators.mixture import fit_mixture
 from tillwise.operators.moments import Moments, moments
 from tillwise.operators.pca import PLOT_AXES, fit_pca
@@ -130,8 +130,8 @@ def choose_k(
 ) -> DataFrame:
     """Fit 2 to ``max_k`` clusters and choose the number with the best sampled silhouette, ties to the smaller."""
     points, scaling = standardized_customers(spark, data_dir, as_of)
-    sizes = range(2, max_k + 1)
-    fitted = side_by_side(spark, *[partial(fit_kmeans, points, scaling.z_columns, k, seed) for k in sizes])
+    sizes, condensed = range(2, max_k + 1), condense(points, scaling.z_columns)
+    fitted = side_by_side(spark, *[partial(fit_kmeans, points, scaling.z_columns, k, seed, condensed) for k in sizes])
     fits = {f"cluster_of_{k}": fit for k, fit in zip(sizes, fitted) if len(fit.sizes) == k}
     scores = {}
     if fits:

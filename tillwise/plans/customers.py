@@ -77,7 +77,7 @@ def rfm_monthly_snapshots(
     spark: SparkSession, data_dir: str, *, since: date = FIRST_TRADING_DAY, as_of: date = AS_OF
 ) -> DataFrame:
     """Backfill every customer's RFM as it stood at each month end."""
-    return snapshots(rfm_lines(spark, data_dir), month_ends(since, as_of), RFM)
+    return snapshots(rfm_lines(spark, data_dir, as_of), month_ends(since, as_of), RFM)
 
 
 def features_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def basket_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_value_curves(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Track how each monthly cohort of new customers keeps buying and accumulates spend."""
-    return cohort_curves(rfm_lines(spark, data_dir), as_of)
+    return cohort_curves(rfm_lines(spark, data_dir, as_of), as_of)
 
 
 def lifecycle_counts(
@@ -107,7 +107,7 @@ def lifecycle_counts(
     churn_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Count the new, active, churned and re-engaged customers at each month end."""
-    states = lifecycle_states(rfm_lines(spark, data_dir), month_ends(since, as_of), churn_days)
+    states = lifecycle_states(rfm_lines(spark, data_dir, as_of), month_ends(since, as_of), churn_days)
     return states.groupBy("month_end", "state").agg(F.count("*").alias("n_customers"))
 
 

@@ -14,14 +14,14 @@ from tillwise.runtime import materialize
 from tillwise.sources.tables import CENTROIDS, FEED, PURCHASES
 
 
-def rfm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the customer, date and price of every purchase line."""
-    return PURCHASES.read(spark, data_dir, *RFM_INPUT)
+def rfm_lines(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+    """Read the lines' customer, date and price. Stored months after ``through`` are skipped."""
+    return PURCHASES.read(spark, data_dir, *RFM_INPUT, through=through)
 
 
-def feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the customer, date, price and category of every purchase line."""
-    return PURCHASES.read(spark, data_dir, *FEATURE_INPUT)
+def feature_lines(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+    """Read the lines' customer, date, price and category. Stored months after ``through`` are skipped."""
+    return PURCHASES.read(spark, data_dir, *FEATURE_INPUT, through=through)
 
 
 def feed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import AS_OF, CUTOFF, SEED
+from tillwise.operators.boosting import TREES
 from tillwise.operators.ltv import TRAINING_COLUMNS
 from tillwise.operators.reports import with_segments
 from tillwise.plans.audits import validated_rfm
@@ -18,7 +19,7 @@ from tillwise.plans.ingest import ingest_raw_exports
 from tillwise.plans.spend import predict_ltv
 from tillwise.runtime import output_dir
 from tillwise.sources import files, tables
-from tillwise.sources.exports import ARTICLE_EXPORT, CUSTOMER_EXPORT, PURCHASE_EXPORT
+from tillwise.sources.exports import ARTICLE_EXPORT, CUSTOMER_EXPORT, PURCHASE_EXPORT, export_path
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,7 @@ def nightly_run(
     cutoff: date = CUTOFF,
     k: int = SEGMENT_COUNT,
     seed: int = SEED,
+    trees: int = TREES,
     text_ids: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
@@ -60,13 +62,13 @@ def nightly_run(
         job(spark, source, out_dir=out_dir, **settings)
         files.write_text(spark, note, receipt)
 
-    exports = [f"{raw_dir}/{name}" for name in (PURCHASE_EXPORT, ARTICLE_EXPORT, CUSTOMER_EXPORT)]
+    exports = [export_path(spark, raw_dir, name) for name in (PURCHASE_EXPORT, ARTICLE_EXPORT, CUSTOMER_EXPORT)]
     raw = files.fingerprint(spark, exports)
     stage("ingest", ingest_raw_exports, raw_dir, raw, text_ids=text_ids, multiline=multiline)
     lines = files.fingerprint(spark, [tables.PURCHASES.path(out_dir)])
     stage("validate", validated_rfm, out_dir, lines, as_of=as_of)
     stage("segment", segment_customers, out_dir, lines, as_of=as_of, k=k, seed=seed)
-    stage("predict", predict_ltv, out_dir, lines, cutoff=cutoff, end=as_of, seed=seed)
+    stage("predict", predict_ltv, out_dir, lines, cutoff=cutoff, end=as_of, seed=seed, trees=trees)
 
     results = with_segments(tables.PREDICTIONS.read(spark, out_dir), tables.SEGMENTS.read(spark, out_dir))
     return results.select(*TRAINING_COLUMNS, "segment_name", "predicted_ltv")

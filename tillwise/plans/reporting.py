@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.defaults import AS_OF, CUTOFF
 from tillwise.functions.money import to_cents
@@ -13,7 +14,7 @@ from tillwise.operators import ltv
 from tillwise.operators.features import Period, in_period, period_features
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.regression import LinearModel
-from tillwise.operators.reports import answer_requests, panels, segment_values
+from tillwise.operators.reports import answer_requests, customer_cards, panels, segment_values, with_segments
 from tillwise.operators.segments import with_segment_name
 from tillwise.plans.inputs import feature_lines, stored_centroids
 from tillwise.runtime import materialize, output_dir, side_by_side, small_table
@@ -53,6 +54,15 @@ def refresh_dashboard(
     return dashboard_panels(spark, out_dir)
 
 
+def look_up_customers(spark: SparkSession, data_dir: str, *, customer_ids: list[str]) -> DataFrame:
+    """Show single customers from the stored segments and predictions; the ids are filtered in both scans."""
+    predictions = PREDICTIONS.read(spark, data_dir)
+    key_type = predictions.schema["customer_id"].dataType
+    wanted = F.col("customer_id").isin([F.lit(text).try_cast(key_type) for text in customer_ids])
+    segments = SEGMENTS.read(spark, data_dir, "customer_id", "segment_name")
+    return customer_cards(with_segments(predictions.where(wanted), segments.where(wanted))).orderBy("customer_id")
+
+
 def customer_lookup(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, end: date = AS_OF) -> DataFrame:
     """Answer the lookup requests with each customer's segment, recency, frequency and predicted spend.
 

@@ -59,7 +59,7 @@ def segment_transitions(
     spark: SparkSession, data_dir: str, *, since: date = FIRST_TRADING_DAY, as_of: date = AS_OF
 ) -> DataFrame:
     """Count how customers move between segments from one quarter end to the next."""
-    quarterly = snapshots(feature_lines(spark, data_dir), quarter_ends(since, as_of))
+    quarterly = snapshots(feature_lines(spark, data_dir, as_of), quarter_ends(since, as_of))
     return transitions(stored_centroids(spark, data_dir).assign(quarterly))
 
 
@@ -67,7 +67,7 @@ def segment_history(
     spark: SparkSession, data_dir: str, *, since: date = FIRST_TRADING_DAY, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep each customer's segment at month ends as periods with a start and an end."""
-    monthly = snapshots(feature_lines(spark, data_dir), month_ends(since, as_of))
+    monthly = snapshots(feature_lines(spark, data_dir, as_of), month_ends(since, as_of))
     periods = membership_periods(stored_centroids(spark, data_dir).assign(monthly))
     return periods.withColumnRenamed("n_snapshots", "n_months")
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.defaults import AS_OF, CUTOFF, HORIZON_DAYS, SEED
 from tillwise.operators import ltv
+from tillwise.operators.boosting import TREES
 from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES, in_period, period_features
 from tillwise.operators.holdout import TEST_SHARE, with_exact_holdout, with_holdout
 from tillwise.operators.regression import LinearModel, fit_linear_by, prediction_by
 from tillwise.operators.reports import HISTOGRAM_BINS, histogram
 from tillwise.operators.rfm import identified
 from tillwise.plans.inputs import feature_lines, stored_centroids
-from tillwise.runtime import materialize, output_dir, small_table
-from tillwise.sources.tables import MODEL_METRICS, PREDICTIONS, PURCHASES, SCORES, SPEND_MODEL
+from tillwise.runtime import materialize, output_dir, side_by_side, small_table
+from tillwise.sources.models import load_spend_model, save_spend_model
+from tillwise.sources.tables import MODEL_METRICS, PREDICTIONS, PURCHASES, SCORES
 
 
 def predict_ltv(
@@ -27,23 +30,39 @@ def predict_ltv(
     cutoff: date = CUTOFF,
     end: date = AS_OF,
     seed: int = SEED,
+    trees: int = TREES,
 ) -> DataFrame:
     """Compare the linear and the boosted model, refit the better on everyone and store its predictions.
 
-    Both models' test errors are saved beside the table.
+    Both models' test errors and the refitted winner are saved beside the table.
     """
     out_dir = output_dir(spark, out_dir)
     training = _training(spark, data_dir, cutoff, end)
-    evaluations = ltv.compare_models(training, seed=seed)
+    # Boosting is a long chain of small jobs that leaves a cluster idle, so the refits don't wait for the verdict.
+    evaluations, *refitted = side_by_side(
+        spark,
+        partial(ltv.compare_models, training, ltv.CANDIDATES, seed, trees),
+        *[partial(ltv.fit_spend_model, training, kind, seed, trees) for kind in ltv.CANDIDATES],
+    )
+    winner, model = next((result.model, fit) for result, fit in zip(evaluations, refitted) if result.is_best)
+    save_spend_model(spark, model, out_dir)
     MODEL_METRICS.write(small_table(spark, evaluations, MODEL_METRICS.schema), out_dir)
-    winner = next(evaluation.model for evaluation in evaluations if evaluation.is_best)
-    predictions = ltv.fit_spend_model(training, winner, seed).score(training)
-    return PREDICTIONS.write(predictions.withColumn("model", F.lit(winner)), out_dir)
+    return PREDICTIONS.write(model.score(training).withColumn("model", F.lit(winner)), out_dir)
+
+
+def apply_best_model(
+    spark: SparkSession, data_dir: str, *, model_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Predict the spend after ``as_of`` with the winner that ``predict_ltv`` saved in ``model_dir``, and store it."""
+    winner = MODEL_METRICS.read(spark, model_dir).where("is_best").first().model
+    customers = period_features(feature_lines(spark, data_dir, as_of), current=ltv.known_on(as_of))
+    scores = load_spend_model(spark, model_dir, winner).score(customers.select("customer_id", "current.*"))
+    return SCORES.write(scores, output_dir(spark, out_dir))
 
 
 def ltv_training_table(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, end: date = AS_OF) -> DataFrame:
     """Give each customer's features at the cutoff, labelled with their spend from then through ``end``."""
-    return ltv.training_table(feature_lines(spark, data_dir), cutoff, end)
+    return ltv.training_table(feature_lines(spark, data_dir, end), cutoff, end)
 
 
 def holdout_split(
@@ -74,11 +93,17 @@ def ltv_linear_predictions(
 
 
 def ltv_boosted_predictions(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, end: date = AS_OF, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = CUTOFF,
+    end: date = AS_OF,
+    seed: int = SEED,
+    trees: int = TREES,
 ) -> DataFrame:
     """Train the boosted spend model on the train customers, and score train and test customers."""
     split = with_holdout(_training(spark, data_dir, cutoff, end), seed=seed)
-    model = ltv.fit_spend_model(split.where("NOT is_test"), ltv.BOOSTED, seed)
+    model = ltv.fit_spend_model(split.where("NOT is_test"), ltv.BOOSTED, seed, trees)
     return model.score(split).select("customer_id", "is_test", ltv.LABEL, "predicted_ltv")
 
 
@@ -90,9 +115,10 @@ def ltv_model_comparison(
     cutoff: date = CUTOFF,
     end: date = AS_OF,
     seed: int = SEED,
+    trees: int = TREES,
 ) -> DataFrame:
     """Compare the linear and the boosted spend model on one holdout, and save their metrics."""
-    evaluations = ltv.compare_models(_training(spark, data_dir, cutoff, end), seed=seed)
+    evaluations = ltv.compare_models(_training(spark, data_dir, cutoff, end), seed=seed, trees=trees)
     return MODEL_METRICS.write(small_table(spark, evaluations, MODEL_METRICS.schema), output_dir(spark, out_dir))
 
 
@@ -102,8 +128,8 @@ def ltv_forward_scores(
     """Save the linear model, and store what it predicts for the period still to come after ``end``."""
     out_dir = output_dir(spark, out_dir)
     fitted, current = _model_and_current_features(spark, data_dir, cutoff, end)
-    model = LinearModel.from_table(SPEND_MODEL.write(fitted.to_table(spark), out_dir))
-    return SCORES.write(model.score(current), out_dir)
+    save_spend_model(spark, fitted, out_dir)
+    return SCORES.write(load_spend_model(spark, out_dir).score(current), out_dir)
 
 
 def ltv_spending_tiers(
@@ -118,7 +144,8 @@ def ltv_rolling_backtest(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS, count: int = 6
 ) -> DataFrame:
     """Test the linear model forward in time at several cutoffs, against repeating each customer's last period."""
-    return ltv.backtest(feature_lines(spark, data_dir), cutoff, horizon_days, count)
+    lines = feature_lines(spark, data_dir, cutoff + timedelta(days=horizon_days))
+    return ltv.backtest(lines, cutoff, horizon_days, count)
 
 
 def ltv_per_segment_models(
@@ -126,7 +153,7 @@ def ltv_per_segment_models(
 ) -> DataFrame:
     """Predict spend with one linear model per segment. Segments are taken at the cutoff, so nothing leaks."""
     periods = ltv.training_periods(cutoff, end, SEGMENT_FEATURES)
-    training = ltv.labelled(period_features(feature_lines(spark, data_dir), **periods))
+    training = ltv.labelled(period_features(feature_lines(spark, data_dir, end), **periods))
     training = materialize(stored_centroids(spark, data_dir).assign(training).select(*ltv.TRAINING_COLUMNS, "cluster"))
     prediction = prediction_by("cluster", fit_linear_by(training, "cluster", SPEND_FEATURES, ltv.LABEL))
     return training.select("customer_id", "cluster", ltv.LABEL, prediction.alias("predicted_ltv"))
@@ -152,7 +179,7 @@ def _training(spark: SparkSession, data_dir: str, cutoff: date, end: date) -> Da
 
 
 def _buyers(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
-    lines = identified(PURCHASES.read(spark, data_dir, "customer_id", "purchase_date"))
+    lines = identified(PURCHASES.read(spark, data_dir, "customer_id", "purchase_date", through=cutoff))
     return lines.where(F.col("purchase_date") <= cutoff).select("customer_id").distinct()
 
 
@@ -160,6 +187,6 @@ def _model_and_current_features(
     spark: SparkSession, data_dir: str, cutoff: date, end: date
 ) -> tuple[LinearModel, DataFrame]:
     periods = {**ltv.training_periods(cutoff, end), "current": ltv.known_on(end)}
-    customers = materialize(period_features(feature_lines(spark, data_dir), **periods))
+    customers = materialize(period_features(feature_lines(spark, data_dir, end), **periods))
     current = in_period(customers, "current").select("customer_id", *SPEND_FEATURES)
     return ltv.fit_spend_model(ltv.labelled(customers)), current

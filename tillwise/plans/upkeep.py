@@ -17,15 +17,16 @@ from tillwise.operators.quality import date_range
 from tillwise.operators.rfm import RFM_INPUT, customer_totals, identified, merged_totals, with_recency
 from tillwise.plans.inputs import feature_lines, feed_lines, rfm_lines, stored_centroids
 from tillwise.runtime import materialize, output_dir
+from tillwise.sources import files
 from tillwise.sources.batches import BatchFolder, KeyedTable
 from tillwise.sources.history import MonthlyHistory
-from tillwise.sources.tables import FEED, PURCHASES
+from tillwise.sources.tables import FEED, PURCHASES, InputError
 
 
 def write_history_by_month(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store the purchase history divided by month and in date order, and summarize each stored month."""
-    history = MonthlyHistory(spark, output_dir(spark, out_dir))
-    history.overwrite(PURCHASES.read(spark, data_dir))
+    lines, history = _lines_and_history(spark, data_dir, out_dir)
+    history.overwrite(lines)
     return history.read().groupBy("month_start").agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("customer_id").alias("n_customers"),
@@ -36,9 +37,9 @@ def write_history_by_month(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 def append_feed_to_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Add the feed's lines to the monthly history exactly once, however late, and total each stored month."""
-    history = MonthlyHistory(spark, output_dir(spark, out_dir))
+    lines, history = _lines_and_history(spark, data_dir, out_dir)
     if not history.exists():
-        history.overwrite(PURCHASES.read(spark, data_dir))
+        history.overwrite(lines)
     history.append(FEED.read(spark, data_dir))
     return history.read().groupBy("month_start").agg(
         F.count_if(F.col("event_id").isNull()).alias("n_before"),
@@ -87,11 +88,11 @@ def rfm_incremental_merge(
     if table.last_batch() < 0:
         table.upsert(customer_totals(rfm_lines(spark, data_dir)), batch=0)
     _merge_journal(journal, table)
-    for (month,) in sorted(feed.select(month_start("sent_at")).distinct().collect()):
-        # Copies of an event share its sent_at, so only this month of the journal can hold them.
+    fresh = feed.join(journal.read(), "event_id", "left_anti")
+    for (month,) in sorted(fresh.select(month_start("sent_at")).distinct().collect()):
+        # Copies of an event share its sent_at, so they fall into the same batch.
         sent_then = (F.col("sent_at") >= month) & (F.col("sent_at") < F.add_months(F.lit(month), 1))
-        fresh = feed.where(sent_then).distinct().join(journal.read().where(sent_then), "event_id", "left_anti")
-        journal.append(fresh, batch=table.last_batch() + 1)
+        journal.append(fresh.where(sent_then).distinct(), batch=table.last_batch() + 1)
         _merge_journal(journal, table)
     return with_recency(table.read(), as_of)
 
@@ -132,6 +133,14 @@ def segments_upsert(
     return table.read().select("customer_id", "cluster", previous, "scored_on", outcome.alias("outcome"))
 
 
+def _lines_and_history(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, MonthlyHistory]:
+    out_dir = output_dir(spark, out_dir)
+    if files.absolute(spark, out_dir) == files.absolute(spark, data_dir):
+        raise InputError("The monthly history needs its own folder: it would overwrite the table it is made from")
+    lines = PURCHASES.read(spark, data_dir)
+    return lines, MonthlyHistory(spark, out_dir, lines.schema.toDDL())
+
+
 def _key_column(df: DataFrame) -> str:
     return df.select("customer_id").schema.toDDL()
 

@@ -22,6 +22,14 @@ PURCHASE_FIELDS = ("t_dat", "customer_id", "article_id", "price", "sales_channel
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
 
 
+def export_path(spark: SparkSession, raw_dir: str, name: str) -> str:
+    """Return where an export lies, or fail if it is not there."""
+    path = f"{raw_dir}/{name}"
+    if not files.exists(spark, path):
+        raise InputError(f"An export is missing: nothing at {path}")
+    return path
+
+
 def text_schema(names: Sequence[str]) -> StructType:
     """Declare every field as text, so that ids keep their leading zeros and bad values can be reported."""
     return StructType([StructField(name, StringType()) for name in names])
@@ -33,7 +41,7 @@ def read_purchase_export(spark: SparkSession, raw_dir: str, multiline: bool = Fa
     Purchase records hold no free text, so by default a line is a record and a large file is split over
     many tasks. With ``multiline``, quoted fields may hold line breaks and each file is read by one task.
     """
-    path = f"{raw_dir}/{PURCHASE_EXPORT}"
+    path = export_path(spark, raw_dir, PURCHASE_EXPORT)
     records = _read_csv(spark, path, PURCHASE_FIELDS, multiline)
     return records.select(export_name(spark, path).alias("export_file"), *PURCHASE_FIELDS)
 
@@ -41,12 +49,12 @@ def read_purchase_export(spark: SparkSession, raw_dir: str, multiline: bool = Fa
 def read_article_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read each listing's article id and product group."""
     names = list(ARTICLES.types)
-    return _read_csv(spark, f"{raw_dir}/{ARTICLE_EXPORT}", names, multiline=True).select(*names)
+    return _read_csv(spark, export_path(spark, raw_dir, ARTICLE_EXPORT), names, multiline=True).select(*names)
 
 
 def read_customer_export(spark: SparkSession, raw_dir: str, text_ids: bool = False) -> DataFrame:
     """Read the customer list, typed but not cleaned. An id or age that is no number fails the job."""
-    records = _read_csv(spark, f"{raw_dir}/{CUSTOMER_EXPORT}", list(CUSTOMERS.types), multiline=True)
+    records = _read_csv(spark, export_path(spark, raw_dir, CUSTOMER_EXPORT), list(CUSTOMERS.types), multiline=True)
     return records.select(
         empty_as_null("customer_id").cast("string" if text_ids else "bigint").alias("customer_id"),
         # Tools that keep missing ages as NaN write the others as "49.0".
@@ -57,14 +65,15 @@ def read_customer_export(spark: SparkSession, raw_dir: str, text_ids: bool = Fal
 
 def export_name(spark: SparkSession, root: str) -> Column:
     """Name the export that a record came from: the file, or the folder of parts, directly under ``root``."""
-    names = F.split(F.regexp_replace("_metadata.file_path", "^[^:]+:(//[^/]*)?/", ""), "/")
-    name = F.coalesce(F.get(names, files.depth(spark, root)), F.element_at(names, -1))
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    # "scheme:/a/b" has one slash per name; an authority, as in "scheme://host/a/b", adds two.
+    slashes = files.depth(spark, root) + 2
+    export = F.when(uri.contains("://"), F.substring_index(uri, "/", slashes + 2))
+    name = F.substring_index(export.otherwise(F.substring_index(uri, "/", slashes)), "/", -1)
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
 def _read_csv(spark: SparkSession, path: str, required: Sequence[str], multiline: bool) -> DataFrame:
-    if not files.exists(spark, path):
-        raise InputError(f"The export is missing: nothing at {path}")
     reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline)
     header = reader.csv(path, inferSchema=False).columns
     require_columns(header, required, path)

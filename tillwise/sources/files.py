@@ -48,6 +48,12 @@ def finished_children(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or []]
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Spell ``path`` out with its file system, so that two spellings of one place compare equal."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """Count the names in the absolute form of ``path``."""
     system, location = _locate(spark, path)

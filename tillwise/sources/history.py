@@ -1,37 +1,35 @@
-"""The purchase history stored with one folder per month, so that a job with a cutoff skips later months."""
+"""The purchase table stored with one folder per month, so that a job with a cutoff skips later months."""
 
 from __future__ import annotations
 
 import secrets
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.sources import files
+from tillwise.sources.tables import PURCHASES
 
 
 class MonthlyHistory:
-    """Purchase lines divided by ``month_start`` and sorted by date within each file.
+    """The purchase table of a data folder, divided by ``month_start`` and sorted by date within each file.
 
-    Lines that came from the feed keep their ``event_id``; it is null in the others.
+    Every job reads it like any purchase table. Lines added from the feed keep their ``event_id``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str = PURCHASES.schema) -> None:
         self._spark = spark
-        self.path = f"{folder}/purchase_history"
+        self._path = PURCHASES.path(folder)
+        self._schema = f"{schema}, event_id bigint, month_start date"
 
     def exists(self) -> bool:
         """Tell whether the history has been written to its end."""
-        return files.is_finished(self._spark, self.path)
+        return files.is_finished(self._spark, self._path)
 
     def overwrite(self, lines: DataFrame) -> None:
         """Replace the whole history."""
-        stored = _by_month(lines.withColumn("event_id", F.lit(None).cast("bigint")))
-        writer = files.overwriting(stored)
-        # Without rows, a partitioned write would leave no file to carry the schema.
-        (writer if lines.isEmpty() else writer.partitionBy("month_start")).parquet(self.path)
+        files.overwriting(_by_month(lines)).parquet(self._path, partitionBy="month_start")
 
     def append(self, events: DataFrame) -> None:
         """Add the feed events that the history doesn't hold yet, each once. Existing files never change.
@@ -39,24 +37,16 @@ class MonthlyHistory:
         The history is its own ledger, so a load that stopped halfway is completed by the next one.
         """
         months = [month for (month,) in events.select(month_start("purchase_date")).distinct().collect()]
-        if not months:
-            return
-        stored = self.read()
-        held = stored.where(F.col("month_start").isin(months) & F.col("event_id").isNotNull())
-        fresh = events.dropDuplicates(["event_id"]).join(held, "event_id", "left_anti")
+        held = self.read().where(F.col("month_start").isin(months) & F.col("event_id").isNotNull())
+        columns = held.drop("month_start").columns
+        fresh = events.select(*columns).distinct().join(held, "event_id", "left_anti").select(*columns)
         # A new attempt id keeps the commit from adopting task files that a stopped load left behind.
-        (
-            _by_month(fresh.select(*stored.drop("month_start").columns))
-            .write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
-            .parquet(self.path, mode="append", partitionBy="month_start")
-        )
+        writer = _by_month(fresh).write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        writer.parquet(self._path, mode="append", partitionBy="month_start")
 
-    def read(self, through: date | None = None) -> DataFrame:
-        """Read all lines, or those dated up to ``through`` without opening later months."""
-        lines = self._spark.read.parquet(self.path)
-        if through is None:
-            return lines
-        return lines.where((F.col("month_start") <= through) & (F.col("purchase_date") <= through))
+    def read(self) -> DataFrame:
+        """Read all lines with their month and, for those from the feed, their event id."""
+        return self._spark.read.schema(self._schema).parquet(self._path)
 
 
 def _by_month(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class Table:
 
     name: str
     schema: str
-    aliases: Mapping[str, str] = field(default_factory=dict)
+    aliases: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def types(self) -> dict[str, str]:
@@ -49,8 +50,11 @@ class Table:
         """Return where the table lies in ``folder``."""
         return f"{folder}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-        """Read the named columns, or all declared ones, after checking that they are there."""
+    def read(self, spark: SparkSession, folder: str, *columns: str, through: date | None = None) -> DataFrame:
+        """Read the named columns, or all declared ones, after checking that they are there.
+
+        If the table is divided by month, the months that start after ``through`` are not opened.
+        """
         path = self.path(folder)
         if not files.exists(spark, path):
             raise InputError(f"The {self.name} table is missing: nothing at {path}")
@@ -60,6 +64,8 @@ class Table:
         for alias, name in self.aliases.items():
             if name not in stored.columns:
                 stored = stored.withColumnRenamed(alias, name)
+        if through and "month_start" in stored.columns:
+            stored = stored.where(F.col("month_start") <= through)
         wanted = columns or list(self.types)
         stored_types = dict(stored.dtypes)
         require_columns(stored_types, wanted, path)

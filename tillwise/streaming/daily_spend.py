@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import AS_OF
 from tillwise.functions.money import known_price, total
+from tillwise.operators.joins import rows_of
 from tillwise.operators.reports import with_segments
 from tillwise.plans.segments import assign_segments
 from tillwise.runtime import output_dir
@@ -49,8 +50,8 @@ def stream_segment_daily_spend(
         # Totalling first leaves the join one row per day of even the busiest account.
         visits = events.where(~late).groupBy("customer_id", "purchase_date")
         visits = visits.agg(F.count("*").alias("n_lines"), total(known_price()).alias("spend"))
-        arrived = with_segments(visits, segments).drop("customer_id")
-        earlier = table.read().join(events.select("purchase_date").distinct(), "purchase_date", "left_semi")
+        arrived = with_segments(visits, rows_of(segments, events, "customer_id")).drop("customer_id")
+        earlier = rows_of(table.read(), events, "purchase_date")
         days = earlier.unionByName(arrived).groupBy(*_KEYS)
         table.upsert(days.agg(F.sum("n_lines").alias("n_lines"), total("spend").alias("spend")), batch)
 

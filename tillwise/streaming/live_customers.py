@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import AS_OF, CUTOFF, FEED_AS_OF
 from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES
-from tillwise.operators.regression import LinearModel
 from tillwise.operators.rfm import customer_totals, with_recency
 from tillwise.plans.inputs import stored_centroids
 from tillwise.plans.spend import ltv_linear_model
 from tillwise.runtime import output_dir
 from tillwise.sources import files
 from tillwise.sources.batches import KeyedTable
+from tillwise.sources.models import load_spend_model
 from tillwise.sources.tables import SPEND_MODEL
 from tillwise.streaming.live_features import history_summary, summarize, to_features, with_history
 from tillwise.streaming.runner import feed_events, run_stream
@@ -79,7 +79,7 @@ def stream_ltv_scores(
     out_dir = output_dir(spark, out_dir)
     if not files.is_finished(spark, SPEND_MODEL.path(out_dir)):
         SPEND_MODEL.write(ltv_linear_model(spark, data_dir, cutoff=cutoff, end=end), out_dir)
-    model = LinearModel.from_table(SPEND_MODEL.read(spark, out_dir))
+    model = load_spend_model(spark, out_dir)
 
     def predict(features: DataFrame) -> DataFrame:
         return model.score(features.select("customer_id", *SPEND_FEATURES))

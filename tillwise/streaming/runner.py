@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.sources.tables import FEED
 
+# A backlog is worked off in batches of this much input per core, which bounds what a stop can undo.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 # Remembering every event id outgrows the heap, so state lives on disk unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,8 +23,10 @@ STATE_SETTINGS = {
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """Return a reader that takes at most ``files_per_batch`` new files at a time, or all of them."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """Return a reader that takes ``files_per_batch`` new files at a time, or as many as suit the cluster."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
 
 
 def feed_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
