@@ -46,6 +46,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shop.write(tmp_path_factory.mktemp("odd_shop"), shop.odd_tables())
 
 
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast."""

@@ -121,9 +121,10 @@ def _random_line(dice: random.Random, customer: int | None, day: date, usual: fl
 
 def _purchase_lines(dice: random.Random) -> list[tuple]:
     opening = date(2018, 9, 1)
+    habits = [(40, 50, 9, 750), (18, 35, 1, 750), (7, 12, 3, 30), (1, 20, 1, 1)]
     lines = []
     for customer in range(1, 161):
-        count, usual, variety, season = [(40, 50, 9, 750), (18, 35, 1, 750), (7, 12, 3, 30), (1, 20, 1, 1)][customer % 4]
+        count, usual, variety, season = habits[customer % 4]
         tastes, start = dice.sample(CATEGORIES, variety), _day(dice, opening, 760 - season)
         for _ in range(dice.randint((count + 1) // 2, count * 3 // 2)):
             lines.append(_random_line(dice, customer, _day(dice, start, season), usual, tastes))
@@ -187,8 +188,9 @@ def _feed(dice: random.Random) -> list[tuple]:
 
 def _raw_purchases(dice: random.Random) -> list[tuple]:
     good = ("2020-01-05", "17", "0001", "9.99", "1")
+    padded_dates = [" 2020-01-05", "2020-01-05\n", "2020-01-05 10:00"]
     flaws = [
-        [None, "", "2019-02-29", "2020-1-5", "20200105", " 2020-01-05", "2020-01-05\n", "2020-01-05 10:00", "0000-01-01"],
+        [None, "", "2019-02-29", "2020-1-5", "20200105", *padded_dates, "0000-01-01"],
         [None, "", "guest", "7.00E+12", "1" * 18, "1" * 19, "017", "-17", " 17", "17\n", "١٧"],
         [None, "", "1", "0001 ", "0002", "0003", "0004", "x" * 5_000, 'a "b", c\\', "two\r\nlines", "#1"],
         [None, "", "-3", "9,99", "€9.99", "9.", ".5", "+1", "1e3", "NaN", "9.99 ", "9.99d"],

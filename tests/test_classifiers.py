@@ -20,23 +20,28 @@ def area_under_roc(scores, labels):
     return float(np.mean((np.sign(np.subtract.outer(scores[labels].to_numpy(), scores[~labels].to_numpy())) + 1) / 2))
 
 
-def test_churn_is_calibrated_and_ranks_better_than_recency_alone(spark, medium_dir, tmp_path):
-    scored = by_customer(churn_prediction(spark, medium_dir, out_dir=str(tmp_path)))
-    pd.testing.assert_series_equal(scored.is_test, by_customer(query(spend_sql.HOLDOUT_SPLIT, medium_dir)).is_test)
-    assert (scored.churned != scored.index.isin(query(LATER_BUYERS, medium_dir).customer_id.dropna())).all()
+def test_churn_is_labelled_calibrated_and_reported(spark, data_dir, tmp_path):
+    scored = by_customer(churn_prediction(spark, data_dir, out_dir=str(tmp_path)))
+    pd.testing.assert_series_equal(scored.is_test, by_customer(query(spend_sql.HOLDOUT_SPLIT, data_dir)).is_test)
+    assert (scored.churned != scored.index.isin(query(LATER_BUYERS, data_dir).customer_id.dropna())).all()
 
-    scored["recency"] = by_customer(query(spend_sql.LTV_TRAINING_TABLE, medium_dir)).recency
     train, test = scored[~scored.is_test], scored[scored.is_test]
     assert scored.churn_probability.between(0, 1).all()
     assert train.churn_probability.mean() == pytest.approx(train.churned.mean(), abs=0.005)
     area = area_under_roc(test.churn_probability, test.churned)
-    assert area > area_under_roc(test.recency, test.churned)
+    assert area > 0.88
     assert_rows(CHURN_QUALITY.read(spark, str(tmp_path)), [(len(test), area)])
 
 
-def test_archetypes_are_recognised_far_better_than_by_the_commonest_label(spark, medium_dir, tmp_path):
-    scored = by_customer(archetype_classifier(spark, medium_dir, out_dir=str(tmp_path)))
-    assert scored.index.equals(by_customer(query(CUSTOMER_RFM, medium_dir)).index)
+def test_the_churn_model_ranks_better_than_recency_alone(spark, medium_dir):
+    test = by_customer(churn_prediction(spark, medium_dir)).query("is_test")
+    recency = by_customer(query(spend_sql.LTV_TRAINING_TABLE, medium_dir)).recency[test.index]
+    assert area_under_roc(test.churn_probability, test.churned) > area_under_roc(recency, test.churned)
+
+
+def test_archetypes_are_recognised_far_better_than_by_the_commonest_label(spark, data_dir, tmp_path):
+    scored = by_customer(archetype_classifier(spark, data_dir, out_dir=str(tmp_path)))
+    assert scored.index.equals(by_customer(query(CUSTOMER_RFM, data_dir)).index)
     assert set(scored.predicted_archetype) == set(scored.archetype.dropna())
     test = scored[scored.is_test & scored.archetype.notna()]
     accuracy = float((test.archetype == test.predicted_archetype).mean())
@@ -54,6 +59,6 @@ def test_labels_of_test_customers_never_reach_the_archetype_model(spark, odd_dir
 
 @pytest.mark.parametrize("outcome", [True, False])
 def test_a_single_class_is_predicted_for_everyone(spark, outcome):
-    rows = small_table(spark, [(x, outcome, "only") for x in range(4)], "x int, churned boolean, kind string").coalesce(1)
+    rows = small_table(spark, [(x, outcome, "only") for x in range(4)], "x int, churned boolean, kind string")
     scored = with_class(with_probability(rows, rows, ["x"], "churned", "chance"), rows, ["x"], "kind", "guess")
     assert_rows(scored.select("chance", "guess"), [(float(outcome), "only")] * 4)

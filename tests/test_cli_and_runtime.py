@@ -20,7 +20,8 @@ def folder(tmp_path):
 def test_keyword_arguments_become_typed_options():
     options = cli.build_parser().parse_args(["nightly_run", "raw", "--as-of", "2021-02-03", "--k", "6", "--text-ids"])
     assert (options.as_of, options.k, options.text_ids, options.seed) == (date(2021, 2, 3), 6, True, 42)
-    assert cli.build_parser().parse_args(["look_up_customers", "x", "--customer-ids", "1", "2"]).customer_ids == ["1", "2"]
+    lookup = cli.build_parser().parse_args(["look_up_customers", "data", "--customer-ids", "1", "2"])
+    assert lookup.customer_ids == ["1", "2"]
 
 
 def test_dates_can_follow_the_data_and_results_can_be_saved(spark, folder, tmp_path):

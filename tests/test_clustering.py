@@ -54,7 +54,8 @@ def assert_settled(points, centres):
 def test_z_scores_use_the_population_deviation_and_zero_constant_columns(spark):
     rows = small_table(spark, [(1, 0.1), (2, 0.1), (3, 0.1)], "a int, b double")
     edge = 1.5**0.5
-    assert_rows(moments(rows, ["a", "b"]).standardize(rows).select("z_a", "z_b"), [(-edge, 0.0), (0.0, 0.0), (edge, 0.0)])
+    scores = moments(rows, ["a", "b"]).standardize(rows)
+    assert_rows(scores.select("z_a", "z_b"), [(-edge, 0.0), (0.0, 0.0), (edge, 0.0)])
 
 
 def test_an_infinite_value_is_reported_instead_of_spoiling_the_model(spark):
@@ -103,9 +104,9 @@ def test_the_segmentation_job_stores_features_clusters_names_reports_and_model(s
     assert saved.assign(stored.fillna(0.0), "again").where("again <> cluster").count() == 0
 
 
-def test_fitted_centres_have_settled_and_report_their_own_clusters(spark, medium_dir):
-    fit = clustering.kmeans_fit(spark, medium_dir).toPandas()
-    labels, distances = assert_settled(z_scores(medium_dir).to_numpy(), np.stack(fit.centroid))
+def test_fitted_centres_have_settled_and_report_their_own_clusters(spark, data_dir):
+    fit = clustering.kmeans_fit(spark, data_dir).toPandas()
+    labels, distances = assert_settled(z_scores(data_dir).to_numpy(), np.stack(fit.centroid))
     assert fit.cluster.tolist() == [0, 1, 2, 3]
     assert fit.n_customers.tolist() == np.bincount(labels).tolist()
     np.testing.assert_allclose(fit.inertia, np.bincount(labels, distances), atol=1e-9)
@@ -139,9 +140,8 @@ def test_clusters_are_named_by_spend_with_ties_to_the_lower_id(spark):
 def test_the_silhouette_sample_is_the_customers_with_the_lowest_digests(spark):
     points = np.random.default_rng(1).normal(size=(2_000, 2))
     labels = (points[:, 0] > 0) + 2 * (points[:, 1] > 1)
-    rows = small_table(
-        spark, zip(range(2_000), *points.T.tolist(), labels.tolist()), "customer_id bigint, x double, y double, cluster int"
-    )
+    schema = "customer_id bigint, x double, y double, cluster int"
+    rows = small_table(spark, zip(range(2_000), *points.T.tolist(), labels.tolist()), schema)
     sample = sorted(range(2_000), key=lambda key: hashlib.md5(f"42:sample:{key}".encode()).hexdigest())[:150]
     expected = ("cluster", 150, 4, silhouette(points[sample], labels[sample]))
     assert_rows(sampled_silhouettes(rows, ["x", "y"], size=150), [expected])

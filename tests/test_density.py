@@ -36,11 +36,13 @@ def check(spark, points, radius, min_neighbours):
     return expected
 
 
-def test_customers_get_the_roles_and_groups_of_brute_force(spark, medium_dir):
-    points = z_scores(medium_dir)
-    expected = brute_force(points.index, points, 0.3, 10)
+@pytest.mark.parametrize(("folder", "min_neighbours"), [("medium_dir", 10), ("odd_dir", 4)])
+def test_customers_get_the_roles_and_groups_of_brute_force(spark, request, folder, min_neighbours):
+    data_dir = request.getfixturevalue(folder)
+    points = z_scores(data_dir)
+    expected = brute_force(points.index, points, 0.3, min_neighbours)
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
-    assert_rows(density_segments(spark, medium_dir), expected)
+    assert_rows(density_segments(spark, data_dir, min_neighbours=min_neighbours), expected)
 
 
 def test_copies_exact_distances_and_a_border_point_between_groups(spark, no_broadcast):

@@ -67,7 +67,7 @@ def test_bands_count_the_rows_strictly_below(spark, many_partitions):
     table = small_table(spark, rows, "tied int, spread int, constant int")
     bands = rank_bands(table, {name: F.col(name) for name in table.columns}, bands=5)
     columns = [sorted(column) for column in zip(*rows)]
-    expected = [[1 + 5 * bisect_left(column, value) // len(rows) for column, value in zip(columns, row)] for row in rows]
+    expected = [[1 + 5 * below // len(rows) for below in map(bisect_left, columns, row)] for row in rows]
     assert_rows(table.select("*", *bands.values()), [(*row, *scores) for row, scores in zip(rows, expected)])
 
 

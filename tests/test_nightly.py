@@ -15,14 +15,15 @@ from tillwise.plans.spend_sql import LTV_TRAINING_TABLE
 from tillwise.sources import tables
 from tillwise.sources.exports import ARTICLE_EXPORT, CUSTOMER_EXPORT, PURCHASE_EXPORT
 
-INGEST, VALIDATE, SEGMENT, PREDICT = STAGES = ["ingest_raw_exports", "validated_rfm", "segment_customers", "predict_ltv"]
+STAGES = ["ingest_raw_exports", "validated_rfm", "segment_customers", "predict_ltv"]
+INGEST, VALIDATE, SEGMENT, PREDICT = STAGES
+EXPORTS = {PURCHASE_EXPORT: tables.RAW_PURCHASES, ARTICLE_EXPORT: tables.ARTICLES, CUSTOMER_EXPORT: tables.CUSTOMERS}
 
 
 @pytest.fixture
 def raw_dir(tmp_path):
     contents = shop.odd_tables()
-    exports = {PURCHASE_EXPORT: tables.RAW_PURCHASES, ARTICLE_EXPORT: tables.ARTICLES, CUSTOMER_EXPORT: tables.CUSTOMERS}
-    for name, table in exports.items():
+    for name, table in EXPORTS.items():
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as export:
             csv.writer(export, lineterminator="\n").writerows([table.types, *contents[table]])
     return tmp_path
@@ -41,9 +42,9 @@ def test_a_run_stops_at_failures_resumes_and_notices_new_input(spark, raw_dir, m
 
         return stage
 
-    def run():
+    def run(**options):
         started.clear()
-        return nightly.nightly_run(spark, str(raw_dir), out_dir=out_dir, multiline=True, trees=3)
+        return nightly.nightly_run(spark, str(raw_dir), out_dir=out_dir, multiline=True, trees=3, **options)
 
     for name in STAGES:
         monkeypatch.setattr(nightly, name, watched(name, getattr(nightly, name)))
@@ -67,6 +68,10 @@ def test_a_run_stops_at_failures_resumes_and_notices_new_input(spark, raw_dir, m
     run()
     assert started == [VALIDATE]
 
+    run(as_of=None)
+    assert started == [VALIDATE, SEGMENT, PREDICT]
+    assert min(row.recency for row in tables.SEGMENTS.read(spark, out_dir).collect()) == 0
+
     with open(raw_dir / PURCHASE_EXPORT, "a") as export:
         export.write("late.csv,2020-01-01,5,0001,1.00,1\n")
     failures[VALIDATE] = MismatchError()

@@ -33,7 +33,12 @@ def test_reconciliation_tolerates_noise_but_not_nulls_or_missing_keys(spark):
     )
     assert_rows(
         comparison.examples(count=1),
-        [("left_only", 6, 1.0, None), ("right_only", 7, None, 2.0), ("n", 4, None, 2.0), ("amount", 2, 1000.02, 1000.0)],
+        [
+            ("left_only", 6, 1.0, None),
+            ("right_only", 7, None, 2.0),
+            ("n", 4, None, 2.0),
+            ("amount", 2, 1000.02, 1000.0),
+        ],
     )
 
 

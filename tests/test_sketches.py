@@ -2,12 +2,14 @@
 
 import pytest
 
+from tests import shop
 from tests.support import query
 from tillwise.operators.features import SEGMENT_FEATURES
 from tillwise.plans.audits import approx_heavy_keys
 from tillwise.plans.customers import approx_active_customers
 from tillwise.plans.segments import PROFILE_PERCENTILES, approx_feature_quantiles
 from tillwise.plans.segments_sql import ASSIGN_SEGMENTS
+from tillwise.sources.tables import PURCHASES
 
 EXACT_BUYERS = """
 WITH visits AS (
@@ -25,14 +27,9 @@ UNION ALL SELECT 'article', article_id, count(*) FROM purchase_lines GROUP BY AL
 """
 
 
-@pytest.fixture(params=["odd_dir", "medium_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, folder):
-    clusters = query(ASSIGN_SEGMENTS, folder).groupby("cluster")
-    estimates = approx_feature_quantiles(spark, folder).collect()
+def test_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, data_dir):
+    clusters = query(ASSIGN_SEGMENTS, data_dir).groupby("cluster")
+    estimates = approx_feature_quantiles(spark, data_dir).collect()
     assert len({row[:3] for row in estimates}) == len(clusters) * len(SEGMENT_FEATURES) * len(PROFILE_PERCENTILES)
     for cluster, feature, percent, count, estimate in estimates:
         gaps = clusters.get_group(cluster)[feature] - estimate
@@ -42,9 +39,9 @@ def test_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, folder):
         assert (gaps <= 1e-6).sum() >= (percent / 100 - 0.001) * count - 1
 
 
-def test_buyer_counts_are_within_three_percent(spark, folder):
-    exact = {(row.month.date(), row.category): row for row in query(EXACT_BUYERS, folder).itertuples()}
-    estimates = approx_active_customers(spark, folder).collect()
+def test_buyer_counts_are_within_three_percent(spark, data_dir):
+    exact = {(row.month.date(), row.category): row for row in query(EXACT_BUYERS, data_dir).itertuples()}
+    estimates = approx_active_customers(spark, data_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted(exact)
     for month, category, n_lines, *buyers in estimates:
         truth = exact[month, category]
@@ -52,22 +49,27 @@ def test_buyer_counts_are_within_three_percent(spark, folder):
         assert buyers == pytest.approx([truth.buyers, truth.buyers_3_months], rel=0.03, abs=1)
 
 
-def assert_heavy_keys(spark, folder):
-    exact = query(EXACT_KEYS, folder)
+def assert_heavy_keys(spark, data_dir):
+    exact = query(EXACT_KEYS, data_dir)
     total = exact.n.sum() // 2
     counts = exact.dropna().set_index(["kind", "key_text"]).n
-    found = approx_heavy_keys(spark, folder).toPandas().set_index(["kind", "key_text"], verify_integrity=True)
+    found = approx_heavy_keys(spark, data_dir).toPandas().set_index(["kind", "key_text"], verify_integrity=True)
     assert set(counts[counts >= 0.002 * total].index) <= set(found.index) <= set(counts[counts >= 0.001 * total].index)
     assert (found.estimated_lines - counts[found.index]).abs().max() <= 0.0005 * total
     assert set(found.total_lines) == {total}
 
 
-def test_heavy_keys_are_found_and_null_is_not_one(spark, folder):
-    assert_heavy_keys(spark, folder)
+def test_heavy_keys_are_found_and_null_is_not_one(spark, data_dir):
+    assert_heavy_keys(spark, data_dir)
+
+
+def test_an_empty_history_has_no_heavy_keys(spark, tmp_path):
+    assert approx_heavy_keys(spark, shop.write(tmp_path, {PURCHASES: []})).isEmpty()
 
 
 def test_heavy_keys_are_found_among_far_more_keys_than_counters(spark, tmp_path):
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END"
-    lines = spark.range(300_000, numPartitions=12).selectExpr(f"{key} AS customer_id", "string(id div 700) AS article_id")
+    numbers = spark.range(300_000, numPartitions=12)
+    lines = numbers.selectExpr(f"{key} AS customer_id", "string(id div 700) AS article_id")
     lines.write.parquet(str(tmp_path / "purchase_lines.parquet"))
     assert_heavy_keys(spark, str(tmp_path))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from tests import shop
 from tests.support import assert_matches_sql, assert_rows, by_customer, query
@@ -89,8 +88,9 @@ def test_the_comparison_reports_both_models_on_one_holdout(spark, odd_dir):
     train, test = table[~table.is_test], table[table.is_test]
     boosted = by_customer(spend.ltv_boosted_predictions(spark, odd_dir, trees=3)).predicted_ltv[test.index]
     errors = {LINEAR: error(test, least_squares(train, test)), BOOSTED: error(test, boosted)}
+    variance = float(test.future_spend.var(ddof=0))
     expected = [
-        (model, len(train), len(test), own, float(1 - own**2 / test.future_spend.var(ddof=0)), own == min(errors.values()))
+        (model, len(train), len(test), own, 1 - own**2 / variance, own == min(errors.values()))
         for model, own in errors.items()
     ]
     assert_rows(metrics.values(), expected)
@@ -119,10 +119,10 @@ def test_a_tie_goes_to_the_linear_model(spark, tmp_path):
     assert_rows(metrics.drop("n_train", "n_test"), [(LINEAR, 0.0, None, True), (BOOSTED, 0.0, None, False)])
 
 
-def test_tiers_rise_with_the_prediction_and_are_nearly_equal(spark, medium_dir):
-    tiers = by_customer(spend.ltv_spending_tiers(spark, medium_dir))
-    scores = by_customer(query(spend_sql.LTV_FORWARD_SCORES, medium_dir))
+def test_tiers_rise_with_the_prediction_and_are_nearly_equal(spark, data_dir):
+    tiers = by_customer(spend.ltv_spending_tiers(spark, data_dir))
+    scores = by_customer(query(spend_sql.LTV_FORWARD_SCORES, data_dir))
     pd.testing.assert_series_equal(tiers.predicted_ltv, scores.predicted_ltv)
     assert tiers.sort_values(["predicted_ltv", "tier"], ascending=[True, False]).tier.is_monotonic_increasing
     shares = tiers.tier.value_counts(normalize=True).sort_index().cumsum()
-    np.testing.assert_allclose(shares, [0.2, 0.4, 0.6, 0.8, 1.0], atol=0.003)
+    np.testing.assert_allclose(shares, [0.2, 0.4, 0.6, 0.8, 1.0], atol=max(0.003, 1 / len(tiers)))

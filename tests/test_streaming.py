@@ -1,16 +1,18 @@
 """Streams give the batch result whatever the batches, and however they are stopped and started."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import shop
 from tests.support import assert_matches_sql, assert_rows
 from tillwise.sources.batches import BatchFolder
-from tillwise.sources.tables import ARTICLES, CENTROIDS, FEED, PURCHASES
+from tillwise.sources.tables import ARTICLES, CENTROIDS, FEED, PURCHASES, InputError
 from tillwise.streaming.daily_spend import stream_segment_daily_spend
 from tillwise.streaming.daily_spend_sql import STREAM_SEGMENT_DAILY_SPEND
 from tillwise.streaming.exports import stream_ingest_exports
@@ -19,6 +21,7 @@ from tillwise.streaming.lapses_sql import STREAM_LAPSES
 from tillwise.streaming.live_customers import stream_ltv_scores, stream_rfm, stream_segments
 from tillwise.streaming.live_customers_sql import STREAM_LTV_SCORES, STREAM_RFM, STREAM_SEGMENTS
 from tillwise.streaming.online_kmeans import stream_online_kmeans
+from tillwise.streaming.runner import drop_nearby_copies
 
 HEADER = "t_dat,customer_id,article_id,price,sales_channel_id\n"
 
@@ -105,7 +108,8 @@ def test_centres_drift_by_their_weights_and_a_repeated_batch_counts_once(spark,
     centroids = [(4, 0.0, 1.0, 10.0, 1.0, 10.0, *scales), (9, 0.0, 1.0, 100.0, 1.0, 100.0, *scales)]
     history = [shop.line(customer, "2020-09-22") for customer in (1, 2, 3)]
     folder = shop.write(tmp_path / "data", {PURCHASES: history, CENTROIDS: centroids})
-    first, second = shop.event(1, "2020-12-15", 1, "2020-12-15", 20.0), shop.event(2, "2020-12-15", 8, "2020-12-15", 40.0)
+    first = shop.event(1, "2020-12-15", 1, "2020-12-15", 20.0)
+    second = shop.event(2, "2020-12-15", 8, "2020-12-15", 40.0)
 
     def run():
         return stream_online_kmeans(spark, folder, out_dir=out_dir).orderBy("cluster").toPandas()
@@ -131,6 +135,8 @@ def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, cra
     (landing / "may" / "a.csv").write_text(f"{HEADER}2020-05-01,1,1,,2\n")
     (landing / "may" / "b.csv").write_text(f"{HEADER}2020-05-09,1,01,-4,2\n")
     (landing / "june.csv").write_text(f"{HEADER}2020-06-31,1,01,1,1\n")
+    # A file that is moved in keeps its old change time.
+    os.utime(landing / "june.csv", (1e9, 1e9))
     assert_rows(
         run(),
         [
@@ -141,6 +147,17 @@ def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, cra
     )
 
 
+def test_a_missing_feed_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="purchase_feed table is missing"):
+        stream_rfm(spark, str(tmp_path))
+
+
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
+    deliveries = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS event_id")
+    counts = drop_nearby_copies(deliveries).groupBy(F.col("event_id") < 0).count()
+    assert dict(counts.collect()) == {False: 60_000, True: 9}
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_dir):
     before = spark.conf.getAll
     stream_rfm(spark, odd_dir)

@@ -1,12 +1,15 @@
 """Generated customers and purchases follow their stated distributions, however the work is divided."""
 
 import math
+from datetime import date
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, data_files
+from tillwise.operators.segments import agreement
+from tillwise.plans.clustering import segment_customers
 from tillwise.plans.ingest import synthetic_customers, synthetic_purchases
 from tillwise.sources.synthetic import CATEGORIES, generate_customers, generate_purchases
 from tillwise.sources.tables import ARCHETYPES, CUSTOMERS, LOAD_SUMMARY, PURCHASES
@@ -33,7 +36,10 @@ def lines(spark, out_dir):
 @pytest.mark.parametrize(
     ("column", "shares"),
     [
-        ("archetype", {"loyal_high_spender": 0.15, "seasonal_bargain": 0.35, "one_time": 0.3, "category_loyalist": 0.2}),
+        (
+            "archetype",
+            {"loyal_high_spender": 0.15, "seasonal_bargain": 0.35, "one_time": 0.3, "category_loyalist": 0.2},
+        ),
         ("club_member_status", {"ACTIVE": 0.7, "PRE-CREATE": 0.2, "LEFT CLUB": 0.1}),
         ("age", dict.fromkeys(range(18, 70), 1 / 52)),
     ],
@@ -88,6 +94,13 @@ def test_stored_tables_hide_the_archetype_and_lie_in_date_order(spark, customers
     assert_rows(LOAD_SUMMARY.read(spark, out_dir), [summary])
 
 
+def test_segmentation_finds_the_planted_archetypes(spark, customers, lines, out_dir):
+    segments = segment_customers(spark, out_dir, as_of=date(2025, 12, 31))
+    found = agreement(segments, ARCHETYPES.read(spark, out_dir)).first()
+    assert found.n_customers == COUNT
+    assert found.purity > 0.8
+
+
 def test_the_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
     people = generate_customers(spark, 100)
     assert_rows(generate_purchases(people.repartition(3, "age")), generate_purchases(people.coalesce(1)))

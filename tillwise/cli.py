@@ -9,6 +9,7 @@ import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import cache
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +67,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(argv))
-    job, folder, save, show = (options.pop(name) for name in ("job", "folder", "save", "show"))
+    name, folder, save, show = map(options.pop, ("job", "folder", "save", "show"))
+    job = jobs()[name]
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     spark = get_session()
     try:
-        result = jobs()[job](spark, folder, **_with_dates_resolved(spark, folder, options))
+        result = job(spark, folder, **_with_dates_resolved(spark, job, folder, options))
     except (InputError, MismatchError) as error:
-        print(f"{job} failed: {error}", file=sys.stderr)
+        print(f"{name} failed: {error}", file=sys.stderr)
         return 1
     if save:
         result.write.parquet(save)
@@ -100,11 +102,13 @@ def _date_or_offset(text: str) -> date | timedelta:
     return timedelta(days=int(relative[1] or 0)) if relative else date.fromisoformat(text)
 
 
-def _with_dates_resolved(spark: SparkSession, data_dir: str, options: dict[str, Any]) -> dict[str, Any]:
-    offsets = {name: value for name, value in options.items() if isinstance(value, timedelta)}
-    if not offsets:
-        return options
-    latest = last_purchase_date(PURCHASES.read(spark, data_dir, "purchase_date"))
-    if latest is None:
-        raise InputError("There is no latest date: the purchase table is empty")
-    return {**options, **{name: latest + offset for name, offset in offsets.items()}}
+def _with_dates_resolved(spark: SparkSession, job: Job, data_dir: str, options: dict[str, Any]) -> dict[str, Any]:
+    """Turn offsets from the latest purchase into dates. A job that accepts None finds its own latest date."""
+    latest = cache(lambda: last_purchase_date(PURCHASES.read(spark, data_dir, "purchase_date")))
+    hints = get_type_hints(job)
+    dates = {
+        name: None if not offset and hints[name] == date | None else latest() + offset
+        for name, offset in options.items()
+        if isinstance(offset, timedelta)
+    }
+    return {**options, **dates}

@@ -17,8 +17,9 @@ from tillwise.runtime import collect_at_most, materialize
 
 MAX_CLASSES = 100
 
-# Just enough penalty to keep coefficients finite when the classes can be separated perfectly.
-_PENALTY = 1e-4
+# The ridge penalty is shared among the training rows: it steadies a small fit and vanishes in a large one.
+_TOTAL_PENALTY = 10.0
+
 _TREE_DEPTH = 8
 _TREE_BINS = 64
 
@@ -31,11 +32,15 @@ def with_probability(df: DataFrame, train: DataFrame, features: Sequence[str], l
 
     Features enter through their logarithm and its square, so large accounts don't dominate the fit.
     """
+    count = train.count()
+    if not count:
+        raise ValueError(f"There are no customers to learn {label} from.")
     logs = [F.asinh(feature) for feature in features]
     terms = [*logs, *[log * log for log in logs]]
     examples = train.select(array_to_vector(F.array(*terms)), F.col(label).cast("double")).toDF("features", "label")
     # Newton steps need about six passes here, where LogisticRegression's gradient steps need eighty.
-    model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-4).fit(materialize(examples))
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=_TOTAL_PENALTY / count, tol=1e-4)
+    model = estimator.fit(materialize(examples))
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((term * weight for term, weight in zip(terms, weights)), model.intercept)
     return df.withColumn(name, 1 / (1 + F.exp(-log_odds)))
@@ -47,7 +52,7 @@ def with_class(
     """Add to ``df`` the likeliest value of a text ``label``, by a decision tree grown on ``train``."""
     classes = sorted(row[0] for row in collect_at_most(train.select(label).distinct(), MAX_CLASSES, "the classes"))
     if not classes:
-        raise ValueError(f"No training customer has a value for {label}.")
+        raise ValueError(f"There are no customers to learn {label} from.")
     names = constant_array(classes, "string")
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     coded = train.select(vector.alias("features"), (F.array_position(names, F.col(label)) - 1.0).alias("label"))

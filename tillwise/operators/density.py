@@ -1,4 +1,4 @@
-"""Exact density-based clustering (DBSCAN) on a grid, without listing neighbouring pairs.
+"""Exact density-based clustering (DBSCAN) on a grid, without listing neighbouring pairs of points.
 
 Space is cut into cells whose diagonal is the radius, so the points of a cell are all neighbours (Gan and
 Tao, "DBSCAN Revisited", 2015). A crowded cell is then settled by its count and bounding box alone:
@@ -7,7 +7,9 @@ Tao, "DBSCAN Revisited", 2015). A crowded cell is then settled by its count and
    has fewer of them than ``min_neighbours``, so this work is linear in the number of points.
 2. Groups are the connected components of the cells that hold core points. One witness point per cell proves
    most links. Cell pairs that could still join two components are subdivided until they are decided.
-3. The points that are not core join the lowest group that has a core point within their radius.
+3. The points that are not core, the fringe, join the lowest group with a core point within their radius.
+
+A cell is named by the lowest id in it, and the point with that id is its witness.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ from tillwise.operators.components import connected_components, relabel
 from tillwise.operators.joins import lookup_join
 from tillwise.runtime import materialize, shuffle_partitions
 
-# When a box with no more points than this is subdivided, each distinct point becomes its own box.
-_SMALL_BOX = 32
+# When a cell with no more points than this is subdivided, each distinct point becomes its own cell.
+_SMALL_CELL = 32
+
+# Grids keep this relative margin, so that floating-point error cannot carry a point across a boundary.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -39,39 +44,33 @@ class _Space:
 
     @property
     def cell_side(self) -> float:
-        # Shrunk a little, so that floating-point error cannot put two distant points into one cell.
-        return self.radius / math.sqrt(self.width) * (1 - 1e-9)
+        return self.radius / math.sqrt(self.width) * (1 - _MARGIN)
 
-    def cell(self, point: str, side: float) -> Column:
-        return F.expr(self._array(f"rint({point}[@] / {side!r}D - 0.5D) + 0D"))
+    def grid(self, side: float) -> Column:
+        """Locate ``point`` in a grid. Positions stay doubles, which no fineness can overflow."""
+        return self.per_axis(f"rint(point[@] / {side!r}D - 0.5D) + 0D")
 
     def near(self, a: str, b: str) -> Column:
+        """Tell whether two points are neighbours."""
         return self._within(f"{a}[@] - {b}[@]")
 
-    def may_touch(self, low: str, high: str, box: str) -> Column:
-        return self._within(f"greatest({low}[@] - {box}.high[@], {box}.low[@] - {high}[@], 0D)")
+    def any_near(self, a: str, b: str) -> Column:
+        """Tell whether two boxes can hold neighbouring points."""
+        return self._within(f"greatest({a}.low[@] - {b}.high[@], {b}.low[@] - {a}.high[@], 0D)")
 
-    def covers(self, point: str, box: str) -> Column:
-        return self._within(f"greatest({point}[@] - {box}.low[@], {box}.high[@] - {point}[@])")
+    def all_near(self, a: str, b: str) -> Column:
+        """Tell whether all points of one box are neighbours of all points of the other."""
+        return self._within(f"greatest({a}.high[@] - {b}.low[@], {b}.high[@] - {a}.low[@])")
 
-    def box(self) -> Column:
-        """Aggregate points into their count, bounding box, lowest id and the point with that id."""
-        return F.struct(
-            F.count("*").alias("size"),
-            F.min("id").alias("label"),
-            F.expr(self._array("min_by(point[@], id)")).alias("witness"),
-            F.expr(self._array("min(point[@])")).alias("low"),
-            F.expr(self._array("max(point[@])")).alias("high"),
-        )
+    def per_axis(self, template: str) -> Column:
+        """Evaluate an expression for each axis, into an array."""
+        return F.expr(f"array({', '.join(self._spelled_out(template))})")
 
     def _within(self, difference: str) -> Column:
-        squares = " + ".join(self._per_axis(f"pow({difference}, 2)"))
+        squares = " + ".join(self._spelled_out(f"pow({difference}, 2)"))
         return F.expr(f"sqrt({squares}) <= {self.radius!r}D")
 
-    def _array(self, template: str) -> str:
-        return f"array({', '.join(self._per_axis(template))})"
-
-    def _per_axis(self, template: str) -> list[str]:
+    def _spelled_out(self, template: str) -> list[str]:
         return [template.replace("@", str(axis)) for axis in range(self.width)]
 
 
@@ -84,110 +83,118 @@ def density_groups(
     neighbouring core points form a group, named by their lowest ``key``.
     """
     space = _Space(len(columns), float(radius))
-    points = df.select(F.col(key).alias("id"), F.array(*columns).cast("array<double>").alias("point"))
-    points = points.withColumn("cell", space.cell("point", space.cell_side))
-    adjacent = materialize(_adjacent_cells(materialize(_boxes(points, space)), space))
+    everyone = df.select(key, F.array(*columns).cast("array<double>"), F.lit(0)).toDF("id", "point", "cell")
+    cells, points = _subdivide(everyone, space.grid(space.cell_side), space)
+    points, adjacent = materialize(points), materialize(_adjacent_cells(cells, space))
 
-    probes = materialize(_open_probes(points, adjacent, space, min_neighbours))
+    probes = materialize(_open_probes(points, cells, adjacent, min_neighbours))
     counts = _neighbours(points, probes, space).groupBy("asker").count()
-    fringe = materialize(counts.where(F.col("count") < min_neighbours).select(F.col("asker").alias("id")))
+    fringe = materialize(counts.where(F.col("count") < min_neighbours).select("asker").toDF("id"))
     core = lookup_join(points, fringe, "id", "left_anti")
-    grouped = lookup_join(core, _cell_groups(core, adjacent, space), "cell", "inner", keys_like=points)
-    grouped = materialize(grouped)
+    grouped = lookup_join(core, _cell_groups(core, fringe, adjacent, space), "cell", "inner", keys_like=points)
 
-    fringe_probes = probes.join(fringe, F.col("asker") == F.col("id"), "left_semi")
-    reached = _neighbours(grouped, materialize(fringe_probes), space)
-    joined = reached.groupBy(F.col("asker").alias("id")).agg(F.min("group_id").alias("group_id"))
+    reached = _neighbours(grouped, materialize(probes.join(fringe.toDF("asker"), "asker", "left_semi")), space)
+    joined = reached.groupBy("asker").agg(F.min("group_id")).toDF("id", "group_id")
     role = F.when(F.col("group_id").isNull(), "noise").otherwise("border")
     outside = fringe.join(joined, "id", "left").select("id", role, "group_id")
     return grouped.select("id", F.lit("core"), "group_id").union(outside).toDF(key, "role", "group_id")
 
 
-def _boxes(points: DataFrame, space: _Space, *keys: str) -> DataFrame:
-    return points.groupBy(*keys, "cell").agg(space.box().alias("box"))
+def _subdivide(points: DataFrame, part: Column, space: _Space) -> tuple[DataFrame, DataFrame]:
+    """Split each cell by ``part``. Returns the new cells with their ``parent``, and the points in them."""
+    placed = points.select("id", "point", F.col("cell").alias("parent"), part.alias("part"))
+    corners = {"low": "min(point[@])", "high": "max(point[@])", "witness": "min_by(point[@], id)"}
+    box = F.struct(*[space.per_axis(template).alias(name) for name, template in corners.items()])
+    summary = [F.min("id").alias("cell"), F.count("*").alias("size"), box.alias("box")]
+    cells = materialize(placed.groupBy("parent", "part").agg(*summary))
+    moved = lookup_join(placed, cells.drop("box"), ["parent", "part"], "inner")
+    return cells.drop("part"), moved.select("id", "point", "cell", "size")
+
+
+def _as_other(df: DataFrame) -> DataFrame:
+    return df.toDF(*[f"other_{name}" for name in df.columns])
 
 
 def _adjacent_cells(cells: DataFrame, space: _Space) -> DataFrame:
-    """Pair each cell with the cells, itself included, whose boxes come within the radius of its own.
+    """List each pair of cells whose boxes come within the radius of each other.
 
-    Cells meet in coarse blocks. Geometry bounds the cells per block, however many points there are.
+    Cells find each other through coarser blocks, which are so wide that only touching blocks matter.
+    Geometry bounds the cells per block, however many points there are.
     """
-    reach = space.radius + space.cell_side
-    side = 2 * reach
-    blocks = [f"block_{axis}" for axis in range(space.width)]
-    homes = cells.select(
-        *[F.floor(F.col("box.low")[axis] / side).alias(block) for axis, block in enumerate(blocks)],
-        F.col("cell").alias("other_cell"),
-        F.col("box").alias("other"),
+    side = (space.radius + space.cell_side) * (1 + _MARGIN)
+    place = {f"axis_{axis}": F.floor(F.col("box.low")[axis] / side) for axis in range(space.width)}
+    members = materialize(cells.withColumns(place).withColumn("block", F.min("cell").over(Window.partitionBy(*place))))
+    bounds = F.struct(space.per_axis("min(box.low[@])").alias("low"), space.per_axis("max(box.high[@])").alias("high"))
+    blocks = members.groupBy(*place, "block").agg(bounds.alias("bounds"))
+    around = blocks.drop("bounds")
+    for axis in place:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    # Spark's size estimates ignore explode, so without the hint it might broadcast the larger side.
+    touching = around.join(blocks.toDF(*place, "other_block", "bounds").hint("shuffle_hash"), list(place)).drop(*place)
+
+    members = members.select("block", "cell", "size", "box")
+    # The table is small for the work that follows from it, so it is spread out by hand.
+    spread = members.repartition(shuffle_partitions(cells.sparkSession), "cell")
+    visits = lookup_join(spread, materialize(touching), "block", "inner").where(space.any_near("box", "bounds"))
+    pairs = lookup_join(visits.drop("bounds"), _as_other(members), "other_block", "inner", keys_like=_as_other(members))
+    return pairs.where((F.col("cell") < F.col("other_cell")) & space.any_near("box", "other_box")).select(
+        "cell",
+        "other_cell",
+        "size",
+        "other_size",
+        space.all_near("box", "other_box").alias("all_near"),
+        space.near("box.witness", "other_box.witness").alias("linked"),
     )
-    visits = cells.repartition(shuffle_partitions(cells.sparkSession), "cell")
-    for axis, block in enumerate(blocks):
-        first, last = (F.floor((F.col("box.low")[axis] + step * (1 + 1e-9)) / side) for step in (-reach, reach))
-        visits = visits.withColumn(block, F.explode(F.sequence(first, last)))
-    touching = visits.join(homes, blocks).where(space.may_touch("box.low", "box.high", "other"))
-    bounds = F.struct("other.size", "other.low", "other.high").alias("other")
-    return touching.select("cell", "box.size", "other_cell", bounds)
 
 
-def _open_probes(points: DataFrame, adjacent: DataFrame, space: _Space, min_neighbours: int) -> DataFrame:
+def _open_probes(points: DataFrame, cells: DataFrame, adjacent: DataFrame, min_neighbours: int) -> DataFrame:
     """List the points that the boxes alone don't prove to be core, once per cell they have to look into."""
-    sparse = adjacent.where(F.col("size") < min_neighbours)
-    sparse_cells = sparse.where("cell = other_cell").select("cell")
-    candidates = lookup_join(points, sparse_cells, "cell", "left_semi").join(sparse, "cell")
-    certain = F.sum(F.when(space.covers("point", "other"), F.col("other.size")).otherwise(0))
-    return (
-        candidates.where(space.may_touch("point", "point", "other"))
-        .withColumn("certain", certain.over(Window.partitionBy("cell", "id")))
-        .where(F.col("certain") < min_neighbours)
-        .select(F.col("id").alias("asker"), F.col("point").alias("origin"), F.col("other_cell").alias("cell"))
+    sparse = F.col("size") < min_neighbours
+    views = (
+        adjacent.select("cell", "size", "other_cell", "other_size", "all_near")
+        .union(adjacent.select("other_cell", "other_size", "cell", "size", "all_near"))
+        .union(cells.select("cell", "size", "cell", "size", F.lit(True)))
+        .where(sparse)
     )
+    certain = F.sum(F.when(F.col("all_near"), F.col("other_size"))).over(Window.partitionBy("cell"))
+    doubtful = views.withColumn("certain", certain).where(F.col("certain") < min_neighbours)
+    probes = points.where(sparse).join(doubtful, "cell")
+    return probes.select("id", "point", "other_cell").toDF("asker", "origin", "cell")
 
 
 def _neighbours(points: DataFrame, probes: DataFrame, space: _Space) -> DataFrame:
     return lookup_join(points, probes, "cell", "inner").where(space.near("origin", "point"))
 
 
-def _cell_groups(core: DataFrame, adjacent: DataFrame, space: _Space) -> DataFrame:
+def _cell_groups(core: DataFrame, fringe: DataFrame, adjacent: DataFrame, space: _Space) -> DataFrame:
     """Give each cell with core points its ``group_id``."""
-    cells = materialize(_boxes(core, space))
-    pairs = adjacent.where("cell < other_cell").select("cell", "other_cell")
-    pairs = pairs.join(cells, "cell").join(cells.toDF("other_cell", "other"), "other_cell")
-    pairs = materialize(_judged(pairs.withColumns({"a": F.col("box.label"), "b": F.col("other.label")}), space))
-
-    labels = connected_components(pairs.where("linked"))
-    undecided = relabel(relabel(pairs.where("NOT linked"), "a", labels), "b", labels).where("a <> b")
+    pairs = adjacent.withColumns({"a": F.col("cell"), "b": F.col("other_cell")})
+    proven = pairs.where("linked").join(fringe.toDF("a"), "a", "left_anti").join(fringe.toDF("b"), "b", "left_anti")
+    labels = connected_components(proven)
+    undecided = relabel(relabel(pairs, "a", labels), "b", labels).where("a <> b").select("a", "b", "cell", "other_cell")
     merged = connected_components(_decide_links(core, materialize(undecided), space))
 
-    members = cells.select("cell", "box.label", F.col("box.label").alias("component"))
-    members = relabel(relabel(members, "component", labels), "component", merged)
-    lowest = materialize(members.groupBy("component").agg(F.min("label").alias("group_id")))
-    return materialize(lookup_join(members, lowest, "component").select("cell", "group_id"))
-
-
-def _judged(pairs: DataFrame, space: _Space) -> DataFrame:
-    """Drop the pairs of boxes that are too far apart, and mark those that their witnesses link."""
-    linked = space.near("box.witness", "other.witness").alias("linked")
-    return pairs.where(space.may_touch("box.low", "box.high", "other")).select("a", "b", "cell", "other_cell", linked)
+    members = core.groupBy("cell").agg(F.min("id").alias("lowest")).withColumn("component", F.col("cell"))
+    members = materialize(relabel(relabel(members, "component", labels), "component", merged))
+    groups = members.groupBy("component").agg(F.min("lowest").alias("group_id"))
+    return materialize(lookup_join(members, groups, "component").select("cell", "group_id"))
 
 
 def _decide_links(points: DataFrame, undecided: DataFrame, space: _Space) -> DataFrame:
     """Return the pairs of components (``a``, ``b``) that have neighbouring points in their undecided cells.
 
-    Boxes are halved until they are linked or too far apart. Boxes of one point are always one or the other.
+    Cells are halved until they are linked or too far apart. Cells of one point are always one or the other.
     """
     links, side = undecided.select("a", "b").limit(0), space.cell_side
     while not undecided.isEmpty():
         side /= 2
         involved = undecided.select(F.explode(F.array("cell", "other_cell")).alias("cell")).distinct()
-        points = materialize(lookup_join(points, involved, "cell", "left_semi"))
-        part = F.when(F.col("count") <= _SMALL_BOX, F.col("point")).otherwise(space.cell("point", side))
-        points = lookup_join(points, points.groupBy("cell").count(), "cell").select(
-            "id", "point", F.col("cell").alias("parent"), F.concat("cell", part).alias("cell")
-        )
-        parts = materialize(_boxes(points, space, "parent"))
-        pairs = undecided.select("a", "b", F.col("cell").alias("parent"), F.col("other_cell").alias("other_parent"))
-        pairs = pairs.join(parts, "parent").join(parts.toDF("other_parent", "other_cell", "other"), "other_parent")
-        pairs = materialize(_judged(pairs, space))
+        part = F.when(F.col("size") <= _SMALL_CELL, F.col("point")).otherwise(space.grid(side))
+        cells, points = _subdivide(materialize(lookup_join(points, involved, "cell", "left_semi")), part, space)
+        pairs = undecided.toDF("a", "b", "parent", "other_parent").join(cells, "parent")
+        pairs = pairs.join(_as_other(cells), "other_parent").where(space.any_near("box", "other_box"))
+        linked = space.near("box.witness", "other_box.witness").alias("linked")
+        pairs = materialize(pairs.select("a", "b", "cell", "other_cell", linked))
         found = pairs.where("linked").select("a", "b").distinct()
-        links, undecided = links.union(found), pairs.join(found, ["a", "b"], "left_anti")
+        links, undecided = links.union(found), pairs.drop("linked").join(found, ["a", "b"], "left_anti")
     return links

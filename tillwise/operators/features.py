@@ -68,8 +68,9 @@ def period_features(lines: DataFrame, **periods: Period) -> DataFrame:
     for period in periods.values():
         in_any |= period.holds_line()
     bit = category_bit(lines)
-    structs = [_period_struct(period, bit).alias(name) for name, period in periods.items()]
-    return identified(lines).where(in_any).groupBy("customer_id").agg(*structs)
+    prepared = {"price": known_price()} if bit is None else {"price": known_price(), "category": bit}
+    structs = [_period_struct(period, as_bits=bit is not None).alias(name) for name, period in periods.items()]
+    return identified(lines).where(in_any).withColumns(prepared).groupBy("customer_id").agg(*structs)
 
 
 def in_period(customers: DataFrame, period: str) -> DataFrame:
@@ -129,18 +130,15 @@ def category_counts(lines: DataFrame) -> DataFrame:
     })
 
 
-def _period_struct(period: Period, bit: Column | None) -> Column:
+def _period_struct(period: Period, as_bits: bool) -> Column:
     inside = period.holds_line()
-    price = F.when(inside, known_price())
-    if bit is None:
-        diversity = F.count_distinct(F.when(inside, F.col("category")))
-    else:
-        diversity = F.coalesce(F.bit_count(F.bit_or(F.when(inside, bit))), F.lit(0)).cast("bigint")
+    price, category = F.when(inside, F.col("price")), F.when(inside, F.col("category"))
+    diversity = F.zeroifnull(F.bit_count(F.bit_or(category))) if as_bits else F.count_distinct(category)
     aggregates = {
         "recency": days_until(period.as_of, F.max(F.when(inside, purchase_day()))),
         "frequency": F.count_if(inside),
         "monetary": total(price),
-        "category_diversity": diversity,
+        "category_diversity": diversity.cast("bigint"),
         "avg_transaction_value": total(price) / F.greatest(F.count(price), F.lit(1)),
     }
     return F.struct(*[aggregates[name].alias(name) for name in period.features])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from tillwise.runtime import shuffle_partitions, small_table
 
@@ -61,7 +61,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     limit = _broadcast_threshold(df.sparkSession)
     if limit <= 0:
         return False
-    row_bytes = sum(map(_field_bytes, df.schema), F.lit(_WORD_BYTES).cast("bigint"))
+    row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in df.schema), F.lit(_WORD_BYTES))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -71,15 +71,14 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(amount) * _BYTES_PER_UNIT[unit]
 
 
-def _field_bytes(field: StructField) -> Column | int:
-    kind = field.dataType
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), _WORD_BYTES)
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        payload = (F.array_size(field.name) + 2) * _WORD_BYTES
-    elif isinstance(kind, (StringType, ArrayType, MapType, StructType)):
-        payload = F.octet_length(F.col(field.name).cast("string"))
-    else:
-        return _WORD_BYTES
-    return F.coalesce(payload, F.lit(0)) + _WORD_BYTES
+        return (F.zeroifnull(F.array_size(value)) + 3) * _WORD_BYTES
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return F.zeroifnull(F.octet_length(value.cast("string"))) + _WORD_BYTES
+    return _WORD_BYTES
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.operators.centroids import Centroids
-from tillwise.runtime import materialize
+from tillwise.runtime import materialize, side_by_side
 
 MAX_STEPS = 100
 
+# K-means can get stuck in a poor optimum, so it is started this many times, from consecutive seeds.
+STARTS = 4
+
 # The side, in standard deviations, of the cells whose rows are merged for the first, rough fit.
 GRID_STEP = 0.1
 
@@ -66,19 +70,21 @@ def condense(points: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_kmeans(
-    points: DataFrame, columns: Sequence[str], k: int, seed: int = SEED, condensed: DataFrame | None = None
+    points: DataFrame,
+    columns: Sequence[str],
+    k: int,
+    seed: int = SEED,
+    starts: int = STARTS,
+    condensed: DataFrame | None = None,
 ) -> Clustering:
     """Fit ``k`` non-empty clusters to materialized z-scores; fewer only if there are fewer distinct points.
 
     MLlib makes its many passes over the :func:`condense` table, which fits of several ``k`` can share. The
-    result is then iterated on the rows themselves until it has settled, which usually takes one pass. A
-    centre that was lost on the way is replaced by the worst-served point.
+    best of its ``starts`` is then iterated on the rows themselves until it has settled, which usually takes
+    one pass. A centre that was lost on the way is replaced by the worst-served point.
     """
     condensed = condense(points, columns) if condensed is None else condensed
-    centres = [cell.features.toArray() for cell in condensed.take(k + 1)]
-    if len(centres) > k:
-        centres = KMeans(k=k, seed=seed, weightCol="weight").fit(condensed).clusterCenters()
-    centroids = Centroids.unscaled(columns, centres)
+    centroids = Centroids.unscaled(columns, _rough_centres(condensed, k, range(seed, seed + starts)))
     for _ in range(MAX_STEPS):
         clustering = measure_clusters(points, centroids)
         occupied = centroids.centres[clustering.sizes > 0]
@@ -120,6 +126,15 @@ def mini_batch_step(
     return replace(centroids, centres=centres), weights
 
 
+def _rough_centres(condensed: DataFrame, k: int, seeds: Sequence[int]) -> list[np.ndarray]:
+    first_cells = condensed.take(k + 1)
+    if len(first_cells) <= k:
+        return [cell.features.toArray() for cell in first_cells]
+    estimators = [KMeans(k=k, seed=seed, weightCol="weight", tol=GRID_STEP / 10) for seed in seeds]
+    models = side_by_side(condensed.sparkSession, *[partial(estimator.fit, condensed) for estimator in estimators])
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
 def _has_settled(clustering: Clustering) -> bool:
     gain = clustering.sizes @ np.square(clustering.means - clustering.centroids.centres).sum(axis=1)
     return gain <= SETTLED_GAIN * clustering.inertias.sum() + _NOISE * clustering.sizes.sum()

@@ -69,7 +69,7 @@ def fit_mixture(standardized: DataFrame, scaling: Moments, k: int, seed: int = S
     spectrum = np.linalg.eigvalsh(scaling.correlation) / 100
     ridge = np.eye(width) * min([RIDGE, *spectrum[spectrum > _RIDGE_FLOOR]])
 
-    start = fit_kmeans(standardized, columns, k, seed).centroids
+    start = fit_kmeans(standardized, columns, k, seed, starts=1).centroids
     mixture = Mixture(columns, np.zeros(k), np.zeros((k, width)), np.tile(ridge, (k, 1, 1)))
     for at, cluster in moments_by(start.assign(standardized), "cluster", columns).items():
         mixture.weights[at], mixture.means[at] = cluster.count / scaling.count, cluster.mean

@@ -63,6 +63,9 @@ def rfm(lines: DataFrame, as_of: date, customers: DataFrame | None = None) -> Da
     return customers.select("customer_id").distinct().join(buyers, "customer_id", "left").fillna(NEVER_BOUGHT)
 
 
-def last_purchase_date(lines: DataFrame) -> date | None:
+def last_purchase_date(lines: DataFrame) -> date:
     """Return the latest purchase date, the natural as-of date of a history."""
-    return lines.agg(F.max("purchase_date")).first()[0]
+    latest = lines.agg(F.max("purchase_date")).first()[0]
+    if latest is None:
+        raise ValueError("There is no latest date: the purchase table is empty.")
+    return latest

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.literals import constant_array
-from tillwise.runtime import shuffle_partitions
+from tillwise.runtime import shuffle_partitions, small_table
 
 # A quantile's rank is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 2_000
@@ -21,6 +21,8 @@ DISTINCT_REGISTER_BITS = 14
 # With this many counters per reportable key, a count is off by under a quarter of the reporting threshold.
 COUNTERS_PER_KEY = 12
 
+_KEY_ESTIMATE = "key_text string, estimated_lines bigint"
+
 
 def group_quantiles(df: DataFrame, group: str, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Estimate percentiles of each feature within each group. Every estimate is a value that occurs."""
@@ -65,6 +67,8 @@ def heavy_keys(df: DataFrame, kinds: Mapping[str, str], share: float) -> DataFra
 
     Sketches are merged in two stages, so that no task receives one from every input split.
     """
+    if df.isEmpty():
+        return small_table(df.sparkSession, [], f"kind string, {_KEY_ESTIMATE}, total_lines bigint")
     reportable = math.ceil(1 / share)
     counters = reportable * COUNTERS_PER_KEY
     lane = (F.spark_partition_id() % shuffle_partitions(df.sparkSession)).alias("lane")
@@ -80,7 +84,7 @@ def heavy_keys(df: DataFrame, kinds: Mapping[str, str], share: float) -> DataFra
         F.struct(
             F.lit(kind).alias("kind"),
             F.expr(f"approx_top_k_estimate(`{column}`, {2 * reportable})")
-            .cast("array<struct<key_text string, estimated_lines bigint>>")
+            .cast(f"array<struct<{_KEY_ESTIMATE}>>")
             .alias("top"),
         )
         for kind, column in kinds.items()

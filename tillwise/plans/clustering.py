@@ -126,12 +126,13 @@ def kmeans_warm_start(
 
 
 def choose_k(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_k: int = 8, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_k: int = 8, seed: int = SEED, starts: int = 1
 ) -> DataFrame:
     """Fit 2 to ``max_k`` clusters and choose the number with the best sampled silhouette, ties to the smaller."""
     points, scaling = standardized_customers(spark, data_dir, as_of)
     sizes, condensed = range(2, max_k + 1), condense(points, scaling.z_columns)
-    fitted = side_by_side(spark, *[partial(fit_kmeans, points, scaling.z_columns, k, seed, condensed) for k in sizes])
+    trials = [partial(fit_kmeans, points, scaling.z_columns, k, seed, starts, condensed) for k in sizes]
+    fitted = side_by_side(spark, *trials)
     fits = {f"cluster_of_{k}": fit for k, fit in zip(sizes, fitted) if len(fit.sizes) == k}
     scores = {}
     if fits:

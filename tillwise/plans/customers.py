@@ -16,6 +16,7 @@ from tillwise.operators.ranking import rank_bands
 from tillwise.operators.rfm import RFM, rfm
 from tillwise.operators.sketches import active_buyers
 from tillwise.operators.timeline import cohort_curves, features_before, lifecycle_states, snapshots, visit_rhythm
+from tillwise.operators.value import concentration, lapsed_top_spenders
 from tillwise.plans.inputs import feature_lines, rfm_lines
 from tillwise.runtime import materialize
 from tillwise.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, RAW_PURCHASES, REQUESTS
@@ -73,6 +74,19 @@ def rfm_quintile_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS_
     return scored.select("customer_id", *merits, code.alias("rfm_code"))
 
 
+def spend_concentration(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Show how much of the spend up to ``as_of`` comes from the top 1, 5, 10, 20 and 50 percent of customers."""
+    lines = rfm_lines(spark, data_dir, as_of).where(F.col("purchase_date") <= as_of)
+    return concentration(rfm(lines, as_of), percents=(1, 5, 10, 20, 50))
+
+
+def winback_candidates(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lapse_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """List the big spenders who have stopped buying, with the favourite category to win them back with."""
+    return lapsed_top_spenders(materialize(customer_features(spark, data_dir, as_of=as_of)), lapse_days)
+
+
 def rfm_monthly_snapshots(
     spark: SparkSession, data_dir: str, *, since: date = FIRST_TRADING_DAY, as_of: date = AS_OF
 ) -> DataFrame:

@@ -64,6 +64,24 @@ SELECT customer_id,
 FROM rfm
 """
 
+SPEND_CONCENTRATION = f"""
+WITH {LINES},
+ranked AS (
+    SELECT monetary, row_number() OVER (ORDER BY round_even(monetary, 2) DESC, customer_id) AS place,
+           count(*) OVER () AS n
+    FROM ({features_on("(SELECT DATE '2020-09-22' AS day)")})
+)
+SELECT top_percent, count(place) AS n_customers, min(monetary) AS lowest_monetary, coalesce(sum(monetary), 0) AS spend,
+       spend / nullif((SELECT sum(monetary) FROM ranked), 0) AS spend_share
+FROM unnest([1, 5, 10, 20, 50]) tops(top_percent) LEFT JOIN ranked ON place <= ceil(top_percent * n / 100)
+GROUP BY top_percent
+"""
+
+WINBACK_CANDIDATES = f"""
+FROM ({CUSTOMER_FEATURES}) SEMI JOIN (FROM ({RFM_QUINTILE_SCORES}) WHERE m_score = 5) USING (customer_id)
+WHERE recency >= 84
+"""
+
 RFM_MONTHLY_SNAPSHOTS = f"""
 WITH {LINES}
 SELECT as_of AS snapshot_date, customer_id, recency, frequency, monetary FROM ({features_on(MONTH_ENDS)})

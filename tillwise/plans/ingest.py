@@ -40,7 +40,7 @@ def ingest_raw_exports(
     """
     out_dir = output_dir(spark, out_dir)
     records = check_records(read_purchase_export(spark, raw_dir, multiline), text_ids)
-    customers = read_customer_export(spark, raw_dir, text_ids)
+    customers = read_customer_export(spark, raw_dir, text_ids, multiline)
     listings = materialize(catalogue(read_article_export(spark, raw_dir)))
     lines = with_category(accepted_lines(records, text_ids), listings).drop("export_file")
     lines, customers, rejected = side_by_side(
@@ -54,10 +54,10 @@ def ingest_raw_exports(
 
 
 def ingest_customer_list(
-    spark: SparkSession, raw_dir: str, *, out_dir: str | None = None, text_ids: bool = False
+    spark: SparkSession, raw_dir: str, *, out_dir: str | None = None, text_ids: bool = False, multiline: bool = False
 ) -> DataFrame:
     """Load the customer export on its own into the narrow, typed customer table."""
-    return CUSTOMERS.write(read_customer_export(spark, raw_dir, text_ids), output_dir(spark, out_dir))
+    return CUSTOMERS.write(read_customer_export(spark, raw_dir, text_ids, multiline), output_dir(spark, out_dir))
 
 
 def rejected_export_rows(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

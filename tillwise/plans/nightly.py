@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.defaults import AS_OF, CUTOFF, SEED
+from tillwise.defaults import AS_OF, HORIZON_DAYS, SEED
 from tillwise.operators.boosting import TREES
 from tillwise.operators.ltv import TRAINING_COLUMNS
 from tillwise.operators.reports import with_segments
+from tillwise.operators.rfm import last_purchase_date
 from tillwise.plans.audits import validated_rfm
 from tillwise.plans.clustering import SEGMENT_COUNT, segment_customers
 from tillwise.plans.ingest import ingest_raw_exports
@@ -36,8 +37,8 @@ def nightly_run(
     raw_dir: str,
     *,
     out_dir: str | None = None,
-    as_of: date = AS_OF,
-    cutoff: date = CUTOFF,
+    as_of: date | None = AS_OF,
+    horizon_days: int = HORIZON_DAYS,
     k: int = SEGMENT_COUNT,
     seed: int = SEED,
     trees: int = TREES,
@@ -48,7 +49,8 @@ def nightly_run(
 
     Each stage reads what the earlier ones stored, and a failed validation stops the run before the models.
     Run again on the same ``out_dir``, it skips the stages that finished with the same input files and
-    settings, and redoes the others.
+    settings, and redoes the others. The spend models learn from the last ``horizon_days`` up to ``as_of``;
+    None stands for the last date that was loaded.
     """
     out_dir = output_dir(spark, out_dir)
 
@@ -66,6 +68,8 @@ def nightly_run(
     raw = files.fingerprint(spark, exports)
     stage("ingest", ingest_raw_exports, raw_dir, raw, text_ids=text_ids, multiline=multiline)
     lines = files.fingerprint(spark, [tables.PURCHASES.path(out_dir)])
+    as_of = as_of or last_purchase_date(tables.PURCHASES.read(spark, out_dir))
+    cutoff = as_of - timedelta(days=horizon_days)
     stage("validate", validated_rfm, out_dir, lines, as_of=as_of)
     stage("segment", segment_customers, out_dir, lines, as_of=as_of, k=k, seed=seed)
     stage("predict", predict_ltv, out_dir, lines, cutoff=cutoff, end=as_of, seed=seed, trees=trees)

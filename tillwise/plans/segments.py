@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.defaults import AS_OF, FIRST_TRADING_DAY
 from tillwise.functions.dates import month_ends, quarter_ends
@@ -41,6 +42,12 @@ def segment_profile(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
     return cluster_profiles(_clustered(spark, data_dir, as_of))
 
 
+def segment_sizes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Count the customers of each named segment, largest first."""
+    profiles = cluster_profiles(_clustered(spark, data_dir, as_of), ["monetary"])
+    return profiles.select("segment_name", "n_customers", "share").orderBy(F.desc("n_customers"), "segment_name")
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Profile each segment by approximate percentiles, which huge accounts can't distort as they do means."""
     return group_quantiles(_clustered(spark, data_dir, as_of), "cluster", SEGMENT_FEATURES, PROFILE_PERCENTILES)

@@ -25,6 +25,8 @@ SELECT cluster, segment_name, spend_rank, count(*) AS n_customers,
 FROM segments GROUP BY cluster, segment_name, spend_rank
 """
 
+SEGMENT_SIZES = f"SELECT segment_name, n_customers, share FROM ({SEGMENT_PROFILE}) ORDER BY 2 DESC, 1"
+
 SEGMENT_TRANSITIONS = f"""
 WITH {_MONTHLY}
 SELECT a.as_of AS from_date, a.cluster AS from_cluster, b.cluster AS to_cluster, count(*) AS n_customers,

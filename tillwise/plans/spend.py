@@ -16,6 +16,7 @@ from tillwise.operators.holdout import TEST_SHARE, with_exact_holdout, with_hold
 from tillwise.operators.regression import LinearModel, fit_linear_by, prediction_by
 from tillwise.operators.reports import HISTOGRAM_BINS, histogram
 from tillwise.operators.rfm import identified
+from tillwise.operators.value import stability
 from tillwise.plans.inputs import feature_lines, stored_centroids
 from tillwise.runtime import materialize, output_dir, side_by_side, small_table
 from tillwise.sources.models import load_spend_model, save_spend_model
@@ -140,6 +141,13 @@ def ltv_spending_tiers(
     return ltv.with_tier(model.score(current).select("customer_id", "predicted_ltv"), tiers)
 
 
+def ltv_feature_drift(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, end: date = AS_OF) -> DataFrame:
+    """Measure how far each feature has moved between training at the cutoff and scoring at ``end``."""
+    periods = {"trained": ltv.known_on(cutoff), "scored": ltv.known_on(end)}
+    customers = materialize(period_features(feature_lines(spark, data_dir, end), **periods))
+    return stability(in_period(customers, "trained"), in_period(customers, "scored"), SPEND_FEATURES)
+
+
 def ltv_rolling_backtest(
     spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS, count: int = 6
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from tillwise.plans.inputs_sql import (
     PREDICTION,
     PREDICTIONS,
     SPEND_FEATURES,
+    features_on,
     least_squares,
     nearest,
     training_tables,
@@ -24,9 +25,8 @@ HOLDOUT_SPLIT = f"WITH {_BUYERS} SELECT customer_id, {IS_TEST} AS is_test FROM b
 
 HOLDOUT_SPLIT_EXACT_SIZE = f"""
 WITH {_BUYERS}
-SELECT customer_id,
-       row_number() OVER (ORDER BY md5('42:split:' || customer_id), customer_id) <= ceil(count(*) OVER () / 5) AS is_test
-FROM buyers
+SELECT customer_id, row_number() OVER by_digest <= ceil(count(*) OVER () / 5) AS is_test
+FROM buyers WINDOW by_digest AS (ORDER BY md5('42:split:' || customer_id), customer_id)
 """
 
 LTV_LINEAR_MODEL = f"""
@@ -42,6 +42,29 @@ LTV_FORWARD_SCORES = f"""
 WITH {LINES}, {PREDICTIONS}, {FORWARD_SCORES} SELECT customer_id, {_FEATURES}, predicted_ltv FROM scores
 """
 
+LTV_FEATURE_DRIFT = f"""
+WITH {LINES},
+customers AS ({features_on("(SELECT unnest([DATE '2020-06-30', DATE '2020-09-22']) AS day)")}),
+readings AS (
+    SELECT as_of = '2020-06-30' AS is_before, feature, value, round_even(value, 2) AS rounded
+    FROM (SELECT as_of, COLUMNS({list(SPEND_FEATURES)})::DOUBLE FROM customers)
+    UNPIVOT (value FOR feature IN ({_FEATURES}))
+),
+ranked AS (
+    SELECT *, if(is_before, 1 + 10 * (rank() OVER (side ORDER BY rounded) - 1) // count(*) OVER side, 1) AS own_band
+    FROM readings WINDOW side AS (PARTITION BY feature, is_before)
+),
+banded AS (SELECT *, max(own_band) OVER (PARTITION BY feature ORDER BY rounded) AS band FROM ranked),
+shares AS (
+    SELECT feature, count(*) FILTER (is_before) + 0.5e0 AS a, count(*) FILTER (NOT is_before) + 0.5e0 AS b,
+           a / sum(a) OVER (PARTITION BY feature) AS p, b / sum(b) OVER (PARTITION BY feature) AS q
+    FROM banded GROUP BY feature, band
+)
+SELECT feature, avg(value) FILTER (is_before) AS mean_before, avg(value) FILTER (NOT is_before) AS mean_after,
+       (SELECT sum((q - p) * ln(q / p)) FROM shares s WHERE s.feature = r.feature) AS stability_index
+FROM readings r GROUP BY feature
+"""
+
 LTV_ROLLING_BACKTEST = f"""
 WITH {LINES},
 cutoffs AS (SELECT DATE '2020-06-30' - 84 * i::INT AS day, i FROM range(7) steps(i)),

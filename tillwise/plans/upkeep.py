@@ -88,11 +88,11 @@ def rfm_incremental_merge(
     if table.last_batch() < 0:
         table.upsert(customer_totals(rfm_lines(spark, data_dir)), batch=0)
     _merge_journal(journal, table)
-    fresh = feed.join(journal.read(), "event_id", "left_anti")
+    fresh = feed.distinct().join(journal.read(), "event_id", "left_anti")
     for (month,) in sorted(fresh.select(month_start("sent_at")).distinct().collect()):
         # Copies of an event share its sent_at, so they fall into the same batch.
         sent_then = (F.col("sent_at") >= month) & (F.col("sent_at") < F.add_months(F.lit(month), 1))
-        journal.append(fresh.where(sent_then).distinct(), batch=table.last_batch() + 1)
+        journal.append(fresh.where(sent_then), batch=table.last_batch() + 1)
         _merge_journal(journal, table)
     return with_recency(table.read(), as_of)
 

@@ -1,4 +1,8 @@
-"""The shops' CSV exports: headed files, quoted as in RFC 4180, each one a file or a folder of files."""
+"""The shops' CSV exports: headed files, quoted as in RFC 4180, each one a file or a folder of files.
+
+Purchase and customer records hold no free text, so a line is a record and a large file is split over many
+tasks. With ``multiline``, quoted fields may hold line breaks, and each file is read by one task.
+"""
 
 from __future__ import annotations
 
@@ -36,25 +40,23 @@ def text_schema(names: Sequence[str]) -> StructType:
 
 
 def read_purchase_export(spark: SparkSession, raw_dir: str, multiline: bool = False) -> DataFrame:
-    """Read the purchase records as text, each with the name of its file.
-
-    Purchase records hold no free text, so by default a line is a record and a large file is split over
-    many tasks. With ``multiline``, quoted fields may hold line breaks and each file is read by one task.
-    """
+    """Read the purchase records as text, each with the name of its file."""
     path = export_path(spark, raw_dir, PURCHASE_EXPORT)
     records = _read_csv(spark, path, PURCHASE_FIELDS, multiline)
     return records.select(export_name(spark, path).alias("export_file"), *PURCHASE_FIELDS)
 
 
 def read_article_export(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Read each listing's article id and product group."""
+    """Read each listing's article id and product group. Descriptions may always span lines."""
     names = list(ARTICLES.types)
     return _read_csv(spark, export_path(spark, raw_dir, ARTICLE_EXPORT), names, multiline=True).select(*names)
 
 
-def read_customer_export(spark: SparkSession, raw_dir: str, text_ids: bool = False) -> DataFrame:
+def read_customer_export(
+    spark: SparkSession, raw_dir: str, text_ids: bool = False, multiline: bool = False
+) -> DataFrame:
     """Read the customer list, typed but not cleaned. An id or age that is no number fails the job."""
-    records = _read_csv(spark, export_path(spark, raw_dir, CUSTOMER_EXPORT), list(CUSTOMERS.types), multiline=True)
+    records = _read_csv(spark, export_path(spark, raw_dir, CUSTOMER_EXPORT), list(CUSTOMERS.types), multiline)
     return records.select(
         empty_as_null("customer_id").cast("string" if text_ids else "bigint").alias("customer_id"),
         # Tools that keep missing ages as NaN write the others as "49.0".

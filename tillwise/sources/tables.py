@@ -50,14 +50,19 @@ class Table:
         """Return where the table lies in ``folder``."""
         return f"{folder}/{self.name}.parquet"
 
+    def existing_path(self, spark: SparkSession, folder: str) -> str:
+        """Return where the table lies, or fail if it is not there."""
+        path = self.path(folder)
+        if not files.exists(spark, path):
+            raise InputError(f"The {self.name} table is missing: nothing at {path}")
+        return path
+
     def read(self, spark: SparkSession, folder: str, *columns: str, through: date | None = None) -> DataFrame:
         """Read the named columns, or all declared ones, after checking that they are there.
 
         If the table is divided by month, the months that start after ``through`` are not opened.
         """
-        path = self.path(folder)
-        if not files.exists(spark, path):
-            raise InputError(f"The {self.name} table is missing: nothing at {path}")
+        path = self.existing_path(spark, folder)
         if files.exists(spark, f"{path}/_temporary") and not files.is_finished(spark, path):
             raise InputError(f"The {self.name} table at {path} is only half written")
         stored = spark.read.parquet(path)

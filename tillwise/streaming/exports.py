@@ -42,7 +42,7 @@ def stream_ingest_exports(
     reader = stream_reader(spark, files_per_batch).options(**CSV_OPTIONS, multiLine=multiline)
     records = reader.schema(text_schema(PURCHASE_FIELDS)).csv(landing_dir)
     records = records.select(export_name(spark, landing_dir).alias("export_file"), *PURCHASE_FIELDS)
-    run_stream(check_records(records), folder, store, interval)
+    run_stream(check_records(records), folder, store, interval, stateful=False)
     return _totals_per_export(lines.read(), quarantine.read())
 
 

@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import AS_OF, CUTOFF, FEED_AS_OF
-from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES
-from tillwise.operators.rfm import customer_totals, with_recency
+from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES, SPEND_FEATURES
+from tillwise.operators.rfm import RFM_INPUT, customer_totals, with_recency
 from tillwise.plans.inputs import stored_centroids
 from tillwise.plans.spend import ltv_linear_model
 from tillwise.runtime import output_dir
@@ -36,7 +36,7 @@ def stream_rfm(
 ) -> DataFrame:
     """Update each customer's RFM over the feed as purchases arrive."""
     folder = f"{output_dir(spark, out_dir)}/live_rfm"
-    totals = customer_totals(feed_events(spark, data_dir, files_per_batch))
+    totals = customer_totals(feed_events(spark, data_dir, files_per_batch, RFM_INPUT))
     table = KeyedTable(spark, f"{folder}/table", totals.schema)
     run_stream(totals, folder, table.upsert, interval)
     return with_recency(table.read(), as_of)
@@ -57,8 +57,8 @@ def stream_segments(
     def assign(features: DataFrame) -> DataFrame:
         return model.assign(features).select("customer_id", *SEGMENT_FEATURES, "cluster")
 
-    folder = f"{output_dir(spark, out_dir)}/live_segments"
-    return _rescore(feed_events(spark, data_dir, files_per_batch), data_dir, folder, as_of, assign, interval)
+    events = feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)
+    return _rescore(events, data_dir, f"{output_dir(spark, out_dir)}/live_segments", as_of, assign, interval)
 
 
 def stream_ltv_scores(
@@ -84,7 +84,7 @@ def stream_ltv_scores(
     def predict(features: DataFrame) -> DataFrame:
         return model.score(features.select("customer_id", *SPEND_FEATURES))
 
-    events = feed_events(spark, data_dir, files_per_batch)
+    events = feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)
     return _rescore(events, data_dir, f"{out_dir}/live_scores", as_of, predict, interval)
 
 

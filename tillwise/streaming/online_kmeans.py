@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.defaults import AS_OF, FEED_AS_OF
 from tillwise.functions.literals import translate_value
 from tillwise.operators.centroids import Centroids
-from tillwise.operators.features import SEGMENT_FEATURES
+from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES
 from tillwise.operators.kmeans import measure_clusters, mini_batch_step
 from tillwise.plans.inputs import stored_centroids
 from tillwise.runtime import output_dir
@@ -55,7 +55,7 @@ def stream_online_kmeans(
 
     if not versions.finished():
         save(start, measure_clusters(to_features(history, history_as_of), start).sizes, version=0)
-    run_stream(summarize(feed_events(spark, data_dir, files_per_batch)), folder, store, interval)
+    run_stream(summarize(feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)), folder, store, interval)
 
     drift = F.sqrt(translate_value(F.col("cluster_id"), dict(zip(start.ids, start.distances())))).alias("drift")
     latest = versions.read(versions.finished()[-1:])

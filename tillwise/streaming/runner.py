@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,36 +26,61 @@ STATE_SETTINGS = {
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """Return a reader that takes ``files_per_batch`` new files at a time, or as many as suit the cluster."""
+    # By default Spark skips a new file whose change time is a week behind the others.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
 
 
 def feed_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     """Stream the feed as delivered: at least once, and in any order."""
+    folder, name = FEED.existing_path(spark, data_dir).rsplit("/", 1)
     # A file stream takes a folder or a pattern. As a pattern, the feed may also be a single file.
-    pattern = f"{data_dir}/{{{FEED.name}.parquet}}"
-    return stream_reader(spark, files_per_batch).schema(FEED.schema).parquet(pattern)
+    return stream_reader(spark, files_per_batch).schema(FEED.schema).parquet(f"{folder}/{{{name}}}")
 
 
-def feed_events(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Stream each event of the feed exactly once.
+def feed_events(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Stream each event of the feed exactly once, with the given columns or all of them.
 
     There is no watermark on purpose: events and their copies may come months late, and none may be lost.
     """
-    return feed_deliveries(spark, data_dir, files_per_batch).dropDuplicates(["event_id"])
+    deliveries = feed_deliveries(spark, data_dir, files_per_batch)
+    needed = deliveries.select("event_id", *columns) if columns else deliveries
+    return drop_nearby_copies(needed).dropDuplicates(["event_id"])
+
+
+def drop_nearby_copies(deliveries: DataFrame) -> DataFrame:
+    """Keep one copy of each event per Arrow batch, without a shuffle.
+
+    Unlike its batch form, streaming deduplication shuffles every row. A till stuck resending one event would
+    otherwise flood the one task that owns its id.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return deliveries.mapInArrow(first_copies, deliveries.schema)
 
 
 def run_stream(
-    stream: DataFrame, folder: str, store_batch: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame,
+    folder: str,
+    store_batch: Callable[[DataFrame, int], None],
+    interval: str | None,
+    stateful: bool = True,
 ) -> None:
     """Pass each micro-batch's new or changed rows to ``store_batch``, with the checkpoint in ``folder``.
 
     After a stop, Spark repeats the last batch under the same number; ``store_batch`` must tolerate that.
+    A ``stateful`` stream's batch is computed here, once and in full. That commits its state exactly once,
+    whether the handler reads the batch twice or skips it.
     """
 
-    def handle(batch: DataFrame, number: int) -> None:
-        # Computing the batch here, once and in full, commits its state whatever the handler reads of it.
+    def compute_then_store(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             batch.count()
@@ -64,7 +91,7 @@ def run_stream(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _unless_set(stream.sparkSession, STATE_SETTINGS):
-        query = writer.foreachBatch(handle).start()
+        query = writer.foreachBatch(compute_then_store if stateful else store_batch).start()
     try:
         query.awaitTermination()
     finally:
