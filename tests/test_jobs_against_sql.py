@@ -56,6 +56,8 @@ def test_job_matches_its_sql(comparisons, name, data):
         "features_at_request_time",
         "segment_category_recommendations",
         "customer_lookup",
+        "segments_upsert",
+        "stream_segments",
     ],
 )
 def test_joins_give_the_same_rows_when_nothing_can_be_broadcast(spark, odd_dir, no_broadcast, name):

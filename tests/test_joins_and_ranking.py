@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of, session_settings
-from tillwise.operators.joins import fits_broadcast, lookup_join
+from tillwise.operators.joins import lookup_join, rows_of
 from tillwise.operators.ranking import rank_bands, top_per_group, with_position, with_weight_before
 from tillwise.runtime import small_table
 
@@ -37,11 +37,21 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(facts, lookup, no_broadcast
     assert max(sizes) < sum(sizes) / 4
 
 
-def test_only_a_lookup_measured_below_the_threshold_is_broadcast(spark, facts, lookup):
-    assert "Exchange hashpartitioning" not in plan_of(lookup_join(facts, lookup, "key"))
+def test_the_measured_size_of_the_lookup_decides_how_it_is_joined(spark, facts, lookup, monkeypatch):
+    wide = lookup.withColumn("value", F.repeat("value", 1_000))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64KB"}):
-        assert fits_broadcast(lookup)
-        assert not fits_broadcast(lookup.withColumn("value", F.repeat("value", 100)))
+        assert "Exchange hashpartitioning" not in plan_of(lookup_join(facts, lookup, "key"))
+        assert "ShuffledHashJoin" in plan_of(lookup_join(facts, wide, "key"))
+        monkeypatch.setattr("tillwise.operators.joins.MAX_HASH_TABLE_BYTES", 1_000)
+        assert "SortMergeJoin" in plan_of(lookup_join(facts, wide, "key"))
+
+
+def test_many_wanted_keys_are_joined_only_after_the_hot_key_is_aggregated(spark, facts):
+    # Spark takes these keys for a single row.
+    wanted = spark.range(1).select(F.explode(F.sequence(F.col("id"), F.lit(99_999))).alias("key"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64KB"}):
+        plan = plan_of(rows_of(facts.groupBy("key").count(), wanted, "key"))
+    assert plan.index("Join") < plan.index("HashAggregate")
 
 
 def test_positions_run_through_all_partitions(spark, many_partitions):

@@ -11,6 +11,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericT
 
 from tillwise.runtime import shuffle_partitions, small_table
 
+# The broadcast threshold is meant for compressed files; rows in memory may be this much larger (60 MB by default).
+UNPACKED_SIZE_FACTOR = 6
+
+# While a task's share of the lookup stays below this, it is hashed, and the facts need no sort.
+MAX_HASH_TABLE_BYTES = 64 * 2**20
+
 # Hot keys are recognised in a sample of this share of the rows. It steers the shuffle, never the result.
 KEY_SAMPLE_SHARE = 0.01
 
@@ -30,13 +36,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (left, inner, semi or anti) without sending a hot key to one task.
 
-    The lookup is measured first, so it should be a stored or materialized table. If it is within the
-    session's broadcast threshold, the facts are not shuffled at all. Otherwise the rows of each frequent
-    key, null included, are spread over several tasks, and its lookup rows are copied to each of them.
-    ``keys_like`` is a cheaper table with the same key frequencies as ``facts``, if there is one.
+    The lookup is measured first, so it should be a stored or materialized table. If it is small enough to
+    broadcast, the facts are not shuffled at all. Otherwise the rows of each frequent key, null included, are
+    spread over several tasks, and its lookup rows are copied to each of them. ``keys_like`` is a cheaper
+    table with the same key frequencies as ``facts``, if there is one.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    spark, keys = facts.sparkSession, [on] if isinstance(on, str) else list(on)
+    size = measured_bytes(lookup)
+    if size <= broadcast_limit(spark):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = _hot_keys(facts if keys_like is None else keys_like, keys)
     # The partition id tells apart rows that are copies of each other, and stays the same on a retry.
@@ -44,31 +51,34 @@ def lookup_join(
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     spread = _with_pieces(facts, keys, hot).select(*facts.columns, piece.alias("_piece"))
     copied = _with_pieces(lookup, keys, hot).select(*lookup.columns, every_piece.alias("_piece"))
-    return spread.join(copied, [*keys, "_piece"], how).drop("_piece")
+    strategy = "shuffle_hash" if size / shuffle_partitions(spark) <= MAX_HASH_TABLE_BYTES else "merge"
+    return spread.join(copied.hint(strategy), [*keys, "_piece"], how).drop("_piece")
 
 
 def rows_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep the rows of a table without hot keys whose ``key`` is in ``wanted``.
+    """Keep the rows of a table without hot keys whose ``key`` is in the stored or materialized ``wanted``.
 
-    While Spark finds the wanted keys small enough to broadcast, a large table is filtered in its scan. Doing
-    this before an outer join keeps a small batch from shuffling the whole table.
+    Few keys are broadcast, and filter the table in its scan. Doing this before an outer join keeps a small
+    batch from shuffling the whole table.
     """
-    return table.join(wanted.select(key).distinct(), key, "left_semi")
+    keys = wanted.select(key)
+    if measured_bytes(keys) <= broadcast_limit(table.sparkSession):
+        return table.join(F.broadcast(keys), key, "left_semi")
+    # Spark may move a semi join beneath the aggregation that removed the hot keys, but never an inner join.
+    return table.join(keys.distinct(), key)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure the rows of ``df`` against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_threshold(df.sparkSession)
-    if limit <= 0:
-        return False
+def measured_bytes(df: DataFrame) -> int:
+    """Add up the in-memory size of the rows. Spark's own estimate, from file sizes, can be many times too low."""
     row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in df.schema), F.lit(_WORD_BYTES))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most measured bytes that may be broadcast; negative if the session forbids broadcasts."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * _BYTES_PER_UNIT[unit]
+    return int(amount) * _BYTES_PER_UNIT[unit] * UNPACKED_SIZE_FACTOR
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | int:

@@ -57,9 +57,11 @@ def monthly_flaws(lines: DataFrame, customers: DataFrame, earliest: date, latest
         lines_where(~F.col("purchase_date").between(earliest, latest)).alias("n_out_of_range"),
         F.sum(F.col("count") - 1).alias("n_repeated"),
     )
-    # Counting before the join leaves one row per month of even the largest account.
+    # Counting first leaves the join one row per month of even the largest account. It is an outer join
+    # because Spark may move an anti join beneath the count.
     buyers = identified(lines).groupBy("customer_id", month).count()
-    strangers = buyers.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
+    listed = customers.groupBy("customer_id").agg(F.count("*").alias("n_listings"))
+    strangers = buyers.join(listed, "customer_id", "left").where("n_listings IS NULL")
     unlisted = strangers.groupBy("month_start").agg(F.sum("count").alias("n_unlisted"))
     report = flaws.join(unlisted, "month_start", "left").fillna({"n_unlisted": 0})
     return report.select(

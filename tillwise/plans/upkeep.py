@@ -149,6 +149,6 @@ def _merge_journal(journal: BatchFolder, table: KeyedTable) -> None:
     """Add the journal's batches that the table lacks; only their customers' rows are rewritten."""
     merged = table.last_batch()
     for batch in (batch for batch in journal.finished() if batch > merged):
-        arrived = customer_totals(journal.read([batch]))
-        known = rows_of(table.read(), arrived, "customer_id")
-        table.upsert(known.unionByName(arrived).groupBy("customer_id").agg(*merged_totals()), batch)
+        events = journal.read([batch])
+        known = rows_of(table.read(), events, "customer_id")
+        table.upsert(known.unionByName(customer_totals(events)).groupBy("customer_id").agg(*merged_totals()), batch)

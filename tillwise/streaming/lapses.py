@@ -49,10 +49,9 @@ def stream_lapses(
 
     def store(deliveries: DataFrame, batch: int) -> None:
         # A set of days ignores redeliveries, so this stream needs no memory of event ids.
-        arrived = recent_visits(deliveries)
-        known = rows_of(table.read(), arrived, "customer_id").select("customer_id", F.col("visits").alias("known"))
+        known = rows_of(table.read(), deliveries, "customer_id").select("customer_id", F.col("visits").alias("known"))
         visits = F.coalesce(F.array_union("visits", "known"), "visits").alias("visits")
-        changed = arrived.join(known, "customer_id", "left").select("customer_id", visits)
+        changed = recent_visits(deliveries).join(known, "customer_id", "left").select("customer_id", visits)
         table.upsert(_with_lapses(changed, lapse_days), batch + 1)
 
     if table.last_batch() < 0:
