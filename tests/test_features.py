@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_rows
-from tillwise.operators.features import MAX_CATEGORY_BITS, full_features, model_features
+from tillwise.operators.categories import MAX_CATEGORY_BITS
+from tillwise.operators.features import full_features, model_features
 from tillwise.operators.ltv import training_table
 from tillwise.operators.rfm import rfm
+from tillwise.operators.summaries import summarize
 from tillwise.operators.timeline import snapshots
 from tillwise.plans.customers import customer_rfm
 from tillwise.runtime import small_table
@@ -91,7 +93,9 @@ def test_an_undated_line_fails_the_job(spark):
 @pytest.mark.parametrize("count", [0, MAX_CATEGORY_BITS, MAX_CATEGORY_BITS + 1])
 def test_diversity_is_exact_on_both_sides_of_the_bit_limit(spark, count):
     rows = [("c1", AS_OF, 1.0, category) for category in [None, *map(str, range(count))]] * 2
-    assert model_features(small_table(spark, rows, SCHEMA), AS_OF).first().category_diversity == count
+    lines = small_table(spark, rows, SCHEMA)
+    assert model_features(lines, AS_OF).first().category_diversity == count
+    assert sorted(map(int, summarize(lines).first().categories)) == list(range(count))
 
 
 def test_a_table_with_text_ids_timestamps_and_decimal_prices_is_read(spark, tmp_path):

@@ -22,6 +22,7 @@ price,till,t_dat,customer_id,article_id,sales_channel_id
 "9,99",C,2020-01-05,17,0001,1
 1,C,2020-01-05,17,0001,web
 4.50,C
+2,C,2020-01-05,17,00,01,1
 """
 ARTICLES = """\
 detail_desc,article_id,product_group_name
@@ -71,10 +72,11 @@ def test_a_load_types_categorizes_quarantines_and_reports_and_can_be_repeated(sp
             (PURCHASE_EXPORT, "9,99", "bad_price"),
             (PURCHASE_EXPORT, "1", "bad_channel"),
             (PURCHASE_EXPORT, "4.50", "bad_date"),
+            (PURCHASE_EXPORT, "2", "extra_fields"),
         ],
     )
     assert_rows(CUSTOMERS.read(spark, out_dir), [(17, 49, " active "), (18, None, None), (18, 999, "LEFT CLUB")])
-    assert_rows(LOAD_SUMMARY.read(spark, out_dir), [(6, date(2019, 12, 31), date(2020, 3, 1), 3, 6)])
+    assert_rows(LOAD_SUMMARY.read(spark, out_dir), [(6, date(2019, 12, 31), date(2020, 3, 1), 3, 7)])
 
 
 def test_text_ids_are_kept_as_written(spark, raw_dir, no_broadcast):

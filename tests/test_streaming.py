@@ -134,7 +134,7 @@ def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, cra
     crashing(run, "/quarantine/")
     (landing / "may" / "a.csv").write_text(f"{HEADER}2020-05-01,1,1,,2\n")
     (landing / "may" / "b.csv").write_text(f"{HEADER}2020-05-09,1,01,-4,2\n")
-    (landing / "june.csv").write_text(f"{HEADER}2020-06-31,1,01,1,1\n")
+    (landing / "june.csv").write_text(f"{HEADER}2020-06-31,1,01,1,1\n2020-06-30,1,01,9,99,1\n")
     # A file that is moved in keeps its old change time.
     os.utime(landing / "june.csv", (1e9, 1e9))
     assert_rows(
@@ -142,7 +142,7 @@ def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, cra
         [
             ("april +1%.csv", 1, 3, 1, 4.5, date(2020, 4, 1), date(2020, 4, 3)),
             ("may", 0, 2, 1, -4.0, date(2020, 5, 1), date(2020, 5, 9)),
-            ("june.csv", 1, 0, 0, 0.0, None, None),
+            ("june.csv", 2, 0, 0, 0.0, None, None),
         ],
     )
 

@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import translate_value
+from tillwise.operators.centroids import Centroids
 from tillwise.operators.features import category_totals, roll_up, without_gaps
 from tillwise.operators.joins import lookup_join
 from tillwise.operators.ranking import top_per_group
+from tillwise.operators.summaries import summarize, to_features
 from tillwise.runtime import materialize
 
 
-def features_with_categories(lines: DataFrame, as_of: date) -> DataFrame:
-    """Return the model features, and in ``bought`` one (``category``, ``n_lines``) entry per category.
+def category_affinity(lines: DataFrame, model: Centroids, as_of: date) -> DataFrame:
+    """Give each cluster's share of lines per category, and its lift over the share among everyone.
 
-    The list grows with the catalogue's categories, not with the customer's lines.
+    Each customer's row carries one count per category through the assignment, so no join back to the lines
+    is needed.
     """
     entry = F.when(F.col("category").isNotNull(), F.struct("category", F.col("frequency").alias("n_lines")))
-    return without_gaps(roll_up(category_totals(lines), as_of, bought=F.collect_list(entry)))
-
-
-def category_affinity(customers: DataFrame) -> DataFrame:
-    """Give each ``cluster``'s share of lines per category, and its lift over the share among everyone."""
-    pairs = customers.select("cluster", F.inline("bought")).groupBy("cluster", "category")
+    customers = without_gaps(roll_up(category_totals(lines), as_of, bought=F.collect_list(entry)))
+    pairs = model.assign(customers).select("cluster", F.inline("bought")).groupBy("cluster", "category")
     pairs = materialize(pairs.agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_buyers")))
     lines_of = dict(pairs.groupBy("cluster").sum("n_lines").collect())
     share = F.col("n_lines") / translate_value(F.col("cluster"), lines_of).cast("bigint")
@@ -33,31 +32,31 @@ def category_affinity(customers: DataFrame) -> DataFrame:
     return pairs.withColumns({"share": share, "lift": share / overall_share})
 
 
-def category_recommendations(customers: DataFrame, count: int) -> DataFrame:
-    """Pick for each materialized customer the ``count`` unbought categories with the most buyers in their cluster.
+def category_recommendations(lines: DataFrame, model: Centroids, as_of: date, count: int) -> DataFrame:
+    """Pick for each customer the ``count`` unbought categories with the most buyers in their cluster."""
+    customers = model.assign(to_features(summarize(lines), as_of))
+    customers = materialize(customers.select("customer_id", "cluster", "categories"))
+    picks = F.slice(F.array_except("shortlist", "categories"), 1, count)
+    place = F.array_position("shortlist", F.col("category")).cast("int")
+    return (
+        lookup_join(customers, materialize(_shortlists(customers, count)), "cluster", "inner")
+        .select("*", F.posexplode(picks).alias("pick", "category"))
+        .withColumns({"pick_rank": F.col("pick") + 1, "buyer_share": F.element_at("buyer_shares", place)})
+        .select("customer_id", "pick_rank", "cluster", "category", "buyer_share")
+    )
+
 
-    A customer with m categories finds their picks among the cluster's first m + ``count``, so a shortlist of
-    that length per cluster is exact, and customers are never multiplied by categories.
+def _shortlists(customers: DataFrame, count: int) -> DataFrame:
+    """Rank each cluster's categories by their share of its customers, as far down as any pick can reach.
+
+    A customer with m categories finds their picks among the first m + ``count``, so the shortlist is exact.
     """
-    clusters = customers.groupBy("cluster").agg(F.count("*"), F.max("category_diversity")).collect()
+    clusters = customers.groupBy("cluster").agg(F.count("*"), F.max(F.array_size("categories"))).collect()
     sizes = translate_value(F.col("cluster"), {cluster: size for cluster, size, _ in clusters}).cast("bigint")
     length = count + max((diversity for _, _, diversity in clusters), default=0)
 
-    buyers = customers.select("cluster", F.inline("bought")).groupBy("cluster", "category").count()
-    popular = top_per_group(buyers, "cluster", [F.desc("count"), "category"], length, "place")
-    entry = F.struct("place", "category", (F.col("count") / sizes).alias("buyer_share"))
-    shortlists = materialize(popular.groupBy("cluster").agg(F.sort_array(F.collect_list(entry)).alias("shortlist")))
-
-    picks = F.slice(F.array_except("shortlist.category", "bought.category"), 1, count)
-    place = F.array_position("shortlist.category", F.col("category")).cast("int")
-    return (
-        lookup_join(customers.select("customer_id", "cluster", "bought"), shortlists, "cluster", "inner")
-        .select("*", F.posexplode(picks).alias("pick", "category"))
-        .select(
-            "customer_id",
-            (F.col("pick") + 1).alias("pick_rank"),
-            "cluster",
-            "category",
-            F.element_at("shortlist.buyer_share", place).alias("buyer_share"),
-        )
-    )
+    buyers = customers.select("cluster", F.explode("categories").alias("category")).groupBy("cluster", "category")
+    popular = top_per_group(buyers.count(), "cluster", [F.desc("count"), "category"], length, "place")
+    entries = F.sort_array(F.collect_list(F.struct("place", "category", (F.col("count") / sizes).alias("share"))))
+    shortlists = popular.groupBy("cluster").agg(entries["category"], entries["share"])
+    return shortlists.toDF("cluster", "shortlist", "buyer_shares")

@@ -1,0 +1,46 @@
+"""Sets of categories as the bits of a bigint.
+
+Or-ing bits gives a customer's categories exactly, in the same generated code and the same shuffle as their
+other totals. A distinct count needs a second, much larger shuffle, and ``collect_set`` makes Spark sort.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.literals import constant_array
+
+MAX_CATEGORY_BITS = 64
+
+
+@dataclass(frozen=True)
+class CategoryBits:
+    """One bit for each category, the commonest first."""
+
+    categories: Sequence[str]
+
+    def bit(self) -> Column:
+        """Return the bit of a line's ``category``, null if it has none."""
+        position = F.array_position(constant_array(self.categories, "string"), F.col("category"))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), (position - 1).cast("int"))
+
+    def names(self, bits: Column) -> Column:
+        """Return the array of the categories whose bits are set."""
+        return F.filter(constant_array(self.categories, "string"), lambda _, index: F.getbit(bits, index) == 1)
+
+
+def category_bits(lines: DataFrame) -> CategoryBits | None:
+    """Read the category column and give out the bits, or return None if there are too many categories."""
+    counts = lines.dropna(subset=["category"]).groupBy("category").count()
+    commonest = counts.orderBy(F.desc("count"), "category").limit(MAX_CATEGORY_BITS + 1).collect()
+    return CategoryBits([row.category for row in commonest]) if len(commonest) <= MAX_CATEGORY_BITS else None
+
+
+def distinct_categories(lines: DataFrame) -> Column:
+    """Aggregate a group of ``lines`` into the array of its categories, which grows only with the catalogue."""
+    bits = None if lines.isStreaming else category_bits(lines)
+    return bits.names(F.bit_or(bits.bit())) if bits else F.collect_set("category")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_until, purchase_day
-from tillwise.functions.literals import constant_array
 from tillwise.functions.money import known_price, total
+from tillwise.operators.categories import category_bits
 from tillwise.operators.rfm import RFM, RFM_INPUT, identified, line_totals, merged_totals
 from tillwise.runtime import materialize
 
@@ -22,9 +22,6 @@ FEATURE_INPUT = (*RFM_INPUT, "category")
 SPEND_FEATURES = (*RFM, "category_diversity")
 SEGMENT_FEATURES = (*SPEND_FEATURES, "avg_transaction_value")
 
-# A set of categories fits into one bigint as long as there are no more than this many.
-MAX_CATEGORY_BITS = 64
-
 
 @dataclass(frozen=True)
 class Period:
@@ -45,20 +42,6 @@ class Period:
         return inside
 
 
-def category_bit(lines: DataFrame) -> Column | None:
-    """Give every category its own bit, or return None if there are too many for one bigint.
-
-    Or-ing these bits counts a customer's categories exactly, in the same aggregation as their other
-    features. That spares the second, much larger shuffle that a distinct count needs.
-    """
-    counts = lines.dropna(subset=["category"]).groupBy("category").count()
-    commonest = counts.orderBy(F.desc("count"), "category").limit(MAX_CATEGORY_BITS + 1).collect()
-    if len(commonest) > MAX_CATEGORY_BITS:
-        return None
-    position = F.array_position(constant_array([row.category for row in commonest], "string"), F.col("category"))
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (position - 1).cast("int"))
-
-
 def period_features(lines: DataFrame, **periods: Period) -> DataFrame:
     """Compute the features of several periods in one aggregation, as one struct column per period.
 
@@ -67,9 +50,9 @@ def period_features(lines: DataFrame, **periods: Period) -> DataFrame:
     in_any = F.lit(False)
     for period in periods.values():
         in_any |= period.holds_line()
-    bit = category_bit(lines)
-    prepared = {"price": known_price()} if bit is None else {"price": known_price(), "category": bit}
-    structs = [_period_struct(period, as_bits=bit is not None).alias(name) for name, period in periods.items()]
+    bits = category_bits(lines)
+    prepared = {"price": known_price(), "category": bits.bit() if bits else F.col("category")}
+    structs = [_period_struct(period, as_bits=bits is not None).alias(name) for name, period in periods.items()]
     return identified(lines).where(in_any).withColumns(prepared).groupBy("customer_id").agg(*structs)
 
 

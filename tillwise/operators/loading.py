@@ -21,7 +21,10 @@ def check_records(records: DataFrame, text_ids: bool = False) -> DataFrame:
         reason = reason.when(_unreadable("customer_id", parse_id("customer_id")), "bad_customer")
     reason = reason.when(_unreadable("price", parse_amount("price")), "bad_price")
     reason = reason.when(_unreadable("sales_channel_id", parse_code("sales_channel_id")), "bad_channel")
-    return records.withColumns({name: empty_as_null(name) for name in _FIELDS}).withColumn("reason", reason)
+    if "has_extra_fields" in records.columns:
+        reason = reason.when(F.col("has_extra_fields"), "extra_fields")
+    tidied = records.withColumns({name: empty_as_null(name) for name in _FIELDS})
+    return tidied.withColumn("reason", reason).drop("has_extra_fields")
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:

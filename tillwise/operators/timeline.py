@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import index_of_next, month_start
 from tillwise.functions.literals import constant_array
 from tillwise.functions.money import known_price, total
-from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES, category_bit
+from tillwise.operators.categories import category_bits
+from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES
 from tillwise.operators.joins import lookup_join, rows_of
 from tillwise.operators.rfm import NEVER_BOUGHT, identified, line_totals
 from tillwise.runtime import materialize
@@ -137,9 +138,8 @@ def _steps(lines: DataFrame, step: Column, with_diversity: bool) -> tuple[DataFr
     totals = [*line_totals(), F.count(known_price()).alias("n_priced")]
     if not with_diversity:
         return stepped.groupBy("customer_id", "step").agg(*totals), F.lit(None)
-    bit = category_bit(lines)
-    if bit is not None:
-        steps = stepped.groupBy("customer_id", "step").agg(*totals, F.bit_or(bit).alias("bought"))
+    if bits := category_bits(lines):
+        steps = stepped.groupBy("customer_id", "step").agg(*totals, F.bit_or(bits.bit()).alias("bought"))
         return steps, F.bit_count(_so_far(F.bit_or("bought")))
     firsts = stepped.groupBy("customer_id", "category").agg(F.min("step").alias("step"))
     tried = firsts.groupBy("customer_id", "step").agg(F.count("category").alias("n_tried"))

@@ -10,7 +10,9 @@ from tillwise.operators.centroids import Centroids
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES, model_features
 from tillwise.operators.moments import Moments, moments
 from tillwise.operators.rfm import RFM_INPUT
+from tillwise.operators.summaries import summarize
 from tillwise.runtime import materialize
+from tillwise.sources import files
 from tillwise.sources.tables import CENTROIDS, FEED, PURCHASES
 
 
@@ -29,6 +31,14 @@ def feed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return FEED.read(spark, data_dir, "event_id", *columns).distinct().drop("event_id")
 
 
+def history_summary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Summarize the closed history into ``folder`` on the first call; later calls read what is stored."""
+    path = f"{folder}/history_summary"
+    if not files.is_finished(spark, path):
+        files.overwriting(summarize(feature_lines(spark, data_dir))).parquet(path)
+    return spark.read.parquet(path)
+
+
 def stored_centroids(spark: SparkSession, data_dir: str) -> Centroids:
     """Load the segment model in use."""
     return Centroids.from_table(CENTROIDS.read(spark, data_dir))

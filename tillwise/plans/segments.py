@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import AS_OF, FIRST_TRADING_DAY
 from tillwise.functions.dates import month_ends, quarter_ends
-from tillwise.operators.affinity import category_affinity, category_recommendations, features_with_categories
+from tillwise.operators.affinity import category_affinity, category_recommendations
 from tillwise.operators.features import SEGMENT_FEATURES, model_features
 from tillwise.operators.pca import fit_pca
 from tillwise.operators.reports import scatter_grid
@@ -81,19 +81,14 @@ def segment_history(
 
 def segment_category_affinity(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Find the categories that each segment buys more than the customer base as a whole."""
-    customers = features_with_categories(feature_lines(spark, data_dir), as_of)
-    return category_affinity(stored_centroids(spark, data_dir).assign(customers))
+    return category_affinity(feature_lines(spark, data_dir), stored_centroids(spark, data_dir), as_of)
 
 
 def segment_category_recommendations(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, count: int = 3
 ) -> DataFrame:
     """Recommend to each customer categories that are popular in their segment and new to them."""
-    customers = features_with_categories(feature_lines(spark, data_dir), as_of)
-    clustered = stored_centroids(spark, data_dir).assign(customers)
-    return category_recommendations(
-        materialize(clustered.select("customer_id", "cluster", "category_diversity", "bought")), count
-    )
+    return category_recommendations(feature_lines(spark, data_dir), stored_centroids(spark, data_dir), as_of, count)
 
 
 def segment_demographics(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -16,14 +16,22 @@ from tillwise.functions.parsing import empty_as_null
 from tillwise.sources import files
 from tillwise.sources.tables import ARTICLES, CUSTOMERS, InputError, require_columns
 
+# The file names in an export folder, and the fields of a purchase record.
 PURCHASE_EXPORT = "transactions_train.csv"
 ARTICLE_EXPORT = "articles.csv"
 CUSTOMER_EXPORT = "customers.csv"
-
 PURCHASE_FIELDS = ("t_dat", "customer_id", "article_id", "price", "sales_channel_id")
 
 # With enforceSchema off, a file whose header differs from the schema fails the job instead of being misread.
-CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "recursiveFileLookup": True}
+# With column pruning off, the parser notices a record whose number of fields is not the header's.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "enforceSchema": False,
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": "_misshapen",
+    "recursiveFileLookup": True,
+}
 
 
 def export_path(spark: SparkSession, raw_dir: str, name: str) -> str:
@@ -36,14 +44,24 @@ def export_path(spark: SparkSession, raw_dir: str, name: str) -> str:
 
 def text_schema(names: Sequence[str]) -> StructType:
     """Declare every field as text, so that ids keep their leading zeros and bad values can be reported."""
-    return StructType([StructField(name, StringType()) for name in names])
+    return StructType([StructField(name, StringType()) for name in [*names, "_misshapen"]])
 
 
 def read_purchase_export(spark: SparkSession, raw_dir: str, multiline: bool = False) -> DataFrame:
     """Read the purchase records as text, each with the name of its file."""
     path = export_path(spark, raw_dir, PURCHASE_EXPORT)
-    records = _read_csv(spark, path, PURCHASE_FIELDS, multiline)
-    return records.select(export_name(spark, path).alias("export_file"), *PURCHASE_FIELDS)
+    return purchase_records(_read_csv(spark, path, PURCHASE_FIELDS, multiline), path)
+
+
+def purchase_records(parsed: DataFrame, root: str) -> DataFrame:
+    """Select the purchase fields and the export's name from CSV rows read with a :func:`text_schema`.
+
+    ``has_extra_fields`` marks records like ``...,9,99,1``, where an unquoted comma has shifted the values.
+    """
+    *_, last_field, _ = parsed.columns
+    overlong = F.col("_misshapen").isNotNull() & F.col(f"`{last_field}`").isNotNull()
+    name = _export_name(parsed.sparkSession, root)
+    return parsed.select(name.alias("export_file"), *PURCHASE_FIELDS, overlong.alias("has_extra_fields"))
 
 
 def read_article_export(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -65,7 +83,7 @@ def read_customer_export(
     )
 
 
-def export_name(spark: SparkSession, root: str) -> Column:
+def _export_name(spark: SparkSession, root: str) -> Column:
     """Name the export that a record came from: the file, or the folder of parts, directly under ``root``."""
     uri = F.col("_metadata.file_path")
     # "scheme:/a/b" has one slash per name; an authority, as in "scheme://host/a/b", adds two.

@@ -18,13 +18,6 @@ def overwriting(df: DataFrame) -> DataFrameWriter:
     )
 
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as Parquet unless an earlier run has finished doing so, and return what is stored."""
-    if not is_finished(df.sparkSession, path):
-        overwriting(df).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _locate(spark, path)

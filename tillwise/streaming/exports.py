@@ -10,7 +10,7 @@ from tillwise.operators.loading import accepted_lines, catalogue, check_records,
 from tillwise.operators.quality import date_range
 from tillwise.runtime import output_dir
 from tillwise.sources.batches import BatchFolder
-from tillwise.sources.exports import CSV_OPTIONS, PURCHASE_FIELDS, export_name, text_schema
+from tillwise.sources.exports import CSV_OPTIONS, PURCHASE_FIELDS, purchase_records, text_schema
 from tillwise.sources.tables import ARTICLES, PURCHASES, QUARANTINE
 from tillwise.streaming.runner import run_stream, stream_reader
 
@@ -40,8 +40,7 @@ def stream_ingest_exports(
         lines.append(with_category(accepted_lines(checked), listings), batch)
 
     reader = stream_reader(spark, files_per_batch).options(**CSV_OPTIONS, multiLine=multiline)
-    records = reader.schema(text_schema(PURCHASE_FIELDS)).csv(landing_dir)
-    records = records.select(export_name(spark, landing_dir).alias("export_file"), *PURCHASE_FIELDS)
+    records = purchase_records(reader.schema(text_schema(PURCHASE_FIELDS)).csv(landing_dir), landing_dir)
     run_stream(check_records(records), folder, store, interval, stateful=False)
     return _totals_per_export(lines.read(), quarantine.read())
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.defaults import AS_OF, CUTOFF, FEED_AS_OF
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES, SPEND_FEATURES
 from tillwise.operators.rfm import RFM_INPUT, customer_totals, with_recency
-from tillwise.plans.inputs import stored_centroids
+from tillwise.operators.summaries import summarize, to_features, with_history
+from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.plans.spend import ltv_linear_model
 from tillwise.runtime import output_dir
 from tillwise.sources import files
 from tillwise.sources.batches import KeyedTable
 from tillwise.sources.models import load_spend_model
 from tillwise.sources.tables import SPEND_MODEL
-from tillwise.streaming.live_features import history_summary, summarize, to_features, with_history
 from tillwise.streaming.runner import feed_events, run_stream
 
 

@@ -13,11 +13,11 @@ from tillwise.functions.literals import translate_value
 from tillwise.operators.centroids import Centroids
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES
 from tillwise.operators.kmeans import measure_clusters, mini_batch_step
-from tillwise.plans.inputs import stored_centroids
+from tillwise.operators.summaries import summarize, to_features, with_history
+from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.runtime import output_dir
 from tillwise.sources.batches import BatchFolder
 from tillwise.sources.tables import CENTROIDS
-from tillwise.streaming.live_features import history_summary, summarize, to_features, with_history
 from tillwise.streaming.runner import feed_events, run_stream
 
 
