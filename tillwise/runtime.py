@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task meets up to a million customers; the default fast aggregation map holds only 65,536.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    # One job compiles more than the default 100 classes; kept, they are reused by later stages and batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
