@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests import shop
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 from tillwise import cli
+from tillwise.plans.upkeep import encode_customer_keys
+from tillwise.plans.upkeep_sql import ENCODE_CUSTOMER_KEYS
 from tillwise.runtime import collect_at_most, materialize, output_dir, shared_dir
 from tillwise.sources.tables import PURCHASES, RFM_AUDIT
 
@@ -48,6 +50,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_ranks_survive_the_loss_of_everything_that_executors_hold(spark, odd_dir, many_partitions):
+    keys = encode_customer_keys(spark, odd_dir)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(keys, ENCODE_CUSTOMER_KEYS, odd_dir)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batches, and however they are stopped and started."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -50,8 +52,10 @@ def crashing(monkeypatch):
 
 
 def deliver(folder, events):
+    """Add a file to the feed, hidden until it is complete."""
     parts = Path(FEED.path(folder))
-    shop.write_rows(parts / f"part-{len(list(parts.glob('*')))}.parquet", FEED, events)
+    shop.write_rows(parts / "_incoming", FEED, events)
+    (parts / "_incoming").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -147,6 +151,21 @@ def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, cra
     )
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, out_dir):
+    folder = str(tmp_path / "data")
+    deliver(folder, [shop.event(1, "2020-12-01", 7, "2020-12-01")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_rfm, spark, folder, out_dir=out_dir, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(folder, [shop.event(2, "2020-12-05", 7, "2020-12-05")])
+            query.processAllAvailable()
+            query.stop()
+    assert_rows(running.result(), [(7, date(2020, 12, 5), 10, 2, 20.0)])
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="purchase_feed table is missing"):
         stream_rfm(spark, str(tmp_path))

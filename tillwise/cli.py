@@ -37,6 +37,19 @@ Job = Callable[..., DataFrame]
 _BATCH_MODULES = (ingest, nightly, audits, customers, clustering, segments, spend, classifiers, reporting, upkeep)
 _STREAMING_MODULES = (exports, live_customers, daily_spend, lapses, online_kmeans)
 
+# Options that mean the same in every job. The others are explained by their job's description.
+_OPTION_HELP = {
+    "out_dir": "folder for the job's tables and reports; by default a new one in spark.checkpoint.dir",
+    "text_ids": "keep customer ids as text instead of requiring digits",
+    "multiline": "allow line breaks inside quoted fields; each file is then read by one task",
+    "files_per_batch": "most new files in one micro-batch",
+    "interval": "keep running and look for new files this often, such as '1 minute'",
+    "k": "number of segments",
+    "trees": "number of boosted trees",
+    "seed": "seed of all random choices",
+}
+_DATE_HELP = "yyyy-mm-dd, 'latest' for the last purchase date, or 'latest-DAYS'"
+
 
 def jobs() -> dict[str, Job]:
     """Return the public functions of the job modules by name."""
@@ -86,15 +99,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, hint: Any) -> None:
     flag, kind = f"--{option.name.replace('_', '-')}", (get_args(hint) or [hint])[0]
+    about = _DATE_HELP if kind is date else _OPTION_HELP.get(option.name, "")
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=about)
     elif option.default is option.empty:
         command.add_argument(flag, type=kind, required=True, nargs="+" if get_origin(hint) is list else None)
-    elif kind is date:
-        about = "yyyy-mm-dd, 'latest' for the last purchase date, or 'latest-DAYS' (default: %(default)s)"
-        command.add_argument(flag, type=_date_or_offset, default=option.default, metavar="DATE", help=about)
     else:
-        command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+        about += "" if option.default is None else f" (default: {option.default})"
+        command.add_argument(flag, type=_date_or_offset if kind is date else kind, default=option.default, help=about)
 
 
 def _date_or_offset(text: str) -> date | timedelta:

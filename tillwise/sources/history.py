@@ -21,15 +21,18 @@ class MonthlyHistory:
     def __init__(self, spark: SparkSession, folder: str, schema: str = PURCHASES.schema) -> None:
         self._spark = spark
         self._path = PURCHASES.path(folder)
+        # Some committers withdraw Spark's own marker during an append, which must not look like a lost history.
+        self._marker = f"{self._path}/_DIVIDED_BY_MONTH"
         self._schema = f"{schema}, event_id bigint, month_start date"
 
     def exists(self) -> bool:
         """Tell whether the history has been written to its end."""
-        return files.is_finished(self._spark, self._path)
+        return files.exists(self._spark, self._marker)
 
     def overwrite(self, lines: DataFrame) -> None:
         """Replace the whole history."""
         files.overwriting(_by_month(lines)).parquet(self._path, partitionBy="month_start")
+        files.write_text(self._spark, self._marker, "")
 
     def append(self, events: DataFrame) -> None:
         """Add the feed events that the history doesn't hold yet, each once. Existing files never change.
