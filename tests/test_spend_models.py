@@ -8,7 +8,7 @@ from tests.support import assert_matches_sql, assert_rows, by_customer, query
 from tillwise.operators.features import SPEND_FEATURES
 from tillwise.operators.holdout import with_exact_holdout, with_holdout
 from tillwise.operators.ltv import BOOSTED, LINEAR
-from tillwise.operators.regression import fit_linear, r_squared, rmse
+from tillwise.operators.regression import fit_linear, fit_linear_by, r_squared, rmse
 from tillwise.plans import spend, spend_sql
 from tillwise.runtime import small_table
 from tillwise.sources.tables import MODEL_METRICS, PURCHASES
@@ -49,6 +49,17 @@ def test_constant_and_collinear_features_still_give_the_least_squares_fit(spark)
     assert_rows(model.score(rows).select("x", "predicted_ltv"), zip(x.tolist(), expected.tolist()))
 
 
+def test_a_huge_account_costs_the_fit_no_accuracy(spark):
+    draw = np.random.default_rng(4)
+    lines = np.append(3e6, draw.integers(1, 40, 500))
+    paid = 25 * lines + draw.integers(-90, 90, 501)
+    table = zip(lines, paid, 3 + 2 * lines + paid / 4, [0] * 501)
+    rows = small_table(spark, table, "lines double, paid double, y double, segment int").coalesce(1)
+    features = ["lines", "paid"]
+    for model in (fit_linear(rows, features, "y"), fit_linear_by(rows, "segment", features, "y")[0]):
+        np.testing.assert_allclose([model.intercept, *model.coefficients], [3, 2, 0.25], rtol=1e-8)
+
+
 def test_errors_by_hand_and_for_a_constant_label(spark):
     rows = [("a", 0.0, 2.0), ("a", 10.0, 10.0), ("a", 20.0, 16.0), *[("b", 0.1, 1.1)] * 3]
     groups = small_table(spark, rows, "name string, y double, p double").groupBy("name")

@@ -19,6 +19,10 @@ MAX_TERMS = 1_000
 # Directions with less than this share of the largest variance count as exact collinearity.
 _COLLINEAR_BELOW = 1e-13
 
+# One huge account makes frequency and spend almost collinear, which costs the solution as many digits as
+# this share has zeros. Below it, a second pass fits the residuals and wins them back.
+_ILL_CONDITIONED_BELOW = 1e-4
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -51,6 +55,12 @@ class LinearModel:
         features, coefficients, effects = zip(*terms.values())
         return cls(features, intercept, coefficients, effects)
 
+    def refined(self, residuals: Moments) -> LinearModel:
+        """Add the fit of this model's residuals to it."""
+        fix = LinearModel.from_moments(residuals)
+        coefficients, effects = np.add([self.coefficients, self.effects], [fix.coefficients, fix.effects]).tolist()
+        return LinearModel(self.features, self.intercept + fix.intercept, coefficients, effects)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """List the terms with their coefficients."""
         rows = [("intercept", self.intercept, None), *zip(self.features, self.coefficients, self.effects)]
@@ -66,14 +76,23 @@ class LinearModel:
 
 
 def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit ``label`` with an intercept and no penalty, in one pass."""
-    return LinearModel.from_moments(moments(df, [*features, label]))
+    """Fit ``label`` with an intercept and no penalty, normally in one pass."""
+    measured = moments(df, [*features, label])
+    model = LinearModel.from_moments(measured)
+    if not _is_ill_conditioned(measured):
+        return model
+    return model.refined(moments(df.withColumn(label, F.col(label) - model.prediction()), measured.columns))
 
 
 def fit_linear_by(df: DataFrame, group: str, features: Sequence[str], label: str) -> dict[Hashable, LinearModel]:
-    """Fit one model per group in one pass. No group's rows are ever brought together."""
-    measured = moments_by(df, group, [*features, label])
-    return {key: LinearModel.from_moments(within) for key, within in measured.items()}
+    """Fit one model per group, all in the same pass. No group's rows are ever brought together."""
+    columns = [*features, label]
+    measured = moments_by(df, group, columns)
+    models = {key: LinearModel.from_moments(within) for key, within in measured.items()}
+    if not any(map(_is_ill_conditioned, measured.values())):
+        return models
+    residuals = moments_by(df.withColumn(label, F.col(label) - prediction_by(group, models)), group, columns)
+    return {key: model.refined(residuals[key]) for key, model in models.items()}
 
 
 def prediction_by(group: str, models: Mapping[Hashable, LinearModel]) -> Column:
@@ -92,5 +111,10 @@ def r_squared(label: str, prediction: str) -> Column:
     return (1 - _mean_squared_error(label, prediction) / F.when(varies, F.var_pop(label))).alias("r2")
 
 
+def _is_ill_conditioned(measured: Moments) -> bool:
+    spectrum = np.linalg.eigvalsh(measured.correlation[:-1, :-1])
+    return any(_COLLINEAR_BELOW * spectrum[-1] < value < _ILL_CONDITIONED_BELOW * spectrum[-1] for value in spectrum)
+
+
 def _mean_squared_error(label: str, prediction: str) -> Column:
     return F.avg(F.pow(F.col(label) - F.col(prediction), 2))
