@@ -112,6 +112,13 @@ def test_fitted_centres_have_settled_and_report_their_own_clusters(spark, data_d
     np.testing.assert_allclose(fit.inertia, np.bincount(labels, distances), atol=1e-9)
 
 
+def test_the_same_seed_gives_the_same_clusters_however_the_rows_are_divided(spark):
+    points = small_table(spark, np.random.default_rng(5).normal(size=(600, 2)).tolist(), "x double, y double")
+    layouts = points.coalesce(1), points.repartition(5, "y")
+    first, second = (fit_kmeans(rows, ["x", "y"], 6, starts=1).centroids.centres for rows in layouts)
+    np.testing.assert_allclose(first, second)
+
+
 @pytest.mark.parametrize(
     ("values", "sizes"),
     [([0.0] * 50 + [1.0], [1, 50]), ([0.0] * 50 + [0.001, 0.002, 0.003], [1, 1, 1, 50])],

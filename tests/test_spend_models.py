@@ -85,11 +85,11 @@ def test_the_full_boosted_model_is_as_good_as_least_squares_on_both_sides(spark,
     assert scored.predicted_ltv.groupby([table[name] for name in SPEND_FEATURES]).nunique().max() == 1
 
 
-def test_labels_of_test_customers_never_reach_the_boosted_model(spark, odd_dir, tmp_path):
+def test_neither_test_labels_nor_row_order_reach_the_boosted_model(spark, odd_dir, tmp_path):
     held_out = training_with_split(odd_dir).query("is_test").index.tolist()
     windfalls = [shop.line(customer, "2020-08-01", 9_000.0) for customer in held_out]
-    changed = shop.write(tmp_path, {PURCHASES: shop.odd_tables()[PURCHASES] + windfalls})
-    before, after = (spend.ltv_boosted_predictions(spark, folder, trees=3) for folder in (odd_dir, changed))
+    changed = shop.write(tmp_path, {PURCHASES: shop.odd_tables()[PURCHASES][::-1] + windfalls})
+    before, after = (spend.ltv_boosted_predictions(spark, folder, trees=10) for folder in (odd_dir, changed))
     assert_rows(after.drop("future_spend"), before.drop("future_spend"))
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +27,11 @@ def squared_distance(columns: Sequence[str], centre: Iterable[float], scales: It
     return F.expr(" + ".join(terms))
 
 
+def to_vector(columns: Iterable[Column | str]) -> Column:
+    """Pack columns of doubles into the vector type that MLlib reads."""
+    return array_to_vector(F.array(*columns))
+
+
 def is_finite_vector(vector: str, width: int) -> Column:
     """Tell whether an array has exactly ``width`` elements, none of them null, NaN or infinite."""
     # NaN sorts above infinity, and array_contains is null when it finds no match but meets a null.

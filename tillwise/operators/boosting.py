@@ -1,38 +1,27 @@
-"""Gradient-boosted regression trees, trained by MLlib on a histogram of the rows.
+"""Gradient-boosted regression trees, trained by MLlib on weighted cells.
 
 Boosting reads its input several hundred times. Trees only see binned features, and under squared loss the
-rows that share all bins act like one row with their mean label and their count as weight. So the rows are
-aggregated once, and the passes run over a table whose size depends on the bins, not on the customers.
-
-The bins are logarithmic. MLlib's own quantile bins would lump the few large accounts together, though they
-cause most of the squared error.
+rows that share all bins act like one row with their mean label and their count as weight. So the customers
+are aggregated once, and the trees are the same as if every pass had read them all.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
-from tillwise.runtime import materialize
+from tillwise.functions.vectors import to_vector
+from tillwise.operators.cells import MAX_BINS, log_bins, weighted_cells
 
 TREES = 150
 DEPTH = 3
 LEARNING_RATE = 0.1
 
-# Each bin is about a tenth wider than the one before.
-BINS_PER_E_FOLD = 10
-
-# More than any feature's number of bins, so that MLlib splits on all of them and merges none.
-_MAX_BINS = 1_024
-_CELLS_PER_TASK = 50_000
-
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -43,7 +32,7 @@ class BoostedModel:
 
     def score(self, df: DataFrame, name: str = "predicted_ltv") -> DataFrame:
         """Add the unclipped prediction."""
-        scored = self.trees.transform(df.withColumn("_bins", array_to_vector(F.array(*_bins(self.features)))))
+        scored = self.trees.transform(df.withColumn("_bins", to_vector(log_bins(self.features).values())))
         return scored.select(*df.columns, F.col("_boosted").alias(name, metadata={}))
 
 
@@ -51,10 +40,11 @@ def fit_boosted(
     df: DataFrame, features: Sequence[str], label: str, seed: int = SEED, trees: int = TREES, depth: int = DEPTH
 ) -> BoostedModel:
     """Fit ``label`` under squared loss on all rows of ``df``."""
-    cells = materialize(df.groupBy(*_bins(features)).agg(F.avg(label).alias("label"), F.count("*").alias("weight")))
-    count = cells.count()
-    if not count:
-        raise ValueError("There are no customers to train the boosted model on.")
+    # Summed as decimals, labels carry no order-dependent noise that could tip the choice between equal splits.
+    mean_label = F.sum(F.col(label).cast("decimal(28, 8)")).cast("double") / F.count("*")
+    cells = weighted_cells(df, log_bins(features), mean_label.alias("label"))
+    if cells.isEmpty():
+        raise ValueError(f"There are no customers to learn {label} from.")
     estimator = GBTRegressor(
         featuresCol="_bins",
         predictionCol="_boosted",
@@ -64,13 +54,7 @@ def fit_boosted(
         maxDepth=depth,
         # MLlib fits each tree to twice the residual, so half the step gives the usual learning rate.
         stepSize=LEARNING_RATE / 2,
-        maxBins=_MAX_BINS,
+        maxBins=MAX_BINS,
         seed=seed,
     )
-    training = cells.coalesce(math.ceil(count / _CELLS_PER_TASK))
-    return BoostedModel(features, estimator.fit(training.withColumn("_bins", array_to_vector(F.array(*features)))))
-
-
-def _bins(features: Sequence[str]) -> list[Column]:
-    # asinh is a logarithm that also covers zero and refunds.
-    return [F.rint(F.asinh(feature) * BINS_PER_E_FOLD).alias(feature) for feature in features]
+    return BoostedModel(features, estimator.fit(cells.withColumn("_bins", to_vector(features))))

@@ -1,0 +1,43 @@
+"""Rows merged into weighted grid cells, for learners that read their input many times.
+
+Every row counts, and outliers keep their own cells. But the table stops growing once the grid is full, so
+the learner's passes cost the same for a billion customers as for a few million.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.runtime import materialize
+
+# Each logarithmic bin is about a tenth wider than the one before.
+BINS_PER_E_FOLD = 10
+
+# More than any feature has logarithmic bins, so that MLlib's trees can split between all of them.
+MAX_BINS = 1_024
+
+CELLS_PER_TASK = 50_000
+
+
+def log_bins(features: Sequence[str]) -> dict[str, Column]:
+    """Bin each feature on a scale that is logarithmic but also covers zero and refunds.
+
+    MLlib's own quantile bins would lump the few large accounts together, though they differ the most.
+    """
+    return {feature: F.rint(F.asinh(feature) * BINS_PER_E_FOLD) for feature in features}
+
+
+def weighted_cells(df: DataFrame, grid: Mapping[str, Column], *aggregates: Column) -> DataFrame:
+    """Merge the rows that agree in all ``grid`` columns into their count (``weight``) and the ``aggregates``.
+
+    A seeded learner is repeatable only if its rows come in the same order, so the cells are laid out in a way
+    that depends on nothing but themselves.
+    """
+    keys = [position.alias(name) for name, position in grid.items()]
+    cells = materialize(df.groupBy(*keys).agg(F.count("*").alias("weight"), *aggregates))
+    tasks = max(math.ceil(cells.count() / CELLS_PER_TASK), 1)
+    return materialize(cells.repartition(tasks, *grid).sortWithinPartitions(*grid))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.functions.literals import constant_array
+from tillwise.functions.vectors import to_vector
+from tillwise.operators.cells import MAX_BINS, log_bins, weighted_cells
 from tillwise.operators.ranking import with_weight_before
 from tillwise.runtime import collect_at_most, materialize
 
@@ -21,7 +22,6 @@ MAX_CLASSES = 100
 _TOTAL_PENALTY = 10.0
 
 _TREE_DEPTH = 8
-_TREE_BINS = 64
 
 # A leaf holds at least this share of the training rows, so that it outvotes wrong labels.
 _SMALLEST_LEAF = 0.002
@@ -37,7 +37,7 @@ def with_probability(df: DataFrame, train: DataFrame, features: Sequence[str], l
         raise ValueError(f"There are no customers to learn {label} from.")
     logs = [F.asinh(feature) for feature in features]
     terms = [*logs, *[log * log for log in logs]]
-    examples = train.select(array_to_vector(F.array(*terms)), F.col(label).cast("double")).toDF("features", "label")
+    examples = train.select(to_vector(terms), F.col(label).cast("double")).toDF("features", "label")
     # Newton steps need about six passes here, where LogisticRegression's gradient steps need eighty.
     estimator = GeneralizedLinearRegression(family="binomial", regParam=_TOTAL_PENALTY / count, tol=1e-4)
     model = estimator.fit(materialize(examples))
@@ -54,12 +54,13 @@ def with_class(
     if not classes:
         raise ValueError(f"There are no customers to learn {label} from.")
     names = constant_array(classes, "string")
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    coded = train.select(vector.alias("features"), (F.array_position(names, F.col(label)) - 1.0).alias("label"))
+    bins = log_bins(features)
+    cells = weighted_cells(train, {**bins, "label": F.array_position(names, F.col(label)) - 1.0})
     tree = DecisionTreeClassifier(
-        maxDepth=_TREE_DEPTH, maxBins=_TREE_BINS, minWeightFractionPerNode=_SMALLEST_LEAF, seed=seed
+        weightCol="weight", maxDepth=_TREE_DEPTH, maxBins=MAX_BINS, minWeightFractionPerNode=_SMALLEST_LEAF, seed=seed
     )
-    scored = tree.fit(coded).transform(df.withColumn("features", vector))
+    model = tree.fit(cells.withColumn("features", to_vector(features)))
+    scored = model.transform(df.withColumn("features", to_vector(bins.values())))
     return scored.select(*df.columns, F.get(names, F.col("prediction").cast("int")).alias(name))
 
 

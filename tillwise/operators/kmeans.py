@@ -8,13 +8,14 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
+from tillwise.functions.vectors import to_vector
+from tillwise.operators.cells import weighted_cells
 from tillwise.operators.centroids import Centroids
-from tillwise.runtime import materialize, side_by_side
+from tillwise.runtime import side_by_side
 
 MAX_STEPS = 100
 
@@ -58,15 +59,9 @@ def measure_clusters(points: DataFrame, centroids: Centroids) -> Clustering:
 
 
 def condense(points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Merge the z-scores that share a fine grid cell into their mean (``features``) and count (``weight``).
-
-    Every row takes part and outliers keep their own cells, but the table stops growing once the grid is full.
-    """
-    cells = points.groupBy(*[F.rint(F.col(column) / GRID_STEP) for column in columns]).agg(
-        F.array(*map(F.avg, columns)).alias("mean"), F.count("*").alias("weight")
-    )
-    # MLlib's seeded start depends on the order of the rows, so they are given one.
-    return materialize(cells.orderBy("mean").select(array_to_vector(F.col("mean")).alias("features"), "weight"))
+    """Merge the z-scores that share a fine grid cell into their mean (``features``) and count (``weight``)."""
+    grid = {f"cell_{axis}": F.rint(F.col(column) / GRID_STEP) for axis, column in enumerate(columns)}
+    return weighted_cells(points, grid, to_vector(map(F.avg, columns)).alias("features"))
 
 
 def fit_kmeans(
