@@ -6,14 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import assert_matches_sql, assert_rows
-from tillwise.sources.batches import BatchFolder
+from tests.support import assert_matches_sql, assert_rows, by_customer, query
+from tillwise.plans.inputs_sql import ALL_LINES, SEGMENT_FEATURES, features
+from tillwise.sources.batches import BatchFolder, KeyedTable
 from tillwise.sources.tables import ARTICLES, CENTROIDS, FEED, PURCHASES, InputError
 from tillwise.streaming.daily_spend import stream_segment_daily_spend
 from tillwise.streaming.daily_spend_sql import STREAM_SEGMENT_DAILY_SPEND
@@ -58,6 +58,17 @@ def deliver(folder, events):
     (parts / "_incoming").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
+@pytest.fixture
+def batched_dir(tmp_path):
+    """The odd shop with its shuffled feed in two overlapping files."""
+    contents = shop.odd_tables()
+    events = contents.pop(FEED)
+    folder = shop.write(tmp_path / "data", contents)
+    deliver(folder, events[:400])
+    deliver(folder, events[300:])
+    return folder
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -69,18 +80,12 @@ def deliver(folder, events):
     ],
     ids=["rfm", "segments", "scores", "daily spend", "lapses"],
 )
-def test_shuffled_batches_with_copies_and_a_crash_give_the_batch_result(spark, tmp_path, out_dir, crashing, job, sql):
-    contents = shop.odd_tables()
-    events = contents.pop(FEED)
-    folder = shop.write(tmp_path / "data", contents)
-    deliver(folder, events[:400])
-    deliver(folder, events[300:])
-
+def test_several_batches_and_a_crash_give_the_batch_result(spark, batched_dir, out_dir, crashing, job, sql):
     def run():
-        return job(spark, folder, out_dir=out_dir, files_per_batch=1)
+        return job(spark, batched_dir, out_dir=out_dir, files_per_batch=1)
 
     crashing(run, "/changes/")
-    assert_matches_sql(run(), sql, folder)
+    assert_matches_sql(run(), sql, batched_dir)
 
 
 def test_late_events_are_set_aside_once_each(spark, odd_dir, out_dir):
@@ -107,22 +112,37 @@ def test_alerts_are_raised_by_the_clock_then_closed_and_withdrawn_by_events(spar
     )
 
 
-def test_centres_drift_by_their_weights_and_a_repeated_batch_counts_once(spark, tmp_path, out_dir, crashing):
-    scales = (1e9, 1e9, 1.0, 1e9, 1e9)
-    centroids = [(4, 0.0, 1.0, 10.0, 1.0, 10.0, *scales), (9, 0.0, 1.0, 100.0, 1.0, 100.0, *scales)]
-    history = [shop.line(customer, "2020-09-22") for customer in (1, 2, 3)]
+def test_centres_follow_their_members_and_a_repeated_batch_counts_once(spark, tmp_path, out_dir, crashing):
+    only_spend_matters = (1e9, 1e9, 1.0, 1e9, 1e9)
+    centroids = [(key, 0.0, 1.0, spend, 1.0, spend, *only_spend_matters) for key, spend in [(4, 12.0), (9, 100.0)]]
+    history = [shop.line(customer, "2020-09-22", 10.0) for customer in (1, 2, 3)]
     folder = shop.write(tmp_path / "data", {PURCHASES: history, CENTROIDS: centroids})
-    first = shop.event(1, "2020-12-15", 1, "2020-12-15", 20.0)
-    second = shop.event(2, "2020-12-15", 8, "2020-12-15", 40.0)
+
+    def buy(event_id, customer, price):
+        deliver(folder, [shop.event(event_id, "2020-12-15", customer, "2020-12-15", price)])
 
     def run():
-        return stream_online_kmeans(spark, folder, out_dir=out_dir).orderBy("cluster").toPandas()
+        model = stream_online_kmeans(spark, folder, out_dir=out_dir)
+        return model.select("cluster", "monetary", "n_customers", "drift")
 
-    deliver(folder, [first])
-    np.testing.assert_allclose(run()[["monetary", "weight"]], [[(3 * 10 + 30) / 4, 4], [100, 0]])
-    deliver(folder, [first, second])
+    buy(1, customer=1, price=30.0)
+    assert_rows(run(), [(4, 20.0, 3, 8.0), (9, 100.0, 0, 0.0)])
+    buy(2, customer=1, price=40.0)
     crashing(run, "/versions/")
-    np.testing.assert_allclose(run()[["monetary", "weight", "drift"]], [[(4 * 15 + 40) / 5, 5, 10], [100, 0, 0]])
+    buy(3, customer=8, price=25.0)
+    crashing(run, "/members/")
+    assert_rows(run(), [(4, 15.0, 3, 3.0), (9, 80.0, 1, 20.0)])
+
+
+def test_drifting_centres_are_the_means_of_all_current_features(spark, batched_dir, out_dir):
+    model = stream_online_kmeans(spark, batched_dir, out_dir=out_dir, files_per_batch=1)
+
+    members = KeyedTable(spark, f"{out_dir}/live_model/members", "customer_id bigint, cluster bigint").read()
+    current = by_customer(query(f"WITH {ALL_LINES}" + features("all_lines", "DATE '2020-12-15'"), batched_dir))
+    clusters = current[list(SEGMENT_FEATURES)].groupby(by_customer(members).cluster[current.index])
+    means = [(int(key), *rows.mean().tolist(), len(rows)) for key, rows in clusters]
+    never_nearest = (99, 1e6, 0.0, 0.0, 0.0, 0.0, 0)
+    assert_rows(model.drop("drift"), [*means, never_nearest])
 
 
 def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, crashing):

@@ -47,7 +47,7 @@ class Centroids:
         values = np.hstack([self.centres, self.scales]).tolist()
         doubles = ", ".join(f"{name} double" for name in (*self.features, *_scale_columns(self.features)))
         rows = [(cluster, *row) for cluster, row in zip(self.ids, values)]
-        return small_table(spark, rows, f"cluster_id bigint, {doubles}")
+        return small_table(spark, rows, f"cluster_id bigint, {doubles}").coalesce(1)
 
     def in_feature_units(self, scaling: Moments) -> Centroids:
         """Restate centres fitted on z-scores so that they assign unscaled features in the same way."""

@@ -8,10 +8,11 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
+from tillwise.functions.literals import translate_value
 from tillwise.functions.vectors import to_vector
 from tillwise.operators.cells import weighted_cells
 from tillwise.operators.centroids import Centroids
@@ -46,6 +47,25 @@ class Clustering:
         return replace(self.centroids, centres=self.means)
 
 
+@dataclass(frozen=True)
+class SizedCentroids:
+    """Centres with the number of customers whose mean each one is."""
+
+    centroids: Centroids
+    sizes: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> SizedCentroids:
+        """Load a model saved by :meth:`to_table`."""
+        centroids, sizes = Centroids.from_table(table), dict(table.select("cluster_id", "n_customers").collect())
+        return cls(centroids, np.array([sizes[cluster] for cluster in centroids.ids]))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Return the centres in the form of a stored segment model, plus ``n_customers``."""
+        size = translate_value(F.col("cluster_id"), dict(zip(self.centroids.ids, self.sizes.tolist())))
+        return self.centroids.to_table(spark).withColumn("n_customers", size.cast("bigint"))
+
+
 def measure_clusters(points: DataFrame, centroids: Centroids) -> Clustering:
     """Assign all rows and total each cluster."""
     means = F.array(*map(F.avg, centroids.features))
@@ -94,31 +114,28 @@ def fit_kmeans(
     return clustering
 
 
-def refresh_centroids(points: DataFrame, start: Centroids, steps: int) -> tuple[Centroids, np.ndarray]:
-    """Run up to ``steps`` Lloyd steps from a stored model, whose ids and scales carry over.
-
-    Returns the new model and the cluster sizes of the last step.
-    """
+def refresh_centroids(points: DataFrame, start: Centroids, steps: int) -> SizedCentroids:
+    """Run up to ``steps`` Lloyd steps from a stored model, whose ids and scales carry over."""
     clustering = measure_clusters(points, start)
     for _ in range(steps - 1):
         if np.array_equal(clustering.means, clustering.centroids.centres):
             break
         clustering = measure_clusters(points, clustering.recentred())
-    return clustering.recentred(), clustering.sizes
+    return SizedCentroids(clustering.recentred(), clustering.sizes)
 
 
-def mini_batch_step(
-    batch: DataFrame, centroids: Centroids, weights: np.ndarray, decay: float = 1.0
-) -> tuple[Centroids, np.ndarray]:
-    """Pull each centre towards its rows in ``batch``, by their number against the ``weights`` seen so far.
-
-    A ``decay`` below 1 lets earlier batches fade. Returns the new centres and weights.
-    """
-    clustering = measure_clusters(batch, centroids)
-    weights = weights * decay + clustering.sizes
-    pull = clustering.sizes / np.maximum(weights, 1)
-    centres = centroids.centres + pull[:, None] * (clustering.means - centroids.centres)
-    return replace(centroids, centres=centres), weights
+def mini_batch_step(model: SizedCentroids, joining: DataFrame, leaving: DataFrame) -> SizedCentroids:
+    """Update the means for rows that join or leave their ``cluster``, without reading the other members."""
+    centroids, sizes = model.centroids, model.sizes.copy()
+    moves = joining.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1)))
+    net_sums = F.array(*[F.sum(F.col(feature) * F.col("sign")) for feature in centroids.features])
+    sums = centroids.centres * sizes[:, None]
+    for cluster, net_size, net_sum in moves.groupBy("cluster").agg(F.sum("sign"), net_sums).collect():
+        at = centroids.ids.index(cluster)
+        sizes[at] += net_size
+        sums[at] += net_sum
+    centres = np.divide(sums, sizes[:, None], out=centroids.centres.copy(), where=sizes[:, None] > 0)
+    return SizedCentroids(replace(centroids, centres=centres), sizes)
 
 
 def _rough_centres(condensed: DataFrame, k: int, seeds: Sequence[int]) -> list[np.ndarray]:

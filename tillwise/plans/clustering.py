@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.defaults import AS_OF, SEED
-from tillwise.functions.literals import translate_value
 from tillwise.functions.vectors import is_finite_vector
 from tillwise.operators.centroids import Centroids
 from tillwise.operators.density import density_groups
@@ -118,10 +117,8 @@ def kmeans_warm_start(
 ) -> DataFrame:
     """Refresh the stored segment model on current data, from its own centres so that cluster ids carry over."""
     features = model_features(feature_lines(spark, data_dir), as_of).drop("customer_id")
-    model, sizes = refresh_centroids(materialize(features), stored_centroids(spark, data_dir), steps)
-    size = translate_value(F.col("cluster_id"), dict(zip(model.ids, sizes.tolist()))).cast("bigint")
-    folder = f"{output_dir(spark, out_dir)}/{CANDIDATE_FOLDER}"
-    stored = CENTROIDS.write(model.to_table(spark).withColumn("n_customers", size).coalesce(1), folder)
+    model = refresh_centroids(materialize(features), stored_centroids(spark, data_dir), steps)
+    stored = CENTROIDS.write(model.to_table(spark), f"{output_dir(spark, out_dir)}/{CANDIDATE_FOLDER}")
     return stored.select(F.col("cluster_id").alias("cluster"), *SEGMENT_FEATURES, "n_customers")
 
 
@@ -192,4 +189,4 @@ def _save_fitted(spark: SparkSession, fitted: Centroids, scaling: Moments, out_d
     """Save centres in the form of the model in use, with the deviations as scales, plus the features' means."""
     means = {f"{name}_mean": F.lit(mean) for name, mean in zip(scaling.columns, scaling.mean.tolist())}
     table = fitted.in_feature_units(scaling).to_table(spark).withColumns(means)
-    return CENTROIDS.write(table.coalesce(1), f"{out_dir}/{CANDIDATE_FOLDER}")
+    return CENTROIDS.write(table, f"{out_dir}/{CANDIDATE_FOLDER}")

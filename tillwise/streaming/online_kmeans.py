@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import AS_OF, FEED_AS_OF
+from tillwise.defaults import FEED_AS_OF
 from tillwise.functions.literals import translate_value
 from tillwise.operators.centroids import Centroids
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES
-from tillwise.operators.kmeans import measure_clusters, mini_batch_step
+from tillwise.operators.joins import rows_of
+from tillwise.operators.kmeans import SizedCentroids, mini_batch_step, refresh_centroids
 from tillwise.operators.summaries import summarize, to_features, with_history
 from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.runtime import output_dir
-from tillwise.sources.batches import BatchFolder
+from tillwise.sources.batches import BatchFolder, KeyedTable
 from tillwise.sources.tables import CENTROIDS
 from tillwise.streaming.runner import feed_events, run_stream
 
@@ -26,37 +26,41 @@ def stream_online_kmeans(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    history_as_of: date = AS_OF,
     as_of: date = FEED_AS_OF,
-    decay: float = 1.0,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Let the segment centres drift by mini-batch k-means (Sculley, 2010), saving the model after each batch.
+    """Let the segment centres drift by mini-batch k-means as purchases arrive, saving the model after each batch.
 
-    The centres start at the model in use, each weighing as much as its customers in the history. The current
-    features of a micro-batch's buyers then pull their nearest centres; a ``decay`` below 1 favours recent
-    batches. Returns each centre with its weight and its ``drift``, the scaled distance from where it began.
+    The model in use gives the history's customers their first clusters. Each micro-batch then assigns its
+    buyers anew and moves the centres, so that a centre is always the mean of its members. A buyer's earlier
+    self is taken out first; otherwise an account that buys in every batch would drag its centre away.
+    Returns each centre with its size and its ``drift``, the scaled distance from the model in use.
     """
     folder = f"{output_dir(spark, out_dir)}/live_model"
     start, history = stored_centroids(spark, data_dir), history_summary(spark, data_dir, folder)
-    versions = BatchFolder(spark, f"{folder}/versions", f"{CENTROIDS.schema}, weight double")
 
-    def save(model: Centroids, weights: np.ndarray, version: int) -> None:
-        weight = translate_value(F.col("cluster_id"), dict(zip(model.ids, weights.tolist()))).cast("double")
-        versions.append(model.to_table(spark).withColumn("weight", weight).coalesce(1), version)
+    def assigned(summaries: DataFrame, model: Centroids) -> DataFrame:
+        return model.assign(to_features(summaries, as_of)).select("customer_id", "cluster", *SEGMENT_FEATURES)
+
+    founders = assigned(history, start)
+    members = KeyedTable(spark, f"{folder}/members", founders.schema)
+    versions = BatchFolder(spark, f"{folder}/versions", f"{CENTROIDS.schema}, n_customers bigint")
+
+    def save(model: SizedCentroids, changed: DataFrame, version: int) -> None:
+        # The model goes first: it is worked out from the members as they were, and a repeat keeps what is saved.
+        versions.append(model.to_table(spark), version)
+        members.upsert(changed, version)
 
     def store(changed: DataFrame, batch: int) -> None:
-        # Batch n always starts from version n, so repeating it after a stop cannot count it twice.
-        saved = versions.read([batch])
-        model = Centroids.from_table(saved)
-        weights = np.array([weight for _, weight in sorted(saved.select("cluster_id", "weight").collect())])
-        save(*mini_batch_step(to_features(with_history(changed, history), as_of), model, weights, decay), batch + 1)
-
-    if not versions.finished():
-        save(start, measure_clusters(to_features(history, history_as_of), start).sizes, version=0)
+        model = SizedCentroids.from_table(versions.read([batch]))
+        joining = assigned(with_history(changed, history), model.centroids)
+        save(mini_batch_step(model, joining, rows_of(members.read(), changed, "customer_id")), joining, batch + 1)
+
+    if members.last_batch() < 0:
+        save(refresh_centroids(founders, start, steps=1), founders, version=0)
     run_stream(summarize(feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)), folder, store, interval)
 
     drift = F.sqrt(translate_value(F.col("cluster_id"), dict(zip(start.ids, start.distances())))).alias("drift")
     latest = versions.read(versions.finished()[-1:])
-    return latest.select(F.col("cluster_id").alias("cluster"), *SEGMENT_FEATURES, "weight", drift)
+    return latest.select(F.col("cluster_id").alias("cluster"), *SEGMENT_FEATURES, "n_customers", drift)
