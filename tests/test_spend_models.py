@@ -5,6 +5,7 @@ import pandas as pd
 
 from tests import shop
 from tests.support import assert_matches_sql, assert_rows, by_customer, query
+from tillwise.operators.boosting import fit_boosted
 from tillwise.operators.features import SPEND_FEATURES
 from tillwise.operators.holdout import with_exact_holdout, with_holdout
 from tillwise.operators.ltv import BOOSTED, LINEAR
@@ -93,6 +94,12 @@ def test_neither_test_labels_nor_row_order_reach_the_boosted_model(spark, odd_di
     assert_rows(after.drop("future_spend"), before.drop("future_spend"))
 
 
+def test_boosting_tells_tiny_amounts_apart(spark):
+    rows = small_table(spark, [(amount, 5 * amount) for amount in (-0.01, 0.0, 0.01, 0.02)], "x double, y double")
+    scored = fit_boosted(rows, ["x"], "y", trees=1).score(rows)
+    assert_rows(scored.select("x", "predicted_ltv"), rows)
+
+
 def test_the_comparison_reports_both_models_on_one_holdout(spark, odd_dir):
     metrics = {row.model: row for row in spend.ltv_model_comparison(spark, odd_dir, trees=3).collect()}
     table = training_with_split(odd_dir)

@@ -28,19 +28,18 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_ends(first: date, last: date) -> list[date]:
-    """List the last days of all months that end from ``first`` to ``last``."""
-    ends = (
-        date(year, month, monthrange(year, month)[1])
-        for year in range(first.year, last.year + 1)
-        for month in range(1, 13)
-    )
-    return [end for end in ends if first <= end <= last]
+def month_ends(first: date, last: date, months: Sequence[int] = range(1, 13)) -> list[date]:
+    """List the last days of the given ``months`` that fall from ``first`` to ``last``; there must be one."""
+    years = range(first.year, last.year + 1)
+    ends = [date(year, month, monthrange(year, month)[1]) for year in years for month in months]
+    if not (within := [end for end in ends if first <= end <= last]):
+        raise ValueError(f"No period ends between {first} and {last}.")
+    return within
 
 
 def quarter_ends(first: date, last: date) -> list[date]:
-    """List the last days of all calendar quarters that end from ``first`` to ``last``."""
-    return [end for end in month_ends(first, last) if end.month % 3 == 0]
+    """List the last days of the calendar quarters that end from ``first`` to ``last``."""
+    return month_ends(first, last, months=(3, 6, 9, 12))
 
 
 def index_of_next(dates: Sequence[date], day: Column | str) -> Column:

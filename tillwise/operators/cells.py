@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillwise.runtime import materialize
 
-# Each logarithmic bin is about a tenth wider than the one before.
+# Each logarithmic bin is about a tenth wider than the one before, from values of this size upwards.
 BINS_PER_E_FOLD = 10
+SMALLEST_VALUE = 0.001
 
 # More than any feature has logarithmic bins, so that MLlib's trees can split between all of them.
 MAX_BINS = 1_024
@@ -28,7 +29,7 @@ def log_bins(features: Sequence[str]) -> dict[str, Column]:
 
     MLlib's own quantile bins would lump the few large accounts together, though they differ the most.
     """
-    return {feature: F.rint(F.asinh(feature) * BINS_PER_E_FOLD) for feature in features}
+    return {feature: F.rint(F.asinh(F.col(feature) / SMALLEST_VALUE) * BINS_PER_E_FOLD) for feature in features}
 
 
 def weighted_cells(df: DataFrame, grid: Mapping[str, Column], *aggregates: Column) -> DataFrame:

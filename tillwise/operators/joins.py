@@ -13,6 +13,7 @@ from tillwise.runtime import shuffle_partitions, small_table
 
 # The broadcast threshold is meant for compressed files; rows in memory may be this much larger (60 MB by default).
 UNPACKED_SIZE_FACTOR = 6
+MAX_BROADCAST_BYTES = 512 * 2**20
 
 # While a task's share of the lookup stays below this, it is hashed, and the facts need no sort.
 MAX_HASH_TABLE_BYTES = 64 * 2**20
@@ -78,7 +79,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     """Return the most measured bytes that may be broadcast; negative if the session forbids broadcasts."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * _BYTES_PER_UNIT[unit] * UNPACKED_SIZE_FACTOR
+    return min(int(amount) * _BYTES_PER_UNIT[unit] * UNPACKED_SIZE_FACTOR, MAX_BROADCAST_BYTES)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | int:

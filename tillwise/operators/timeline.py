@@ -30,8 +30,6 @@ def snapshots(lines: DataFrame, dates: Sequence[date], features: Sequence[str] =
     All snapshots come from one aggregation of the lines: running totals are carried forward from each
     period with purchases to the next.
     """
-    if not dates:
-        raise ValueError("There is no snapshot date in the chosen range.")
     known = lines.where(F.col("purchase_date") <= dates[-1])
     steps, diversity = _steps(known, index_of_next(dates, "purchase_date"), "category_diversity" in features)
     following = F.lead("step", default=len(dates)).over(Window.partitionBy("customer_id").orderBy("step"))
