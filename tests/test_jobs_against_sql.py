@@ -3,7 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import shop
@@ -71,3 +74,12 @@ def test_diversity_stays_exact_with_more_categories_than_bits(spark, tmp_path, n
         shop.line(3 + number % 2, f"2020-0{1 + number % 8}-01", 1.0, f"range {number % 90}") for number in range(200)
     ]
     compare(spark, name, shop.write(tmp_path, contents))
+
+
+@pytest.mark.parametrize("name", ["customer_lookup", "holdout_split_exact_size", "segments_upsert"])
+def test_customer_ids_may_be_text(spark, odd_dir, tmp_path, name):
+    for path in Path(odd_dir).iterdir():
+        table = pq.read_table(path)
+        kinds = {field.name: pa.string() if field.name == "customer_id" else field.type for field in table.schema}
+        pq.write_table(table.cast(pa.schema(kinds)), tmp_path / path.name)
+    compare(spark, name, str(tmp_path))

@@ -171,6 +171,15 @@ def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, cra
     )
 
 
+def test_exports_with_another_layout_load_once_it_is_declared(spark, odd_dir, tmp_path):
+    header = "till,price,sales_channel_id,article_id,customer_id,t_dat"
+    (tmp_path / "a.csv").write_text(f"{header}\nB,2.5,1,0001,7,2020-04-01\n")
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        stream_ingest_exports(spark, odd_dir, landing_dir=str(tmp_path))
+    totals = stream_ingest_exports(spark, odd_dir, landing_dir=str(tmp_path), header=header)
+    assert_rows(totals, [("a.csv", 0, 1, 0, 2.5, date(2020, 4, 1), date(2020, 4, 1))])
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, out_dir):
     folder = str(tmp_path / "data")
     deliver(folder, [shop.event(1, "2020-12-01", 7, "2020-12-01")])

@@ -23,8 +23,8 @@ def check_records(records: DataFrame, text_ids: bool = False) -> DataFrame:
     reason = reason.when(_unreadable("sales_channel_id", parse_code("sales_channel_id")), "bad_channel")
     if "has_extra_fields" in records.columns:
         reason = reason.when(F.col("has_extra_fields"), "extra_fields")
-    tidied = records.withColumns({name: empty_as_null(name) for name in _FIELDS})
-    return tidied.withColumn("reason", reason).drop("has_extra_fields")
+    judged = records.withColumn("reason", reason).drop("has_extra_fields")
+    return judged.withColumns({name: empty_as_null(name) for name in _FIELDS})
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -92,4 +92,4 @@ def lines_from_orders(order_lines: DataFrame, orders: DataFrame, products: DataF
 
 
 def _unreadable(field: str, parsed: Column) -> Column:
-    return F.col(field).isNotNull() & parsed.isNull()
+    return (F.col(field) != "") & parsed.isNull()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import constant_array, translate_value
+from tillwise.functions.literals import constant_array
 from tillwise.functions.parsing import empty_as_null
 from tillwise.functions.windows import summary_rank, summary_total
 from tillwise.operators.centroids import MAX_CLUSTERS, Centroids
@@ -34,16 +34,16 @@ def cluster_profiles(customers: DataFrame, features: Sequence[str] = SEGMENT_FEA
         "spend_rank": summary_rank(F.desc("monetary"), "cluster"),
         "share": F.col("n_customers") / summary_total("n_customers"),
     })
-    listed = F.try_element_at(constant_array(SEGMENT_NAMES, "string"), "spend_rank")
-    name = F.coalesce(listed, F.concat(F.lit("Segment "), F.col("cluster").cast("string")))
-    return ranked.select("cluster", name.alias("segment_name"), "spend_rank", "n_customers", "share", *features)
+    name = _segment_name(F.col("spend_rank")).alias("segment_name")
+    return ranked.select("cluster", name, "spend_rank", "n_customers", "share", *features)
 
 
 def with_segment_name(customers: DataFrame) -> DataFrame:
-    """Add each customer's ``segment_name``. This reads the rows once more, so they should be materialized."""
-    profiles = cluster_profiles(customers, ["monetary"]).select("cluster", "segment_name")
-    names = dict(collect_at_most(profiles, MAX_CLUSTERS, "the list of clusters"))
-    return customers.withColumn("segment_name", translate_value(F.col("cluster"), names).cast("string"))
+    """Add the ``segment_name`` of :func:`cluster_profiles`. The rows are read twice, so materialize them."""
+    means = customers.groupBy("cluster").agg(F.avg("monetary").alias("monetary"))
+    by_spend = collect_at_most(means.orderBy(F.desc("monetary"), "cluster"), MAX_CLUSTERS, "the list of clusters")
+    rank = F.array_position(constant_array([row.cluster for row in by_spend], "bigint"), F.col("cluster"))
+    return customers.withColumn("segment_name", _segment_name(rank.cast("int")))
 
 
 def demographics(customers: DataFrame, customer_list: DataFrame) -> DataFrame:
@@ -127,3 +127,8 @@ def membership_periods(assigned_snapshots: DataFrame) -> DataFrame:
         "cluster",
         (F.col("remaining") - F.lead("remaining", default=0).over(over_time)).alias("n_snapshots"),
     )
+
+
+def _segment_name(spend_rank: Column) -> Column:
+    listed = F.try_element_at(constant_array(SEGMENT_NAMES, "string"), spend_rank)
+    return F.coalesce(listed, F.concat(F.lit("Segment "), F.col("cluster").cast("string")))

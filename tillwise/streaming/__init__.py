@@ -3,5 +3,6 @@
 Each keeps its checkpoint and tables under ``out_dir``; started again on that folder, it goes on where it
 stopped. By default a job works through what has arrived, stops and returns its stored result. With
 ``interval`` (such as "1 minute") it keeps running. ``files_per_batch`` limits the size of a micro-batch.
+Recency and due dates are measured to ``as_of``, which stays fixed for the length of a run.
 A module ending in ``_sql`` states its neighbour's final results in DuckDB SQL, for the tests to compare with.
 """

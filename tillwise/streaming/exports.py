@@ -11,9 +11,11 @@ from tillwise.operators.quality import date_range
 from tillwise.runtime import output_dir
 from tillwise.sources.batches import BatchFolder
 from tillwise.sources.exports import CSV_OPTIONS, PURCHASE_FIELDS, purchase_records, text_schema
-from tillwise.sources.tables import ARTICLES, PURCHASES, QUARANTINE
+from tillwise.sources.tables import ARTICLES, PURCHASES, QUARANTINE, require_columns
 from tillwise.streaming.runner import run_stream, stream_reader
 
+USUAL_HEADER = ",".join(PURCHASE_FIELDS)
+
 
 def stream_ingest_exports(
     spark: SparkSession,
@@ -21,15 +23,19 @@ def stream_ingest_exports(
     *,
     landing_dir: str,
     out_dir: str | None = None,
+    header: str = USUAL_HEADER,
     multiline: bool = False,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Load each purchase export in ``landing_dir`` exactly once, with categories from the article table.
 
-    An export is a CSV file or a folder of parts. Accepted lines keep their export's name, and bad records
-    go to quarantine with a reason. Returns one row per export, counted from what is stored.
+    An export is a CSV file or a folder of parts, and a file with another ``header`` stops the stream. Accepted
+    lines keep their export's name, and bad records go to quarantine with a reason. Returns one row per export,
+    counted from what is stored.
     """
+    fields = header.split(",")
+    require_columns(fields, PURCHASE_FIELDS, "The declared header")
     folder = f"{output_dir(spark, out_dir)}/live_exports"
     listings = catalogue(ARTICLES.read(spark, data_dir))
     lines = BatchFolder(spark, f"{folder}/purchase_lines", f"{PURCHASES.schema}, export_file string")
@@ -40,7 +46,7 @@ def stream_ingest_exports(
         lines.append(with_category(accepted_lines(checked), listings), batch)
 
     reader = stream_reader(spark, files_per_batch).options(**CSV_OPTIONS, multiLine=multiline)
-    records = purchase_records(reader.schema(text_schema(PURCHASE_FIELDS)).csv(landing_dir), landing_dir)
+    records = purchase_records(reader.schema(text_schema(fields)).csv(landing_dir), landing_dir)
     run_stream(check_records(records), folder, store, interval, stateful=False)
     return _totals_per_export(lines.read(), quarantine.read())
 
