@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import assert_matches_sql, assert_rows, by_customer, query
+from tests.support import assert_matches_sql, assert_rows, by_customer, query, session_settings
 from tillwise.plans.inputs_sql import ALL_LINES, SEGMENT_FEATURES, features
 from tillwise.sources.batches import BatchFolder, KeyedTable
 from tillwise.sources.tables import ARTICLES, CENTROIDS, FEED, PURCHASES, InputError
@@ -28,6 +28,13 @@ from tillwise.streaming.runner import drop_nearby_copies
 HEADER = "t_dat,customer_id,article_id,price,sales_channel_id\n"
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every partition opens its own state store, which is most of the time that a small stream takes."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
@@ -187,11 +194,13 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, out_dir
         running = pool.submit(stream_rfm, spark, folder, out_dir=out_dir, interval="1 second")
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
-        for query in spark.streams.active:
-            query.processAllAvailable()
+        for stream in spark.streams.active:
+            stream.processAllAvailable()
             deliver(folder, [shop.event(2, "2020-12-05", 7, "2020-12-05")])
-            query.processAllAvailable()
-            query.stop()
+            # The first wait can end on a look at the folder that began before the delivery.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            stream.stop()
     assert_rows(running.result(), [(7, date(2020, 12, 5), 10, 2, 20.0)])
 
 
