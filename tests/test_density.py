@@ -56,7 +56,8 @@ def test_copies_exact_distances_and_a_border_point_between_groups(spark, no_broa
 def test_crowded_cells_that_barely_touch_or_barely_miss_are_told_apart(spark):
     along = np.linspace(0, 1.5, 300)[:, None] * [1, 1]
     across = np.array([1, -1]) / 2**0.5
-    bridge = along[137] + 0.03 * across
+    # Three lines just out of each other's reach, and a point on the first that reaches one point of the second.
+    bridge = along[137] + 0.020001 * across
     points = np.vstack([along, along + 1.02 * across, along + 2.04 * across, bridge])
     expected = check(spark, points, radius=1.0, min_neighbours=5)
     assert len({group for _, _, group in expected}) == 2
