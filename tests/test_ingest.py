@@ -101,6 +101,11 @@ def test_a_spreadsheet_export_with_a_byte_order_mark_and_windows_line_ends_loads
     assert_rows(ingest_customer_list(spark, str(tmp_path)), [(1, 20, "ACTIVE")])
 
 
+def test_quoted_fields_keep_backslashes_and_control_characters(spark, tmp_path):
+    (tmp_path / CUSTOMER_EXPORT).write_text('customer_id,age,club_member_status\n1,20,"a\0b\\""\\"\n')
+    assert_rows(ingest_customer_list(spark, str(tmp_path)), [(1, 20, 'a\0b\\"\\')])
+
+
 def test_parts_with_different_column_orders_fail_instead_of_being_misread(spark, tmp_path):
     parts = tmp_path / CUSTOMER_EXPORT
     parts.mkdir()

@@ -22,11 +22,13 @@ ARTICLE_EXPORT = "articles.csv"
 CUSTOMER_EXPORT = "customers.csv"
 PURCHASE_FIELDS = ("t_dat", "customer_id", "article_id", "price", "sales_channel_id")
 
+# Only a doubled quote escapes anything; by default the parser would also swallow backslashes and NULs.
 # With enforceSchema off, a file whose header differs from the schema fails the job instead of being misread.
 # With column pruning off, the parser notices a record whose number of fields is not the header's.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "enforceSchema": False,
     "columnPruning": False,
     "columnNameOfCorruptRecord": "_misshapen",
