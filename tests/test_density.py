@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, squared_distances, z_scores
-from tillwise.operators.components import connected_components
+from tillwise.operators.components import connected_components, named_by_lowest
 from tillwise.operators.density import density_groups
 from tillwise.plans.clustering import density_segments
 from tillwise.runtime import small_table
@@ -63,11 +63,21 @@ def test_crowded_cells_that_barely_touch_or_barely_miss_are_told_apart(spark):
     assert len({group for _, _, group in expected}) == 2
 
 
-@pytest.mark.parametrize("max_local_edges", [1_000, 60], ids=["in memory", "contracted"])
-def test_components_of_paths_stars_and_pairs(spark, max_local_edges):
-    path = [(node, node + 1) for node in range(60)]
+def components(spark, edges):
+    labels = named_by_lowest(connected_components(small_table(spark, edges, "a bigint, b bigint").coalesce(2)))
+    return labels.table.toPandas().groupby("component").node.apply(sorted).to_dict()
+
+
+def test_components_of_paths_stars_and_pairs(spark, no_broadcast):
+    path = [(node, node + 1) for node in range(8)]
     star = [(200, node) for node in range(100, 140)]
-    edges = small_table(spark, [*path, *star, (300, 301), (301, 300), (400, 400)], "a bigint, b bigint").coalesce(2)
-    labels = connected_components(edges, max_local_edges).toPandas()
-    found = sorted(labels.groupby("component").node.apply(sorted))
-    assert found == [list(range(61)), [*range(100, 140), 200], [300, 301]]
+    found = components(spark, [*path, *star, (300, 301), (301, 300), (400, 400)])
+    assert found == {0: list(range(9)), 100: [*range(100, 140), 200], 300: [300, 301]}
+
+
+def test_a_long_chain_in_id_order_is_one_component(spark):
+    assert components(spark, [(node, node + 1) for node in range(20_000)]) == {0: list(range(20_001))}
+
+
+def test_a_graph_without_edges_has_no_components(spark):
+    assert components(spark, []) == {}

@@ -1,57 +1,69 @@
-"""Connected components of an undirected graph given as (``a``, ``b``) edges."""
+"""Connected components of an undirected graph given as (``a``, ``b``) edges, by repeated contraction on Spark.
+
+In each pass, every node takes the name of the first node among itself and its neighbours, and nodes of one name
+merge (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Under a random order, a pass
+removes a constant share of the nodes whatever the graph's shape, so even a chain needs few passes.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import lookup_join, measured_bytes
 from tillwise.runtime import materialize
 
-# A graph with no more edges than this (16 MB of ids) is finished in memory instead of by further shuffles.
-MAX_LOCAL_EDGES = 1_000_000
+# A star collapses in two passes under one order, but only halves per pass under changing ones.
+_PASSES_PER_ORDER = 2
+
+
+@dataclass(frozen=True)
+class Labels:
+    """A materialized (``node``, ``component``) table and its size, measured once for all joins with it."""
+
+    table: DataFrame
+    size: int
 
+    @classmethod
+    def of(cls, labels: DataFrame) -> Labels:
+        """Compute and measure the table."""
+        table = materialize(labels.toDF("node", "component"))
+        return cls(table, measured_bytes(table))
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES, level: int = 0) -> DataFrame:
-    """Label every ``node`` that has an edge with a ``component``: one of the nodes connected to it.
+    def relabel(self, df: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in ``columns`` by their component; a node without a label stands for itself."""
+        result = df
+        for column in columns:
+            joined = lookup_join(result, self.table.toDF(column, "_component"), column, keys_like=df, size=self.size)
+            result = joined.withColumn(column, F.coalesce("_component", column)).select(*df.columns)
+        return result
 
-    A large graph is contracted first. Each node tosses a coin, and tails merge into a neighbour with heads,
-    which removes a constant share of the nodes per level whatever the graph's shape.
-    """
+
+def connected_components(edges: DataFrame) -> Labels:
+    """Label every node that has an edge to another with one node of its component, the same for all of them."""
     edges = materialize(edges.where("a <> b").select("a", "b"))
-    if edges.count() <= max_local_edges:
-        return _components_in_memory(edges)
-
-    def heads(node: str) -> Column:
-        return F.xxhash64(F.lit(level), node) < 0
-
-    both_ways = edges.union(edges.select("b", "a"))
-    merges = both_ways.where(~heads("a") & heads("b")).groupBy("a").agg(F.min("b")).toDF("node", "component")
-    merges = materialize(merges)
-    contracted = relabel(relabel(edges, "a", merges), "b", merges)
-    distinct = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    labels = connected_components(distinct, max_local_edges, level + 1)
-    nodes = both_ways.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    return materialize(relabel(relabel(nodes, "component", merges), "component", labels))
-
-
-def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component; a node without a label stands for itself."""
-    labelled = lookup_join(df, labels.toDF(column, "_component"), column)
-    return labelled.withColumn(column, F.coalesce("_component", column)).select(*df.columns)
-
-
-def _components_in_memory(edges: DataFrame) -> DataFrame:
-    table = edges.toArrow()
-    nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in table.columns]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    kind = table.schema.types[0]
-    labels = pa.table({"node": pa.array(nodes, kind), "component": pa.array(nodes[root], kind)})
-    return edges.sparkSession.createDataFrame(labels)
+    passes: list[Labels] = []
+    while not passes or edges.count():
+        passes.append(Labels.of(_first_neighbours(edges, order=len(passes) // _PASSES_PER_ORDER)))
+        merged = passes[-1].relabel(edges, "a", "b").where("a <> b")
+        edges = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        labels = Labels.of(labels.relabel(earlier.table, "component"))
+    return labels
+
+
+def named_by_lowest(labels: Labels) -> Labels:
+    """Rename each component after its lowest node."""
+    lowest = Labels.of(labels.table.groupBy("component").agg(F.min("node")))
+    return Labels.of(lowest.relabel(labels.table, "component"))
+
+
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    """Order 0 is that of the ids, as callers' edges mostly lead to a low id. The later orders are random."""
+    a, b = (F.xxhash64(F.lit(order), end) if order else F.col(end) for end in "ab")
+    first = F.when(a < b, F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"), F.least(a, b).alias("rank"))
+    return ends.groupBy("node").agg(F.min_by("first", "rank"))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.components import connected_components, relabel
+from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup_join
 from tillwise.runtime import materialize, shuffle_partitions
 
@@ -171,11 +171,11 @@ def _cell_groups(core: DataFrame, fringe: DataFrame, adjacent: DataFrame, space:
     pairs = adjacent.withColumns({"a": F.col("cell"), "b": F.col("other_cell")})
     proven = pairs.where("linked").join(fringe.toDF("a"), "a", "left_anti").join(fringe.toDF("b"), "b", "left_anti")
     labels = connected_components(proven)
-    undecided = relabel(relabel(pairs, "a", labels), "b", labels).where("a <> b").select("a", "b", "cell", "other_cell")
+    undecided = labels.relabel(pairs, "a", "b").where("a <> b").select("a", "b", "cell", "other_cell")
     merged = connected_components(_decide_links(core, materialize(undecided), space))
 
     members = core.groupBy("cell").agg(F.min("id").alias("lowest")).withColumn("component", F.col("cell"))
-    members = materialize(relabel(relabel(members, "component", labels), "component", merged))
+    members = materialize(merged.relabel(labels.relabel(members, "component"), "component"))
     groups = members.groupBy("component").agg(F.min("lowest").alias("group_id"))
     return materialize(lookup_join(members, groups, "component").select("cell", "group_id"))
 

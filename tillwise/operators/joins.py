@@ -34,16 +34,17 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (left, inner, semi or anti) without sending a hot key to one task.
 
     The lookup is measured first, so it should be a stored or materialized table. If it is small enough to
     broadcast, the facts are not shuffled at all. Otherwise the rows of each frequent key, null included, are
     spread over several tasks, and its lookup rows are copied to each of them. ``keys_like`` is a cheaper
-    table with the same key frequencies as ``facts``, if there is one.
+    table with the same key frequencies as ``facts``, if there is one, and ``size`` an earlier measurement.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else list(on)
-    size = measured_bytes(lookup)
+    size = measured_bytes(lookup) if size is None else size
     if size <= broadcast_limit(spark):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = _hot_keys(facts if keys_like is None else keys_like, keys)
@@ -62,11 +63,11 @@ def rows_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Few keys are broadcast, and filter the table in its scan. Doing this before an outer join keeps a small
     batch from shuffling the whole table.
     """
-    keys = wanted.select(key)
+    keys = wanted.select(key).distinct()
     if measured_bytes(keys) <= broadcast_limit(table.sparkSession):
         return table.join(F.broadcast(keys), key, "left_semi")
     # Spark may move a semi join beneath the aggregation that removed the hot keys, but never an inner join.
-    return table.join(keys.distinct(), key)
+    return table.join(keys, key)
 
 
 def measured_bytes(df: DataFrame) -> int:
