@@ -44,7 +44,7 @@ def test_the_trie_walk_equals_merging_the_earliest_pair_first(draw):
     for _ in range(14):
         made.setdefault(tuple(draw.choices([*b"ab", *made.values()], k=2)), N_SYMBOLS + len(made))
     words = [bytes(letters) for size in range(1, 9) for letters in product(b"ab", repeat=size)]
-    encoded = encode_words(words, Merges.of(list(made)), marks_ends=False)
+    encoded = dict(encode_words(words, Merges.of(list(made)), marks_ends=False))
     for word in words:
         tokens = list(word)
         while options := [(made[pair], place) for place, pair in enumerate(pairwise(tokens)) if pair in made]:
