@@ -47,13 +47,25 @@ def lookup_join(
     size = measured_bytes(lookup) if size is None else size
     if size <= broadcast_limit(spark):
         return facts.join(F.broadcast(lookup), keys, how)
+    strategy = "shuffle_hash" if size / shuffle_partitions(spark) <= MAX_HASH_TABLE_BYTES else "merge"
+    return salted_join(facts, lookup, keys, how, keys_like, strategy)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+    strategy: str = "merge",
+) -> DataFrame:
+    """Join as :func:`lookup_join` does when it cannot broadcast, for a lookup that is known to be large."""
     hot = _hot_keys(facts if keys_like is None else keys_like, keys)
     # The partition id tells apart rows that are copies of each other, and stays the same on a retry.
     piece = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_pieces")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     spread = _with_pieces(facts, keys, hot).select(*facts.columns, piece.alias("_piece"))
     copied = _with_pieces(lookup, keys, hot).select(*lookup.columns, every_piece.alias("_piece"))
-    strategy = "shuffle_hash" if size / shuffle_partitions(spark) <= MAX_HASH_TABLE_BYTES else "merge"
     return spread.join(copied.hint(strategy), [*keys, "_piece"], how).drop("_piece")
 
 
