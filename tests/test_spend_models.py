@@ -86,6 +86,33 @@ def test_the_full_boosted_model_is_as_good_as_least_squares_on_both_sides(spark,
     assert scored.predicted_ltv.groupby([table[name] for name in SPEND_FEATURES]).nunique().max() == 1
 
 
+def narrow_shop(tmp_path, n_customers):
+    """Store customers who all spent from 1,000 to 1,200, and later about three tenths of that."""
+    draw = np.random.default_rng(0)
+    earlier = draw.uniform(1_000, 1_200, n_customers)
+    prices = {"2020-05-01": earlier, "2020-08-01": 0.3 * earlier + draw.normal(0, 10, n_customers)}
+    lines = [shop.line(customer, day, price) for day in prices for customer, price in enumerate(prices[day])]
+    return shop.write(tmp_path, {PURCHASES: lines})
+
+
+def test_boosting_resolves_amounts_that_lie_close_together(spark, tmp_path):
+    folder = narrow_shop(tmp_path, 2_000)
+    train = training_with_split(folder).query("not is_test")
+    scored = by_customer(spend.ltv_boosted_predictions(spark, folder))
+    assert error(train, scored.predicted_ltv[train.index]) <= 1.05 * error(train, least_squares(train, train))
+
+
+def test_boosting_keeps_up_with_a_true_linear_model_on_many_test_customers(spark, tmp_path):
+    metrics = {row.model: row for row in spend.ltv_model_comparison(spark, narrow_shop(tmp_path, 30_000)).collect()}
+    assert metrics[BOOSTED].n_test >= 5_000
+    assert metrics[BOOSTED].rmse <= 1.2 * metrics[LINEAR].rmse
+
+
+def test_boosting_sets_a_huge_account_apart(spark):
+    rows = small_table(spark, [(float(x), 1.0) for x in range(3_000)] + [(1e6, 1e5)], "x double, y double")
+    assert_rows(fit_boosted(rows, ["x"], "y", trees=1).score(rows).select("x", "predicted_ltv"), rows)
+
+
 def test_neither_test_labels_nor_row_order_reach_the_boosted_model(spark, odd_dir, tmp_path):
     held_out = training_with_split(odd_dir).query("is_test").index.tolist()
     windfalls = [shop.line(customer, "2020-08-01", 9_000.0) for customer in held_out]

@@ -1,9 +1,4 @@
-"""Gradient-boosted regression trees, trained by MLlib on weighted cells.
-
-Boosting reads its input several hundred times. Trees only see binned features, and under squared loss the
-rows that share all bins act like one row with their mean label and their count as weight. So the customers
-are aggregated once, and the trees are the same as if every pass had read them all.
-"""
+"""Gradient-boosted regression trees, trained by MLlib on every row and its exact features."""
 
 from __future__ import annotations
 
@@ -11,28 +6,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.functions.vectors import to_vector
-from tillwise.operators.cells import MAX_BINS, log_bins, weighted_cells
+from tillwise.operators.learning import MAX_BINS, laid_out
 
 TREES = 150
 DEPTH = 3
 LEARNING_RATE = 0.1
 
+_MAGNITUDES_PER_E_FOLD = 4
+
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees over the binned ``features``. ``trees`` is saved and loaded like any MLlib model."""
+    """Fitted trees over ``features``. ``trees`` is saved and loaded like any MLlib model."""
 
     features: Sequence[str]
     trees: GBTRegressionModel
 
     def score(self, df: DataFrame, name: str = "predicted_ltv") -> DataFrame:
         """Add the unclipped prediction."""
-        scored = self.trees.transform(df.withColumn("_bins", to_vector(log_bins(self.features).values())))
+        scored = self.trees.transform(df.withColumn("_inputs", to_vector(_inputs(self.features))))
         return scored.select(*df.columns, F.col("_boosted").alias(name, metadata={}))
 
 
@@ -40,15 +37,13 @@ def fit_boosted(
     df: DataFrame, features: Sequence[str], label: str, seed: int = SEED, trees: int = TREES, depth: int = DEPTH
 ) -> BoostedModel:
     """Fit ``label`` under squared loss on all rows of ``df``."""
-    # Summed as decimals, labels carry no order-dependent noise that could tip the choice between equal splits.
-    mean_label = F.sum(F.col(label).cast("decimal(28, 8)")).cast("double") / F.count("*")
-    cells = weighted_cells(df, log_bins(features), mean_label.alias("label"))
-    if cells.isEmpty():
+    rows = laid_out(df.select(*features, label))
+    if rows.isEmpty():
         raise ValueError(f"There are no customers to learn {label} from.")
     estimator = GBTRegressor(
-        featuresCol="_bins",
+        featuresCol="_inputs",
+        labelCol=label,
         predictionCol="_boosted",
-        weightCol="weight",
         lossType="squared",
         maxIter=trees,
         maxDepth=depth,
@@ -57,4 +52,12 @@ def fit_boosted(
         maxBins=MAX_BINS,
         seed=seed,
     )
-    return BoostedModel(features, estimator.fit(cells.withColumn("_bins", to_vector(features))))
+    return BoostedModel(features, estimator.fit(rows.withColumn("_inputs", to_vector(_inputs(features)))))
+
+
+def _inputs(features: Sequence[str]) -> list[Column]:
+    """List the features, and their orders of magnitude as further places to split them.
+
+    MLlib only tries splits at quantiles. Those never part the few largest accounts, which differ the most.
+    """
+    return [*map(F.col, features), *[F.rint(F.asinh(feature) * _MAGNITUDES_PER_E_FOLD) for feature in features]]

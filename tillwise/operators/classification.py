@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.defaults import SEED
 from tillwise.functions.literals import constant_array
 from tillwise.functions.vectors import to_vector
-from tillwise.operators.cells import MAX_BINS, log_bins, weighted_cells
+from tillwise.operators.learning import MAX_BINS, laid_out
 from tillwise.operators.ranking import with_weight_before
 from tillwise.runtime import collect_at_most, materialize
 
@@ -54,13 +54,12 @@ def with_class(
     if not classes:
         raise ValueError(f"There are no customers to learn {label} from.")
     names = constant_array(classes, "string")
-    bins = log_bins(features)
-    cells = weighted_cells(train, {**bins, "label": F.array_position(names, F.col(label)) - 1.0})
+    rows = laid_out(train.select(*features, (F.array_position(names, F.col(label)) - 1.0).alias("label")))
     tree = DecisionTreeClassifier(
-        weightCol="weight", maxDepth=_TREE_DEPTH, maxBins=MAX_BINS, minWeightFractionPerNode=_SMALLEST_LEAF, seed=seed
+        maxDepth=_TREE_DEPTH, maxBins=MAX_BINS, minWeightFractionPerNode=_SMALLEST_LEAF, seed=seed
     )
-    model = tree.fit(cells.withColumn("features", to_vector(features)))
-    scored = model.transform(df.withColumn("features", to_vector(bins.values())))
+    model = tree.fit(rows.withColumn("features", to_vector(features)))
+    scored = model.transform(df.withColumn("features", to_vector(features)))
     return scored.select(*df.columns, F.get(names, F.col("prediction").cast("int")).alias(name))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tillwise.defaults import SEED
 from tillwise.functions.literals import translate_value
 from tillwise.functions.vectors import to_vector
-from tillwise.operators.cells import weighted_cells
 from tillwise.operators.centroids import Centroids
+from tillwise.operators.learning import laid_out
 from tillwise.runtime import side_by_side
 
 MAX_STEPS = 100
@@ -81,7 +81,8 @@ def measure_clusters(points: DataFrame, centroids: Centroids) -> Clustering:
 def condense(points: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Merge the z-scores that share a fine grid cell into their mean (``features``) and count (``weight``)."""
     grid = {f"cell_{axis}": F.rint(F.col(column) / GRID_STEP) for axis, column in enumerate(columns)}
-    return weighted_cells(points, grid, to_vector(map(F.avg, columns)).alias("features"))
+    summary = [F.count("*").alias("weight"), to_vector(map(F.avg, columns)).alias("features")]
+    return laid_out(points.withColumns(grid).groupBy(*grid).agg(*summary), *grid)
 
 
 def fit_kmeans(

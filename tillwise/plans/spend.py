@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tillwise.operators.reports import HISTOGRAM_BINS, histogram
 from tillwise.operators.rfm import identified
 from tillwise.operators.value import stability
 from tillwise.plans.inputs import feature_lines, stored_centroids
-from tillwise.runtime import materialize, output_dir, side_by_side, small_table
+from tillwise.runtime import materialize, output_dir, small_table
 from tillwise.sources.models import load_spend_model, save_spend_model
 from tillwise.sources.tables import MODEL_METRICS, PREDICTIONS, PURCHASES, SCORES
 
@@ -39,13 +38,9 @@ def predict_ltv(
     """
     out_dir = output_dir(spark, out_dir)
     training = _training(spark, data_dir, cutoff, end)
-    # Boosting is a long chain of small jobs that leaves a cluster idle, so the refits don't wait for the verdict.
-    evaluations, *refitted = side_by_side(
-        spark,
-        partial(ltv.compare_models, training, ltv.CANDIDATES, seed, trees),
-        *[partial(ltv.fit_spend_model, training, kind, seed, trees) for kind in ltv.CANDIDATES],
-    )
-    winner, model = next((result.model, fit) for result, fit in zip(evaluations, refitted) if result.is_best)
+    evaluations = ltv.compare_models(training, seed=seed, trees=trees)
+    winner = next(result.model for result in evaluations if result.is_best)
+    model = ltv.fit_spend_model(training, winner, seed, trees)
     save_spend_model(spark, model, out_dir)
     MODEL_METRICS.write(small_table(spark, evaluations, MODEL_METRICS.schema), out_dir)
     return PREDICTIONS.write(model.score(training).withColumn("model", F.lit(winner)), out_dir)
