@@ -204,3 +204,11 @@ def test_identical_customers_share_one_component(spark, tmp_path):
     folder = shop.write(tmp_path, {PURCHASES: [shop.line(customer, "2020-01-01") for customer in range(5)]})
     scored = clustering.gaussian_mixture_segments(spark, folder)
     assert_rows(scored.select("component", "probabilities", F.isnan("log_density")), [(0, [1.0, 0, 0, 0], False)] * 5)
+
+
+@pytest.mark.parametrize(("module", "job"), [("kmeans", "kmeans_fit"), ("mixture", "gaussian_mixture_segments")])
+def test_a_fit_that_does_not_settle_fails(spark, odd_dir, monkeypatch, module, job):
+    monkeypatch.setattr(f"tillwise.operators.{module}.MAX_STEPS", 2)
+    monkeypatch.setattr(f"tillwise.operators.{module}.SETTLED_GAIN", -1.0)
+    with pytest.raises(RuntimeError, match="not settled after 2 steps"):
+        getattr(clustering, job)(spark, odd_dir)

@@ -18,7 +18,8 @@ from tillwise.operators.centroids import Centroids
 from tillwise.operators.learning import laid_out
 from tillwise.runtime import side_by_side
 
-MAX_STEPS = 100
+# A fit that has not settled after this many steps is an error.
+MAX_STEPS = 300
 
 # K-means can get stuck in a poor optimum, so it is started this many times, from consecutive seeds.
 STARTS = 4
@@ -109,10 +110,10 @@ def fit_kmeans(
         elif len(occupied) < len(centroids.ids):
             centroids = Centroids.unscaled(columns, occupied)
         elif _has_settled(clustering):
-            break
+            return clustering
         else:
             centroids = clustering.recentred()
-    return clustering
+    raise RuntimeError(f"K-means with {k} clusters has not settled after {MAX_STEPS} steps.")
 
 
 def refresh_centroids(points: DataFrame, start: Centroids, steps: int) -> SizedCentroids:

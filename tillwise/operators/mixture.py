@@ -19,7 +19,8 @@ from tillwise.operators.kernels import as_matrix, mixture_posterior, weighted_pr
 from tillwise.operators.kmeans import fit_kmeans
 from tillwise.operators.moments import Moments, moments_by
 
-MAX_STEPS = 100
+# A fit that has not settled after this many steps is an error.
+MAX_STEPS = 500
 
 # The fit stops when a step raises the mean log density by less than this.
 SETTLED_GAIN = 1e-3
@@ -75,14 +76,16 @@ def fit_mixture(standardized: DataFrame, scaling: Moments, k: int, seed: int = S
         mixture.weights[at], mixture.means[at] = cluster.count / scaling.count, cluster.mean
         mixture.covariances[at] += cluster.covariance
 
+    if not scaling.count:
+        return mixture
     fit = -np.inf
-    for _ in range(MAX_STEPS if scaling.count else 0):
+    for _ in range(MAX_STEPS):
         log_density, products = _expected_sums(standardized, mixture)
         mixture = _maximized(mixture, products, ridge)
         if log_density / scaling.count - fit < SETTLED_GAIN:
-            break
+            return mixture
         fit = log_density / scaling.count
-    return mixture
+    raise RuntimeError(f"The mixture of {k} Gaussians has not settled after {MAX_STEPS} steps.")
 
 
 def _expected_sums(points: DataFrame, mixture: Mixture) -> tuple[float, np.ndarray]:
