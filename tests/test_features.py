@@ -9,7 +9,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_rows
-from tillwise.operators.categories import MAX_CATEGORY_BITS
 from tillwise.operators.features import full_features, model_features
 from tillwise.operators.ltv import training_table
 from tillwise.operators.rfm import rfm
@@ -90,8 +89,8 @@ def test_an_undated_line_fails_the_job(spark):
         rfm(small_table(spark, [("c1", None, 1.0, None)], SCHEMA), AS_OF).collect()
 
 
-@pytest.mark.parametrize("count", [0, MAX_CATEGORY_BITS, MAX_CATEGORY_BITS + 1])
-def test_diversity_is_exact_on_both_sides_of_the_bit_limit(spark, count):
+@pytest.mark.parametrize("count", [0, 64, 65, 1_000])
+def test_diversity_is_exact_for_any_number_of_categories(spark, count):
     rows = [("c1", AS_OF, 1.0, category) for category in [None, *map(str, range(count))]] * 2
     lines = small_table(spark, rows, SCHEMA)
     assert model_features(lines, AS_OF).first().category_diversity == count

@@ -68,7 +68,7 @@ def test_joins_give_the_same_rows_when_nothing_can_be_broadcast(spark, odd_dir,
 
 
 @pytest.mark.parametrize("name", ["top_customers_per_segment", "segment_history", "features_at_request_time"])
-def test_diversity_stays_exact_with_more_categories_than_bits(spark, tmp_path, name):
+def test_diversity_stays_exact_with_many_categories(spark, tmp_path, name):
     contents = shop.odd_tables()
     contents[PURCHASES] += [
         shop.line(3 + number % 2, f"2020-0{1 + number % 8}-01", 1.0, f"range {number % 90}") for number in range(200)

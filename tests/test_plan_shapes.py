@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of, session_settings
 from tillwise.plans import customers, segments, spend
+from tillwise.plans.inputs import feature_lines
 
 
 @pytest.mark.parametrize(
     ("job", "shuffles", "columns"),
     [
         (customers.customer_rfm, 1, 3),
-        (spend.ltv_training_table, 1, 4),
+        (spend.ltv_training_table, 2, 4),
         (spend.holdout_split, 1, 2),
         (customers.customer_features, 2, 4),
         (customers.customer_category_counts, 2, 2),
@@ -30,6 +32,17 @@ def test_the_lines_are_scanned_once_and_combined_before_their_shuffle(spark, sma
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("job", [spend.ltv_training_table, customers.customer_features, segments.segment_history])
+def test_building_the_plan_reads_no_line(spark, small_dir, monkeypatch, job):
+    def unreadable(*arguments):
+        return feature_lines(*arguments).where(F.assert_true(F.isnull("purchase_date"), "a line was read").isNull())
+
+    monkeypatch.setattr(f"{job.__module__}.feature_lines", unreadable)
+    result = job(spark, small_dir)
+    with pytest.raises(Exception, match="a line was read"):
+        result.collect()
+
+
 def test_the_cutoff_reaches_the_scan(spark, small_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(spend.ltv_training_table(spark, small_dir))

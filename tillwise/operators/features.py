@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_until, purchase_day
 from tillwise.functions.money import known_price, total
-from tillwise.operators.categories import category_bits
 from tillwise.operators.rfm import RFM, RFM_INPUT, identified, line_totals, merged_totals
 from tillwise.runtime import materialize
 
@@ -43,17 +42,17 @@ class Period:
 
 
 def period_features(lines: DataFrame, **periods: Period) -> DataFrame:
-    """Compute the features of several periods in one aggregation, as one struct column per period.
+    """Compute the features of several periods from one scan, as one struct column per period.
 
+    The lines are totalled per customer and category and then per customer, however many categories there are.
     There is a row for every customer with a line in any of the periods. Empty sums, counts and means are 0.
     """
     in_any = F.lit(False)
     for period in periods.values():
         in_any |= period.holds_line()
-    bits = category_bits(lines)
-    prepared = {"price": known_price(), "category": bits.bit() if bits else F.col("category")}
-    structs = [_period_struct(period, as_bits=bits is not None).alias(name) for name, period in periods.items()]
-    return identified(lines).where(in_any).withColumns(prepared).groupBy("customer_id").agg(*structs)
+    totals = [column for name, period in periods.items() for column in _period_totals(name, period)]
+    pairs = identified(lines).where(in_any).groupBy("customer_id", "category").agg(*totals)
+    return pairs.groupBy("customer_id").agg(*[_period_struct(name, period) for name, period in periods.items()])
 
 
 def in_period(customers: DataFrame, period: str) -> DataFrame:
@@ -113,15 +112,24 @@ def category_counts(lines: DataFrame) -> DataFrame:
     })
 
 
-def _period_struct(period: Period, as_bits: bool) -> Column:
+def _period_totals(name: str, period: Period) -> list[Column]:
     inside = period.holds_line()
-    price, category = F.when(inside, F.col("price")), F.when(inside, F.col("category"))
-    diversity = F.zeroifnull(F.bit_count(F.bit_or(category))) if as_bits else F.count_distinct(category)
+    price = F.when(inside, known_price())
+    return [
+        F.max(F.when(inside, purchase_day())).alias(f"{name}_last_date"),
+        F.count_if(inside).alias(f"{name}_lines"),
+        F.sum(price).alias(f"{name}_spend"),
+        F.count(price).alias(f"{name}_priced"),
+    ]
+
+
+def _period_struct(name: str, period: Period) -> Column:
+    lines, spend = F.col(f"{name}_lines"), total(f"{name}_spend")
     aggregates = {
-        "recency": days_until(period.as_of, F.max(F.when(inside, purchase_day()))),
-        "frequency": F.count_if(inside),
-        "monetary": total(price),
-        "category_diversity": diversity.cast("bigint"),
-        "avg_transaction_value": total(price) / F.greatest(F.count(price), F.lit(1)),
+        "recency": days_until(period.as_of, F.max(f"{name}_last_date")),
+        "frequency": F.sum(lines),
+        "monetary": spend,
+        "category_diversity": F.count(F.when(lines > 0, F.col("category"))),
+        "avg_transaction_value": spend / F.greatest(F.sum(f"{name}_priced"), F.lit(1)),
     }
-    return F.struct(*[aggregates[name].alias(name) for name in period.features])
+    return F.struct(*[aggregates[feature].alias(feature) for feature in period.features]).alias(name)

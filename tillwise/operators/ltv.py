@@ -66,7 +66,7 @@ def labelled(customers: DataFrame) -> DataFrame:
 
 
 def training_table(lines: DataFrame, cutoff: date, end: date) -> DataFrame:
-    """Build features and label in one aggregation. Lines after the cutoff never change a feature."""
+    """Build features and label from one scan. Lines after the cutoff never change a feature."""
     return labelled(period_features(lines, **training_periods(cutoff, end))).select(*TRAINING_COLUMNS)
 
 

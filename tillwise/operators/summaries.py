@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_until
 from tillwise.functions.money import known_price
-from tillwise.operators.categories import distinct_categories
+from tillwise.operators.features import category_totals
 from tillwise.operators.joins import rows_of
-from tillwise.operators.rfm import identified, line_totals
+from tillwise.operators.rfm import identified, line_totals, merged_totals
 
 
 def summarize(lines: DataFrame) -> DataFrame:
-    """Reduce stored or streaming lines to each customer's totals and ``categories``."""
+    """Reduce stored lines to each customer's totals and ``categories``, a list bounded by the catalogue."""
+    return category_totals(lines).groupBy("customer_id").agg(
+        *merged_totals(), F.sum("n_priced").alias("n_priced"), F.collect_list("category").alias("categories")
+    )
+
+
+def summarize_stream(lines: DataFrame) -> DataFrame:
+    """Keep the summaries of :func:`summarize` as the state of a stream, which allows only one aggregation."""
     return identified(lines).groupBy("customer_id").agg(
-        *line_totals(), F.count(known_price()).alias("n_priced"), distinct_categories(lines).alias("categories")
+        *line_totals(), F.count(known_price()).alias("n_priced"), F.collect_set("category").alias("categories")
     )
 
 

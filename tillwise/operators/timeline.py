@@ -1,7 +1,7 @@
 """Features as they stood on earlier dates, and how customers behave over time.
 
-Lines are first totalled per customer and day or period. The windows below therefore hold as many rows as
-the calendar allows, however many lines an account has.
+Lines are first totalled per customer, category and day or period. The windows below therefore hold as many
+rows as the calendar and the catalogue allow, however many lines an account has.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import index_of_next, month_start
 from tillwise.functions.literals import constant_array
 from tillwise.functions.money import known_price, total
-from tillwise.operators.categories import category_bits
 from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES
 from tillwise.operators.joins import lookup_join, rows_of
-from tillwise.operators.rfm import NEVER_BOUGHT, identified, line_totals
+from tillwise.operators.rfm import NEVER_BOUGHT, identified, line_totals, merged_totals
 from tillwise.runtime import materialize
 
 BURST_DAYS = 30
@@ -136,12 +135,13 @@ def _steps(lines: DataFrame, step: Column, with_diversity: bool) -> tuple[DataFr
     totals = [*line_totals(), F.count(known_price()).alias("n_priced")]
     if not with_diversity:
         return stepped.groupBy("customer_id", "step").agg(*totals), F.lit(None)
-    if bits := category_bits(lines):
-        steps = stepped.groupBy("customer_id", "step").agg(*totals, F.bit_or(bits.bit()).alias("bought"))
-        return steps, F.bit_count(_so_far(F.bit_or("bought")))
-    firsts = stepped.groupBy("customer_id", "category").agg(F.min("step").alias("step"))
-    tried = firsts.groupBy("customer_id", "step").agg(F.count("category").alias("n_tried"))
-    steps = stepped.groupBy("customer_id", "step").agg(*totals).join(tried, ["customer_id", "step"], "left")
+    # One shuffle by customer serves this window, the totals per step and the callers' windows.
+    bought = stepped.groupBy("customer_id", "category", "step").agg(*totals).repartition("customer_id")
+    first_step = F.min("step").over(Window.partitionBy("customer_id", "category"))
+    tried = bought.withColumn("tried", F.when(F.col("step") == first_step, F.col("category")))
+    steps = tried.groupBy("customer_id", "step").agg(
+        *merged_totals(), F.sum("n_priced").alias("n_priced"), F.count("tried").alias("n_tried")
+    )
     return steps, _so_far(F.sum("n_tried"))
 
 

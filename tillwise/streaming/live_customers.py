@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.defaults import AS_OF, CUTOFF, FEED_AS_OF
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES, SPEND_FEATURES
 from tillwise.operators.rfm import RFM_INPUT, customer_totals, with_recency
-from tillwise.operators.summaries import summarize, to_features, with_history
+from tillwise.operators.summaries import summarize_stream, to_features, with_history
 from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.plans.spend import ltv_linear_model
 from tillwise.runtime import output_dir
@@ -103,5 +103,5 @@ def _rescore(
     def store(changed: DataFrame, batch: int) -> None:
         table.upsert(score(to_features(with_history(changed, history), as_of)), batch)
 
-    run_stream(summarize(events), folder, store, interval)
+    run_stream(summarize_stream(events), folder, store, interval)
     return table.read()

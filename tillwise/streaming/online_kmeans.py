@@ -13,7 +13,7 @@ from tillwise.operators.centroids import Centroids
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES
 from tillwise.operators.joins import rows_of
 from tillwise.operators.kmeans import SizedCentroids, mini_batch_step, refresh_centroids
-from tillwise.operators.summaries import summarize, to_features, with_history
+from tillwise.operators.summaries import summarize_stream, to_features, with_history
 from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.runtime import output_dir
 from tillwise.sources.batches import BatchFolder, KeyedTable
@@ -59,7 +59,7 @@ def stream_online_kmeans(
 
     if members.last_batch() < 0:
         save(refresh_centroids(founders, start, steps=1), founders, version=0)
-    run_stream(summarize(feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)), folder, store, interval)
+    run_stream(summarize_stream(feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)), folder, store, interval)
 
     drift = F.sqrt(translate_value(F.col("cluster_id"), dict(zip(start.ids, start.distances())))).alias("drift")
     latest = versions.read(versions.finished()[-1:])
