@@ -10,8 +10,11 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.loading import check_records
 from tillwise.plans.clustering_sql import STANDARDIZED_FEATURES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -88,6 +91,22 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_checked_records(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, module: str) -> Accumulator:
+    """Count every time that a record passes from the CSV parser to the checks of a loading module."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches: Iterator) -> Iterator:
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def check_counted(records: DataFrame, *options: bool) -> DataFrame:
+        return check_records(records.mapInArrow(counting, records.schema), *options)
+
+    monkeypatch.setattr(f"{module}.check_records", check_counted)
+    return seen
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, count_checked_records
 from tillwise.plans.ingest import ingest_customer_list, ingest_raw_exports
 from tillwise.sources.exports import ARTICLE_EXPORT, CUSTOMER_EXPORT, PURCHASE_EXPORT
 from tillwise.sources.tables import CUSTOMERS, LOAD_SUMMARY, QUARANTINE, InputError
@@ -113,3 +113,21 @@ def test_parts_with_different_column_orders_fail_instead_of_being_misread(spark,
     (parts / "b.csv").write_text("age,customer_id,club_member_status\n30,2,ACTIVE\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         ingest_customer_list(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("record", ['9.99,A,2020-01-05,17,"00\n01",1', '9.99,A,2020-01-05,17,0001,"1\n2"'])
+def test_a_quoted_line_break_is_refused_or_read_whole_but_never_cut(spark, raw_dir, tmp_path, record):
+    out_dir = tmp_path / "out"
+    (raw_dir / PURCHASE_EXPORT).write_text(f"{PURCHASES.splitlines()[0]}\n{record}\n")
+    with pytest.raises(Exception, match="pass --multiline"):
+        ingest_raw_exports(spark, str(raw_dir), out_dir=str(out_dir))
+    assert not out_dir.exists()
+    lines = ingest_raw_exports(spark, str(raw_dir), out_dir=str(out_dir), multiline=True)
+    rejected = QUARANTINE.read(spark, str(out_dir), "sales_channel_id")
+    assert_rows(lines.select("article_id").union(rejected), [(record.split('"')[1],)])
+
+
+def test_each_purchase_record_is_parsed_once(spark, raw_dir, monkeypatch, no_broadcast):
+    parsed = count_checked_records(spark, monkeypatch, "tillwise.plans.ingest")
+    ingest_raw_exports(spark, str(raw_dir)).collect()
+    assert parsed.value == len(PURCHASES.splitlines()) - 1

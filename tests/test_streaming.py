@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import assert_matches_sql, assert_rows, by_customer, query, session_settings
+from tests.support import assert_matches_sql, assert_rows, by_customer, count_checked_records, query, session_settings
 from tillwise.plans.inputs_sql import ALL_LINES, SEGMENT_FEATURES, features
 from tillwise.sources.batches import BatchFolder, KeyedTable
 from tillwise.sources.tables import ARTICLES, CENTROIDS, FEED, PURCHASES, InputError
@@ -187,6 +187,16 @@ def test_exports_with_another_layout_load_once_it_is_declared(spark, odd_dir, tm
     assert_rows(totals, [("a.csv", 0, 1, 0, 2.5, date(2020, 4, 1), date(2020, 4, 1))])
 
 
+def test_landing_records_are_parsed_once_and_never_cut(spark, odd_dir, tmp_path, monkeypatch):
+    parsed = count_checked_records(spark, monkeypatch, "tillwise.streaming.exports")
+    (tmp_path / "a.csv").write_text(f'{HEADER}2020-04-01,7,"00\n01",2.5,1\nsoon,7,0001,1,1\n')
+    totals = stream_ingest_exports(spark, odd_dir, landing_dir=str(tmp_path), multiline=True)
+    assert_rows(totals, [("a.csv", 1, 1, 1, 2.5, date(2020, 4, 1), date(2020, 4, 1))])
+    assert parsed.value == 2
+    with pytest.raises(StreamingQueryException, match="pass --multiline"):
+        stream_ingest_exports(spark, odd_dir, landing_dir=str(tmp_path))
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, out_dir):
     folder = str(tmp_path / "data")
     deliver(folder, [shop.event(1, "2020-12-01", 7, "2020-12-01")])

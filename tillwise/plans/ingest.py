@@ -16,7 +16,7 @@ from tillwise.operators.loading import (
     with_category,
 )
 from tillwise.operators.quality import load_summary
-from tillwise.runtime import materialize, output_dir, side_by_side
+from tillwise.runtime import materialize, materialize_columns, output_dir, side_by_side
 from tillwise.sources.exports import read_article_export, read_customer_export, read_purchase_export
 from tillwise.sources.synthetic import generate_customers, generate_purchases, planted_archetype
 from tillwise.sources.tables import (
@@ -39,9 +39,10 @@ def ingest_raw_exports(
     summary reports the row counts and the date range. Returns the stored purchase table.
     """
     out_dir = output_dir(spark, out_dir)
-    records = check_records(read_purchase_export(spark, raw_dir, multiline), text_ids)
+    export = read_purchase_export(spark, raw_dir, multiline)
     customers = read_customer_export(spark, raw_dir, text_ids, multiline)
     listings = materialize(catalogue(read_article_export(spark, raw_dir)))
+    records = materialize_columns(check_records(export, text_ids))
     lines = with_category(accepted_lines(records, text_ids), listings).drop("export_file")
     lines, customers, rejected = side_by_side(
         spark,

@@ -67,6 +67,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for a wide table whose readers each need only part of it."""
+    path = output_dir(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,15 +1,16 @@
 """The shops' CSV exports: headed files, quoted as in RFC 4180, each one a file or a folder of files.
 
 Purchase and customer records hold no free text, so a line is a record and a large file is split over many
-tasks. With ``multiline``, quoted fields may hold line breaks, and each file is read by one task.
+tasks; a quoted line break then fails the load. With ``multiline`` it is read, and each file is one task's work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.functions.parsing import empty_as_null
@@ -44,9 +45,21 @@ def export_path(spark: SparkSession, raw_dir: str, name: str) -> str:
     return path
 
 
-def text_schema(names: Sequence[str]) -> StructType:
-    """Declare every field as text, so that ids keep their leading zeros and bad values can be reported."""
-    return StructType([StructField(name, StringType()) for name in [*names, "_misshapen"]])
+def parse_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str], multiline: bool
+) -> DataFrame:
+    """Read every field as text, so that ids keep their leading zeros and bad values can be reported.
+
+    Read line by line, a record with a quoted line break falls into parts, and the first may look valid. But one
+    of the parts has too few fields and a lone quote. That fails the job rather than let half a record in.
+    """
+    schema = StructType([StructField(name, StringType()) for name in [*header, "_misshapen"]])
+    parsed = reader.options(**CSV_OPTIONS, multiLine=multiline).schema(schema).csv(path)
+    if multiline:
+        return parsed
+    is_whole = F.zeroifnull(F.regexp_count("_misshapen", F.lit('"'))) % 2 == 0
+    advice = F.format_string("A quote is left open; pass --multiline if fields span lines. Near: %s", "_misshapen")
+    return parsed.where(F.assert_true(is_whole, advice).isNull())
 
 
 def read_purchase_export(spark: SparkSession, raw_dir: str, multiline: bool = False) -> DataFrame:
@@ -56,7 +69,7 @@ def read_purchase_export(spark: SparkSession, raw_dir: str, multiline: bool = Fa
 
 
 def purchase_records(parsed: DataFrame, root: str) -> DataFrame:
-    """Select the purchase fields and the export's name from CSV rows read with a :func:`text_schema`.
+    """Select the purchase fields and the export's name from CSV rows read by :func:`parse_csv`.
 
     ``has_extra_fields`` marks records like ``...,9,99,1``, where an unquoted comma has shifted the values.
     """
@@ -96,7 +109,6 @@ def _export_name(spark: SparkSession, root: str) -> Column:
 
 
 def _read_csv(spark: SparkSession, path: str, required: Sequence[str], multiline: bool) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline)
-    header = reader.csv(path, inferSchema=False).columns
+    header = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(path, inferSchema=False).columns
     require_columns(header, required, path)
-    return reader.schema(text_schema(header)).csv(path)
+    return parse_csv(spark.read, path, header, multiline)

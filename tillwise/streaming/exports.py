@@ -10,7 +10,7 @@ from tillwise.operators.loading import accepted_lines, catalogue, check_records,
 from tillwise.operators.quality import date_range
 from tillwise.runtime import output_dir
 from tillwise.sources.batches import BatchFolder
-from tillwise.sources.exports import CSV_OPTIONS, PURCHASE_FIELDS, purchase_records, text_schema
+from tillwise.sources.exports import PURCHASE_FIELDS, parse_csv, purchase_records
 from tillwise.sources.tables import ARTICLES, PURCHASES, QUARANTINE, require_columns
 from tillwise.streaming.runner import run_stream, stream_reader
 
@@ -45,9 +45,8 @@ def stream_ingest_exports(
         quarantine.append(rejected_records(checked), batch)
         lines.append(with_category(accepted_lines(checked), listings), batch)
 
-    reader = stream_reader(spark, files_per_batch).options(**CSV_OPTIONS, multiLine=multiline)
-    records = purchase_records(reader.schema(text_schema(fields)).csv(landing_dir), landing_dir)
-    run_stream(check_records(records), folder, store, interval, stateful=False)
+    parsed = parse_csv(stream_reader(spark, files_per_batch), landing_dir, fields, multiline)
+    run_stream(check_records(purchase_records(parsed, landing_dir)), folder, store, interval)
     return _totals_per_export(lines.read(), quarantine.read())
 
 

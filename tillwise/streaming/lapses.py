@@ -57,7 +57,7 @@ def stream_lapses(
     if table.last_batch() < 0:
         history = PURCHASES.read(spark, data_dir, "customer_id", "purchase_date")
         table.upsert(_with_lapses(recent_visits(history), lapse_days), batch=0)
-    run_stream(feed_deliveries(spark, data_dir, files_per_batch), folder, store, interval, stateful=False)
+    run_stream(feed_deliveries(spark, data_dir, files_per_batch), folder, store, interval, cached=False)
     return table.read().select("customer_id", F.inline("lapses")).where(F.col("lapsed_on") <= as_of)
 
 

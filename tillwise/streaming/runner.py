@@ -72,13 +72,13 @@ def run_stream(
     folder: str,
     store_batch: Callable[[DataFrame, int], None],
     interval: str | None,
-    stateful: bool = True,
+    cached: bool = True,
 ) -> None:
     """Pass each micro-batch's new or changed rows to ``store_batch``, with the checkpoint in ``folder``.
 
     After a stop, Spark repeats the last batch under the same number; ``store_batch`` must tolerate that.
-    A ``stateful`` stream's batch is computed here, once and in full. That commits its state exactly once,
-    whether the handler reads the batch twice or skips it.
+    A ``cached`` batch is computed here, once and in full. So its files are parsed and its state is committed
+    exactly once, whether the handler reads the batch twice or skips it.
     """
 
     def compute_then_store(batch: DataFrame, number: int) -> None:
@@ -92,7 +92,7 @@ def run_stream(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _unless_set(stream.sparkSession, STATE_SETTINGS):
-        query = writer.foreachBatch(compute_then_store if stateful else store_batch).start()
+        query = writer.foreachBatch(compute_then_store if cached else store_batch).start()
     try:
         query.awaitTermination()
     finally:
