@@ -14,7 +14,7 @@ from tillwise.plans.spend import holdout_split
 from tillwise.plans.spend_sql import HOLDOUT_SPLIT
 from tillwise.runtime import small_table
 from tillwise.sources.batches import KeyedTable
-from tillwise.sources.tables import FEED, PURCHASES, InputError
+from tillwise.sources.tables import CENTROIDS, FEED, PURCHASES, InputError
 
 SCHEMA = "customer_id bigint, value string"
 
@@ -40,6 +40,7 @@ def test_upserts_replace_insert_ignore_replays_and_fold_into_snapshots(spark, ou
         table.upsert(small_table(spark, [(9, "replayed")], SCHEMA), batch)
         expected.update(rows)
         assert_rows(table.read(), expected.items())
+        assert_rows(table.read_matching(small_table(spark, [(2, ""), (2, ""), (7, "")], SCHEMA)), [(2, expected[2])])
     assert len(table.superseded()) == 4
     assert not [file for file in table.read().inputFiles() for folder in table.superseded() if folder in file]
 
@@ -129,3 +130,10 @@ def test_a_repeated_upsert_changes_nothing_and_a_later_one_remembers_it(spark, o
     assert_matches_sql(repeated, upkeep_sql.SEGMENTS_UPSERT, odd_dir)
     later = upkeep.segments_upsert(spark, odd_dir, out_dir=out_dir, as_of=date(2022, 1, 1))
     assert_rows(later.select("customer_id", "previous_cluster"), repeated.select("customer_id", "cluster"))
+
+
+def test_a_later_upsert_does_not_read_the_history(spark, odd_dir, partial_dir, out_dir, tmp_path):
+    upkeep.segments_upsert(spark, partial_dir, out_dir=out_dir)
+    without_history = shop.write(tmp_path / "later", {table: shop.odd_tables()[table] for table in (FEED, CENTROIDS)})
+    result = upkeep.segments_upsert(spark, without_history, out_dir=out_dir)
+    assert_matches_sql(result, upkeep_sql.SEGMENTS_UPSERT, odd_dir)

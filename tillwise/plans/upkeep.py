@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tillwise.defaults import AS_OF, DAY_ZERO, FEED_AS_OF
 from tillwise.functions.dates import month_start
 from tillwise.functions.money import known_price, total
-from tillwise.operators.features import FEATURE_INPUT, model_features
-from tillwise.operators.joins import rows_of
+from tillwise.operators.features import FEATURE_INPUT
 from tillwise.operators.keys import encode_keys, encode_lines, new_keys
 from tillwise.operators.quality import date_range
 from tillwise.operators.rfm import RFM_INPUT, customer_totals, identified, merged_totals, with_recency
-from tillwise.plans.inputs import feature_lines, feed_lines, rfm_lines, stored_centroids
+from tillwise.operators.summaries import summarize, to_features, with_history
+from tillwise.plans.inputs import feed_lines, history_summary, rfm_lines, stored_centroids
 from tillwise.runtime import materialize, output_dir
 from tillwise.sources import files
 from tillwise.sources.batches import BatchFolder, KeyedTable
@@ -107,26 +107,26 @@ def segments_upsert(
 ) -> DataFrame:
     """Assign again only the customers with feed purchases, and upsert them into the stored segment table.
 
+    The history is read only by the first run, which stores each customer's summary for the later ones.
     Returns the whole table, telling for each customer whether this run inserted, updated or kept the row.
     """
-    lines, model = feature_lines(spark, data_dir), stored_centroids(spark, data_dir)
+    folder, model = f"{output_dir(spark, out_dir)}/current_segments", stored_centroids(spark, data_dir)
+    history = history_summary(spark, data_dir, folder)
 
-    def assigned(features: DataFrame, day: date) -> DataFrame:
-        return model.assign(features).select("customer_id", "cluster", F.lit(day).alias("scored_on"))
+    def assigned(summaries: DataFrame, day: date) -> DataFrame:
+        return model.assign(to_features(summaries, day)).select("customer_id", "cluster", F.lit(day).alias("scored_on"))
 
-    schema = f"{_key_column(lines)}, cluster bigint, previous_cluster bigint, scored_on date"
-    table = KeyedTable(spark, f"{output_dir(spark, out_dir)}/current_segments", schema)
+    schema = f"{_key_column(history)}, cluster bigint, previous_cluster bigint, scored_on date"
+    table = KeyedTable(spark, folder, schema)
     if table.last_batch() < 0:
-        first = assigned(model_features(lines, history_as_of), history_as_of)
-        table.upsert(first.withColumn("previous_cluster", F.col("cluster")), batch=0)
+        table.upsert(assigned(history, history_as_of).withColumn("previous_cluster", F.col("cluster")), batch=0)
 
-    buyers = materialize(identified(FEED.read(spark, data_dir, "customer_id")).distinct())
-    features = model_features(lines.unionByName(feed_lines(spark, data_dir, *FEATURE_INPUT)), as_of)
+    buyers = materialize(summarize(feed_lines(spark, data_dir, *FEATURE_INPUT)))
     rescored = F.col("scored_on") == as_of
     # A row that this day's run has written already remembers the cluster from before it.
     previous = F.when(rescored, F.col("previous_cluster")).otherwise(F.col("cluster")).alias("previous_cluster")
-    before = rows_of(table.read(), buyers, "customer_id").select("customer_id", previous)
-    changes = assigned(rows_of(features, buyers, "customer_id"), as_of).join(before, "customer_id", "left")
+    before = table.read_matching(buyers).select("customer_id", previous)
+    changes = assigned(with_history(buyers, history), as_of).join(before, "customer_id", "left")
     table.upsert(changes, batch=table.last_batch() + 1)
 
     outcome = F.when(~rescored, "kept").when(F.col("previous_cluster").isNull(), "inserted").otherwise("updated")
@@ -150,5 +150,5 @@ def _merge_journal(journal: BatchFolder, table: KeyedTable) -> None:
     merged = table.last_batch()
     for batch in (batch for batch in journal.finished() if batch > merged):
         events = journal.read([batch])
-        known = rows_of(table.read(), events, "customer_id")
+        known = table.read_matching(events)
         table.upsert(known.unionByName(customer_totals(events)).groupBy("customer_id").agg(*merged_totals()), batch)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.operators.joins import rows_of
 from tillwise.runtime import small_table
 from tillwise.sources import files
 
@@ -94,9 +95,16 @@ class KeyedTable:
         if not pending:
             return rows
         changes = self._changes.read_numbered(pending)
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-        latest = changes.withColumn("age", age).where("age = 1").select(*rows.columns)
-        return latest.unionByName(rows.join(changes, self._keys, "left_anti"))
+        return self._latest(changes).unionByName(rows.join(changes, self._keys, "left_anti"))
+
+    def read_matching(self, wanted: DataFrame, key: str = "customer_id") -> DataFrame:
+        """Return the current rows whose ``key`` is in the stored or materialized ``wanted``.
+
+        They are picked out in the scans, so a small batch shuffles only its own rows however much is pending.
+        """
+        snapshot, pending = self._current_batches()
+        versions = self._snapshots.read_numbered(snapshot).unionByName(self._changes.read_numbered(pending))
+        return self._latest(rows_of(versions, wanted, key))
 
     def superseded(self) -> list[str]:
         """List the folders that new readers no longer need. Removing them is left to the table's owner."""
@@ -104,6 +112,10 @@ class KeyedTable:
         folded = [batch for batch in self._changes.finished() if batch <= max(snapshots, default=-1)]
         return [*map(self._snapshots.path, snapshots[:-1]), *map(self._changes.path, folded)]
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+
     def _current_batches(self) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.finished()[-1:]
         return snapshot, [batch for batch in self._changes.finished() if batch > max(snapshot, default=-1)]

@@ -51,7 +51,7 @@ def stream_segment_daily_spend(
         visits = events.where(~late).groupBy("customer_id", "purchase_date")
         visits = visits.agg(F.count("*").alias("n_lines"), total(known_price()).alias("spend"))
         arrived = with_segments(visits, rows_of(segments, events, "customer_id")).drop("customer_id")
-        earlier = rows_of(table.read(), events, "purchase_date")
+        earlier = table.read_matching(events, "purchase_date")
         days = earlier.unionByName(arrived).groupBy(*_KEYS)
         table.upsert(days.agg(F.sum("n_lines").alias("n_lines"), total("spend").alias("spend")), batch)
 

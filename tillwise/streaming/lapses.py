@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.defaults import AS_OF, FEED_AS_OF, HORIZON_DAYS
-from tillwise.operators.joins import rows_of
 from tillwise.operators.rfm import identified
 from tillwise.runtime import output_dir
 from tillwise.sources.batches import KeyedTable
@@ -49,7 +48,7 @@ def stream_lapses(
 
     def store(deliveries: DataFrame, batch: int) -> None:
         # A set of days ignores redeliveries, so this stream needs no memory of event ids.
-        known = rows_of(table.read(), deliveries, "customer_id").select("customer_id", F.col("visits").alias("known"))
+        known = table.read_matching(deliveries).select("customer_id", F.col("visits").alias("known"))
         visits = F.coalesce(F.array_union("visits", "known"), "visits").alias("visits")
         changed = recent_visits(deliveries).join(known, "customer_id", "left").select("customer_id", visits)
         table.upsert(_with_lapses(changed, lapse_days), batch + 1)

@@ -11,7 +11,6 @@ from tillwise.defaults import FEED_AS_OF
 from tillwise.functions.literals import translate_value
 from tillwise.operators.centroids import Centroids
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES
-from tillwise.operators.joins import rows_of
 from tillwise.operators.kmeans import SizedCentroids, mini_batch_step, refresh_centroids
 from tillwise.operators.summaries import summarize_stream, to_features, with_history
 from tillwise.plans.inputs import history_summary, stored_centroids
@@ -55,7 +54,7 @@ def stream_online_kmeans(
     def store(changed: DataFrame, batch: int) -> None:
         model = SizedCentroids.from_table(versions.read([batch]))
         joining = assigned(with_history(changed, history), model.centroids)
-        save(mini_batch_step(model, joining, rows_of(members.read(), changed, "customer_id")), joining, batch + 1)
+        save(mini_batch_step(model, joining, members.read_matching(changed)), joining, batch + 1)
 
     if members.last_batch() < 0:
         save(refresh_centroids(founders, start, steps=1), founders, version=0)
