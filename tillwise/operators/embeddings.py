@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
+from tillwise.operators.joins import block_grid
 from tillwise.operators.kernels import as_matrix, nearest_centre
 from tillwise.runtime import materialize
 
-# At most this many centroid values (32 MB) are broadcast at a time.
-MAX_BROADCAST_VALUES = 4_000_000
+# At most this many values (32 MB) are broadcast, or put into one block.
+MAX_BLOCK_VALUES = 4_000_000
 
 
 def mean_vectors(df: DataFrame, label: str, vector: str, width: int) -> DataFrame:
@@ -26,32 +27,50 @@ def mean_vectors(df: DataFrame, label: str, vector: str, width: int) -> DataFram
 
 
 def assign_nearest(
-    df: DataFrame, vector: str, centroids: DataFrame, width: int, max_values: int = MAX_BROADCAST_VALUES
+    df: DataFrame, vector: str, centroids: DataFrame, width: int, max_values: int = MAX_BLOCK_VALUES
 ) -> DataFrame:
     """Add the ``nearest_label`` among (``label``, ``centre``) rows, ties to the lowest, and the distance.
 
-    Vectors must be finite and ``width`` wide. Centroids that don't fit into one broadcast are taken a block
-    at a time, each row keeping its best match so far. Without centroids both columns are null.
+    Vectors must be finite and ``width`` wide. If the centroids don't fit into one broadcast, blocks of them
+    meet blocks of the rows in a shuffle instead. Without centroids both columns are null.
     """
     match = StructType().add("squared_distance", DoubleType()).add("label", centroids.schema["label"].dataType)
-    stream = centroids.select("label", "centre").toLocalIterator()
-    blocks = iter(lambda: sorted(islice(stream, max(max_values // width, 1))), [])
-    matched = df.withColumn("_best", F.lit(None).cast(match))
-    for number, block in enumerate(blocks):
-        candidate = _best_in_block(df.sparkSession, block, vector, width, match)
-        matched = (materialize(matched) if number else matched).withColumn("_best", F.least("_best", candidate))
+    centroids = materialize(centroids.select("label", "centre"))
+    count, misfits = centroids.agg(F.count("*"), F.count_if(F.array_size("centre") != width)).first()
+    if misfits:
+        raise ValueError(f"Every centroid must have {width} elements.")
+    block_rows = max(max_values // width, 1)
+    if not count:
+        matched = df.withColumn("_best", F.lit(None).cast(match))
+    elif count <= block_rows:
+        matched = df.withColumn("_best", _best_of_few(df.sparkSession, sorted(centroids.collect()), vector, match))
+    else:
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        points = rows.select("_row", F.col(vector).alias("point"))
+        matched = rows.join(_best_of_many(points, centroids, width, block_rows, match), "_row")
     return matched.select(*df.columns, F.col("_best.label").alias("nearest_label"), "_best.squared_distance")
 
 
-def _best_in_block(spark: SparkSession, block: Sequence[Row], vector: str, width: int, match: StructType) -> Column:
-    labels, centres = zip(*block)
-    if any(len(centre) != width for centre in centres):
-        raise ValueError(f"Every centroid must have {width} elements.")
+def _best_of_few(spark: SparkSession, centroids: Sequence[Row], vector: str, match: StructType) -> Column:
+    labels, centres = zip(*centroids)
     shared = spark.sparkContext.broadcast((pa.array(labels), np.array(centres, dtype=float)))
 
     def best(vectors: pa.Array) -> pa.Array:
         names, matrix = shared.value
-        nearest, distance = nearest_centre(as_matrix(vectors, width), matrix)
+        nearest, distance = nearest_centre(as_matrix(vectors, matrix.shape[1]), matrix)
         return pa.StructArray.from_arrays([pa.array(distance), names.take(nearest)], match.names)
 
     return F.arrow_udf(best, match)(vector)
+
+
+def _best_of_many(points: DataFrame, centroids: DataFrame, width: int, block_rows: int, match: StructType) -> DataFrame:
+    def best(rows: pa.Table, block: pa.Table) -> pa.Table:
+        rows, block = rows if len(block) else rows[:0], block.sort_by("label")
+        matrices = (as_matrix(vectors.combine_chunks(), width) for vectors in (rows["point"], block["centre"]))
+        nearest, distance = nearest_centre(*matrices)
+        return pa.table({"squared_distance": distance, "label": block["label"].take(nearest), "_row": rows["_row"]})
+
+    n_blocks = [max(math.ceil(table.count() / block_rows), 1) for table in (points, centroids)]
+    tiles = block_grid((points, centroids), ("_row", "label"), n_blocks)
+    candidates = tiles.applyInArrow(best, StructType([*match]).add("_row", LongType()))
+    return candidates.groupBy("_row").agg(F.min(F.struct(*match.names)).alias("_best"))

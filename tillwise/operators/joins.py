@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
@@ -82,6 +82,21 @@ def rows_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(keys, key)
 
 
+def block_grid(tables: Sequence[DataFrame], keys: Sequence[str], n_blocks: Sequence[int]) -> PandasCogroupedOps:
+    """Hash two tables into blocks by their ``keys``, and group each block of one with each block of the other.
+
+    This is how a search runs when neither side can be broadcast. A row is copied per block, not per row, it meets.
+    """
+
+    def tiled(own: int, other: int) -> GroupedData:
+        return tables[own].withColumns({
+            f"_block_{own}": F.pmod(F.xxhash64(keys[own]), F.lit(n_blocks[own])).cast("int"),
+            f"_block_{other}": F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))),
+        }).groupBy("_block_0", "_block_1")
+
+    return tiled(0, 1).cogroup(tiled(1, 0))
+
+
 def measured_bytes(df: DataFrame) -> int:
     """Add up the in-memory size of the rows. Spark's own estimate, from file sizes, can be many times too low."""
     row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in df.schema), F.lit(_WORD_BYTES))
