@@ -76,7 +76,17 @@ def test_diversity_stays_exact_with_many_categories(spark, tmp_path, name):
     compare(spark, name, shop.write(tmp_path, contents))
 
 
-@pytest.mark.parametrize("name", ["customer_lookup", "holdout_split_exact_size", "segments_upsert"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_lookup",
+        "holdout_split_exact_size",
+        "segments_upsert",
+        "stream_segments",
+        "stream_lapses",
+        "stream_segment_daily_spend",
+    ],
+)
 def test_customer_ids_may_be_text(spark, odd_dir, tmp_path, name):
     for path in Path(odd_dir).iterdir():
         table = pq.read_table(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.support import assert_matches_sql, assert_rows, by_customer, count_checked_records, query, session_settings
-from tillwise.plans.inputs_sql import ALL_LINES, SEGMENT_FEATURES, features
+from tillwise.plans.inputs_sql import ALL_LINES, SEGMENT_FEATURES, features, nearest
 from tillwise.sources.batches import BatchFolder, KeyedTable
 from tillwise.sources.tables import ARTICLES, CENTROIDS, FEED, PURCHASES, InputError
 from tillwise.streaming.daily_spend import stream_segment_daily_spend
@@ -95,6 +95,16 @@ def test_several_batches_and_a_crash_give_the_batch_result(spark, batched_dir, o
     assert_matches_sql(run(), sql, batched_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(stream_segments, STREAM_SEGMENTS), (stream_ltv_scores, STREAM_LTV_SCORES)],
+    ids=["segments", "scores"],
+)
+def test_a_restart_with_a_later_date_moves_every_customer(spark, odd_dir, out_dir, job, sql):
+    job(spark, odd_dir, out_dir=out_dir, as_of=date(2020, 10, 1))
+    assert_matches_sql(job(spark, odd_dir, out_dir=out_dir), sql, odd_dir)
+
+
 def test_late_events_are_set_aside_once_each(spark, odd_dir, out_dir):
     stream_segment_daily_spend(spark, odd_dir, out_dir=out_dir)
     late = {(key,) for key, sent_at, *_, day, _, _ in shop.odd_tables()[FEED] if (sent_at.date() - day).days > 7}
@@ -132,22 +142,29 @@ def test_centres_follow_their_members_and_a_repeated_batch_counts_once(spark, tm
         model = stream_online_kmeans(spark, folder, out_dir=out_dir)
         return model.select("cluster", "monetary", "n_customers", "drift")
 
+    deliver(folder, [])
+    assert_rows(run(), [(4, 12.0, 3, 0.0), (9, 100.0, 0, 0.0)])
     buy(1, customer=1, price=30.0)
-    assert_rows(run(), [(4, 20.0, 3, 8.0), (9, 100.0, 0, 0.0)])
+    assert_rows(run(), [(4, 22.0, 3, 10.0), (9, 100.0, 0, 0.0)])
     buy(2, customer=1, price=40.0)
     crashing(run, "/versions/")
     buy(3, customer=8, price=25.0)
     crashing(run, "/members/")
-    assert_rows(run(), [(4, 15.0, 3, 3.0), (9, 80.0, 1, 20.0)])
+    assert_rows(run(), [(4, 17.0, 3, 5.0), (9, 80.0, 1, 20.0)])
+    with pytest.raises(InputError, match="measures recency to 2020-12-15"):
+        stream_online_kmeans(spark, folder, out_dir=out_dir, as_of=date(2021, 3, 1))
 
 
-def test_drifting_centres_are_the_means_of_all_current_features(spark, batched_dir, out_dir):
+def test_centres_drift_as_far_as_the_means_of_their_members(spark, batched_dir, out_dir):
     model = stream_online_kmeans(spark, batched_dir, out_dir=out_dir, files_per_batch=1)
 
     members = KeyedTable(spark, f"{out_dir}/live_model/members", "customer_id bigint, cluster bigint").read()
     current = by_customer(query(f"WITH {ALL_LINES}" + features("all_lines", "DATE '2020-12-15'"), batched_dir))
     clusters = current[list(SEGMENT_FEATURES)].groupby(by_customer(members).cluster[current.index])
-    means = [(int(key), *rows.mean().tolist(), len(rows)) for key, rows in clusters]
+    founders = query(f"WITH {ALL_LINES}" + nearest(features("lines", "DATE '2020-12-15'")), batched_dir)
+    stored = query("FROM segment_centroids", batched_dir).set_index("cluster_id")[list(SEGMENT_FEATURES)]
+    offsets = stored - founders.groupby("cluster")[list(SEGMENT_FEATURES)].mean().combine_first(stored)
+    means = [(int(key), *(rows.mean() + offsets.loc[key]).tolist(), len(rows)) for key, rows in clusters]
     never_nearest = (99, 1e6, 0.0, 0.0, 0.0, 0.0, 0)
     assert_rows(model.drop("drift"), [*means, never_nearest])
 

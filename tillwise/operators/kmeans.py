@@ -50,7 +50,7 @@ class Clustering:
 
 @dataclass(frozen=True)
 class SizedCentroids:
-    """Centres with the number of customers whose mean each one is."""
+    """Centres with the number of customers that each one stands for."""
 
     centroids: Centroids
     sizes: np.ndarray
@@ -61,6 +61,10 @@ class SizedCentroids:
         centroids, sizes = Centroids.from_table(table), dict(table.select("cluster_id", "n_customers").collect())
         return cls(centroids, np.array([sizes[cluster] for cluster in centroids.ids]))
 
+    def shifted(self, offsets: np.ndarray) -> SizedCentroids:
+        """Move each centre by its row of ``offsets``."""
+        return SizedCentroids(replace(self.centroids, centres=self.centroids.centres + offsets), self.sizes)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Return the centres in the form of a stored segment model, plus ``n_customers``."""
         size = translate_value(F.col("cluster_id"), dict(zip(self.centroids.ids, self.sizes.tolist())))

@@ -46,6 +46,10 @@ class Table:
         """Map each declared column to its type."""
         return dict(column.split() for column in self.schema.split(","))
 
+    def keyed_by(self, key_type: str) -> str:
+        """Return the schema for a shop whose customer ids have the given type."""
+        return ", ".join(f"{name} {kind}" for name, kind in {**self.types, "customer_id": key_type}.items())
+
     def path(self, folder: str) -> str:
         """Return where the table lies in ``folder``."""
         return f"{folder}/{self.name}.parquet"

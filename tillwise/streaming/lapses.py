@@ -12,12 +12,9 @@ from tillwise.operators.rfm import identified
 from tillwise.runtime import output_dir
 from tillwise.sources.batches import KeyedTable
 from tillwise.sources.tables import PURCHASES
-from tillwise.streaming.runner import feed_deliveries, run_stream
+from tillwise.streaming.runner import customer_key_type, feed_deliveries, run_stream
 
-_SCHEMA = (
-    "customer_id bigint, visits array<date>, "
-    "lapses array<struct<last_date date, lapsed_on date, returned_on date>>"
-)
+_STATE = "visits array<date>, lapses array<struct<last_date date, lapsed_on date, returned_on date>>"
 
 
 def stream_lapses(
@@ -39,7 +36,7 @@ def stream_lapses(
     Returns the lapses that began after ``history_as_of``.
     """
     folder = f"{output_dir(spark, out_dir)}/live_lapses"
-    table = KeyedTable(spark, f"{folder}/table", _SCHEMA)
+    table = KeyedTable(spark, f"{folder}/table", f"customer_id {customer_key_type(spark, data_dir)}, {_STATE}")
 
     def recent_visits(lines: DataFrame) -> DataFrame:
         # An earlier purchase can neither start nor end a lapse that begins after the history.

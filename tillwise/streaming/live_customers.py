@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.defaults import AS_OF, CUTOFF, FEED_AS_OF
 from tillwise.operators.features import FEATURE_INPUT, SEGMENT_FEATURES, SPEND_FEATURES
 from tillwise.operators.rfm import RFM_INPUT, customer_totals, with_recency
-from tillwise.operators.summaries import summarize_stream, to_features, with_history
+from tillwise.operators.summaries import summarize_stream, with_history
 from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.plans.spend import ltv_linear_model
 from tillwise.runtime import output_dir
@@ -23,6 +23,7 @@ from tillwise.sources.batches import KeyedTable
 from tillwise.sources.models import load_spend_model
 from tillwise.sources.tables import SPEND_MODEL
 from tillwise.streaming.runner import feed_events, run_stream
+from tillwise.streaming.scored_table import ScoredTable
 
 
 def stream_rfm(
@@ -52,13 +53,10 @@ def stream_segments(
     interval: str | None = None,
 ) -> DataFrame:
     """Update a customer's features and segment as soon as they buy, starting from the stored history."""
-    model = stored_centroids(spark, data_dir)
-
-    def assign(features: DataFrame) -> DataFrame:
-        return model.assign(features).select("customer_id", *SEGMENT_FEATURES, "cluster")
-
+    folder, model = f"{output_dir(spark, out_dir)}/live_segments", stored_centroids(spark, data_dir)
     events = feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)
-    return _rescore(events, data_dir, f"{output_dir(spark, out_dir)}/live_segments", as_of, assign, interval)
+    customers = _rescore(events, data_dir, folder, as_of, model.assign, interval)
+    return customers.select("customer_id", *SEGMENT_FEATURES, "cluster")
 
 
 def stream_ltv_scores(
@@ -80,12 +78,9 @@ def stream_ltv_scores(
     if not files.is_finished(spark, SPEND_MODEL.path(out_dir)):
         SPEND_MODEL.write(ltv_linear_model(spark, data_dir, cutoff=cutoff, end=end), out_dir)
     model = load_spend_model(spark, out_dir)
-
-    def predict(features: DataFrame) -> DataFrame:
-        return model.score(features.select("customer_id", *SPEND_FEATURES))
-
     events = feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)
-    return _rescore(events, data_dir, f"{out_dir}/live_scores", as_of, predict, interval)
+    customers = _rescore(events, data_dir, f"{out_dir}/live_scores", as_of, model.score, interval)
+    return customers.select("customer_id", *SPEND_FEATURES, "predicted_ltv")
 
 
 def _rescore(
@@ -96,12 +91,11 @@ def _rescore(
     score: Callable[[DataFrame], DataFrame],
     interval: str | None,
 ) -> DataFrame:
-    spark = events.sparkSession
-    history = history_summary(spark, data_dir, folder)
-    table = KeyedTable(spark, f"{folder}/table", score(to_features(history, as_of)).schema)
+    history = history_summary(events.sparkSession, data_dir, folder)
+    table = ScoredTable(f"{folder}/table", history, score, as_of)
 
     def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(score(to_features(with_history(changed, history), as_of)), batch)
+        table.upsert(with_history(changed, history), batch)
 
     run_stream(summarize_stream(events), folder, store, interval)
     return table.read()

@@ -15,10 +15,13 @@ from tillwise.operators.kmeans import SizedCentroids, mini_batch_step, refresh_c
 from tillwise.operators.summaries import summarize_stream, to_features, with_history
 from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.runtime import output_dir
+from tillwise.sources import files
 from tillwise.sources.batches import BatchFolder, KeyedTable
-from tillwise.sources.tables import CENTROIDS
+from tillwise.sources.tables import CENTROIDS, InputError
 from tillwise.streaming.runner import feed_events, run_stream
 
+_MODEL_SCHEMA = f"{CENTROIDS.schema}, n_customers bigint"
+
 
 def stream_online_kmeans(
     spark: SparkSession,
@@ -31,12 +34,14 @@ def stream_online_kmeans(
 ) -> DataFrame:
     """Let the segment centres drift by mini-batch k-means as purchases arrive, saving the model after each batch.
 
-    The model in use gives the history's customers their first clusters. Each micro-batch then assigns its
-    buyers anew and moves the centres, so that a centre is always the mean of its members. A buyer's earlier
-    self is taken out first; otherwise an account that buys in every batch would drag its centre away.
-    Returns each centre with its size and its ``drift``, the scaled distance from the model in use.
+    The centres start as those of the model in use, which gives the history's customers their first clusters.
+    Each micro-batch assigns its buyers anew, and moves each centre as far as the mean of its members has moved.
+    A buyer's earlier self is taken out first; otherwise an account that buys in every batch would drag its centre
+    away. Returns each centre with its size and its ``drift``, the scaled distance from the model in use. All
+    recencies are measured to one ``as_of``, so a restart with another date is refused.
     """
     folder = f"{output_dir(spark, out_dir)}/live_model"
+    _require_same_date(spark, f"{folder}/as_of", as_of)
     start, history = stored_centroids(spark, data_dir), history_summary(spark, data_dir, folder)
 
     def assigned(summaries: DataFrame, model: Centroids) -> DataFrame:
@@ -44,7 +49,12 @@ def stream_online_kmeans(
 
     founders = assigned(history, start)
     members = KeyedTable(spark, f"{folder}/members", founders.schema)
-    versions = BatchFolder(spark, f"{folder}/versions", f"{CENTROIDS.schema}, n_customers bigint")
+    versions = BatchFolder(spark, f"{folder}/versions", _MODEL_SCHEMA)
+    first_means = BatchFolder(spark, f"{folder}/first_means", _MODEL_SCHEMA)
+    if not first_means.finished():
+        first_means.append(refresh_centroids(founders, start, steps=1).to_table(spark), batch=0)
+    founding = SizedCentroids.from_table(first_means.read())
+    offsets = start.centres - founding.centroids.centres
 
     def save(model: SizedCentroids, changed: DataFrame, version: int) -> None:
         # The model goes first: it is worked out from the members as they were, and a repeat keeps what is saved.
@@ -54,12 +64,21 @@ def stream_online_kmeans(
     def store(changed: DataFrame, batch: int) -> None:
         model = SizedCentroids.from_table(versions.read([batch]))
         joining = assigned(with_history(changed, history), model.centroids)
-        save(mini_batch_step(model, joining, members.read_matching(changed)), joining, batch + 1)
+        means = mini_batch_step(model.shifted(-offsets), joining, members.read_matching(changed))
+        save(means.shifted(offsets), joining, batch + 1)
 
     if members.last_batch() < 0:
-        save(refresh_centroids(founders, start, steps=1), founders, version=0)
+        save(SizedCentroids(start, founding.sizes), founders, version=0)
     run_stream(summarize_stream(feed_events(spark, data_dir, files_per_batch, FEATURE_INPUT)), folder, store, interval)
 
     drift = F.sqrt(translate_value(F.col("cluster_id"), dict(zip(start.ids, start.distances())))).alias("drift")
     latest = versions.read(versions.finished()[-1:])
     return latest.select(F.col("cluster_id").alias("cluster"), *SEGMENT_FEATURES, "n_customers", drift)
+
+
+def _require_same_date(spark: SparkSession, note: str, as_of: date) -> None:
+    first = files.read_text(spark, note)
+    if not first:
+        files.write_text(spark, note, str(as_of))
+    elif first != str(as_of):
+        raise InputError(f"The saved model measures recency to {first}; use a new output folder for {as_of}")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillwise.sources.tables import FEED
+from tillwise.sources.tables import FEED, PURCHASES, InputError
 
 # A backlog is worked off in batches of this much input per core, which bounds what a stop can undo.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -34,11 +35,20 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
     return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
 
 
+def customer_key_type(spark: SparkSession, data_dir: str) -> str:
+    """Return the type of the customer ids in the feed, or in the history while the feed has no file yet."""
+    for table in (FEED, PURCHASES):
+        with suppress(AnalysisException, InputError):
+            return dict(table.read(spark, data_dir, "customer_id").dtypes)["customer_id"]
+    return FEED.types["customer_id"]
+
+
 def feed_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     """Stream the feed as delivered: at least once, and in any order."""
     folder, name = FEED.existing_path(spark, data_dir).rsplit("/", 1)
+    schema = FEED.keyed_by(customer_key_type(spark, data_dir))
     # A file stream takes a folder or a pattern. As a pattern, the feed may also be a single file.
-    return stream_reader(spark, files_per_batch).schema(FEED.schema).parquet(f"{folder}/{{{name}}}")
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(f"{folder}/{{{name}}}")
 
 
 def feed_events(
