@@ -59,6 +59,11 @@ def event(event_id: int, sent_at: str, *purchase: object) -> tuple:
     return event_id, datetime.fromisoformat(sent_at), *line(*purchase)
 
 
+def spend_centroids(spends: Mapping[int, float]) -> list[tuple]:
+    """Make a segment model in which only a customer's spend matters."""
+    return [(cluster, 0.0, 1.0, spend, 1.0, spend, 1e9, 1e9, 1.0, 1e9, 1e9) for cluster, spend in spends.items()]
+
+
 def odd_tables() -> dict[Table, list[tuple]]:
     """Return the rows of every input table."""
     dice = random.Random(1)

@@ -17,7 +17,7 @@ from tillwise.sources.batches import BatchFolder, KeyedTable
 from tillwise.sources.tables import ARTICLES, CENTROIDS, FEED, PURCHASES, InputError
 from tillwise.streaming.daily_spend import stream_segment_daily_spend
 from tillwise.streaming.daily_spend_sql import STREAM_SEGMENT_DAILY_SPEND
-from tillwise.streaming.exports import stream_ingest_exports
+from tillwise.streaming.exports import stream_exports_to_segments, stream_ingest_exports
 from tillwise.streaming.lapses import stream_lapses
 from tillwise.streaming.lapses_sql import STREAM_LAPSES
 from tillwise.streaming.live_customers import stream_ltv_scores, stream_rfm, stream_segments
@@ -130,8 +130,7 @@ def test_alerts_are_raised_by_the_clock_then_closed_and_withdrawn_by_events(spar
 
 
 def test_centres_follow_their_members_and_a_repeated_batch_counts_once(spark, tmp_path, out_dir, crashing):
-    only_spend_matters = (1e9, 1e9, 1.0, 1e9, 1e9)
-    centroids = [(key, 0.0, 1.0, spend, 1.0, spend, *only_spend_matters) for key, spend in [(4, 12.0), (9, 100.0)]]
+    centroids = shop.spend_centroids({4: 12.0, 9: 100.0})
     history = [shop.line(customer, "2020-09-22", 10.0) for customer in (1, 2, 3)]
     folder = shop.write(tmp_path / "data", {PURCHASES: history, CENTROIDS: centroids})
 
@@ -195,6 +194,25 @@ def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, cra
     )
 
 
+def test_landing_exports_update_text_customers_once_each_across_a_crash(spark, tmp_path, out_dir, crashing):
+    articles = [("01", "Tops"), ("02", "Hats"), ("02", None)]
+    folder = shop.write(tmp_path / "data", {ARTICLES: articles, CENTROIDS: shop.spend_centroids({4: 2.0, 9: 10.0})})
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def run():
+        return stream_exports_to_segments(spark, folder, landing_dir=str(landing), out_dir=out_dir)
+
+    # The corrupt record is made up for the test.
+    (landing / "a.csv").write_text(f"{HEADER}2020-06-01,ann,01,4,1\n2020-06-30,Ann,01,,1\nsoon,ann,01,1,1\n")
+    assert_rows(run().select("cluster", "lapsed_on"), [(4, date(2020, 8, 24)), (4, date(2020, 9, 22))])
+    (landing / "a.csv").write_text(HEADER)
+    (landing / "b.csv").write_text(f"{HEADER}2020-07-01,ann,02,2.5,1\n2020-07-01,,01,1,1\n")
+    crashing(run, "/changes/")
+    assert_rows(run(), [("ann", 83, 3, 9.0, 2, 3.0, 9, None), ("Ann", 84, 1, 0.0, 1, 0.0, 4, date(2020, 9, 22))])
+    assert_rows(spark.read.parquet(f"{out_dir}/live_shop/quarantine").select("t_dat", "reason"), [("soon", "bad_date")])
+
+
 def test_exports_with_another_layout_load_once_it_is_declared(spark, odd_dir, tmp_path):
     header = "till,price,sales_channel_id,article_id,customer_id,t_dat"
     (tmp_path / "a.csv").write_text(f"{header}\nB,2.5,1,0001,7,2020-04-01\n")

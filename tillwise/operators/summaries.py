@@ -30,7 +30,12 @@ def summarize_stream(lines: DataFrame) -> DataFrame:
 
 def with_history(recent: DataFrame, history: DataFrame) -> DataFrame:
     """Add to each ``recent`` summary the same customer's summary in ``history``, if there is one."""
-    earlier = rows_of(history, recent, "customer_id").select("customer_id", F.struct("*").alias("earlier"))
+    return merge_summaries(recent, rows_of(history, recent, "customer_id"))
+
+
+def merge_summaries(recent: DataFrame, known: DataFrame) -> DataFrame:
+    """Like :func:`with_history`, for ``known`` summaries that are already limited to the recent customers."""
+    earlier = known.select("customer_id", F.struct("*").alias("earlier"))
     sums = {name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in ("frequency", "monetary", "n_priced")}
     merged = recent.join(earlier, "customer_id", "left").withColumns({
         **sums,

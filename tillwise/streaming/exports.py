@@ -1,18 +1,25 @@
-"""Loading CSV exports as they land."""
+"""Streams over a folder in which CSV exports land."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.defaults import AS_OF, HORIZON_DAYS
 from tillwise.functions.money import total
+from tillwise.operators.features import SEGMENT_FEATURES
 from tillwise.operators.loading import accepted_lines, catalogue, check_records, rejected_records, with_category
 from tillwise.operators.quality import date_range
-from tillwise.runtime import output_dir
+from tillwise.operators.summaries import merge_summaries, summarize
+from tillwise.plans.inputs import stored_centroids
+from tillwise.runtime import materialize, output_dir, small_table
 from tillwise.sources.batches import BatchFolder
 from tillwise.sources.exports import PURCHASE_FIELDS, parse_csv, purchase_records
 from tillwise.sources.tables import ARTICLES, PURCHASES, QUARANTINE, require_columns
 from tillwise.streaming.runner import run_stream, stream_reader
+from tillwise.streaming.scored_table import ScoredTable
 
 USUAL_HEADER = ",".join(PURCHASE_FIELDS)
 
@@ -24,6 +31,7 @@ def stream_ingest_exports(
     landing_dir: str,
     out_dir: str | None = None,
     header: str = USUAL_HEADER,
+    text_ids: bool = False,
     multiline: bool = False,
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -34,22 +42,67 @@ def stream_ingest_exports(
     lines keep their export's name, and bad records go to quarantine with a reason. Returns one row per export,
     counted from what is stored.
     """
-    fields = header.split(",")
-    require_columns(fields, PURCHASE_FIELDS, "The declared header")
     folder = f"{output_dir(spark, out_dir)}/live_exports"
     listings = catalogue(ARTICLES.read(spark, data_dir))
-    lines = BatchFolder(spark, f"{folder}/purchase_lines", f"{PURCHASES.schema}, export_file string")
+    line_schema = PURCHASES.keyed_by("string" if text_ids else "bigint")
+    lines = BatchFolder(spark, f"{folder}/purchase_lines", f"{line_schema}, export_file string")
     quarantine = BatchFolder(spark, f"{folder}/quarantine", QUARANTINE.schema)
 
     def store(checked: DataFrame, batch: int) -> None:
         quarantine.append(rejected_records(checked), batch)
-        lines.append(with_category(accepted_lines(checked), listings), batch)
+        lines.append(with_category(accepted_lines(checked, text_ids), listings), batch)
 
-    parsed = parse_csv(stream_reader(spark, files_per_batch), landing_dir, fields, multiline)
-    run_stream(check_records(purchase_records(parsed, landing_dir)), folder, store, interval)
+    records = _landing_records(spark, landing_dir, header, multiline, files_per_batch)
+    run_stream(check_records(records, text_ids), folder, store, interval)
     return _totals_per_export(lines.read(), quarantine.read())
 
 
+def stream_exports_to_segments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    as_of: date = AS_OF,
+    lapse_days: int = HORIZON_DAYS,
+    header: str = USUAL_HEADER,
+    multiline: bool = False,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep each customer's features, segment and lapse alert current from the exports in ``landing_dir``.
+
+    This is the whole live job for a shop without a stored history, whose customer ids are text. The catalogue is
+    in ``data_dir``, and so is the segment model unless ``model_dir`` is given. Every file is read once: its lines
+    are merged into the stored summaries of their customers, and its bad records go to quarantine with a reason.
+    """
+    folder, model = f"{output_dir(spark, out_dir)}/live_shop", stored_centroids(spark, model_dir or data_dir)
+    listings = catalogue(ARTICLES.read(spark, data_dir))
+    nobody = summarize(small_table(spark, [], PURCHASES.keyed_by("string")))
+    table = ScoredTable(f"{folder}/table", nobody, model.assign, as_of)
+    quarantine = BatchFolder(spark, f"{folder}/quarantine", QUARANTINE.schema)
+
+    def store(checked: DataFrame, batch: int) -> None:
+        quarantine.append(rejected_records(checked), batch)
+        buyers = materialize(summarize(with_category(accepted_lines(checked, text_ids=True), listings)))
+        table.upsert(merge_summaries(buyers, table.summaries_of(buyers)), batch)
+
+    records = _landing_records(spark, landing_dir, header, multiline, files_per_batch)
+    run_stream(check_records(records, text_ids=True), folder, store, interval)
+    lapsed_on = F.when(F.col("recency") >= lapse_days, F.date_add("last_date", lapse_days))
+    return table.read().select("customer_id", *SEGMENT_FEATURES, "cluster", lapsed_on.alias("lapsed_on"))
+
+
+def _landing_records(
+    spark: SparkSession, landing_dir: str, header: str, multiline: bool, files_per_batch: int | None
+) -> DataFrame:
+    fields = header.split(",")
+    require_columns(fields, PURCHASE_FIELDS, "The declared header")
+    parsed = parse_csv(stream_reader(spark, files_per_batch), landing_dir, fields, multiline)
+    return purchase_records(parsed, landing_dir)
+
+
 def _totals_per_export(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     outcomes = lines.unionByName(rejected.select("export_file", "reason"), allowMissingColumns=True)
     written = F.col("reason").isNull()
