@@ -6,20 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
+from tillwise.operators.ltv import LINEAR
 from tillwise.operators.reconcile import Reconciliation
 from tillwise.operators.reports import histogram
 from tillwise.operators.rfm import rfm
 from tillwise.plans import audits
-from tillwise.plans.reporting import dashboard_panels, look_up_customers
+from tillwise.plans.reporting import dashboard_panels, look_up_customers, store_and_look_up_customers
 from tillwise.runtime import small_table
-from tillwise.sources.tables import PREDICTIONS, SEGMENTS, InputError
+from tillwise.sources.tables import SEGMENTS, WINNER_PREDICTIONS, InputError
 
 
 @pytest.fixture
 def results_dir(tmp_path):
     predictions = [(1, 5, 2, 30.0, 1, 0.0, 1234.567), (2, 9, 1, 4.0, 1, 0.0, -0.001), (3, 1, 1, 1.0, 1, 0.0, 1.0)]
-    return shop.write(tmp_path, {PREDICTIONS: predictions, SEGMENTS: [(1, 0, 3, 40.0, 1, 13.3, 0, "Segment 0")]})
+    named = [(*row, LINEAR) for row in predictions]
+    return shop.write(tmp_path, {WINNER_PREDICTIONS: named, SEGMENTS: [(1, 0, 3, 40.0, 1, 13.3, 0, "Segment 0")]})
 
 
 def test_reconciliation_tolerates_noise_but_not_nulls_or_missing_keys(spark):
@@ -76,7 +78,20 @@ def test_values_on_inexact_edges_fall_into_the_bin_that_encloses_them(spark):
 def test_single_customers_are_looked_up_in_the_scans(spark, results_dir):
     cards = look_up_customers(spark, results_dir, customer_ids=["1", "2", "404", "guest"])
     assert plan_of(cards).count("PushedFilters: [In(customer_id") == 2
-    assert_rows(cards, [(1, "Segment 0", 5, 2, 1234.567, "$1234.57"), (2, "N/A", 9, 1, -0.001, "$-0.00")])
+    expected = [(1, "Segment 0", 5, 2, 1234.567, "$1234.57", LINEAR), (2, "N/A", 9, 1, -0.001, "$-0.00", LINEAR)]
+    assert_rows(cards, expected)
+
+
+def test_requests_are_answered_with_the_stored_values(spark, odd_dir, tmp_path):
+    with pytest.raises(InputError, match="ltv_predictions table is missing"):
+        look_up_customers(spark, str(tmp_path), requests_dir=odd_dir)
+    answers = store_and_look_up_customers(spark, odd_dir, out_dir=str(tmp_path), trees=2)
+    stored = f"""
+    SELECT request_id, customer_id, segment_name, p.recency, p.frequency, predicted_ltv,
+           printf('$%.2f', predicted_ltv) AS predicted_text, model
+    FROM lookup_requests JOIN '{tmp_path}/ltv_predictions.parquet/*.parquet' p USING (customer_id)
+    JOIN '{tmp_path}/customer_segments.parquet/*.parquet' s USING (customer_id)"""
+    assert_matches_sql(answers, stored, odd_dir)
 
 
 def test_the_dashboard_names_a_missing_input(spark, results_dir):

@@ -4,15 +4,16 @@ import numpy as np
 import pandas as pd
 
 from tests import shop
-from tests.support import assert_matches_sql, assert_rows, by_customer, query
+from tests.support import assert_matches_sql, assert_rows, by_customer, data_files, query
 from tillwise.operators.boosting import fit_boosted
 from tillwise.operators.features import SPEND_FEATURES
 from tillwise.operators.holdout import with_exact_holdout, with_holdout
 from tillwise.operators.ltv import BOOSTED, LINEAR
 from tillwise.operators.regression import fit_linear, fit_linear_by, r_squared, rmse
 from tillwise.plans import spend, spend_sql
+from tillwise.plans.reporting import refresh_dashboard
 from tillwise.runtime import small_table
-from tillwise.sources.tables import MODEL_METRICS, PURCHASES
+from tillwise.sources.tables import MODEL_METRICS, PURCHASES, InputError
 
 
 def least_squares(train, rows):
@@ -146,17 +147,31 @@ def test_the_linear_model_wins_on_proportional_spend_and_is_refitted_on_everyone
     predictions = spend.predict_ltv(spark, folder, out_dir=out_dir, trees=3)
     assert_rows(predictions.select("model").distinct(), [(LINEAR,)])
     assert_matches_sql(predictions.drop("model"), spend_sql.LTV_LINEAR_PREDICTIONS, folder)
-    assert_matches_sql(spend.apply_best_model(spark, folder, model_dir=out_dir), spend_sql.LTV_FORWARD_SCORES, folder)
+    scores = spend.apply_best_model(spark, folder, model_dir=out_dir)
+    assert_matches_sql(scores.drop("previous_ltv", "tier", "model"), spend_sql.LTV_FORWARD_SCORES, folder)
+    expected = [(customer, 3.0 * (1 + customer % 20), 1 + customer % 20 // 4, LINEAR) for customer in range(200)]
+    assert_rows(scores.select("customer_id", "previous_ltv", "tier", "model"), expected)
 
 
 def test_the_boosted_model_wins_on_a_bump_and_scores_the_same_once_saved(spark, tmp_path):
     folder, out_dir = shop_where(tmp_path, lambda earlier: 80.0 * (4 < earlier < 9)), str(tmp_path / "out")
     predictions = spend.predict_ltv(spark, folder, out_dir=out_dir, trees=3)
+    stored = data_files(out_dir)
+    refresh_dashboard(spark, folder, out_dir=out_dir)
     assert_rows(predictions.select("model").distinct(), [(BOOSTED,)])
     assert_rows(MODEL_METRICS.read(spark, out_dir).select("model", "is_best"), [(LINEAR, False), (BOOSTED, True)])
     assert_rows(predictions.select("customer_id", "predicted_ltv"), predictions.select("customer_id", "future_spend"))
-    reloaded = spend.apply_best_model(spark, folder, model_dir=out_dir, as_of=spend.CUTOFF)
-    assert_rows(reloaded, predictions.select(*reloaded.columns))
+    reloaded = spend.apply_best_model(spark, folder, model_dir=out_dir, out_dir=out_dir, as_of=spend.CUTOFF)
+    assert_rows(reloaded.drop("previous_ltv", "tier"), predictions.drop("future_spend"))
+    assert stored.items() <= data_files(out_dir).items()
+
+
+def test_newcomers_are_scored_too_but_not_without_a_stored_winner(spark, odd_dir, tmp_path):
+    with pytest.raises(InputError, match="run predict_ltv first"):
+        spend.apply_best_model(spark, odd_dir, model_dir=str(tmp_path))
+    scores = by_customer(spend.train_and_apply_best_model(spark, odd_dir, trees=2))
+    assert scores.predicted_ltv.dropna().index.equals(by_customer(query(spend_sql.LTV_FORWARD_SCORES, odd_dir)).index)
+    assert scores.previous_ltv.dropna().index.equals(training_with_split(odd_dir).index)
 
 
 def test_a_tie_goes_to_the_linear_model(spark, tmp_path):

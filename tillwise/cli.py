@@ -102,8 +102,10 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, hin
     about = _DATE_HELP if kind is date else _OPTION_HELP.get(option.name, "")
     if kind is bool:
         command.add_argument(flag, action="store_true", help=about)
+    elif get_origin(kind) is list:
+        command.add_argument(flag, nargs="+", help=about)
     elif option.default is option.empty:
-        command.add_argument(flag, type=kind, required=True, nargs="+" if get_origin(hint) is list else None)
+        command.add_argument(flag, type=kind, required=True)
     else:
         about += "" if option.default is None else f" (default: {option.default})"
         command.add_argument(flag, type=_date_or_offset if kind is date else kind, default=option.default, help=about)

@@ -70,16 +70,16 @@ def with_segments(df: DataFrame, segments: DataFrame) -> DataFrame:
     return df.join(names, "customer_id", "left").fillna({"segment_name": NO_SEGMENT})
 
 
-def customer_cards(predictions: DataFrame, *leading: str) -> DataFrame:
-    """Select what staff see of a customer, after the ``leading`` columns, from predictions with a segment name."""
-    text = as_dollars("predicted_ltv").alias("predicted_text")
-    return predictions.select(*leading, *_CARD_COLUMNS, text)
+def customer_cards(predictions: DataFrame, *more: str) -> DataFrame:
+    """Select what staff see of a customer, and ``more`` columns, from predictions with a segment name."""
+    return predictions.select(*_CARD_COLUMNS, as_dollars("predicted_ltv").alias("predicted_text"), *more)
 
 
-def answer_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, predictions: DataFrame, *more: str) -> DataFrame:
     """Answer each request with its customer's card. Unknown customers give no row."""
-    answers = lookup_join(requests, predictions.select(*_CARD_COLUMNS), "customer_id", "inner")
-    return customer_cards(answers, "request_id")
+    answers = lookup_join(requests, predictions.select(*_CARD_COLUMNS, *more), "customer_id", "inner")
+    cards = customer_cards(answers, *more, "request_id")
+    return cards.select("request_id", *cards.columns[:-1])
 
 
 def segment_values(predictions: DataFrame) -> DataFrame:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import AS_OF, CUTOFF
+from tillwise.defaults import AS_OF, CUTOFF, HORIZON_DAYS
 from tillwise.functions.money import to_cents
 from tillwise.operators import ltv
+from tillwise.operators.boosting import TREES
 from tillwise.operators.features import Period, in_period, period_features
+from tillwise.operators.joins import rows_of
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.regression import LinearModel
 from tillwise.operators.reports import answer_requests, customer_cards, panels, segment_values, with_segments
 from tillwise.operators.segments import with_segment_name
+from tillwise.plans.clustering import segment_customers
 from tillwise.plans.inputs import feature_lines, stored_centroids
+from tillwise.plans.spend import predict_ltv
 from tillwise.runtime import materialize, output_dir, side_by_side, small_table
-from tillwise.sources.tables import MODEL_METRICS, PREDICTIONS, REQUESTS, SEGMENTS
+from tillwise.sources.tables import MODEL_METRICS, PREDICTIONS, REQUESTS, SEGMENTS, WINNER_PREDICTIONS, InputError
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +39,10 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Store the dashboard's inputs from the segment model in use and the linear model, and return its figures.
 
-    This is the quick refresh between full runs: it fits neither clusters nor trees.
+    This is the quick refresh between full runs: it fits neither clusters nor trees. It writes to the subfolder
+    ``quick_refresh``, so the full run's results stay as they are.
     """
-    out_dir = output_dir(spark, out_dir)
+    out_dir = f"{output_dir(spark, out_dir)}/quick_refresh"
     customers, model = _segments_and_model(spark, data_dir, cutoff, end)
     training = ltv.labelled(customers).select(*ltv.TRAINING_COLUMNS)
 
@@ -54,13 +59,39 @@ def refresh_dashboard(
     return dashboard_panels(spark, out_dir)
 
 
-def look_up_customers(spark: SparkSession, data_dir: str, *, customer_ids: list[str]) -> DataFrame:
-    """Show single customers from the stored segments and predictions; the ids are filtered in both scans."""
-    predictions = PREDICTIONS.read(spark, data_dir)
-    key_type = predictions.schema["customer_id"].dataType
-    wanted = F.col("customer_id").isin([F.lit(text).try_cast(key_type) for text in customer_ids])
-    segments = SEGMENTS.read(spark, data_dir, "customer_id", "segment_name")
-    return customer_cards(with_segments(predictions.where(wanted), segments.where(wanted))).orderBy("customer_id")
+def look_up_customers(
+    spark: SparkSession, results_dir: str, *, customer_ids: list[str] | None = None, requests_dir: str | None = None
+) -> DataFrame:
+    """Answer lookups from the stored segments and predictions alone, without recomputing anything.
+
+    Give either ``customer_ids``, which are filtered in both scans, or the folder of a table of lookup requests.
+    A customer without a stored prediction gives no row.
+    """
+    if (customer_ids is None) == (requests_dir is None):
+        raise InputError("Give either customer ids or the folder of a request table")
+    predictions = WINNER_PREDICTIONS.read(spark, results_dir)
+    segments = SEGMENTS.read(spark, results_dir, "customer_id", "segment_name")
+    if customer_ids is not None:
+        key_type = predictions.schema["customer_id"].dataType
+        wanted = F.col("customer_id").isin([F.lit(text).try_cast(key_type) for text in customer_ids])
+        found = with_segments(predictions.where(wanted), segments.where(wanted))
+        return customer_cards(found, "model").orderBy("customer_id")
+    requests = REQUESTS.read(spark, requests_dir, "request_id", "customer_id")
+    found = with_segments(*[rows_of(table, requests, "customer_id") for table in (predictions, segments)])
+    return answer_requests(requests, materialize(found), "model")
+
+
+def store_and_look_up_customers(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = AS_OF, trees: int = TREES
+) -> DataFrame:
+    """Run ``segment_customers`` and ``predict_ltv``, then answer the lookup requests from what they stored."""
+    out_dir, cutoff = output_dir(spark, out_dir), as_of - timedelta(days=HORIZON_DAYS)
+    side_by_side(
+        spark,
+        partial(segment_customers, spark, data_dir, out_dir=out_dir, as_of=as_of),
+        partial(predict_ltv, spark, data_dir, out_dir=out_dir, cutoff=cutoff, end=as_of, trees=trees),
+    )
+    return look_up_customers(spark, out_dir, requests_dir=data_dir)
 
 
 def customer_lookup(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, end: date = AS_OF) -> DataFrame:

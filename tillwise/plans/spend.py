@@ -18,7 +18,7 @@ from tillwise.operators.rfm import identified
 from tillwise.operators.value import stability
 from tillwise.plans.inputs import feature_lines, stored_centroids
 from tillwise.runtime import materialize, output_dir, small_table
-from tillwise.sources.models import load_spend_model, save_spend_model
+from tillwise.sources.models import load_spend_model, load_winner, save_spend_model, save_winner
 from tillwise.sources.tables import MODEL_METRICS, PREDICTIONS, PURCHASES, SCORES
 
 
@@ -41,19 +41,39 @@ def predict_ltv(
     evaluations = ltv.compare_models(training, seed=seed, trees=trees)
     winner = next(result.model for result in evaluations if result.is_best)
     model = ltv.fit_spend_model(training, winner, seed, trees)
-    save_spend_model(spark, model, out_dir)
+    save_winner(spark, winner, model, out_dir)
     MODEL_METRICS.write(small_table(spark, evaluations, MODEL_METRICS.schema), out_dir)
     return PREDICTIONS.write(model.score(training).withColumn("model", F.lit(winner)), out_dir)
 
 
 def apply_best_model(
-    spark: SparkSession, data_dir: str, *, model_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    tiers: int = 5,
 ) -> DataFrame:
-    """Predict the spend after ``as_of`` with the winner that ``predict_ltv`` saved in ``model_dir``, and store it."""
-    winner = MODEL_METRICS.read(spark, model_dir).where("is_best").first().model
+    """Predict the spend after ``as_of`` with the winner that ``predict_ltv`` saved in ``model_dir``, and store it.
+
+    Nothing is refitted. Each customer also gets a spending tier, and the prediction that run made for them.
+    """
+    winner, model = load_winner(spark, model_dir)
+    previous = PREDICTIONS.read(spark, model_dir, "customer_id", "predicted_ltv").toDF("customer_id", "previous_ltv")
     customers = period_features(feature_lines(spark, data_dir, as_of), current=ltv.known_on(as_of))
-    scores = load_spend_model(spark, model_dir, winner).score(customers.select("customer_id", "current.*"))
-    return SCORES.write(scores, output_dir(spark, out_dir))
+    scores = model.score(customers.select("customer_id", "current.*")).join(previous, "customer_id", "left")
+    tiered = ltv.with_tier(materialize(scores), tiers)
+    return SCORES.write(tiered.withColumn("model", F.lit(winner)), output_dir(spark, out_dir))
+
+
+def train_and_apply_best_model(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = AS_OF, trees: int = TREES
+) -> DataFrame:
+    """Run ``predict_ltv`` on the twelve weeks up to ``as_of``, then score the next twelve with its saved winner."""
+    out_dir = output_dir(spark, out_dir)
+    predict_ltv(spark, data_dir, out_dir=out_dir, cutoff=as_of - timedelta(days=HORIZON_DAYS), end=as_of, trees=trees)
+    return apply_best_model(spark, data_dir, model_dir=out_dir, out_dir=out_dir, as_of=as_of)
 
 
 def ltv_training_table(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, end: date = AS_OF) -> DataFrame:

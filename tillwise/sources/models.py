@@ -7,12 +7,16 @@ from pyspark.sql import SparkSession
 
 from tillwise.operators.boosting import BoostedModel
 from tillwise.operators.features import SPEND_FEATURES
-from tillwise.operators.ltv import LINEAR, SpendModel
+from tillwise.operators.ltv import BOOSTED, LINEAR, SpendModel
 from tillwise.operators.regression import LinearModel
-from tillwise.sources.tables import SPEND_MODEL
+from tillwise.sources import files
+from tillwise.sources.tables import SPEND_MODEL, InputError
 
 _BOOSTED_FOLDER = "ltv_boosted_model"
 
+# The winner has a folder of its own, which no other job writes to.
+_WINNER_FOLDER = "ltv_best_model"
+
 
 def save_spend_model(spark: SparkSession, model: SpendModel, folder: str) -> None:
     """Save a linear model as a report of its terms, and a boosted one in MLlib's format."""
@@ -27,3 +31,18 @@ def load_spend_model(spark: SparkSession, folder: str, kind: str = LINEAR) -> Sp
     if kind == LINEAR:
         return LinearModel.from_table(SPEND_MODEL.read(spark, folder))
     return BoostedModel(SPEND_FEATURES, GBTRegressionModel.load(f"{folder}/{_BOOSTED_FOLDER}"))
+
+
+def save_winner(spark: SparkSession, name: str, model: SpendModel, folder: str) -> None:
+    """Save the chosen model with its name. The name is blank meanwhile, so half a model is never loaded."""
+    files.write_text(spark, f"{folder}/{_WINNER_FOLDER}/name", "")
+    save_spend_model(spark, model, f"{folder}/{_WINNER_FOLDER}")
+    files.write_text(spark, f"{folder}/{_WINNER_FOLDER}/name", name)
+
+
+def load_winner(spark: SparkSession, folder: str) -> tuple[str, SpendModel]:
+    """Load the chosen model, of either kind, and its name."""
+    name = files.read_text(spark, f"{folder}/{_WINNER_FOLDER}/name")
+    if name not in (LINEAR, BOOSTED):
+        raise InputError(f"The best spend model is missing in {folder}: run predict_ltv first")
+    return name, load_spend_model(spark, f"{folder}/{_WINNER_FOLDER}", name)

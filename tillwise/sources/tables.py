@@ -156,6 +156,7 @@ SEGMENTS = Table(
 PREDICTIONS = Table(
     "ltv_predictions", f"customer_id bigint, {_SPEND_FEATURES}, future_spend double, predicted_ltv double"
 )
+WINNER_PREDICTIONS = Table(PREDICTIONS.name, f"{PREDICTIONS.schema}, model string")
 SCORES = Table("ltv_scores", f"customer_id bigint, {_SPEND_FEATURES}, predicted_ltv double")
 
 LOAD_SUMMARY = Report(
