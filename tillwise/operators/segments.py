@@ -63,11 +63,16 @@ def demographics(customers: DataFrame, customer_list: DataFrame) -> DataFrame:
 
 
 def agreement(customers: DataFrame, archetypes: DataFrame) -> DataFrame:
-    """Compare clusters with known archetypes by purity and the adjusted Rand index.
+    """Compare clusters with known archetypes by purity and the adjusted Rand index."""
+    return label_agreement(customers.join(archetypes, "customer_id"), "cluster", "archetype")
+
+
+def label_agreement(customers: DataFrame, found: str, known: str) -> DataFrame:
+    """Compare two labellings of the same rows, in which null is a group like any other.
 
     Pairs of customers are counted from the cells and margins of the contingency table, never listed.
     """
-    cells = customers.join(archetypes, "customer_id").groupBy("cluster", "archetype").count()
+    cells = customers.select(found, known).toDF("cluster", "archetype").groupBy("cluster", "archetype").count()
     margins = cells.cube("cluster", "archetype").agg(
         F.grouping_id().alias("level"), F.sum("count").alias("n"), F.max("count").alias("largest")
     )

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +37,17 @@ def sampled_silhouettes(
     """Score each labelling column by the Euclidean silhouette of one repeatable sample of customers.
 
     Every task measures its share of the sample against the whole of it and keeps only a sum per cluster,
-    so no table of pairs arises, and all labellings share the distances.
+    so no table of pairs arises, and all labellings share the distances. A sampled point with a null label
+    is left out of that labelling.
     """
     if size > MAX_SAMPLE_SIZE:
         raise ValueError(f"Sample at most {MAX_SAMPLE_SIZE} customers, or score all by squared_silhouettes.")
     spark, width = points.sparkSession, len(columns)
     sample = _sample(points.select("customer_id", F.array(*columns).alias("point"), *labellings), size, seed)
     members = {
-        (labelling, cluster): sample[labelling].to_numpy() == cluster
+        (labelling, cluster): pc.equal(sample[labelling], cluster).fill_null(False).to_numpy()
         for labelling in labellings
-        for cluster in sample[labelling].unique().to_pylist()
+        for cluster in sample[labelling].drop_null().unique().to_pylist()
     }
     membership = np.array(list(members.values()), dtype=float).T
     shared = spark.sparkContext.broadcast((as_matrix(sample["point"].combine_chunks(), width), membership))
@@ -64,9 +66,9 @@ def sampled_silhouettes(
         results.append(
             F.struct(
                 F.lit(labelling).alias("labelling"),
-                F.count("*").alias("n_sampled"),
+                F.count(labelling).alias("n_sampled"),
                 F.lit(len(clusters)).cast("bigint").alias("n_clusters"),
-                F.avg(_score(F.col(labelling), clusters)).alias("silhouette"),
+                F.avg(F.when(F.isnotnull(labelling), _score(F.col(labelling), clusters))).alias("silhouette"),
             )
         )
     return summed.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.defaults import AS_OF, SEED
 from tillwise.functions.vectors import is_finite_vector
 from tillwise.operators.centroids import Centroids
+from tillwise.operators.comparison import compare_labellings
 from tillwise.operators.density import density_groups
 from tillwise.operators.embeddings import assign_nearest, mean_vectors
 from tillwise.operators.features import SEGMENT_FEATURES, full_features, model_features, without_gaps
@@ -22,10 +23,21 @@ from tillwise.operators.segments import cluster_profiles, with_segment_name
 from tillwise.operators.silhouette import SAMPLE_SIZE, sampled_silhouettes, squared_silhouettes
 from tillwise.plans.inputs import feature_lines, standardized_customers, stored_centroids
 from tillwise.runtime import materialize, output_dir, side_by_side, small_table
-from tillwise.sources.tables import CENTROIDS, EMBEDDINGS, SEGMENT_PROFILES, SEGMENT_QUALITY, SEGMENTS
+from tillwise.sources.tables import (
+    CENTROIDS,
+    EMBEDDINGS,
+    METHOD_COMPARISON,
+    SEGMENT_PROFILES,
+    SEGMENT_QUALITY,
+    SEGMENTS,
+)
 
 SEGMENT_COUNT = 4
 
+# A customer with this many others, themselves included, within this many deviations lies in a dense group.
+MIN_NEIGHBOURS = 10
+RADIUS = 0.3
+
 # New models are saved in this subfolder of the output, so they never replace the model in use by accident.
 CANDIDATE_FOLDER = "candidate_model"
 
@@ -156,13 +168,47 @@ def gaussian_mixture_segments(
 
 
 def density_segments(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, radius: float = 0.3, min_neighbours: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    radius: float = RADIUS,
+    min_neighbours: int = MIN_NEIGHBOURS,
 ) -> DataFrame:
     """Find dense groups of similar customers without fixing their number, and mark the rest as noise."""
     points, scaling = standardized_customers(spark, data_dir, as_of)
     return density_groups(points, scaling.z_columns, radius, min_neighbours)
 
 
+def compare_segmentations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    k: int = SEGMENT_COUNT,
+    seed: int = SEED,
+) -> DataFrame:
+    """Label all customers by k-means, the mixture and density, and compare how well each separates and agrees.
+
+    Returns a row per method and customer, with the method's figures. Those are also saved as a report.
+    """
+    points, scaling = standardized_customers(spark, data_dir, as_of)
+    clustering, mixture, dense = side_by_side(
+        spark,
+        partial(fit_kmeans, points, scaling.z_columns, k, seed),
+        partial(fit_mixture, points, scaling, k, seed),
+        partial(density_groups, points, scaling.z_columns, RADIUS, MIN_NEIGHBOURS),
+    )
+    methods = {"kmeans": "cluster", "mixture": "component", "density": "group_id"}
+    labels = [F.col(label).cast(dense.schema["group_id"].dataType).alias(name) for name, label in methods.items()]
+    labelled = mixture.score(clustering.centroids.assign(points)).join(dense, "customer_id")
+    labelled = materialize(labelled.select("customer_id", *scaling.z_columns, *labels))
+    figures = compare_labellings(labelled, scaling.z_columns, list(methods), seed)
+    report = METHOD_COMPARISON.write(small_table(spark, figures, METHOD_COMPARISON.schema), output_dir(spark, out_dir))
+    return labelled.unpivot("customer_id", list(methods), "method", "label").join(F.broadcast(report), "method")
+
+
 def silhouette_sampled(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, size: int = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:

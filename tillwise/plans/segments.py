@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.defaults import AS_OF, FIRST_TRADING_DAY
+from tillwise.defaults import AS_OF, FIRST_TRADING_DAY, HORIZON_DAYS, SEED
 from tillwise.functions.dates import month_ends, quarter_ends
+from tillwise.functions.money import known_price, total
 from tillwise.operators.affinity import category_affinity, category_recommendations
+from tillwise.operators.experiments import compare_arms, with_arm
 from tillwise.operators.features import SEGMENT_FEATURES, model_features
 from tillwise.operators.pca import fit_pca
 from tillwise.operators.reports import scatter_grid
+from tillwise.operators.rfm import RFM_INPUT
 from tillwise.operators.segments import (
     agreement,
     cluster_profiles,
@@ -24,9 +27,9 @@ from tillwise.operators.segments import (
 )
 from tillwise.operators.sketches import group_quantiles
 from tillwise.operators.timeline import snapshots
-from tillwise.plans.inputs import feature_lines, standardized_customers, stored_centroids
-from tillwise.runtime import materialize
-from tillwise.sources.tables import ARCHETYPES, CUSTOMERS
+from tillwise.plans.inputs import feature_lines, feed_lines, standardized_customers, stored_centroids
+from tillwise.runtime import materialize, output_dir
+from tillwise.sources.tables import ARCHETYPES, ARMS, CUSTOMERS
 
 PROFILE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -107,5 +110,25 @@ def profile_based_names(spark: SparkSession, data_dir: str, *, as_of: date = AS_
     return nearest_archetypes(features, stored_centroids(spark, data_dir), ARCHETYPES.read(spark, data_dir))
 
 
+def segment_ab_test(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: date = AS_OF,
+    horizon_days: int = HORIZON_DAYS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Split each segment into two random arms, store them, and compare their spend in the feed after ``as_of``.
+
+    Run before anyone is treated, it shows how large a difference chance alone makes.
+    """
+    customers = assign_segments(spark, data_dir, as_of=as_of).select("customer_id", "cluster", "segment_name")
+    arms = ARMS.write(with_arm(customers, seed), output_dir(spark, out_dir))
+    in_trial = F.col("purchase_date").between(as_of + timedelta(days=1), as_of + timedelta(days=horizon_days))
+    spenders = feed_lines(spark, data_dir, *RFM_INPUT).where(in_trial).groupBy("customer_id")
+    return compare_arms(arms, spenders.agg(total(known_price()).alias("outcome")))
+
+
 def _clustered(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return stored_centroids(spark, data_dir).assign(model_features(feature_lines(spark, data_dir), as_of))

@@ -1,6 +1,7 @@
 """The jobs that apply and describe the stored segment model, in DuckDB SQL."""
 
 from tillwise.plans.inputs_sql import (
+    EVENTS,
     LINES,
     MONTH_ENDS,
     SEGMENT_FEATURES,
@@ -110,3 +111,22 @@ SELECT cluster, archetype, {scaled_distance("p", "q", "c")} AS squared_distance
 FROM profiles p JOIN segment_centroids c ON cluster = cluster_id LEFT JOIN prototypes q ON true
 QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY squared_distance, archetype) = 1
 """
+
+SEGMENT_AB_TEST = f"""
+WITH {LINES}, {EVENTS}, {SEGMENTS},
+arms AS (
+    SELECT cluster, segment_name,
+           ntile(2) OVER (PARTITION BY cluster ORDER BY md5('42:arm:' || customer_id), customer_id) AS arm,
+           (SELECT coalesce(sum(price), 0) FROM feed_lines f
+            WHERE f.customer_id = s.customer_id AND purchase_date BETWEEN '2020-09-23' AND '2020-12-15') AS outcome
+    FROM segments s
+),
+measured AS (
+    SELECT cluster, segment_name, arm, count(*) AS n, avg(outcome) AS mean, var_samp(outcome) / count(*) AS spread
+    FROM arms GROUP BY ALL
+)
+SELECT t.cluster, t.segment_name, t.n AS n_treated, coalesce(c.n, 0) AS n_control, t.mean AS mean_treated,
+       c.mean AS mean_control, t.mean - c.mean AS difference, sqrt(t.spread + c.spread) AS standard_error,
+       abs(difference) > 1.96 * standard_error AS significant
+FROM measured t LEFT JOIN measured c ON t.cluster = c.cluster AND c.arm = 2 WHERE t.arm = 1
+"""

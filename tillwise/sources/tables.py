@@ -158,6 +158,7 @@ PREDICTIONS = Table(
 )
 WINNER_PREDICTIONS = Table(PREDICTIONS.name, f"{PREDICTIONS.schema}, model string")
 SCORES = Table("ltv_scores", f"customer_id bigint, {_SPEND_FEATURES}, predicted_ltv double")
+ARMS = Table("experiment_arms", "customer_id bigint, cluster bigint, segment_name string, treated boolean")
 
 LOAD_SUMMARY = Report(
     "load_summary", "n_lines bigint, first_date date, last_date date, n_customers bigint, n_rejected bigint"
@@ -173,6 +174,10 @@ SEGMENT_PROFILES = Report(
     "cluster bigint, segment_name string, spend_rank int, n_customers bigint, share double, recency double, "
     "frequency double, monetary double, category_diversity double, avg_transaction_value double",
 )
+METHOD_COMPARISON = Report(
+    "segmentation_comparison",
+    "method string, n_groups bigint, noise_share double, silhouette double, adjusted_rand double",
+)
 MODEL_METRICS = Report(
     "ltv_metrics", "model string, n_train bigint, n_test bigint, rmse double, r2 double, is_best boolean"
 )
