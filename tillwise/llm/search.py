@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillwise.llm.mtree import PAGE_ENTRIES, MTree
+from tillwise.operators.joins import block_grid
 from tillwise.operators.ranking import top_per_group
 from tillwise.runtime import shuffle_partitions
 
@@ -67,9 +68,8 @@ def top_inner_products(
         found = np.nonzero(rows >= 0)
         return pa.table({"query_id": query_ids[found[0]], "id": ids[rows[found]], "score": scores[found]})
 
-    tiles = _tiled(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
-    asked = _tiled(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
-    candidates = tiles.cogroup(asked).applyInArrow(search, f"query_id bigint, id bigint, score {kind}")
+    tiles = block_grid((vectors, queries), ("id", "id"), (shards, blocks))
+    candidates = tiles.applyInArrow(search, f"query_id bigint, id bigint, score {kind}")
     best = top_per_group(candidates, "query_id", [F.desc("score"), "id"], k, "rank")
     return best.select("query_id", "rank", "id", "score")
 
@@ -80,12 +80,6 @@ def _usable(df: DataFrame, kind: str) -> DataFrame:
     return typed.where(F.col("id").isNotNull() & complete)
 
 
-def _tiled(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Hash each row to one of its ``own`` parts, and copy it for every part of the ``other`` table."""
-    placed = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     values = pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(vectors), width), values.dtype)
