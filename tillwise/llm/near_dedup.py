@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.chunks import Columns, per_chunk, per_partition, text_chunks, text_of
 from tillwise.llm.hyperminhash import Similarity, Sketch, estimate_jaccard
 from tillwise.operators.components import connected_components, named_by_lowest
-from tillwise.operators.joins import lookup_join
+from tillwise.operators.joins import lookup_join, salted_join
 from tillwise.runtime import materialize
 
 # A block holds about this many texts, or fewer if they have more than this many shingles together.
@@ -61,9 +61,9 @@ def near_duplicate_groups(
     sketches = materialize(per_chunk(texts, sketch, "id long, n_shingles long, digest binary, bands array<long>"))
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     classes = materialize(sketches.where(linkable).groupBy("digest").agg(F.min("id").alias("id")))
-    representatives = sketches.join(classes.hint("shuffle_hash"), ["digest", "id"])
     weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_texts)).alias("weight")
-    buckets = _shared_buckets(representatives.select("id", weight, F.explode("bands").alias("bucket")))
+    representatives = sketches.join(classes.hint("shuffle_hash"), ["digest", "id"]).select("id", weight, "bands")
+    buckets = _shared_buckets(materialize(representatives).select("id", "weight", F.explode("bands").alias("bucket")))
 
     seats = materialize(texts.join(_seats(buckets).hint("shuffle_hash"), "id"))
     within = materialize(_link_tiles(_within_blocks(seats), similarity))
@@ -71,9 +71,9 @@ def near_duplicate_groups(
     components = named_by_lowest(connected_components(within.union(across).select("id", "root").toDF("a", "b")))
 
     labelled = classes.join(components.table.toDF("id", "component"), "id", "left")
-    by_digest = materialize(labelled.select("digest", F.coalesce("component", "id").alias("component")))
+    by_digest = labelled.select("digest", F.coalesce("component", "id").alias("component"))
     component = F.when(linkable, F.col("component")).otherwise(F.col("id")).alias("component_id")
-    return lookup_join(sketches.drop("bands"), by_digest, "digest").select("id", "n_shingles", component)
+    return salted_join(sketches.drop("bands"), by_digest, ["digest"]).select("id", "n_shingles", component)
 
 
 def drop_near_copies(
@@ -89,7 +89,7 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
     """Keep the entries of the buckets with several texts, each with the ``lowest`` id in its bucket."""
     extremes = entries.groupBy("bucket").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
     shared = materialize(extremes.where("lowest < highest").drop("highest"))
-    return materialize(lookup_join(entries, shared, "bucket", "inner"))
+    return materialize(salted_join(entries, shared, ["bucket"], "inner", strategy="shuffle_hash"))
 
 
 def _seats(buckets: DataFrame) -> DataFrame:
@@ -121,7 +121,8 @@ def _across_blocks(seats: DataFrame, within: DataFrame, buckets: DataFrame) -> D
     anchor, piece = F.col("tile")[0], F.col("tile")[1]
     side = F.struct(anchor.alias("anchor"), (F.col("root") != anchor).alias("loose"))
     placed = within.select("id", "root", side.alias("side"), anchor.alias("anchor"), piece.alias("piece")).distinct()
-    placed = materialize(seats.join(placed.hint("shuffle_hash"), ["id", "anchor", "piece"]))
+    seat = ["id", "anchor", "piece"]
+    placed = materialize(seats.drop("text").join(placed, seat))
 
     sides = buckets.join(placed.select("id", "side").distinct(), "id").select("bucket", "side").distinct()
     meeting = sides.join(sides.toDF("bucket", "guest_side"), "bucket")
@@ -130,14 +131,17 @@ def _across_blocks(seats: DataFrame, within: DataFrame, buckets: DataFrame) -> D
     pairs = open_sides.join(cells.select("side", "piece"), "side")
     pairs = pairs.join(cells.toDF("guest_side", "guest_piece", "weight"), "guest_side")
     unmet = "side.anchor <> guest_side.anchor OR piece < guest_piece OR piece > guest_piece AND side <> guest_side"
-
-    earlier_guests = F.sum("weight").over(Window.partitionBy("side", "piece").orderBy("guest_side", "guest_piece"))
-    shift = F.floor((earlier_guests - F.col("weight")) / BLOCK_SHINGLES)
-    tile = F.array("side.anchor", "piece", F.col("side.loose").cast("long"), shift)
-    visits = materialize(pairs.where(unmet).withColumn("tile", tile))
-    hosts = visits.select("tile", "side", "piece", F.lit(True).alias("hosts")).distinct()
-    invited = hosts.union(visits.select("tile", "guest_side", "guest_piece", F.lit(False)))
-    gathered = placed.join(invited.hint("shuffle_hash"), ["side", "piece"])
+    visits = materialize(pairs.where(unmet))
+
+    # A cell receives its guests in shifts of about one block each.
+    hosts = visits.groupBy("side", "piece").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("n_shifts"))
+    shifts = hosts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)))
+    own_shift = F.pmod(F.xxhash64("guest_side", "guest_piece"), "n_shifts")
+    guests = visits.join(hosts, ["side", "piece"]).withColumn("shift", own_shift)
+    tile = F.array("side.anchor", "piece", F.col("side.loose").cast("long"), "shift").alias("tile")
+    invited = shifts.select(tile, "side", "piece", F.lit(True).alias("hosts"))
+    invited = invited.union(guests.select(tile, "guest_side", "guest_piece", F.lit(False)))
+    gathered = seats.join(placed.join(invited, ["side", "piece"]).hint("shuffle_hash"), seat)
     return gathered.select("tile", "id", "root", "hosts", (~F.col("hosts")).alias("visits"), "text")
 
 
