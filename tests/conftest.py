@@ -36,12 +36,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,9 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles spread over all partitions, as large ones are."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+def _given_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
