@@ -7,7 +7,7 @@ import inspect
 import logging
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import cache
 from typing import Any, get_args, get_origin, get_type_hints
@@ -61,11 +61,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """Describe every job's arguments from its signature and docstring."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Customer analytics for retail, on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _, folder, *options = inspect.signature(job).parameters.values()
@@ -77,11 +77,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run one of the ``offered`` jobs, by default the customer analytics, and return the exit status."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(argv))
     name, folder, save, show = map(options.pop, ("job", "folder", "save", "show"))
-    job = jobs()[name]
+    job = offered[name]
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     spark = get_session()

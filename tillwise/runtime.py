@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -43,7 +45,7 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, and make sure that checkpoints can be taken.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a single-machine session may do without the setting; it gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -51,6 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="tillwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
