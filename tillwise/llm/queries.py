@@ -133,6 +133,20 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return tokenised(DOCUMENTS.read(spark, data_dir, "doc_id", "text"), tokenizer_dir).drop("ids")
 
 
+JOBS = (
+    personal_data,
+    exact_copies,
+    quality_scores,
+    license_labels,
+    near_copies,
+    nearest_embeddings,
+    source_mix,
+    texts_without_boilerplate,
+    page_texts,
+    token_digests,
+)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> SubwordModel:
     """Train the quality classifier on the folder's labelled documents that are not held out."""
     labels = LABELS.read(spark, data_dir).where(~_held_out())
