@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests import shop
 from tests.support import assert_matches_sql, assert_rows, by_customer, data_files, query
@@ -13,7 +14,7 @@ from tillwise.operators.regression import fit_linear, fit_linear_by, r_squared,
 from tillwise.plans import spend, spend_sql
 from tillwise.plans.reporting import refresh_dashboard
 from tillwise.runtime import small_table
-from tillwise.sources.tables import MODEL_METRICS, PURCHASES, InputError
+from tillwise.sources.tables import CENTROIDS, MODEL_METRICS, PURCHASES, InputError
 
 
 def least_squares(train, rows):
@@ -39,7 +40,7 @@ def shop_where(tmp_path, future_spend):
     for customer in range(200):
         earlier = 1.0 + customer % 20
         lines += [shop.line(customer, "2020-05-01", earlier), shop.line(customer, "2020-08-01", future_spend(earlier))]
-    return shop.write(tmp_path / "data", {PURCHASES: lines})
+    return shop.write(tmp_path / "data", {PURCHASES: lines, CENTROIDS: shop.spend_centroids({0: 10.0})})
 
 
 def test_constant_and_collinear_features_still_give_the_least_squares_fit(spark):

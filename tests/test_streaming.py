@@ -164,8 +164,8 @@ def test_centres_drift_as_far_as_the_means_of_their_members(spark, batched_dir,
     stored = query("FROM segment_centroids", batched_dir).set_index("cluster_id")[list(SEGMENT_FEATURES)]
     offsets = stored - founders.groupby("cluster")[list(SEGMENT_FEATURES)].mean().combine_first(stored)
     means = [(int(key), *(rows.mean() + offsets.loc[key]).tolist(), len(rows)) for key, rows in clusters]
-    never_nearest = (99, 1e6, 0.0, 0.0, 0.0, 0.0, 0)
-    assert_rows(model.drop("drift"), [*means, never_nearest])
+    never_nearest = [(key, *stored.loc[key].tolist(), 0) for key in (12, 99)]
+    assert_rows(model.drop("drift"), [*means, *never_nearest])
 
 
 def test_each_export_is_loaded_once_across_a_crash(spark, tmp_path, out_dir, crashing):
