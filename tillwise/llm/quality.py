@@ -26,6 +26,9 @@ from tillwise.runtime import materialize
 
 MAX_EXAMPLES = 16_000
 
+# The shards' models are averaged by tasks, in this many parts, so that only one model is ever collected.
+_MODEL_PARTS = 64
+
 # Multiplying by this odd number, 2 ** 64 over the golden ratio, carries every bit into the high ones.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -166,7 +169,7 @@ class Features:
             codes = self.words.codes[start:stop]
             found = np.concatenate([by_word[ranges(starts[codes], sizes[codes])], self.pairs[start:stop]])
             rows, counts = np.unique(found, return_counts=True)
-            yield rows, (counts / len(found)).astype(np.float32)
+            yield rows.astype(np.int32), (counts / len(found)).astype(np.float32)
 
 
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -175,7 +178,7 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 def _train_epoch(model: SubwordModel, examples: DataFrame, epoch: int) -> SubwordModel:
     settings = model.settings
-    start = examples.sparkSession.sparkContext.broadcast((model.vectors, model.output))
+    start = examples.sparkSession.sparkContext.broadcast(np.append(model.vectors, model.output))
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         shard = [
@@ -184,21 +187,31 @@ def _train_epoch(model: SubwordModel, examples: DataFrame, epoch: int) -> Subwor
             for bag, label in zip(Features.of(chunk["text"], settings).bags(), chunk["label"].to_pylist())
         ]
         if shard:
-            vectors, output = (weights.copy() for weights in start.value)
-            np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()]).shuffle(shard)
-            _descend(vectors, output, shard, settings, epoch)
-            yield [len(shard)], [vectors.tobytes()], [output.tobytes()]
-
-    shards = per_partition(examples, train_shard, "n long, vectors binary, output binary").collect()
+            number, weights = TaskContext.get().partitionId(), start.value.copy()
+            np.random.default_rng([settings.seed, epoch, number]).shuffle(shard)
+            _descend(*_layers(weights, settings), shard, settings, epoch)
+            for place, part in enumerate(np.array_split(weights, _MODEL_PARTS)):
+                yield [place], [number], [len(shard)], [part.tobytes()]
+
+    trained = per_partition(examples, train_shard, "place long, shard long, n long, weights binary")
+    parts = sorted(trained.groupBy("place").applyInArrow(_average, "place long, weights binary").collect())
     start.destroy()
-    if not shards:
+    if not parts:
         return model
+    averaged = np.frombuffer(b"".join(part.weights for part in parts), np.float32)
+    return SubwordModel(settings, *_layers(averaged, settings))
+
+
+def _layers(weights: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    vectors, output = np.split(weights, [settings.buckets * settings.width])
+    return vectors.reshape(-1, settings.width), output.reshape(-1, settings.classes)
 
-    def averaged(name: str) -> np.ndarray:
-        total = sum(np.frombuffer(shard[name], np.float32) * shard.n for shard in shards)
-        return (total / sum(shard.n for shard in shards)).reshape(getattr(model, name).shape)
 
-    return SubwordModel(settings, averaged("vectors"), averaged("output"))
+def _average(shards: pa.Table) -> pa.Table:
+    """Average one part of the shards' models by their numbers of examples, always in the same order."""
+    rows = shards.sort_by("shard").to_pylist()
+    total = sum(np.frombuffer(row["weights"], np.float32) * row["n"] for row in rows)
+    return pa.table({"place": [rows[0]["place"]], "weights": [(total / sum(row["n"] for row in rows)).tobytes()]})
 
 
 def _descend(vectors: np.ndarray, output: np.ndarray, shard: list[Example], settings: Settings, epoch: int) -> None:
