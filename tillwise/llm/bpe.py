@@ -127,6 +127,19 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_col: str = "ids", name: st
     return docs.withColumn(name, F.arrow_udf(decode_batches, "string")(F.coalesce(ids_col, F.array())))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text", name: str = "tokens") -> DataFrame:
+    """Add a struct of the ``ids`` of :func:`encode` and their ``decoded`` text, with one Python worker per task."""
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(tokenizer), pa.array(tokenizer.spellings, pa.binary())))
+    remembered: dict[str, bytes] = {}
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        own, spellings = Tokenizer(*shared.value[0]), shared.value[1]
+        ids = encode_texts(texts, own, remembered)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, spellings, own.separator)], ["ids", "decoded"])
+
+    return docs.withColumn(name, per_text(there_and_back, "ids array<int>, decoded string", text_col))
+
+
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, remembered: dict[str, bytes]) -> pa.Array:
     """Encode non-null texts. ``remembered`` holds the packed ids of earlier runs, and gains those of new ones."""
     runs = _runs(texts, tokenizer)

@@ -161,7 +161,7 @@ def training_mix(docs: DataFrame) -> Mix:
 def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Return each row's token ``ids``, with SHA-256 digests of the ids between spaces and of their decoded text."""
     tokenizer = bpe.Tokenizer.load(TOKENIZER_FILE, tokenizer_dir)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select("doc_id", "tokens.*").select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
