@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup_join, measured_bytes
-from tillwise.runtime import materialize
+from tillwise.runtime import materialize, materialize_columns
 
 # A star collapses in two passes under one order, but only halves per pass under changing ones.
 _PASSES_PER_ORDER = 2
@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> Labels:
     while not passes or edges.count():
         passes.append(Labels.of(_first_neighbours(edges, order=len(passes) // _PASSES_PER_ORDER)))
         merged = passes[-1].relabel(edges, "a", "b").where("a <> b")
-        edges = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        # A checkpoint would keep Spark's size estimate, which the joins cube in every pass until planning stalls.
+        edges = materialize_columns(merged.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
     labels = passes.pop()
     for earlier in reversed(passes):
         labels = Labels.of(labels.relabel(earlier.table, "component"))

@@ -71,7 +71,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_columns(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for a wide table whose readers each need only part of it."""
+    """Like :func:`materialize`, but as Parquet: readers can skip columns and rows, and Spark knows its real size."""
     path = output_dir(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
