@@ -39,6 +39,19 @@ def test_no_link_is_lost_when_groups_span_many_blocks(spark, tmp_path, no_broadc
     assert_rows(near_duplicate_groups(docs, STRICT, block_texts=6), expected.itertuples(index=False))
 
 
+def test_a_text_whose_only_partner_follows_a_lower_id_is_still_linked(spark):
+    def share_a_band(*texts):
+        first, second = STRICT.sketches(pa.array(texts))
+        return (first.bands == second.bands).any()
+
+    partner = prose(1, 200)
+    near = edited(partner, 1, 4)
+    far_ones = (edited(partner, seed, 20) for seed in range(2, 500))
+    far = next(text for text in far_ones if share_a_band(text, partner) and not share_a_band(text, near))
+    groups = near_duplicate_groups(documents(spark, [far, near, partner]), STRICT)
+    assert_rows(groups.select("id", "component_id"), [(0, 0), (1, 1), (2, 1)])
+
+
 def test_one_id_of_each_group_stays_with_its_repeats_and_all_columns(spark):
     text = prose(1, 100)
     docs = documents(spark, [text, text, edited(text, 1, 1), text, None, "", prose(2, 9)], [1, 1, 2, None, 3, 4, 5])

@@ -97,8 +97,10 @@ def _seats(buckets: DataFrame) -> DataFrame:
     choice = [F.min("lowest").alias("anchor"), F.max("weight").alias("weight")]
     candidates = materialize(buckets.groupBy("id").agg(*choice))
     followers = candidates.where("id <> anchor")
-    n_pieces = F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), F.count("*")).alias("n_pieces")
-    anchors = materialize(followers.groupBy("anchor").agg(n_pieces))
+    # An anchor needs a seat even if all its bucket mates follow lower ones, or it would never meet them.
+    n_followers = F.greatest(F.count_if(F.col("id") != F.col("anchor")), F.lit(1))
+    n_pieces = F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), n_followers).alias("n_pieces")
+    anchors = materialize(candidates.groupBy("anchor").agg(n_pieces))
     piece = F.pmod(F.xxhash64("id"), "n_pieces")
     placed = lookup_join(followers, anchors, "anchor", "inner").withColumn("piece", piece)
     leaders = anchors.withColumn("id", F.col("anchor")).join(candidates.drop("anchor"), "id")
