@@ -21,7 +21,8 @@ from tillwise.llm.queries import TOKENIZER_FILE, token_digests
 from tillwise.runtime import small_table
 
 LOSSLESS_FILE = "byte_bpe_50k.json"
-AWKWARD = [*" \n\t'\u00a0\u2003\u0085\x1c\u0301ΣİⅧ²ß🙂", "  ", "'s", "'LL", "aaaa", "42", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD = [*" \n\t'\u00a0\u2003\u0085\x1c\u0301ΣİⅧ²ß🙂", "  ", "'s", "'LL"]
+AWKWARD += ["aaaa", "42", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache
