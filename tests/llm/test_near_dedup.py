@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, query
-from tillwise.llm import hyperminhash
+from tillwise.llm import hyperminhash, near_dedup
 from tillwise.llm.hyperminhash import REGISTERS, Similarity
 from tillwise.llm.near_dedup import drop_near_copies, near_duplicate_groups
 from tillwise.llm.queries import near_copies
@@ -39,6 +39,23 @@ def test_no_link_is_lost_when_groups_span_many_blocks(spark, tmp_path, no_broadc
     assert_rows(near_duplicate_groups(docs, STRICT, block_texts=6), expected.itertuples(index=False))
 
 
+def test_crowded_buckets_lose_no_link_and_their_texts_travel_little(spark, tmp_path, monkeypatch):
+    # Pages on one template with 1 to 60 words of their own, and edits of one text whose lowest id is an outlier.
+    pages = [f"{prose(0, 150)} {prose(seed, 1 + seed % 60)}" for seed in range(1, 181)]
+    edits = [edited(prose(500, 200), seed, 10 if seed == 0 else seed % 4) for seed in range(120)]
+    docs = documents(spark, [*pages, *edits])
+    link_tiles, travellers = near_dedup._link_tiles, []
+
+    def counting(tiles, similarity):
+        travellers.append(tiles.count())
+        return link_tiles(tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    expected = query(NEAR_COPIES, stored(tmp_path, documents=docs)).drop(columns="kept")
+    assert_rows(near_duplicate_groups(docs, STRICT, block_texts=16), expected.itertuples(index=False))
+    assert sum(travellers) < 2 * docs.count(), travellers
+
+
 def test_a_text_whose_only_partner_follows_a_lower_id_is_still_linked(spark):
     def share_a_band(*texts):
         first, second = STRICT.sketches(pa.array(texts))

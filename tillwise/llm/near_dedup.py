@@ -1,16 +1,17 @@
 """Near-duplicate detection by banded HyperMinHash sketches, without ever listing the pairs in a bucket.
 
 1. Texts with equal shingle sets are represented by their lowest id, so copies cost nothing further.
-2. Representatives that share the key of a band share a bucket. Each one follows an *anchor*, the lowest id in any
-   of its buckets. An anchor's followers are cut into blocks of bounded size, and the anchor sits in all of them.
+2. Representatives that share the key of a band share a bucket; crowded ones are regrouped, see ``near_buckets``.
+   Each text follows the best *anchor* of its buckets. An anchor's followers are cut into blocks of bounded size,
+   and the anchor sits in all of them.
 3. A task links the texts of a block: a common band, then the corrected Jaccard estimate, then the full sets. Texts
    that are already connected are not compared. Most groups of near copies, however large, are settled by this.
 4. No candidate is skipped, though. Blocks that share a bucket and are not known to be connected visit each other,
    in tiles of bounded size, and are linked in the same way.
 5. The groups are the connected components of the links.
 
-Texts travel once per block that they meet, not once per pair or band. Only step 4 can grow faster than the corpus:
-it has to, where very many texts all fall just short of the threshold with each other.
+Texts travel once per block that they meet, not once per pair or band. Only step 4 can grow faster than the corpus,
+where very many texts consist of common shingles alone and still fall short of the threshold with each other.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.chunks import Columns, per_chunk, per_partition, text_chunks, text_of
 from tillwise.llm.hyperminhash import Similarity, Sketch, estimate_jaccard
+from tillwise.llm.near_buckets import shared_buckets
 from tillwise.operators.components import connected_components, named_by_lowest
 from tillwise.operators.joins import lookup_join, salted_join
 from tillwise.runtime import materialize
@@ -61,11 +63,10 @@ def near_duplicate_groups(
     sketches = materialize(per_chunk(texts, sketch, "id long, n_shingles long, digest binary, bands array<long>"))
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     classes = materialize(sketches.where(linkable).groupBy("digest").agg(F.min("id").alias("id")))
-    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_texts)).alias("weight")
-    representatives = sketches.join(classes.hint("shuffle_hash"), ["digest", "id"]).select("id", weight, "bands")
-    buckets = _shared_buckets(materialize(representatives).select("id", "weight", F.explode("bands").alias("bucket")))
+    representatives = sketches.join(classes.hint("shuffle_hash"), ["digest", "id"]).drop("digest")
+    buckets = shared_buckets(materialize(representatives), texts, similarity, block_texts)
 
-    seats = materialize(texts.join(_seats(buckets).hint("shuffle_hash"), "id"))
+    seats = materialize(texts.join(_seats(buckets, block_texts).hint("shuffle_hash"), "id"))
     within = materialize(_link_tiles(_within_blocks(seats), similarity))
     across = _link_tiles(_across_blocks(seats, within, buckets), similarity)
     components = named_by_lowest(connected_components(within.union(across).select("id", "root").toDF("a", "b")))
@@ -85,19 +86,13 @@ def drop_near_copies(
     return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == dropped[id_col], "left_anti")
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """Keep the entries of the buckets with several texts, each with the ``lowest`` id in its bucket."""
-    extremes = entries.groupBy("bucket").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
-    shared = materialize(extremes.where("lowest < highest").drop("highest"))
-    return materialize(salted_join(entries, shared, ["bucket"], "inner", strategy="shuffle_hash"))
-
-
-def _seats(buckets: DataFrame) -> DataFrame:
+def _seats(buckets: DataFrame, block_texts: int) -> DataFrame:
     """Place each candidate in a ``piece`` of its anchor's followers, and each anchor in all of its pieces."""
-    choice = [F.min("lowest").alias("anchor"), F.max("weight").alias("weight")]
+    weight = F.greatest(F.max("n_shingles"), F.lit(BLOCK_SHINGLES // block_texts))
+    choice = [F.min(F.struct("rank", "anchor"))["anchor"].alias("anchor"), weight.alias("weight")]
     candidates = materialize(buckets.groupBy("id").agg(*choice))
     followers = candidates.where("id <> anchor")
-    # An anchor needs a seat even if all its bucket mates follow lower ones, or it would never meet them.
+    # An anchor needs a seat even if all its bucket mates follow others, or it would never meet them.
     n_followers = F.greatest(F.count_if(F.col("id") != F.col("anchor")), F.lit(1))
     n_pieces = F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), n_followers).alias("n_pieces")
     anchors = materialize(candidates.groupBy("anchor").agg(n_pieces))
@@ -118,37 +113,38 @@ def _across_blocks(seats: DataFrame, within: DataFrame, buckets: DataFrame) -> D
     """Build the tiles for all candidates that have neither met in a block nor been connected through their anchor.
 
     An anchor has two *sides*: the followers now connected to it, and the loose ones. A *cell* is one side's part of
-    one block. Pairs are formed of sides and of cells, never of texts.
+    one block. Pairs are formed of the sides in a bucket and then of their cells there, never of texts.
     """
     anchor, piece = F.col("tile")[0], F.col("tile")[1]
     side = F.struct(anchor.alias("anchor"), (F.col("root") != anchor).alias("loose"))
     placed = within.select("id", "root", side.alias("side"), anchor.alias("anchor"), piece.alias("piece")).distinct()
     seat = ["id", "anchor", "piece"]
-    placed = materialize(seats.drop("text").join(placed, seat))
-
-    sides = buckets.join(placed.select("id", "side").distinct(), "id").select("bucket", "side").distinct()
-    meeting = sides.join(sides.toDF("bucket", "guest_side"), "bucket")
-    open_sides = meeting.where("side < guest_side OR side = guest_side AND side.loose").drop("bucket").distinct()
-    cells = placed.groupBy("side", "piece").agg(F.sum("weight"))
-    pairs = open_sides.join(cells.select("side", "piece"), "side")
-    pairs = pairs.join(cells.toDF("guest_side", "guest_piece", "weight"), "guest_side")
-    unmet = "side.anchor <> guest_side.anchor OR piece < guest_piece OR piece > guest_piece AND side <> guest_side"
-    visits = materialize(pairs.where(unmet))
-
-    # A cell receives its guests in shifts of about one block each.
-    hosts = visits.groupBy("side", "piece").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("n_shifts"))
+    weight = F.sum("weight").over(Window.partitionBy("side", "piece")).alias("weight")
+    cell = F.struct(weight, "side", "piece").alias("cell")
+    placed = materialize(seats.drop("text").join(placed, seat).select(*seat, "root", cell))
+
+    present = materialize(buckets.join(placed, "id").select("bucket", "cell.side", "cell").distinct())
+    sides = present.drop("cell").distinct()
+    meeting = sides.join(sides.toDF("bucket", "other_side"), "bucket")
+    pairs = meeting.where("side < other_side OR side = other_side AND side.loose").join(present, ["bucket", "side"])
+    pairs = pairs.join(present.toDF("bucket", "other_side", "other"), ["bucket", "other_side"])
+    unmet = pairs.where("side.anchor <> other_side.anchor OR cell.piece <> other.piece")
+    roles = [F.greatest("cell", "other").alias("host"), F.least("cell", "other").alias("guest")]
+    visits = materialize(unmet.select(*roles).distinct())
+
+    # The lighter cell travels, and a cell receives its guests in shifts of about one block each.
+    hosts = visits.groupBy("host").agg(F.ceil(F.sum("guest.weight") / BLOCK_SHINGLES).alias("n_shifts"))
     shifts = hosts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1)))
-    own_shift = F.pmod(F.xxhash64("guest_side", "guest_piece"), "n_shifts")
-    guests = visits.join(hosts, ["side", "piece"]).withColumn("shift", own_shift)
-    tile = F.array("side.anchor", "piece", F.col("side.loose").cast("long"), "shift").alias("tile")
-    invited = shifts.select(tile, "side", "piece", F.lit(True).alias("hosts"))
-    invited = invited.union(guests.select(tile, "guest_side", "guest_piece", F.lit(False)))
-    gathered = seats.join(placed.join(invited, ["side", "piece"]).hint("shuffle_hash"), seat)
+    guests = visits.join(hosts, "host").withColumn("shift", F.pmod(F.xxhash64("guest"), "n_shifts"))
+    tile = F.array("host.side.anchor", "host.piece", F.col("host.side.loose").cast("long"), "shift").alias("tile")
+    invited = shifts.select(tile, F.col("host").alias("cell"), F.lit(True).alias("hosts"))
+    invited = invited.union(guests.select(tile, "guest", F.lit(False)))
+    gathered = seats.join(placed.join(invited, "cell").hint("shuffle_hash"), seat)
     return gathered.select("tile", "id", "root", "hosts", (~F.col("hosts")).alias("visits"), "text")
 
 
 class _Member(NamedTuple):
-    """A text in a tile. ``root`` is the lowest id that it is known to be connected with."""
+    """A text in a tile. ``root`` names the texts it is known to be connected with: their anchor or lowest id."""
 
     tile: list[int]
     id: int
@@ -180,6 +176,7 @@ def _roots(tile: Sequence[_Member], similarity: Similarity) -> list[int]:
     roots, hosts = np.array([member.root for member in tile]), np.array([member.hosts for member in tile])
     sets, registers, bands = zip(*[member.sketch for member in tile])
     sizes, registers, bands = np.array([len(shingles) for shingles in sets]), np.stack(registers), np.stack(bands)
+    anchor = tile[0].tile[0]
     for visitor in (place for place, member in enumerate(tile) if member.visits):
         hosts[visitor] = False
         banded = np.flatnonzero(hosts & (roots != roots[visitor]) & (bands == bands[visitor]).any(axis=1))
@@ -189,6 +186,6 @@ def _roots(tile: Sequence[_Member], similarity: Similarity) -> list[int]:
         likeliest = np.argsort(-estimates)
         for host in banded[likeliest[similarity.worth_verifying(estimates, n_filled)[likeliest]]]:
             if roots[host] != roots[visitor] and similarity.verify(sets[visitor], sets[host]):
-                low, high = sorted((roots[host], roots[visitor]))
-                roots[roots == high] = low
+                name, other = sorted((roots[host], roots[visitor]), key=lambda root: (root != anchor, root))
+                roots[roots == other] = name
     return roots.tolist()
