@@ -55,6 +55,11 @@ class Similarity:
         widths = range(1, REGISTERS + 1)
         return max((n for n in widths if (1 - self.threshold**n) ** (REGISTERS // n) <= MISS_RATE), default=1)
 
+    @property
+    def n_bands(self) -> int:
+        """Return the number of band keys in a sketch."""
+        return REGISTERS // self.band_width
+
     def sketches(self, texts: pa.Array) -> list[Sketch]:
         """Sketch non-null texts. Words end at ASCII white space, and A to Z count as lower case."""
         sets = shingle_sets(texts, self.words)

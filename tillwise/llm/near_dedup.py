@@ -1,9 +1,9 @@
 """Near-duplicate detection by banded HyperMinHash sketches, without ever listing the pairs in a bucket.
 
 1. Texts with equal shingle sets are represented by their lowest id, so copies cost nothing further.
-2. Representatives that share the key of a band share a bucket; crowded ones are regrouped, see ``near_buckets``.
-   Each text follows the best *anchor* of its buckets. An anchor's followers are cut into blocks of bounded size,
-   and the anchor sits in all of them.
+2. Representatives that share the key of a band share a bucket, and only their texts are fetched. Crowded buckets
+   are regrouped, see ``near_buckets``. Each text follows the best *anchor* of its buckets. An anchor's followers
+   are cut into blocks of bounded size, and the anchor sits in all of them.
 3. A task links the texts of a block: a common band, then the corrected Jaccard estimate, then the full sets. Texts
    that are already connected are not compared. Most groups of near copies, however large, are settled by this.
 4. No candidate is skipped, though. Blocks that share a bucket and are not known to be connected visit each other,
@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from tillwise.llm.chunks import Columns, per_chunk, per_partition, text_chunks, text_of
 from tillwise.llm.hyperminhash import Similarity, Sketch, estimate_jaccard
 from tillwise.llm.near_buckets import shared_buckets
+from tillwise.llm.shared_keys import ids_sharing_a_key
 from tillwise.operators.components import connected_components, named_by_lowest
-from tillwise.operators.joins import lookup_join, salted_join
+from tillwise.operators.joins import lookup_join, measured_bytes, salted_join
 from tillwise.runtime import materialize
 
 # A block holds about this many texts, or fewer if they have more than this many shingles together.
@@ -64,9 +65,10 @@ def near_duplicate_groups(
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     classes = materialize(sketches.where(linkable).groupBy("digest").agg(F.min("id").alias("id")))
     representatives = sketches.join(classes.hint("shuffle_hash"), ["digest", "id"]).drop("digest")
-    buckets = shared_buckets(materialize(representatives), texts, similarity, block_texts)
+    candidates, candidate_texts = _candidates(materialize(representatives), texts, similarity)
+    buckets = shared_buckets(candidates, candidate_texts, similarity, block_texts)
 
-    seats = materialize(texts.join(_seats(buckets, block_texts).hint("shuffle_hash"), "id"))
+    seats = materialize(candidate_texts.join(_seats(buckets, block_texts).hint("shuffle_hash"), "id"))
     within = materialize(_link_tiles(_within_blocks(seats), similarity))
     across = _link_tiles(_across_blocks(seats, within, buckets), similarity)
     components = named_by_lowest(connected_components(within.union(across).select("id", "root").toDF("a", "b")))
@@ -86,6 +88,16 @@ def drop_near_copies(
     return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == dropped[id_col], "left_anti")
 
 
+def _candidates(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """Narrow both tables to the texts that share a band, so that no later step reads the whole corpus."""
+    ids = materialize(ids_sharing_a_key(sketches, "bands", sketches.count() * similarity.n_bands))
+    size = measured_bytes(ids)
+    return [
+        materialize(lookup_join(table, ids, "id", "left_semi", keys_like=sketches, size=size))
+        for table in (sketches, texts)
+    ]
+
+
 def _seats(buckets: DataFrame, block_texts: int) -> DataFrame:
     """Place each candidate in a ``piece`` of its anchor's followers, and each anchor in all of its pieces."""
     weight = F.greatest(F.max("n_shingles"), F.lit(BLOCK_SHINGLES // block_texts))
