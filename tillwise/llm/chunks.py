@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The columns of some result rows, each as a list, a NumPy array or an Arrow array.
 Columns = Sequence[Any]
 
@@ -61,6 +66,7 @@ def per_partition(
         for columns in kernel(batches):
             arrays = [_as_arrow(values, kind) for values, kind in zip(columns, fields.types, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        _release_freed_memory()
 
     return df.mapInArrow(apply, schema)
 
@@ -77,5 +83,28 @@ def per_chunk(df: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema
     return per_partition(df, lambda batches: map(kernel, text_chunks(batches)), schema)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs run inside send Python about one chunk at a time, unless the session chooses its own size.
+
+    Both sides copy a batch into buffers outside the heap, and Spark's default batch of texts is tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold their peak memory while the JVM runs later stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

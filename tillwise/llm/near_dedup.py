@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.chunks import Columns, per_chunk, per_partition, text_chunks, text_of
+from tillwise.llm.chunks import Columns, per_chunk, per_partition, small_batches, text_chunks, text_of
 from tillwise.llm.hyperminhash import Similarity, Sketch, estimate_jaccard
 from tillwise.llm.near_buckets import shared_buckets
 from tillwise.llm.shared_keys import ids_sharing_a_key
@@ -56,7 +56,20 @@ def near_duplicate_groups(
     columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
+    with small_batches(docs.sparkSession):
+        return _groups(texts, similarity, block_texts)
 
+
+def drop_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Keep, unchanged, the rows with the lowest id of each group of :func:`near_duplicate_groups`."""
+    groups = near_duplicate_groups(docs, similarity, id_col, text_col)
+    dropped = groups.where("id <> component_id").select("id").distinct().toDF(id_col)
+    return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == dropped[id_col], "left_anti")
+
+
+def _groups(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     def sketch(chunk: pa.RecordBatch) -> Columns:
         sets, _, bands = zip(*similarity.sketches(chunk["text"]))
         return chunk["id"], map(len, sets), map(xxhash.xxh3_128_digest, sets), bands
@@ -79,15 +92,6 @@ def near_duplicate_groups(
     return salted_join(sketches.drop("bands"), by_digest, ["digest"]).select("id", "n_shingles", component)
 
 
-def drop_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Keep, unchanged, the rows with the lowest id of each group of :func:`near_duplicate_groups`."""
-    groups = near_duplicate_groups(docs, similarity, id_col, text_col)
-    dropped = groups.where("id <> component_id").select("id").distinct().toDF(id_col)
-    return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == dropped[id_col], "left_anti")
-
-
 def _candidates(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """Narrow both tables to the texts that share a band, so that no later step reads the whole corpus."""
     ids = materialize(ids_sharing_a_key(sketches, "bands", sketches.count() * similarity.n_bands))
