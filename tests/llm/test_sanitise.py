@@ -86,6 +86,15 @@ def test_revealing_terms_are_generalised_or_removed(spark, no_broadcast):
     assert [tuple(span) for span in rows[1].spans[:2]] == [("email", 33, 48, "[email]"), ("term", 11, 20, "kow*")]
 
 
+def test_terms_count_however_far_they_stand_from_the_entity(spark):
+    # Made up for the test. The surname is far from the address, then beside it, then only a part of it.
+    filler = prose(1, 100)
+    letters = [f"Okonkwo {filler} okonkwo@example.org", f"{filler} Okonkwo okonkwo@example.org", "okonkwo@example.org"]
+    rows = sanitise(documents(spark, [*letters, *[filler] * 21])).orderBy("doc_id").collect()
+    expected = [f"[removed] {filler} [email]", f"{filler} [removed] [email]", "[email]", *[filler] * 21]
+    assert [row.sanitised for row in rows] == expected
+
+
 def test_odd_rows_overlaps_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "10.0.0.1@example.org", CARD, CARD, prose(1, 30_000) + " +1 (555) 010-9999"]
     ids = [*range(len(ODD_TEXTS)), None, 50, 50, 60]

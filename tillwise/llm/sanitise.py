@@ -9,7 +9,6 @@ too much is replaced by its broader class, or removed if the class too reveals t
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.chunks import Columns, per_chunk, per_text, text_of
@@ -51,13 +50,12 @@ def sanitise(
     classes: Mapping[str, str] | None = None,
     max_disclosure: float = 0.9,
     min_support: int = 2,
-    window: int = 20,
 ) -> DataFrame:
     """Add to every row the ``spans`` that must go from its text, and the ``sanitised`` text.
 
     The entities are all direct identifiers and the ``protected`` words. Terms are runs of letters and digits,
-    whatever their case. A term co-occurs with an entity in a document where it stands within ``window`` terms of
-    it. If it does so in at least ``min_support`` documents and reveals more than the share ``max_disclosure`` of
+    whatever their case. A term co-occurs with an entity in every document that holds both, however far apart.
+    If it does so in at least ``min_support`` documents and reveals more than the share ``max_disclosure`` of
     the entity's information, it goes from the whole of those documents. ``classes`` maps terms to broader ones.
 
     Spans come by kind (the identifiers, ``protected``, ``term``), then by start. Spans of different kinds may
@@ -65,16 +63,16 @@ def sanitise(
     becomes empty. Repeated rows each count and each come back. Columns named like the two new ones are replaced.
     """
     broader = {term.lower(): f"[{name}]" for term, name in (classes or {}).items()}
-    reader = _Reader(frozenset(word.lower() for word in protected), broader, window)
+    reader = _Reader(frozenset(word.lower() for word in protected), broader)
     rows = docs.select(F.struct("*").alias("row"), per_text(reader.holds_entity, "boolean", text_col).alias("exposed"))
     text = text_of(F.col("row")[text_col]).alias("text")
     exposed = materialize(rows.where("exposed").select(F.monotonically_increasing_id().alias("doc"), "row"))
 
-    contexts = per_chunk(exposed.select("doc", text), reader.contexts, "doc long, entity string, term string")
-    contexts = materialize(contexts)
-    terms = per_chunk(docs.select(text_of(text_col).alias("text")), reader.term_counts, "term string, n_term long")
-    risky = _disclosures(contexts, terms, docs.count(), min_support).where(F.col("disclosure") > max_disclosure)
-    revealing = lookup_join(contexts, materialize(risky), ["entity", "term"], "inner")
+    texts = exposed.select("doc", text)
+    entities = _entity_groups(per_chunk(texts, reader.entities, "doc long, entity string"))
+    terms = per_chunk(texts, reader.terms, "doc long, term string")
+    counts = per_chunk(docs.select(text_of(text_col).alias("text")), reader.term_counts, "term string, n_term long")
+    revealing = _revealing(entities, terms, counts, docs.count(), max_disclosure, min_support)
     per_doc = revealing.groupBy("doc").agg(F.collect_set("term").alias("terms")).hint("shuffle_hash")
 
     to_rewrite = exposed.join(per_doc, "doc", "left").select("doc", text, "terms")
@@ -85,17 +83,49 @@ def sanitise(
     return result.select(*others, "spans", "sanitised")
 
 
-def _disclosures(contexts: DataFrame, terms: DataFrame, n_docs: int, min_support: int) -> DataFrame:
-    """Give each pair of entity and term the share of the entity's information that the term reveals."""
-    counts = materialize(contexts.groupBy("entity", "term").count().where(F.col("count") >= min_support))
-    pairs = counts.where("term IS NOT NULL")
-    entities = counts.where("term IS NULL").select("entity", F.col("count").alias("n_entity"))
-    totals = terms.groupBy("term").agg(F.sum("n_term").alias("n_term"))
-    needed = materialize(totals.join(pairs.select("term").distinct().hint("shuffle_hash"), "term"))
-    known = lookup_join(lookup_join(pairs, needed, "term", "inner"), entities, "entity", "inner", keys_like=pairs)
-    information = F.log2(F.lit(n_docs) / F.col("n_entity"))
-    mutual_information = information + F.log2(F.col("count") / F.col("n_term"))
-    return known.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+def _entity_groups(mentions: DataFrame) -> DataFrame:
+    """List each document's groups of entities, with the number ``n_entity`` of documents that hold them.
+
+    Entities that stand in just the same documents are revealed by the same terms, so a list of addresses is paired
+    with its terms only once. A ``group`` is named by a 64-bit hash of its documents.
+    """
+    mentions = materialize(mentions)
+    groups = mentions.groupBy("entity").agg(F.bit_xor(F.xxhash64("doc")).alias("group"), F.count("*").alias("n_entity"))
+    grouped = lookup_join(mentions, materialize(groups), "entity", "inner")
+    return materialize(grouped.select("doc", "group", "n_entity").distinct())
+
+
+def _revealing(
+    entities: DataFrame, terms: DataFrame, counts: DataFrame, n_docs: int, max_disclosure: float, min_support: int
+) -> DataFrame:
+    """List each document's terms that reveal too much of one of its entities.
+
+    A term is not paired with an entity if it is so frequent that even standing in all the entity's documents would
+    not reveal too much. That bounds the pairs and has no effect on the result.
+    """
+
+    def too_much(n_both: Column, n_entity: Column) -> Column:
+        return _disclosure(n_both, F.col("n_term"), n_entity, n_docs) > max_disclosure
+
+    def could_reveal(n_entity: Column) -> Column:
+        return too_much(F.least("n_term", n_entity), n_entity)
+
+    # An entity's documents are counted in whole numbers, so m mentions give fewer than sqrt(2 m) different counts.
+    sizes = F.lit(entities.agg(F.collect_set("n_entity")).first()[0]).cast("array<bigint>")
+    totals = counts.groupBy("term").agg(F.sum("n_term").alias("n_term"))
+    terms = materialize(terms)
+    needed = totals.join(terms.select("term").distinct().hint("shuffle_hash"), "term")
+    rare = lookup_join(terms, materialize(needed.where(F.exists(sizes, could_reveal))), "term", "inner")
+    pairs = materialize(rare.join(entities, "doc").where(could_reveal(F.col("n_entity"))))
+    together = pairs.groupBy("group", "term", "n_entity", "n_term").count().where(F.col("count") >= min_support)
+    risky = materialize(together.where(too_much(F.col("count"), F.col("n_entity"))).select("group", "term"))
+    return lookup_join(pairs, risky, ["group", "term"], "left_semi").select("doc", "term")
+
+
+def _disclosure(n_both: Column, n_term: Column, n_entity: Column, n_docs: int) -> Column:
+    """Return the share of an entity's information that a term reveals, null if the entity carries none."""
+    information = F.log2(F.lit(n_docs) / n_entity)
+    return F.try_divide(information + F.log2(n_both / n_term), information)
 
 
 @dataclass(frozen=True)
@@ -104,7 +134,6 @@ class _Reader:
 
     protected: frozenset[str]
     classes: Mapping[str, str]
-    window: int
 
     def holds_entity(self, texts: pa.Array) -> np.ndarray:
         """Tell which texts mention an entity."""
@@ -116,28 +145,19 @@ class _Reader:
 
     def term_counts(self, chunk: pa.RecordBatch) -> Columns:
         """Count the chunk's documents per term and per class."""
-        words = split_words(_folded(chunk["text"]), NOT_ALPHANUMERIC)
-        classes, docs = self._classes_of(words.vocabulary).dictionary_encode(), row_numbers(words.bounds)
+        names, codes, _ = self._distinct_terms(chunk["text"])
+        return names, np.bincount(codes)
 
-        def documents_with(codes: np.ndarray) -> np.ndarray:
-            return np.bincount(distinct(codes.astype(np.int64) * len(chunk) + docs) // len(chunk))
+    def terms(self, chunk: pa.RecordBatch) -> Columns:
+        """List each document's distinct terms and classes."""
+        names, codes, rows = self._distinct_terms(chunk["text"])
+        return chunk["doc"].take(rows), names.take(codes)
 
-        counts = [documents_with(words.codes), documents_with(classes.indices.to_numpy()[words.codes])]
-        return pa.concat_arrays([words.vocabulary, classes.dictionary]), np.concatenate(counts)
-
-    def contexts(self, chunk: pa.RecordBatch) -> Columns:
-        """List each document's entities, once with no term and once with every term and class near them."""
+    def entities(self, chunk: pa.RecordBatch) -> Columns:
+        """List each document's distinct entities."""
         rows = []
-        for doc, (text, folded) in zip(chunk["doc"].to_pylist(), _with_folded(chunk["text"])):
-            mentions = self._mentions(text, folded)
-            terms = _terms_outside(folded, mentions)
-            pairs = set()
-            for mention in mentions:
-                place = bisect_left(terms, mention.start, key=re.Match.start)
-                near = [term[0] for term in terms[max(place - self.window, 0) : place + self.window]]
-                near += self._classes_of(pa.array(near, pa.string())).to_pylist()
-                pairs.update((doc, f"{mention.kind}:{mention.value}", term) for term in [None, *near])
-            rows += pairs
+        for doc, forms in zip(chunk["doc"].to_pylist(), _with_folded(chunk["text"])):
+            rows += {(doc, f"{mention.kind}:{mention.value}") for mention in self._mentions(*forms)}
         return list(zip(*rows))
 
     def rewrite(self, chunk: pa.RecordBatch) -> Columns:
@@ -155,6 +175,14 @@ class _Reader:
             texts.append(_replace(text, spans))
         return chunk["doc"], found, texts
 
+    def _distinct_terms(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Return all terms and classes, and for each use by a text its place among them and the text's row."""
+        words = split_words(_folded(texts), NOT_ALPHANUMERIC)
+        classes, rows = self._classes_of(words.vocabulary).dictionary_encode(), row_numbers(words.bounds)
+        class_codes = len(words.vocabulary) + classes.indices.to_numpy()[words.codes]
+        uses = [distinct(codes.astype(np.int64) * len(texts) + rows) for codes in (words.codes, class_codes)]
+        return pa.concat_arrays([words.vocabulary, classes.dictionary]), *np.divmod(np.concatenate(uses), len(texts))
+
     def _mentions(self, text: str, folded: str) -> list[Mention]:
         terms = _TERM.finditer(folded) if self.protected else ()
         named = [Mention("protected", *term.span(), term[0]) for term in terms if term[0] in self.protected]
