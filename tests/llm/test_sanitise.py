@@ -1,6 +1,9 @@
 """Sanitisation against plain regular expressions and hand-worked counts. All personal data is made up."""
 
+import math
+import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 
 from hypothesis import given, settings
@@ -65,7 +68,7 @@ def test_the_job_reports_all_identifiers_and_leaves_clean_documents_alone(spark,
 
 def test_revealing_terms_are_generalised_or_removed(spark, no_broadcast):
     # The address and the illness are each in 2 of 16 documents, so each carries 3 bits and a term may reveal 2.7.
-    # "write" is in 3 documents and reveals 2.4. The stem of "Kowalczyk" and the towns are in others too; "zyx*" isn't.
+    # "write" is in 3 documents and reveals 2.2. The stem of "Kowalczyk" and the towns are in others too; "zyx*" isn't.
     texts = [
         "Write to “Kowalczyk” in Oakvale, ann@example.org, zyxel",
         "🙂 write to KOWALCZYK in oakvale: Ann@example.org zyxel once",
@@ -95,6 +98,36 @@ def test_terms_count_however_far_they_stand_from_the_entity(spark):
     assert [row.sanitised for row in rows] == expected
 
 
+def test_an_entity_in_one_document_is_scored_too(spark):
+    # Made up for the test. The address carries 6.6 bits, of which the surname reveals 6.1 and "write" 1.6.
+    texts = ["write to Okonkwo at ann@example.org", *["write to us", "at home", "to and at"] * 33]
+    rows = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.sanitised for row in rows] == ["write to [removed] at [email]", *texts[1:]]
+
+
+def test_the_terms_are_those_found_by_scoring_every_pair(spark):
+    # Made up for the test: words of any frequency, and addresses that stand in one or several documents.
+    draw, words = random.Random(1), prose(1, 400).split()
+    terms = [draw.choices(words, [1 / rank for rank in range(1, 401)], k=12) for _ in range(200)]
+    entities = [[f"u{draw.randrange(90)}@example.org" for _ in range(doc % 3)] for doc in range(200)]
+    holders = defaultdict(set)
+    for doc in range(200):
+        terms[doc] += [f"owner{entity.split('@')[0]}" for entity in entities[doc] if draw.random() < 0.8]
+        for name in terms[doc] + entities[doc]:
+            holders[name].add(doc)
+
+    def reveals(term, entity):
+        prior = len(holders[entity]) / 200
+        given_term = (len(holders[term] & holders[entity]) + prior / 2) / (len(holders[term]) + 1 / 2)
+        return math.log(given_term / prior) > -0.9 * math.log(prior)
+
+    expected = [[term for term in own if any(reveals(term, e) for e in held)] for own, held in zip(terms, entities)]
+    texts = [" ".join(own + held) for own, held in zip(terms, entities)]
+    rows = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[row.text[span.start : span.end] for span in row.spans if span.kind == "term"] for row in rows] == expected
+    assert any(expected)
+
+
 def test_odd_rows_overlaps_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "10.0.0.1@example.org", CARD, CARD, prose(1, 30_000) + " +1 (555) 010-9999"]
     ids = [*range(len(ODD_TEXTS)), None, 50, 50, 60]

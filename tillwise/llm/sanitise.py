@@ -31,6 +31,9 @@ REMOVED = "[removed]"
 # Without a listed class, a term is generalised to this many of its first letters.
 _STEM_LETTERS = 3
 
+# Each term is taken to stand in this many further documents, which hold an entity as often as the corpus does.
+_PRIOR_DOCUMENTS = 0.5
+
 _TERM = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
 
 
@@ -49,14 +52,13 @@ def sanitise(
     protected: Collection[str] = (),
     classes: Mapping[str, str] | None = None,
     max_disclosure: float = 0.9,
-    min_support: int = 2,
 ) -> DataFrame:
     """Add to every row the ``spans`` that must go from its text, and the ``sanitised`` text.
 
     The entities are all direct identifiers and the ``protected`` words. Terms are runs of letters and digits,
     whatever their case. A term co-occurs with an entity in every document that holds both, however far apart.
-    If it does so in at least ``min_support`` documents and reveals more than the share ``max_disclosure`` of
-    the entity's information, it goes from the whole of those documents. ``classes`` maps terms to broader ones.
+    If it reveals more than the share ``max_disclosure`` of the entity's information, it goes from the whole of
+    those documents, even if there is only one. ``classes`` maps terms to broader ones.
 
     Spans come by kind (the identifiers, ``protected``, ``term``), then by start. Spans of different kinds may
     overlap; the text then gets the replacement of the first. A text without an entity stays as it is, and null
@@ -72,7 +74,7 @@ def sanitise(
     entities = _entity_groups(per_chunk(texts, reader.entities, "doc long, entity string"))
     terms = per_chunk(texts, reader.terms, "doc long, term string")
     counts = per_chunk(docs.select(text_of(text_col).alias("text")), reader.term_counts, "term string, n_term long")
-    revealing = _revealing(entities, terms, counts, docs.count(), max_disclosure, min_support)
+    revealing = _revealing(entities, terms, counts, docs.count(), max_disclosure)
     per_doc = revealing.groupBy("doc").agg(F.collect_set("term").alias("terms")).hint("shuffle_hash")
 
     to_rewrite = exposed.join(per_doc, "doc", "left").select("doc", text, "terms")
@@ -96,7 +98,7 @@ def _entity_groups(mentions: DataFrame) -> DataFrame:
 
 
 def _revealing(
-    entities: DataFrame, terms: DataFrame, counts: DataFrame, n_docs: int, max_disclosure: float, min_support: int
+    entities: DataFrame, terms: DataFrame, counts: DataFrame, n_docs: int, max_disclosure: float
 ) -> DataFrame:
     """List each document's terms that reveal too much of one of its entities.
 
@@ -117,15 +119,19 @@ def _revealing(
     needed = totals.join(terms.select("term").distinct().hint("shuffle_hash"), "term")
     rare = lookup_join(terms, materialize(needed.where(F.exists(sizes, could_reveal))), "term", "inner")
     pairs = materialize(rare.join(entities, "doc").where(could_reveal(F.col("n_entity"))))
-    together = pairs.groupBy("group", "term", "n_entity", "n_term").count().where(F.col("count") >= min_support)
+    together = pairs.groupBy("group", "term", "n_entity", "n_term").count()
     risky = materialize(together.where(too_much(F.col("count"), F.col("n_entity"))).select("group", "term"))
     return lookup_join(pairs, risky, ["group", "term"], "left_semi").select("doc", "term")
 
 
 def _disclosure(n_both: Column, n_term: Column, n_entity: Column, n_docs: int) -> Column:
-    """Return the share of an entity's information that a term reveals, null if the entity carries none."""
-    information = F.log2(F.lit(n_docs) / n_entity)
-    return F.try_divide(information + F.log2(n_both / n_term), information)
+    """Return the share of an entity's information that a term reveals, null if the entity carries none.
+
+    The estimate is smoothed, because among a few dozen documents even ordinary words occur only once.
+    """
+    prior = n_entity / n_docs
+    given_term = (n_both + _PRIOR_DOCUMENTS * prior) / (n_term + _PRIOR_DOCUMENTS)
+    return F.try_divide(F.log2(given_term / prior), -F.log2(prior))
 
 
 @dataclass(frozen=True)
