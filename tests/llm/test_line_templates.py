@@ -51,6 +51,20 @@ def test_variable_fields_are_generalised_and_prose_in_the_same_leaf_stays(spark,
     assert_rows(result.select("text", "dropped_lines"), [(body, [0, 5]) for body in bodies])
 
 
+@pytest.mark.parametrize("n_lines", [170_000, 1_000_000], ids=["leaf in a task", "leaf by shuffle"])
+def test_rare_templates_are_found_in_a_crowded_leaf(spark, n_lines):
+    # A log made up for the test. All lines share a leaf, and 20 templates have 8 lines each.
+    letters = str.maketrans("0123456789", "abcdefghij")
+
+    def line(*fields):
+        return "2024-05-01 10:00 " + " ".join(map(str, fields)).translate(letters)
+
+    rare = [line(f"job{n // 8}", f"run{n // 8}", f"by{n // 8}", f"user{n}") for n in range(160)]
+    others = ["\n".join(line(n, n, n, n) for n in range(first, n_lines, 500)) for first in range(500)]
+    result = drop_recurring_lines(documents(spark, [*rare, *others])).where("size(dropped_lines) > 0")
+    assert_rows(result.select("doc_id", "dropped_lines"), [(doc_id, [0]) for doc_id in range(160)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "own\n" * 20_000, "same row", "same row", "shared", "shared\r\nrest"]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.chunks import Columns, per_chunk, per_partition, per_text, row_key, text_of
+from tillwise.llm.chunks import Columns, per_chunk, per_partition, per_text, row_key, text_chunks, text_of
 from tillwise.llm.words import as_lists, bounds_of, ranges, row_numbers, row_sums, scramble, split_words
 from tillwise.operators.joins import lookup_join
 from tillwise.runtime import materialize
@@ -29,6 +29,7 @@ from tillwise.runtime import materialize
 LEAF_TOKENS = 2**20
 
 _LINES = "array<struct<number: int, leaf: long, line: long, n_tokens: int>>"
+_FIELDS = "leaf long, line long, fields array<long>"
 _GENERALISED = "line long, template long"
 _WILDCARD = np.uint64(0)
 
@@ -60,11 +61,12 @@ def drop_recurring_lines(
     sizes = lines.groupBy("leaf").agg(F.sum("n_tokens").alias("n_tokens"))
     large = materialize(sizes.where(F.col("n_tokens") > leaf_tokens).select("leaf"))
     texts = docs.select(text_of(text_col).alias("text"))
-    leaves = per_chunk(texts, tree.distinct_lines, "leaf long, line long, fields array<short>")
+    leaves = per_chunk(texts, tree.distinct_lines, "leaf long, line long, text string")
     small = lookup_join(leaves, large, "leaf", "left_anti", keys_like=lines).repartition("leaf")
     generalised = per_partition(small.sortWithinPartitions("leaf"), tree.mine_leaves, _GENERALISED)
     if not large.isEmpty():
-        counted = _with_supports(lookup_join(leaves, large, "leaf", "left_semi", keys_like=lines))
+        crowded = lookup_join(leaves, large, "leaf", "left_semi", keys_like=lines)
+        counted = _with_supports(per_chunk(crowded, lambda chunk: tree.with_fields(chunk).columns, _FIELDS))
         generalised = generalised.union(per_partition(counted, tree.mine_counted, _GENERALISED))
 
     known = lookup_join(lines.select("doc", "number", "line"), materialize(generalised), "line")
@@ -104,8 +106,8 @@ def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
 class _ParseTree:
     """What tasks do with lines. A leaf is named by the hash of its path, and a line by that of its masked tokens.
 
-    The fields after the leading tokens travel as 16-bit hashes. Two different ones are confused once in 65,536
-    times, which can only merge lines that nearly share a template anyway.
+    The fields after the leading tokens are compared by 64-bit hashes, since a crowded leaf would fill up a smaller
+    range. A line travels to its leaf as text, which is shorter than those hashes.
     """
 
     leading_tokens: int
@@ -113,18 +115,25 @@ class _ParseTree:
 
     def lines_of(self, texts: pa.Array) -> pa.Array:
         """Describe the lines of each text that are not blank."""
-        lines, bounds = self._parse(texts)
-        return as_lists(lines.drop_columns("fields").to_struct_array(), bounds)
+        lines, bounds = self._parse(texts, "number", "leaf", "line", "n_tokens")
+        return as_lists(lines.to_struct_array(), bounds)
 
     def distinct_lines(self, chunk: pa.RecordBatch) -> Columns:
-        """List the chunk's distinct lines with their fields."""
-        return _distinct(self._parse(chunk["text"])[0]).select(["leaf", "line", "fields"]).columns
+        """List the chunk's distinct lines with their texts."""
+        return _distinct(self._parse(chunk["text"], "leaf", "line", "text")[0]).columns
+
+    def with_fields(self, lines: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace the text of each line by its fields."""
+        return self._parse(lines["text"], "leaf", "line", "fields")[0]
 
     def mine_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Find the templates of lines that come sorted by leaf."""
         for lines in _whole_leaves(batches):
             _, leaves, sizes = np.unique(lines["leaf"].to_numpy(), return_inverse=True, return_counts=True)
-            lines = lines.filter(sizes[leaves] > 1)
+            parsed = [self.with_fields(chunk) for chunk in text_chunks([lines.filter(sizes[leaves] > 1)])]
+            if not parsed:
+                continue
+            lines = pa.concat_batches(parsed)
             fields, bounds = _field_keys(lines)
             _, found, counts = np.unique(fields, return_inverse=True, return_counts=True)
             yield self._generalise(lines, fields, bounds, counts[found])
@@ -134,7 +143,7 @@ class _ParseTree:
         for lines in batches:
             yield self._generalise(lines, *_field_keys(lines), lines["supports"].flatten().to_numpy())
 
-    def _parse(self, texts: pa.Array) -> tuple[pa.RecordBatch, np.ndarray]:
+    def _parse(self, texts: pa.Array, *columns: str) -> tuple[pa.RecordBatch, np.ndarray]:
         split = pc.split_pattern(texts, "\n")
         text_bounds, words = split.offsets.to_numpy(), split_words(split.flatten())
         sizes, owners = np.diff(words.bounds), row_numbers(words.bounds)
@@ -150,9 +159,10 @@ class _ParseTree:
             "leaf": leaves.view(np.int64),
             "line": row_sums(tokens, words.bounds).view(np.int64),
             "n_tokens": sizes,
-            "fields": as_lists(tokens[~leading].astype(np.int16), bounds_of(sizes - n_leading)),
+            "fields": as_lists(tokens[~leading].view(np.int64), bounds_of(sizes - n_leading)),
+            "text": split.flatten(),
         })
-        return lines.filter(sizes > 0), bounds_of(row_sums(sizes > 0, text_bounds))
+        return lines.select(columns).filter(sizes > 0), bounds_of(row_sums(sizes > 0, text_bounds))
 
     def _generalise(
         self, lines: pa.RecordBatch, fields: np.ndarray, bounds: np.ndarray, supports: np.ndarray
@@ -172,10 +182,10 @@ def _distinct(lines: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _field_keys(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every field together with its leaf and its place. Also returns the lines' bounds."""
+    """Hash every field, which already holds its place, together with its leaf. Also returns the lines' bounds."""
     sizes = pc.list_value_length(lines["fields"]).to_numpy()
-    placed = (ranges(np.zeros(len(lines), int), sizes) << 16) + lines["fields"].flatten().to_numpy()
-    return scramble((np.repeat(lines["leaf"].to_numpy(), sizes) + placed).view(np.uint64)), bounds_of(sizes)
+    keys = np.repeat(lines["leaf"].to_numpy(), sizes) + lines["fields"].flatten().to_numpy()
+    return scramble(keys.view(np.uint64)), bounds_of(sizes)
 
 
 def _whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
