@@ -32,8 +32,14 @@ def brute_force(texts, min_documents):
     for doc, found in lines.items():
         for line in filter(None, found):
             users[templates[line]].add(doc)
-    for doc, text in texts.items():
-        dropped = [number for number, line in enumerate(lines[doc]) if len(users[templates[line]]) >= min_documents]
+    seen = set()
+    for doc, text in sorted(texts.items()):
+        dropped = []
+        for number, line in enumerate(lines[doc]):
+            repeated_passage = len(line) > 50 and templates[line] in seen
+            if len(users[templates[line]]) >= (2 if repeated_passage else min_documents):
+                dropped.append(number)
+            seen.add(templates[line])
         yield doc, "\n".join(line for number, line in enumerate(text.split("\n")) if number not in dropped), dropped
 
 
@@ -65,6 +71,13 @@ def test_rare_templates_are_found_in_a_crowded_leaf(spark, n_lines):
     assert_rows(result.select("doc_id", "dropped_lines"), [(doc_id, [0]) for doc_id in range(160)])
 
 
+def test_a_long_line_in_few_documents_stays_only_once(spark, no_broadcast):
+    passage, short, own, frequent = prose(1, 51), prose(2, 50), prose(3, 60), prose(4, 60)
+    texts = [f"{short}\n{passage}", f"{passage}\n{short}\n{passage}", f"{own}\n{own}", *[frequent] * 5]
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], short, texts[2], *[""] * 5]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "own\n" * 20_000, "same row", "same row", "shared", "shared\r\nrest"]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)))

@@ -42,12 +42,16 @@ def drop_recurring_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     leaf_tokens: int = LEAF_TOKENS,
+    passage_tokens: int = 50,
 ) -> DataFrame:
     """Remove from every text the lines whose template is found in at least ``min_documents`` documents.
 
+    A line of over ``passage_tokens`` tokens recurs from two documents on. In fewer than ``min_documents`` it is a
+    copied passage rather than boilerplate, so its first occurrence in the document with the lowest id stays.
+
     Lines end at a line feed and tokens at ASCII white space. Of the tokens after the leading ones, at least the
     share ``similarity`` stay fixed. A line whose tokens all hold digits only matches itself. Blank lines stay, and
-    so does a line that repeats within few documents. Every row comes back, with the numbers of its
+    so does a shorter line that repeats within few documents. Every row comes back, with the numbers of its
     ``dropped_lines`` from 0, which replace a column of that name. A null text becomes empty. Rows with the same id
     and text count as one document; null ids need no care.
     """
@@ -55,8 +59,9 @@ def drop_recurring_lines(
         raise ValueError("The similarity must be above 0 and at most 1.")
     tree = _ParseTree(leading_tokens, similarity)
     doc = F.xxhash64(row_key(id_col, text_col)).alias("doc")
-    parsed = materialize(docs.select(doc, per_text(tree.lines_of, _LINES, text_col).alias("lines")))
-    lines = parsed.select("doc", F.inline("lines"))
+    described = per_text(tree.lines_of, _LINES, text_col).alias("lines")
+    parsed = materialize(docs.select(F.col(id_col).alias("id"), doc, described))
+    lines = parsed.select("id", "doc", F.inline("lines"))
 
     sizes = lines.groupBy("leaf").agg(F.sum("n_tokens").alias("n_tokens"))
     large = materialize(sizes.where(F.col("n_tokens") > leaf_tokens).select("leaf"))
@@ -69,11 +74,10 @@ def drop_recurring_lines(
         counted = _with_supports(per_chunk(crowded, lambda chunk: tree.with_fields(chunk).columns, _FIELDS))
         generalised = generalised.union(per_partition(counted, tree.mine_counted, _GENERALISED))
 
-    known = lookup_join(lines.select("doc", "number", "line"), materialize(generalised), "line")
-    uses = known.select("doc", "number", F.coalesce("template", "line").alias("template"))
-    spread = uses.groupBy("template").agg(F.count_distinct("doc").alias("n_documents"))
-    recurring = materialize(spread.where(F.col("n_documents") >= min_documents).select("template"))
-    dropped = lookup_join(uses, recurring, "template", "left_semi")
+    is_passage = (F.col("n_tokens") > passage_tokens).alias("is_passage")
+    known = lookup_join(lines.select("id", "doc", "number", "line", is_passage), materialize(generalised), "line")
+    uses = known.select("id", "doc", "number", "is_passage", F.coalesce("template", "line").alias("template"))
+    dropped = _recurring_uses(uses, min_documents)
     per_doc = dropped.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
     rows = docs.select(doc, F.struct("*").alias("row")).join(per_doc.hint("shuffle_hash"), "doc", "left")
@@ -84,6 +88,17 @@ def drop_recurring_lines(
     return rows.select(*columns, numbers.alias("dropped_lines"))
 
 
+def _recurring_uses(uses: DataFrame, min_documents: int) -> DataFrame:
+    """Return all uses of the frequent templates, and all but the first of the passages that documents share."""
+    place = F.struct("id", "doc", "number")
+    first = F.min(F.when(F.col("is_passage"), place)).alias("first")
+    spread = uses.groupBy("template").agg(F.count_distinct("doc").alias("n_documents"), first)
+    frequent = F.col("n_documents") >= min_documents
+    copied = (F.col("n_documents") > 1) & F.col("first").isNotNull()
+    recurring = spread.where(frequent | copied).select("template", F.when(~frequent, F.col("first")).alias("kept"))
+    return lookup_join(uses, materialize(recurring), "template", "inner").where(~place.eqNullSafe(F.col("kept")))
+
+
 def _with_supports(lines: DataFrame) -> DataFrame:
     """Count the ``supports`` of the lines' fields without gathering any leaf."""
     fields = materialize(lines.distinct()).select("leaf", "line", F.posexplode("fields").alias("place", "field"))
