@@ -50,6 +50,24 @@ def test_the_story_is_found_in_other_layouts(page):
     assert main_text(page) == f"A title\n{FIRST}\nShort.\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form>{MENU}<article>{STORY}<div class=ad>Buy</div></article><footer>{FIRST}</footer></form>",
+        f"<div>Site</div><div class='content-sidebar-wrap'><article>{STORY}</article><aside>{FIRST}</aside></div>",
+        f"<form><div class='content-sidebar-wrap'><div>{STORY}</div><div class=sidebar>{FIRST}</div></div></form>",
+        f"<article>Read next</article>{MENU}<div>{STORY}</div>",
+    ],
+    ids=["page-wide form", "wrapper class", "two wrappers", "teaser"],
+)
+def test_dense_text_outweighs_misleading_marks(page):
+    assert main_text(page) == f"A title\n{FIRST}\nShort.\n{SECOND}"
+
+
+def test_sparse_furniture_alone_gives_no_text():
+    assert main_text("<div class=ad>Buy our shoes</div><article></article><footer>Imprint and contact</footer>") == ""
+
+
 def test_inline_markup_references_and_white_space():
     page = "<p> Fish&nbsp;&amp;\n <a href=x>ch</a><b>ips</b> &lt;p&gt; &#233;&#x1F642; &#" + "0" * 5_000 + "65; </p>"
     assert main_text(page) == "Fish & chips <p> é🙂 A"

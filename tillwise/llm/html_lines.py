@@ -59,9 +59,9 @@ class Line(NamedTuple):
     element: Element
 
     @property
-    def is_furniture(self) -> bool:
-        """Tell whether the page marks this line as something other than its article."""
-        return self.element.furniture or (self.element.in_header and self.element.block not in _HEADINGS)
+    def is_byline(self) -> bool:
+        """Tell whether the line stands in an article's own header without being a heading."""
+        return self.element.in_header and self.element.block not in _HEADINGS
 
     @property
     def is_menu_item(self) -> bool:
@@ -78,6 +78,14 @@ class Container:
     stop: int | None = None
 
 
+@dataclass(eq=False)
+class Mark:
+    """A block that the page marks as furniture, the ``depth``-th such block from the outside."""
+
+    parent: Mark | None
+    depth: int
+
+
 class Element(NamedTuple):
     """An open element, and what holds for all that is inside it. ``article`` is the outermost one around it."""
 
@@ -87,7 +95,7 @@ class Element(NamedTuple):
     main: Container | None = None
     article: Container | None = None
     unseen: bool = False
-    furniture: bool = False
+    mark: Mark | None = None
     in_header: bool = False
     linked: bool = False
 
@@ -146,6 +154,9 @@ class _LineParser(HTMLParser):
         hidden = "hidden" in attrs or bool(attrs.get("style") and _HIDING_STYLE.search(attrs["style"]))
         inline_furniture = bool(marks) and tag not in _BLOCKS and parent.block != "pre"
         container = Container(parent.container, len(self.lines)) if tag in _CONTAINERS else parent.container
+        mark = None if is_main else parent.mark
+        if marks and tag in _BLOCKS and not own_header:
+            mark = Mark(mark, mark.depth + 1 if mark else 1)
         return Element(
             tag,
             tag if tag in _BLOCKS else parent.block,
@@ -153,7 +164,7 @@ class _LineParser(HTMLParser):
             parent.main or (container if is_main else None),
             parent.article or (container if is_article else None),
             unseen=parent.unseen or hidden or tag in _UNSEEN or inline_furniture,
-            furniture=not is_main and (parent.furniture or (bool(marks) and tag in _BLOCKS and not own_header)),
+            mark=mark,
             in_header=parent.in_header or (own_header and tag in _BLOCKS),
             linked=parent.linked or (tag == "a" and "href" in attrs),
         )

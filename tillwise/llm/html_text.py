@@ -2,12 +2,15 @@
 
 Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering sets the threshold between
 dense and sparse lines. The dense lines select the content region: the article or container that they stand in. So
-titles and short paragraphs stay with their article. Links, and whatever the page itself marks as furniture or
-puts outside its article, count as markup instead of text.
+titles and short paragraphs stay with their article. Links count as markup instead of text.
+
+Before that, the ratios choose the part of the page to look in, with the page's own marks as weights. So dense text
+is found inside a wrapper that is named like furniture, and outside an ``article`` that is only a teaser.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,6 +23,12 @@ from tillwise.llm.html_lines import Container, Line, read_lines
 # The deviation of the Gaussian, in lines.
 SMOOTHING = 1.0
 
+# What is left of a ratio for each furniture block around its line, and for standing outside the main part or article.
+_MARK_WEIGHT = 0.1
+
+# About the ratio of a paragraph of two sentences. Furniture with less, and without an article, wraps no content.
+_PARAGRAPH_RATIO = 100
+
 
 def extract_main_text(
     pages: DataFrame, html_col: str = "html", name: str = "text", smoothing: float = SMOOTHING
@@ -27,7 +36,7 @@ def extract_main_text(
     """Add to every row the main text of its whole page, replacing a column called ``name``.
 
     Blocks come in page order, one per line. Broken markup is tolerated, and text without markup is one block. A null
-    or empty page, or one with nothing but furniture, gives the empty text. Rows are independent, repeated ones too.
+    or empty page, or one with only sparse furniture, gives the empty text. Rows are independent, repeated ones too.
     """
 
     def extract(htmls: pa.Array) -> list[str]:
@@ -39,10 +48,11 @@ def extract_main_text(
 def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     """Return the lines of the page's content regions."""
     lines = read_lines(html)
-    eligible = _eligible(lines)
+    ratios = np.array([max(len(line.text) - line.n_linked, 1) / max(line.n_tags, 1) for line in lines])
+    eligible = _eligible(lines, ratios)
     if not eligible.any():
         return ""
-    ratios = eligible * np.array([max(len(line.text) - line.n_linked, 1) / max(line.n_tags, 1) for line in lines])
+    ratios *= eligible
     smoothed = gaussian_smooth(ratios, smoothing)
     # A line must be dense itself as well as among its neighbours, or an advert beside a long paragraph would pass.
     density = np.minimum(ratios, smoothed)
@@ -75,13 +85,44 @@ def two_means_threshold(values: np.ndarray) -> float:
     return float(np.expm1((low[cut] + high[cut]) / 2))
 
 
-def _eligible(lines: Sequence[Line]) -> np.ndarray:
-    """Tell which lines can be content. If a page declares its main part or its article, the others cannot."""
-    eligible = [not (line.is_furniture or line.is_menu_item) for line in lines]
-    for declared in ([line.element.main for line in lines], [line.element.article for line in lines]):
-        inside = [allowed and container is not None for allowed, container in zip(eligible, declared)]
-        eligible = inside if any(inside) else eligible
-    return np.array(eligible, bool)
+def _eligible(lines: Sequence[Line], ratios: np.ndarray) -> np.ndarray:
+    """Tell which lines can be content, judging by the part of the page whose weighted ratios add up to the most.
+
+    Marked blocks around that part are wrappers, not furniture. A main part or an article counts if it holds that part.
+    """
+    eligible = np.array([not (line.is_byline or line.is_menu_item) for line in lines], bool)
+    marks = [line.element.mark for line in lines]
+    depths = np.array([mark.depth if mark else 0 for mark in marks], int)
+    in_main = np.array([line.element.main is not None for line in lines], bool)
+    in_article = np.array([line.element.article is not None for line in lines], bool)
+
+    parts, sums = list(zip(marks, in_main.tolist(), in_article.tolist())), Counter()
+    for part, ratio in zip(parts, (eligible * ratios).tolist()):
+        sums[part] += ratio
+    totals = np.array([sums[part] for part in parts])
+    candidates = np.flatnonzero(eligible & ((depths == 0) | in_article | (totals >= _PARAGRAPH_RATIO)))
+    if not len(candidates):
+        return np.zeros(len(lines), bool)
+    n_marks = _marks_against(depths[candidates], in_main[candidates], in_article[candidates])
+    best = candidates[(np.log(totals[candidates]) + n_marks * np.log(_MARK_WEIGHT)).argmax()]
+
+    wrappers, mark = {None}, marks[best]
+    while mark:
+        wrappers.add(mark)
+        mark = mark.parent
+    eligible &= [mark in wrappers for mark in marks]
+    return eligible & (in_main | ~in_main[best]) & (in_article | ~in_article[best])
+
+
+def _marks_against(depths: np.ndarray, in_main: np.ndarray, in_article: np.ndarray) -> np.ndarray:
+    """Count the furniture blocks around each line, plus one each for missing the least marked main part and article."""
+    n_marks, favoured = depths.copy(), np.ones(len(depths), bool)
+    for declared in (in_main, in_article):
+        if (inside := favoured & declared).any():
+            least = depths[inside].min()
+            favoured = inside & (depths == least)
+            n_marks += ~favoured & (depths >= least)
+    return n_marks
 
 
 def _regions(dense: Sequence[Line]) -> set[Container]:
