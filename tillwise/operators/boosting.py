@@ -1,35 +1,52 @@
-"""Gradient-boosted regression trees, trained by MLlib on every row and its exact features."""
+"""Gradient-boosted regression trees, trained by MLlib on every row.
+
+A tree sees of a row only between which of its possible splits each feature lies. Rows that agree in all these bins
+share a leaf in every tree, and under squared loss their number and mean label decide every split and leaf value.
+So the hundreds of passes of a large fit read one weighted row per combination of bins, and grow the same trees.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SEED
 from tillwise.functions.vectors import to_vector
+from tillwise.operators.bins import fit_bins
 from tillwise.operators.learning import MAX_BINS, laid_out
+from tillwise.runtime import materialize
 
 TREES = 150
 DEPTH = 3
 LEARNING_RATE = 0.1
 
+# Up to this many rows MLlib finds the same bins by itself, and too few rows share them to repay the merging.
+MERGE_ABOVE_ROWS = MAX_BINS**2
+
 _MAGNITUDES_PER_E_FOLD = 4
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees over ``features``. ``trees`` is saved and loaded like any MLlib model."""
+    """Fitted trees over ``features``, or over their ``bins`` if given. Both are saved like any MLlib model."""
 
     features: Sequence[str]
     trees: GBTRegressionModel
+    bins: Bucketizer | None = None
 
     def score(self, df: DataFrame, name: str = "predicted_ltv") -> DataFrame:
         """Add the unclipped prediction."""
-        scored = self.trees.transform(df.withColumn("_inputs", to_vector(_inputs(self.features))))
+        inputs = _inputs(self.features)
+        rows, columns = df.withColumns(inputs), list(inputs)
+        if self.bins:
+            rows, columns = self.bins.transform(rows), self.bins.getOutputCols()
+        scored = self.trees.transform(rows.withColumn("_inputs", to_vector(columns)))
         return scored.select(*df.columns, F.col("_boosted").alias(name, metadata={}))
 
 
@@ -37,8 +54,9 @@ def fit_boosted(
     df: DataFrame, features: Sequence[str], label: str, seed: int = SEED, trees: int = TREES, depth: int = DEPTH
 ) -> BoostedModel:
     """Fit ``label`` under squared loss on all rows of ``df``."""
-    rows = laid_out(df.select(*features, label))
-    if rows.isEmpty():
+    rows, inputs = materialize(df.select(*features, label)), _inputs(features)
+    count = rows.count()
+    if not count:
         raise ValueError(f"There are no customers to learn {label} from.")
     estimator = GBTRegressor(
         featuresCol="_inputs",
@@ -52,12 +70,29 @@ def fit_boosted(
         maxBins=MAX_BINS,
         seed=seed,
     )
-    return BoostedModel(features, estimator.fit(rows.withColumn("_inputs", to_vector(_inputs(features)))))
+    if count <= MERGE_ABOVE_ROWS:
+        return BoostedModel(features, estimator.fit(laid_out(rows).withColumn("_inputs", to_vector(inputs.values()))))
+    rows = rows.withColumns(inputs)
+    bins = fit_bins(rows, list(inputs), MAX_BINS)
+    keys = bins.getOutputCols()
+    merged = laid_out(_merged(bins.transform(rows), keys, label), *keys)
+    # MLlib looks for splits in maxBins squared rows only. It has to meet every bin, and cannot split inside one.
+    estimator.setParams(weightCol="_rows", maxBins=max(MAX_BINS, math.isqrt(merged.count()) + 1))
+    return BoostedModel(features, estimator.fit(merged.withColumn("_inputs", to_vector(keys))), bins)
 
 
-def _inputs(features: Sequence[str]) -> list[Column]:
-    """List the features, and their orders of magnitude as further places to split them.
+def _inputs(features: Sequence[str]) -> dict[str, Column]:
+    """Name the features, and their orders of magnitude as further places to split them.
 
     MLlib only tries splits at quantiles. Those never part the few largest accounts, which differ the most.
     """
-    return [*map(F.col, features), *[F.rint(F.asinh(feature) * _MAGNITUDES_PER_E_FOLD) for feature in features]]
+    inputs = [*map(F.col, features), *[F.rint(F.asinh(feature) * _MAGNITUDES_PER_E_FOLD) for feature in features]]
+    return {f"_input_{index}": column.cast("double") for index, column in enumerate(inputs)}
+
+
+def _merged(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Count the rows with equal ``keys`` and average their label. A null label stays null, for MLlib to refuse."""
+    # A sum of decimals doesn't depend on the order of the rows, which keeps the fit repeatable.
+    mean = F.sum(F.col(label).cast("decimal(38, 15)")).cast("double") / F.count("*")
+    known = F.every(F.col(label).isNotNull())
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.when(known, mean).alias(label))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,9 @@ from tillwise.sources.tables import SPEND_MODEL, InputError
 
 _BOOSTED_FOLDER = "ltv_boosted_model"
 
+# Inside the trees' folder, so that new trees are never read with the bins of earlier ones.
+_BINS_FOLDER = f"{_BOOSTED_FOLDER}/bins"
+
 # The winner has a folder of its own, which no other job writes to.
 _WINNER_FOLDER = "ltv_best_model"
 
@@ -24,13 +28,16 @@ def save_spend_model(spark: SparkSession, model: SpendModel, folder: str) -> Non
         SPEND_MODEL.write(model.to_table(spark), folder)
     else:
         model.trees.write().overwrite().save(f"{folder}/{_BOOSTED_FOLDER}")
+        if model.bins:
+            model.bins.save(f"{folder}/{_BINS_FOLDER}")
 
 
 def load_spend_model(spark: SparkSession, folder: str, kind: str = LINEAR) -> SpendModel:
     """Load the saved model of the named kind."""
     if kind == LINEAR:
         return LinearModel.from_table(SPEND_MODEL.read(spark, folder))
-    return BoostedModel(SPEND_FEATURES, GBTRegressionModel.load(f"{folder}/{_BOOSTED_FOLDER}"))
+    bins = Bucketizer.load(f"{folder}/{_BINS_FOLDER}") if files.exists(spark, f"{folder}/{_BINS_FOLDER}") else None
+    return BoostedModel(SPEND_FEATURES, GBTRegressionModel.load(f"{folder}/{_BOOSTED_FOLDER}"), bins)
 
 
 def save_winner(spark: SparkSession, name: str, model: SpendModel, folder: str) -> None:
