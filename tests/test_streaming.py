@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import shop
 from tests.support import assert_matches_sql, assert_rows, by_customer, count_checked_records, query, session_settings
@@ -105,6 +106,30 @@ def test_a_restart_with_a_later_date_moves_every_customer(spark, odd_dir, out_di
     assert_matches_sql(job(spark, odd_dir, out_dir=out_dir), sql, odd_dir)
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_batch_with_odd_events_updates_each_customer_once(spark, tmp_path, monkeypatch, broadcast_threshold):
+    updates, stop = [], StreamingQuery.stop
+
+    def count_and_stop(stream):
+        states = [state for progress in stream.recentProgress for state in progress.stateOperators]
+        updates.extend(state.numRowsUpdated for state in states if state.operatorName == "stateStoreSave")
+        stop(stream)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_and_stop)
+    history = [shop.line(1, "2020-09-01"), shop.line(3, "2020-09-01"), shop.line(None, "2020-09-01")]
+    events = [
+        *[shop.event(1, "2020-12-14", 1, "2020-12-14")] * 2,
+        shop.event(2, "2020-12-14", 1, "2020-12-14", shop.NAN, ""),
+        shop.event(3, "2020-12-15", 2, "2020-12-15", None, None),
+        shop.event(4, "2020-12-15", None, "2020-12-15"),
+    ]
+    model = shop.spend_centroids({4: 0.0, 9: 20.0})
+    folder = shop.write(tmp_path, {PURCHASES: history, FEED: events, CENTROIDS: model})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        assert_rows(stream_segments(spark, folder), [(1, 1, 3, 20.0, 2, 10.0, 9), (2, 0, 1, 0.0, 0, 0.0, 4)])
+    assert sum(updates) == 2
+
+
 def test_late_events_are_set_aside_once_each(spark, odd_dir, out_dir):
     stream_segment_daily_spend(spark, odd_dir, out_dir=out_dir)
     late = {(key,) for key, sent_at, *_, day, _, _ in shop.odd_tables()[FEED] if (sent_at.date() - day).days > 7}

stream_segments: compute each micro-batch once

Symptom: stream_segments aggregated every micro-batch and committed its state twice, as did stream_ltv_scores, which shares the code.
Evidence: The join to the history uses the batch twice and the second use missed the cache: the upsert stage read the 486,487 shuffled rows again and took 12.6 JVM CPU s on 0.06 GB.
Fix: Checkpoint the changed customers once and join from that, instead of caching and counting the batch.
Effect: at 1 GB of input CPU 741 -> 581 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.44 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2142 -> 1678 s, shuffle 9.14 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.62 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 793 -> 722 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.43 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,7 +17,7 @@ from tillwise.operators.rfm import RFM_INPUT, customer_totals, with_recency
 from tillwise.operators.summaries import summarize_stream, with_history
 from tillwise.plans.inputs import history_summary, stored_centroids
 from tillwise.plans.spend import ltv_linear_model
-from tillwise.runtime import output_dir
+from tillwise.runtime import materialize, output_dir
 from tillwise.sources import files
 from tillwise.sources.batches import KeyedTable
 from tillwise.sources.models import load_spend_model
@@ -95,7 +95,9 @@ def _rescore(
     table = ScoredTable(f"{folder}/table", history, score, as_of)
 
     def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(with_history(changed, history), batch)
+        # The join uses the batch twice. Spark would serve only one use from a cache, and for the other
+        # aggregate the events and commit the state again.
+        table.upsert(with_history(materialize(changed), history), batch)
 
-    run_stream(summarize_stream(events), folder, store, interval)
+    run_stream(summarize_stream(events), folder, store, interval, cached=False)
     return table.read()
