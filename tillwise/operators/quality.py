history_quality_report: count repeated lines in tasks of bounded size

Symptom: history_quality_report held nearly every purchase line in a hash table before and after its shuffle, so tasks spill once splits or partitions grow.
Evidence: Grouping by all six columns turned 6,003,610 rows into 5,575,272 and took 117 MB in a scan task on 0.05 GB; the number of tasks after the shuffle did not follow the rows.
Fix: Shuffle the lines first, into one task per 350,000 rows or more tasks, and compare them there. Only lines repeated thousands of times, found in a sample, are combined beforehand, so they cannot flood a task.
Effect: at 1 GB of input CPU 492 -> 428 s, shuffle 2.28 -> 2.29 GB, spill 1.12 -> 0.00 GB, read 0.69 -> 1.58 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 2379 -> 2067 s, shuffle 13.71 -> 13.97 GB, spill 9.72 -> 0.00 GB, read 4.17 -> 9.46 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 528 -> 462 s, shuffle 2.16 -> 2.19 GB, spill 1.46 -> 0.00 GB, read 0.69 -> 1.55 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.money import known_price
+from tillwise.operators.partitions import partition_by_key
 from tillwise.operators.rfm import identified
 
 
@@ -47,7 +48,13 @@ def monthly_flaws(lines: DataFrame, customers: DataFrame, earliest: date, latest
     def lines_where(flawed: Column) -> Column:
         return F.sum(F.when(flawed, F.col("count")).otherwise(0))
 
-    distinct_lines = lines.groupBy(*lines.columns).count()
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*lines.columns).agg(F.sum("count").alias("count"))
+
+    # Nearly all lines are distinct, so they are compared only after the shuffle, in tasks of bounded size.
+    # Spark groups by a normalized price, and would shuffle again if the stored one were among the keys.
+    keys = [name for name in lines.columns if name != "price"]
+    distinct_lines = count_copies(partition_by_key(lines.withColumn("count", F.lit(1)), keys, count_copies))
     flaws = distinct_lines.groupBy(month).agg(
         F.sum("count").alias("n_lines"),
         lines_where(F.col("customer_id").isNull()).alias("n_null_customer"),
