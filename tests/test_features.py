@@ -136,3 +136,12 @@ def test_each_snapshot_equals_a_recount_of_the_lines_known_then(spark, rows):
                 spend = sum(prices, 0.0)
                 expected.append((day, customer, recency, len(known), spend, diversity, spend / max(len(prices), 1)))
     assert_rows(snapshots(small_table(spark, rows, SCHEMA), dates), expected)
+
+
+@pytest.mark.parametrize("copies", [0, 2, 5_000], ids=["no lines", "small accounts", "large accounts"])
+def test_snapshots_in_one_shuffle_are_the_same_on_odd_lines(spark, copies):
+    lines = small_table(spark, [*LINES, ("c1", CUTOFF, None, None), ("c1", AS_OF, float("nan"), "")] * copies, SCHEMA)
+    dates = [date(2020, 3, 31), CUTOFF, AS_OF]
+    result, expected = snapshots(lines, dates, one_shuffle=True), snapshots(lines, dates)
+    assert result.dtypes == expected.dtypes
+    assert_rows(result, expected)

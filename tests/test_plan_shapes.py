@@ -43,6 +43,12 @@ def test_building_the_plan_reads_no_line(spark, small_dir, monkeypatch, job):
         result.collect()
 
 
+def test_transitions_need_one_shuffle_by_customer(spark, small_dir):
+    plan = plan_of(segments.segment_transitions(spark, small_dir))
+    assert len(re.findall(r"Exchange .*customer_id", plan)) == 1
+    assert "Broadcast" not in plan
+
+
 def test_the_cutoff_reaches_the_scan(spark, small_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(spend.ltv_training_table(spark, small_dir))

segment_transitions: shuffle the lines once, by customer

Symptom: segment_transitions shuffled more than twice the bytes that it read.
Evidence: Totals per customer, category and quarter only halved the rows and then crossed two shuffles, of 57 and 49 MB on 0.05 GB.
Fix: Send the narrow lines straight to their customer's task, with the number of tasks following the number of lines. Only large accounts, found in a sample, are totalled beforehand. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 337 -> 332 s, shuffle 1.15 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.47 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 587 -> 194 MB; at 6 GB of input CPU 1109 -> 1136 s, shuffle 6.96 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 2.84 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 293 -> 343 s, shuffle 1.03 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.76 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 554 -> 185 MB.

@@ -12,25 +12,32 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import index_of_next, month_start
+from tillwise.functions.dates import index_of_next, month_start, purchase_day
 from tillwise.functions.literals import constant_array
 from tillwise.functions.money import known_price, total
 from tillwise.operators.features import SEGMENT_FEATURES, SPEND_FEATURES
 from tillwise.operators.joins import lookup_join, rows_of
+from tillwise.operators.partitions import partition_by_key
 from tillwise.operators.rfm import NEVER_BOUGHT, identified, line_totals, merged_totals
 from tillwise.runtime import materialize
 
 BURST_DAYS = 30
 
 
-def snapshots(lines: DataFrame, dates: Sequence[date], features: Sequence[str] = SEGMENT_FEATURES) -> DataFrame:
+def snapshots(
+    lines: DataFrame, dates: Sequence[date], features: Sequence[str] = SEGMENT_FEATURES, *, one_shuffle: bool = False
+) -> DataFrame:
     """Return the features at each of the ascending ``dates``, for every customer who had bought by then.
 
     All snapshots come from one aggregation of the lines: running totals are carried forward from each
     period with purchases to the next.
+
+    Category diversity needs totals per category, which are many and are shuffled twice. With ``one_shuffle``, the
+    lines go straight to their customer's task instead, at the price of an early scan that finds the large accounts.
     """
     known = lines.where(F.col("purchase_date") <= dates[-1])
-    steps, diversity = _steps(known, index_of_next(dates, "purchase_date"), "category_diversity" in features)
+    step = index_of_next(dates, "purchase_date")
+    steps, diversity = _steps(known, step, "category_diversity" in features, one_shuffle)
     following = F.lead("step", default=len(dates)).over(Window.partitionBy("customer_id").orderBy("step"))
     states = _accumulate(steps, diversity).withColumn("lasts", following - F.col("step"))
     held_on = F.slice(constant_array(dates, "date"), F.col("step") + 1, F.col("lasts"))
@@ -129,22 +136,44 @@ def _so_far(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("customer_id").orderBy("step"))
 
 
-def _steps(lines: DataFrame, step: Column, with_diversity: bool) -> tuple[DataFrame, Column]:
+def _steps(lines: DataFrame, step: Column, with_diversity: bool, one_shuffle: bool = False) -> tuple[DataFrame, Column]:
     """Total the lines per customer and step. Also returns the running category count over those totals."""
     stepped = identified(lines).withColumn("step", step)
     totals = [*line_totals(), F.count(known_price()).alias("n_priced")]
     if not with_diversity:
         return stepped.groupBy("customer_id", "step").agg(*totals), F.lit(None)
     # One shuffle by customer serves this window, the totals per step and the callers' windows.
-    bought = stepped.groupBy("customer_id", "category", "step").agg(*totals).repartition("customer_id")
-    first_step = F.min("step").over(Window.partitionBy("customer_id", "category"))
-    tried = bought.withColumn("tried", F.when(F.col("step") == first_step, F.col("category")))
+    if one_shuffle:
+        bought = _lines_by_customer(stepped)
+    else:
+        bought = stepped.groupBy("customer_id", "category", "step").agg(*totals).repartition("customer_id")
+    is_first = F.row_number().over(Window.partitionBy("customer_id", "category").orderBy("step")) == 1
+    tried = bought.withColumn("tried", F.when(is_first, F.col("category")))
     steps = tried.groupBy("customer_id", "step").agg(
         *merged_totals(), F.sum("n_priced").alias("n_priced"), F.count("tried").alias("n_tried")
     )
     return steps, _so_far(F.sum("n_tried"))
 
 
+def _lines_by_customer(stepped: DataFrame) -> DataFrame:
+    """Partition the lines by customer, each as a total of one line. Only large accounts are totalled beforehand."""
+
+    def per_category(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("customer_id", "category", "step")
+        return groups.agg(*merged_totals(), F.sum("n_priced").alias("n_priced"))
+
+    singles = stepped.select(
+        "customer_id",
+        "step",
+        purchase_day().alias("last_date"),
+        F.lit(1).alias("frequency"),
+        known_price().isNotNull().cast("bigint").alias("n_priced"),
+        known_price().alias("monetary"),
+        "category",
+    )
+    return partition_by_key(singles, ["customer_id"], per_category)
+
+
 def _accumulate(steps: DataFrame, diversity: Column) -> DataFrame:
     running = steps.withColumns({
         "last_date": _so_far(F.max("last_date")),

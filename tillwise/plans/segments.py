@@ -69,7 +69,7 @@ def segment_transitions(
     spark: SparkSession, data_dir: str, *, since: date = FIRST_TRADING_DAY, as_of: date = AS_OF
 ) -> DataFrame:
     """Count how customers move between segments from one quarter end to the next."""
-    quarterly = snapshots(feature_lines(spark, data_dir, as_of), quarter_ends(since, as_of))
+    quarterly = snapshots(feature_lines(spark, data_dir, as_of), quarter_ends(since, as_of), one_shuffle=True)
     return transitions(stored_centroids(spark, data_dir).assign(quarterly))
 
 
